@@ -1,0 +1,44 @@
+"""Repeated sigma clipping of one short list of values. A loop of unknown length has no Spark expression."""
+
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+from math import isqrt
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_RESULT = pa.struct({"kept": pa.int64(), "passes": pa.int32(), "mean": pa.int64(), "std": pa.int64()})
+
+
+def clip_in_task(values: Column, counts: Column, sigma: int) -> Column:
+    """Clip ascending whole ``values`` that occur ``counts`` times until a pass removes nothing.
+
+    Gives a struct of the number ``kept``, the ``passes`` that removed something, and the final ``mean`` and
+    ``std``, both rounded to whole numbers with halves away from zero.
+    """
+
+    # Defined here so that Spark ships the code itself and executors need not have this package installed.
+    def clip(values: list[int], counts: list[int]) -> dict:
+        prefix_sums = [
+            [0, *accumulate(count * value**power for value, count in zip(values, counts, strict=True))]
+            for power in range(3)
+        ]
+        start, stop, passes = 0, len(values), 0
+        while True:
+            n, total, squares = (sums[stop] - sums[start] for sums in prefix_sums)
+            mean = (2 * abs(total) + n) // (2 * n) * (1 if total >= 0 else -1)
+            std = (isqrt(4 * (n * squares - total**2) // (n * (n - 1))) + 1) // 2 if n > 1 else None
+            kept = start, stop
+            if std:
+                kept = bisect_left(values, mean - sigma * std, *kept), bisect_right(values, mean + sigma * std, *kept)
+            if kept == (start, stop):
+                return {"kept": n, "passes": passes, "mean": mean, "std": std}
+            (start, stop), passes = kept, passes + 1
+
+    @F.arrow_udf("kept bigint, passes int, mean bigint, std bigint")
+    def clip_each(value_lists: pa.Array, count_lists: pa.Array) -> pa.Array:
+        lists = zip(value_lists, count_lists, strict=True)
+        return pa.array([clip(*(each.values.to_numpy().tolist() for each in pair)) for pair in lists], _RESULT)
+
+    return clip_each(values, counts)
