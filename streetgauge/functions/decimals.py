@@ -17,9 +17,13 @@ LARGEST_MEASUREMENT = Decimal("99999999999999.9999")
 
 def mean(total: Column, count: Column, places: int) -> Column:
     """``total / count`` to at most 6 places; null for a count of zero."""
-    # Dividing a 38-digit decimal keeps only 6 places, and dividing this type keeps 14.
-    quotient = F.try_divide(total.cast("decimal(30,6)"), count)
-    return quotient.cast(f"decimal({18 if places <= 4 else 24},{places})")
+    result_type = f"decimal({18 if places <= 4 else 24},{places})"
+    total = total.cast("decimal(30,6)")
+    # Decimal division is slow, so it is kept for the totals that are too large to divide as integers.
+    doubled = (total * 2_000_000).try_cast("long")
+    halves = F.call_function("div", doubled, F.nullif(count.cast("long") * 10 ** (6 - places), F.lit(0)))
+    rounded = F.round(halves.cast("decimal(19,0)") * F.expr(f"{Decimal(5).scaleb(-places - 1):f}BD"), places)
+    return F.coalesce(rounded.cast(result_type), F.try_divide(total, count).cast(result_type))
 
 
 def percent(part: Column, whole: Column, places: int) -> Column:

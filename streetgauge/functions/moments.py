@@ -20,19 +20,19 @@ NAMES = (COUNT, "_total", "_squares_low", "_squares_high")
 
 _SPLIT = f"{10**26}BD"
 _ROOT_OF_SPLIT = 10**13
+_ROOT_OF_LONG = 3 * 10**9
 
 
 def _wide(integer: str) -> str:
     return f"CAST({integer} AS DECIMAL(19,0))"
 
 
-def _square_parts(units: str) -> tuple[str, str]:
-    square = f"{_wide(units)} * {_wide(units)}"
-    small = f"abs({units}) < {_ROOT_OF_SPLIT}"
-    return (
-        f"CAST(IF({small}, {square}, {square} % {_SPLIT}) AS DECIMAL(28,0))",
-        f"IF({small}, 0L, {square} div {_SPLIT})",
-    )
+def _product_parts(left: str, right: str) -> tuple[str, str]:
+    """The parts below and above the split of the product of two integers of equal magnitude."""
+    product = f"{_wide(left)} * {_wide(right)}"
+    low = f"""CASE WHEN abs({right}) < {_ROOT_OF_LONG} THEN CAST({left} * {right} AS DECIMAL(28,0))
+                   ELSE CAST({product} % {_SPLIT} AS DECIMAL(28,0)) END"""
+    return low, f"IF(abs({right}) < {_ROOT_OF_SPLIT}, 0L, {product} div {_SPLIT})"
 
 
 def units_of(measurement: str) -> Column:
@@ -45,16 +45,16 @@ def from_units(units: Column, digits: int = 18) -> Column:
     return (units.cast("decimal(19,0)") * F.expr("0.0001BD")).cast(f"decimal({digits},4)")
 
 
-def terms(units: str, weight: str = "1L") -> dict[str, Column]:
-    """What one row adds to each sum. A weight of -1 takes the measurement out again."""
-    low, high = _square_parts(units)
-    parts = (weight, f"{weight} * {_wide(units)}", f"{weight} * {low}", f"{weight} * {high}")
+def terms(units: str, sign: str = "1L") -> dict[str, Column]:
+    """What one row adds to each sum. A sign of -1 takes the measurement out again."""
+    signed = f"({sign} * {units})"
+    parts = (sign, _wide(signed), *_product_parts(signed, units))
     return {name: F.expr(part) for name, part in zip(NAMES, parts, strict=True)}
 
 
-def sums(units: str, weight: str = "1L") -> list[Column]:
-    """The aggregates to pass to ``agg`` ahead of ``with_mean_and_std``."""
-    return [F.sum(term).alias(name) for name, term in terms(units, weight).items()]
+def sums(units: str, repeats: str | None = None) -> list[Column]:
+    """The aggregates to pass to ``agg`` ahead of ``with_mean_and_std``. A row may count ``repeats`` times."""
+    return [F.sum(term * F.col(repeats) if repeats else term).alias(name) for name, term in terms(units).items()]
 
 
 def with_mean_and_std(summed: DataFrame, count: str, mean: str, std: str) -> DataFrame:
@@ -63,15 +63,14 @@ def with_mean_and_std(summed: DataFrame, count: str, mean: str, std: str) -> Dat
     The mean is null without values, and the deviation with fewer than two. Deviations are exact up to about
     a hundred billion and good to 15 digits beyond that.
     """
-    rounded_mean = """
-        CASE WHEN _n = 0 THEN NULL
-             WHEN abs(_total) < 1000000000000000000BD
-             THEN (2 * CAST(_total AS BIGINT) + IF(_total < 0, -_n, _n)) div (2 * _n)
-             ELSE (2 * _total + IF(_total < 0, -_n, _n)) div (2 * _n) END"""
+    # Half of the doubled mean, cut to an integer, is rounded away from zero by adding its remainder.
+    doubled_mean = """
+        coalesce(try_multiply(TRY_CAST(_total AS BIGINT), 2) div nullif(_n, 0), 2 * _total div nullif(_n, 0))"""
+    rounded_mean = "_doubled div 2 + _doubled % 2"
 
     # The spread is n * (n - 1) times the variance. Where the direct formula overflows, the sums are first
     # moved to the rounded mean, which cancels their leading digits.
-    mean_low, mean_high = _square_parts("_mean")
+    mean_low, mean_high = _product_parts("_mean", "_mean")
     residue = f"(_total - _n * {_wide('_mean')})"
     centred_high = f"({_wide('_squares_high')} - _n * {_wide(mean_high)})"
     centred_low = f"(_squares_low - _n * {mean_low} - 2 * _mean * {residue})"
@@ -89,14 +88,15 @@ def with_mean_and_std(summed: DataFrame, count: str, mean: str, std: str) -> Dat
     rounds_up = f"""coalesce(IF(abs({fraction} - 0.5D) < _root * 1e-15,
                                 try_multiply(_spread, 4) >= {half_squared}, NULL),
                              {fraction} >= 0.5D)"""
-    for name, step in {"_mean": rounded_mean, "_spread": spread, "_root": root}.items():
+    steps = {"_doubled": doubled_mean, "_mean": rounded_mean, "_spread": spread, "_root": root}
+    for name, step in steps.items():
         summed = summed.withColumn(name, F.expr(step))
     figures = {
         count: F.coalesce(COUNT, F.lit(0)),
         mean: from_units(F.col("_mean")),
         std: from_units(F.expr(f"floor(_root) + int({rounds_up})"), digits=20),
     }
-    return with_fenced(summed, **figures).drop(*NAMES, "_mean", "_spread", "_root")
+    return with_fenced(summed, **figures).drop(*NAMES, *steps)
 
 
 def is_outlier(value: str, mean: str, std: str, sigma: float) -> Column:

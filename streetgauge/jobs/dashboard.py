@@ -18,6 +18,7 @@ from streetgauge.functions.clock import HOUR, MINUTE, from_micros, instant, micr
 from streetgauge.functions.health import STALE_AFTER
 from streetgauge.jobs.common import REPORT_TIME, as_view, read_fleet
 from streetgauge.operators import alerts, cities, fleet, readings, rollups, status, trends
+from streetgauge.plans.concurrency import run_together
 from streetgauge.plans.staging import checkpoint
 from streetgauge.sources import exports
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, CITY, COUNTRY, READING, SENSOR, SENSOR_TYPE, SNAPSHOT
@@ -64,14 +65,17 @@ def alert_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_dashboard(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Publish the four views as gold tables for one instant, and return an overview per city drawn from them."""
     warehouse = Warehouse.open(spark, data_dir)
-    views = {
-        "sensor_status": sensor_status(spark, data_dir, as_of=as_of),
-        "hourly_trend": hourly_trend(spark, data_dir),
-        "city_health_scorecard": city_health_scorecard(spark, data_dir, as_of=as_of),
-        "alert_response": _alert_response(warehouse),
-    }
-    for name, view in views.items():
+
+    def publish(name: str, view: DataFrame) -> None:
         warehouse.publish(name, view.withColumn("as_of", instant(as_of)))
+
+    run_together(
+        spark,
+        lambda: publish("sensor_status", sensor_status(spark, data_dir, as_of=as_of)),
+        lambda: publish("hourly_trend", hourly_trend(spark, data_dir)),
+        lambda: publish("city_health_scorecard", city_health_scorecard(spark, data_dir, as_of=as_of)),
+        lambda: publish("alert_response", _alert_response(warehouse)),
+    )
     return cities.city_overview(*map(warehouse.published, ("city_health_scorecard", "sensor_status", "alert_response")))
 
 

@@ -40,9 +40,8 @@ def flag_anomalies(
 
     def changes(rows: DataFrame, scored: Column) -> DataFrame:
         entering = F.col("_sign") > 0
-        return rows.withColumns(
-            {"_units": moments.units_of("reading_value"), "_sign": F.explode(F.expr("array(1L, -1L)"))}
-        ).select(
+        rows = rows.withColumn("_units", moments.units_of("reading_value"))
+        return rows.withColumn("_sign", F.explode(F.expr("array(1L, -1L)"))).select(
             "sensor_id",
             "reading_id",
             "_units",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetgauge.functions.clock import ISO_TIMES
 from streetgauge.functions.text import code_key
-from streetgauge.sources.exports import ISO_TIMES
 
 PATH_SEPARATOR = " > "
 LONGEST_PATH = 500

@@ -18,7 +18,9 @@ from streetgauge.functions.text import code_key
 from streetgauge.operators.anomalies import BASELINE_SPAN, as_alerts, flag_anomalies, with_alert_terms
 from streetgauge.operators.fleet import sensors_by_code
 from streetgauge.operators.upkeep import append_rows
+from streetgauge.plans.concurrency import run_together
 from streetgauge.plans.joins import attach
+from streetgauge.plans.staging import stage
 from streetgauge.sources.messages import parse_messages, parse_payloads
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, DEAD_LETTER, INGEST_LOG, READING, SENSOR
 from streetgauge.sources.table import Batch, distinct_days
@@ -115,11 +117,15 @@ def ingest(
 
     # Three deviations above a huge mean can exceed what the alert table holds.
     storable = F.least("threshold_value", F.lit(LARGEST_MEASUREMENT))
+    alerts = as_alerts(accepted).withColumn("threshold_value", storable)
     sensors = warehouse.table(SENSOR)
-    warehouse.table(READING).append(accepted, batch)
-    append_rows(warehouse.table(ALERT), as_alerts(accepted).withColumn("threshold_value", storable), as_of, batch)
-    warehouse.table(DEAD_LETTER).append(entries.where(F.col("reason").isNotNull()), batch)
-    sensors.replace(touch_sensors(sensors.read(), accepted, as_of), batch)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table(READING).append(accepted, batch),
+        lambda: append_rows(warehouse.table(ALERT), alerts, as_of, batch),
+        lambda: warehouse.table(DEAD_LETTER).append(entries.where("reason IS NOT NULL"), batch),
+        lambda: sensors.replace(touch_sensors(sensors.read(), accepted, as_of), batch),
+    )
     return entries
 
 
@@ -162,7 +168,8 @@ def _decide(warehouse: Warehouse, arrivals: DataFrame, threshold: Decimal | None
     reach = F.sequence(utc_date(shifted("reading_at", -BASELINE_SPAN)), utc_date("reading_at"))
     needed = accepted.select("sensor_id", F.explode(reach).alias("day"))
     stored = readings.read(days=distinct_days(needed, F.col("day"))).withColumn("day", utc_date("reading_at"))
-    history = attach(stored, needed.distinct(), ["sensor_id", "day"], "left_semi")
+    relevant = attach(stored, needed.distinct(), ["sensor_id", "day"], "left_semi")
+    history = stage(relevant.select("reading_id", "sensor_id", "reading_value", "reading_at"))
 
     scored = with_alert_terms(flag_anomalies(accepted, history), warehouse.read(ALERT_TYPE), threshold)
     unused = checked.where(F.col("outcome") != "accepted").drop("reading_id", "reading_value", "reading_at")

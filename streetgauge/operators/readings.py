@@ -11,6 +11,7 @@ from streetgauge.functions.clock import HOUR, hour_of_day, slot_number, slot_sta
 from streetgauge.functions.decimals import mean
 from streetgauge.functions.text import is_code
 from streetgauge.plans.running import running_totals, with_row_frames
+from streetgauge.plans.staging import stage
 
 DEFAULT_PAGE_SIZE = 50
 FALLBACK_PAGE_SIZE = 10
@@ -25,7 +26,7 @@ LONG_FRAME = 48
 
 def scan_readings(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Readings of known sensors with their sensor, type and city, and the UTC date and hour."""
-    return readings.join(fleet, "sensor_id").select(
+    return readings.join(stage(fleet), "sensor_id").select(
         "reading_id",
         "sensor_id",
         "sensor_code",
@@ -147,7 +148,7 @@ def reading_context(readings: DataFrame, fleet: DataFrame) -> DataFrame:
                 "cumulative_avg": mean(F.col("sum_so_far"), F.col("position"), 6),
             }
         )
-        .join(fleet, "sensor_id")
+        .join(stage(fleet), "sensor_id")
         .select(
             "reading_id",
             "sensor_code",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streetgauge.functions.clock import hour_start, instant, utc_date
 from streetgauge.functions.decimals import mean
 from streetgauge.plans.joins import attach
+from streetgauge.plans.sizes import fits_broadcast
 from streetgauge.plans.staging import checkpoint
 from streetgauge.sources.schemas import DAILY_SUMMARY, READING, SENSOR, SNAPSHOT
 from streetgauge.sources.table import Batch
@@ -19,15 +20,15 @@ from streetgauge.sources.warehouse import Warehouse
 PAIR = ["city_id", "sensor_type_id"]
 
 
-def totals_per_sensor(readings: DataFrame, **periods: Column) -> DataFrame:
-    """``value_sum``, ``min_value``, ``max_value``, ``reading_count`` and ``anomaly_count`` per sensor and period."""
-    return readings.groupBy("sensor_id", *[period.alias(name) for name, period in periods.items()]).agg(
+def reading_totals() -> list[Column]:
+    """The aggregates that turn readings into totals."""
+    return [
         F.sum("reading_value").alias("value_sum"),
         F.min("reading_value").alias("min_value"),
         F.max("reading_value").alias("max_value"),
         F.count("*").alias("reading_count"),
         F.count_if("is_anomaly").alias("anomaly_count"),
-    )
+    ]
 
 
 def merged_totals() -> list[Column]:
@@ -41,14 +42,22 @@ def merged_totals() -> list[Column]:
     ]
 
 
+def totals_per_sensor(readings: DataFrame, **periods: Column) -> DataFrame:
+    return readings.withColumns(periods).groupBy("sensor_id", *periods).agg(*reading_totals())
+
+
 def totals_by(readings: DataFrame, sensors: DataFrame, by: Sequence[str], **periods: Column) -> DataFrame:
     """Totals per period and per the columns ``by`` of the sensor. Readings of other sensors are left out.
 
-    Readings are reduced per sensor before they meet the sensor table, so a hot sensor reaches the join as
-    one row per period, whether or not that table is small enough to broadcast.
+    No single reading is ever shuffled. A small sensor table is brought to the readings, and otherwise they
+    are reduced per sensor first, so that a hot sensor reaches the join as one row per period.
     """
-    per_sensor = totals_per_sensor(readings, **periods).join(sensors.select("sensor_id", *by), "sensor_id")
-    return per_sensor.groupBy(*by, *periods).agg(*merged_totals())
+    lookup = sensors.select("sensor_id", *by)
+    if fits_broadcast(lookup):
+        placed = readings.withColumns(periods).join(F.broadcast(lookup), "sensor_id")
+        return placed.groupBy(*by, *periods).agg(*reading_totals())
+    placed = totals_per_sensor(readings, **periods).join(lookup, "sensor_id")
+    return placed.groupBy(*by, *periods).agg(*merged_totals())
 
 
 def mean_value(places: int) -> Column:

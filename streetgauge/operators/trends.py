@@ -42,14 +42,9 @@ def hourly_trend(readings: DataFrame, sensors: DataFrame, sensor_types: DataFram
     hours = totals_by(readings, sensors, PAIR, hour_bucket=hour_start("reading_at"))
     series = Window.partitionBy(*PAIR).orderBy("hour_bucket")
     within_day = Window.partitionBy(*PAIR, utc_date("hour_bucket")).orderBy("hourly_avg")
-    trend = _with_running_means(hours.withColumn("hourly_avg", mean_value(6)), series).withColumns(
-        {
-            "rolling_24h_avg": _rolling_mean(series, HOURS_PER_DAY),
-            "rolling_7d_avg": _rolling_mean(series, HOURS_PER_WEEK),
-            "hoh_delta": _change(series, 1),
-            "dod_delta": _change(series, HOURS_PER_DAY),
-        }
-    )
+    trend = _with_rolling_means(
+        hours.withColumn("hourly_avg", mean_value(6)), series, rolling_24h_avg=HOURS_PER_DAY, rolling_7d_avg=HOURS_PER_WEEK
+    ).withColumns({"hoh_delta": _change(series, 1), "dod_delta": _change(series, HOURS_PER_DAY)})
     trend = trend.withColumn("daily_percentile_rank", F.percent_rank().over(within_day))
     return (
         with_type(trend, sensor_types)
@@ -101,13 +96,13 @@ def hourly_trend_by_clock(readings: DataFrame, sensors: DataFrame) -> DataFrame:
             "filled_avg": F.when(has_readings, F.col("left_avg")).otherwise(on_the_line),
         }
     )
-    return _with_running_means(filled, series).select(
+    return _with_rolling_means(filled, series, rolling_24h_avg=HOURS_PER_DAY).select(
         *PAIR,
         slot_start(F.col("hour"), HOUR).alias("hour_bucket"),
         "reading_count",
         "hourly_avg",
         "filled_avg",
-        _rolling_mean(series, HOURS_PER_DAY).alias("rolling_24h_avg"),
+        "rolling_24h_avg",
         _change(series, HOURS_PER_DAY).alias("dod_delta"),
     )
 
@@ -212,17 +207,15 @@ def traffic_air_correlation(
     )
 
 
-def _with_running_means(hours: DataFrame, series: WindowSpec) -> DataFrame:
-    """Running sums of ``hourly_avg``. A rolling mean is then one subtraction, whatever its length."""
+def _with_rolling_means(hours: DataFrame, series: WindowSpec, **lengths: int) -> DataFrame:
+    """Add means of ``hourly_avg`` over so many rows. Each is a difference of running sums, whatever its length."""
     so_far = series.rowsBetween(Window.unboundedPreceding, 0)
-    return hours.withColumns(
-        {"means_sum": F.sum("hourly_avg").over(so_far), "means_count": F.count("hourly_avg").over(so_far)}
-    )
-
-
-def _rolling_mean(series: WindowSpec, rows: int) -> Column:
-    total, count = (F.col(name) - F.lag(name, rows, 0).over(series) for name in ("means_sum", "means_count"))
-    return mean(total, count, 6)
+    running = {"_sum": F.sum("hourly_avg").over(so_far), "_count": F.count("hourly_avg").over(so_far)}
+    in_frame = {
+        name + part: F.col(part) - F.lag(part, rows, 0).over(series) for name, rows in lengths.items() for part in running
+    }
+    means = {name: mean(F.col(f"{name}_sum"), F.col(f"{name}_count"), 6) for name in lengths}
+    return hours.withColumns(running).withColumns(in_frame).withColumns(means).drop(*running, *in_frame)
 
 
 def _change(series: WindowSpec, rows: int) -> Column:

@@ -11,70 +11,69 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from streetgauge.functions.clock import ISO_TIMES
+
 BLOCK = "_block"
 IS_HOT = "_is_hot"
-ON_CUT = "_on_cut"
-BLOCK_COLUMNS = (BLOCK, IS_HOT, ON_CUT)
 
 BLOCKS_PER_PARTITION = 8
 PROBES_PER_BLOCK = 8
-
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# A key is left whole unless it fills this many blocks, which is half a partition's fair share.
+BLOCKS_OF_HOT_KEY = 4
 
 
 def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add three columns to every row.
+    """Add ``BLOCK`` and ``IS_HOT`` to every row. Keys and order columns must not be null.
 
-    * ``BLOCK`` never decreases along ``order`` within a key. Rows that tie in ``order`` share a block.
+    * ``BLOCK`` never decreases along ``order`` within a key, and rows that tie in ``order`` share a block.
+      All rows of an odd block tie. A long run of ties always gets such a block to itself.
     * ``IS_HOT`` is true for the keys that have several blocks. Their blocks number at most a small multiple
       of the shuffle partitions, whatever the size of the data, so summaries of them are safe to broadcast.
-    * ``ON_CUT`` marks a block whose rows all tie in ``order``. A long run of ties gets such a block to
-      itself, and its rows can then be spread freely.
 
     Where the cuts fall affects only the balance of the tasks, never a result.
     """
-    key_hash = F.xxhash64(*keys)
-    place = F.struct(key_hash.alias("_key"), *order)
-    cuts = _cuts_of_hot_keys(rows, place)
-    found = rows.withColumns({BLOCK: F.lit(0), ON_CUT: F.lit(False)})
+    key_hash = f"xxhash64({', '.join(keys)})"
+    placed = rows.withColumn("_place", F.struct(F.expr(key_hash).alias("_key"), *order))
+    cuts = _cuts_of_hot_keys(placed.select("_place"))
     if not cuts:
-        return found.withColumn(IS_HOT, F.lit(False))
-
-    hot_keys = ", ".join(f"{key}L" for key in sorted({cut.key for cut in cuts}))
-    found = found.withColumns({IS_HOT: F.expr(f"xxhash64({', '.join(keys)}) IN ({hot_keys})"), "_place": place})
-    cuts_type = ArrayType(found.schema["_place"].dataType)
-    # A binary search: each step compares the row with the one cut that halves its remaining range.
-    for step in range(len(cuts).bit_length(), 0, -1):
-        halving = ",".join(cut.place for cut in cuts[2 ** (step - 1) - 1 :: 2**step])
-        cut = F.when(F.col(IS_HOT), F.get(F.from_json(F.lit(f"[{halving}]"), cuts_type), BLOCK))
-        found = found.withColumn("_cut", cut).withColumns(
-            {
-                BLOCK: F.expr(f"2 * {BLOCK} + IF(_cut <= _place, 1, 0)"),
-                ON_CUT: F.expr(f"{ON_CUT} OR _cut <=> _place"),
-            }
-        )
-    return found.withColumn(BLOCK, F.expr(f"2 * {BLOCK} - int({ON_CUT})")).drop("_place", "_cut")
-
-
-def _cuts_of_hot_keys(rows: DataFrame, place: Column) -> list[Row]:
-    """Evenly spaced places of the keys that fill more than a block, as key hash and JSON.
+        return rows.withColumns({BLOCK: F.lit(0), IS_HOT: F.lit(False)})
+
+    place_type = placed.schema["_place"].dataType.toNullable()
+    cut_list = F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), ArrayType(place_type))
+    place = F.col("_place")
+    # A binary search for the number of cuts at or before the row.
+    block = F.aggregate(
+        F.lit([2**power for power in reversed(range(len(cuts).bit_length()))]),
+        F.lit(0),
+        lambda passed, step: F.when(F.get(cut_list, passed + step - 1) <= place, passed + step).otherwise(passed),
+        lambda passed: 2 * passed - F.get(cut_list, passed - 1).eqNullSafe(place).cast("int"),
+    )
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(sorted({f'{cut.key}L' for cut in cuts}))})")
+    return (
+        placed.withColumns({IS_HOT: is_hot, "_place": F.when(is_hot, place.cast(place_type))})
+        .withColumn(BLOCK, F.coalesce(F.when(F.col(IS_HOT), block), F.lit(0)))
+        .drop("_place")
+    )
+
+
+def _cuts_of_hot_keys(places: DataFrame) -> list[Row]:
+    """Evenly spaced places within the hot keys, in order, each as its key's hash and as JSON.
 
     Like a range partitioner, this looks at a probe whose size is set by the partition count alone.
     """
-    conf = rows.sparkSession.conf
+    conf = places.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     blocks = BLOCKS_PER_PARTITION * int(initial or conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, PROBES_PER_BLOCK * blocks / max(rows.count(), 1))
+    probe = places.sample(fraction=min(1.0, PROBES_PER_BLOCK * blocks / max(places.count(), 1)), seed=0)
 
-    in_order = F.sort_array(F.collect_list("place"))
-    spaced = F.filter(in_order, lambda _, index: index % PROBES_PER_BLOCK == PROBES_PER_BLOCK - 1)
+    spaced = F.expr(f"filter(sort_array(collect_list(_place)), (_, index) -> (index + 1) % {PROBES_PER_BLOCK} = 0)")
     described = F.transform(
-        spaced, lambda cut: F.struct(cut["_key"].alias("key"), F.to_json(cut, _EXACT_TIMES).alias("place"))
+        spaced, lambda cut: F.struct(cut["_key"].alias("key"), F.to_json(cut, ISO_TIMES).alias("place"))
     )
-    cuts = rows.select(place.alias("place")).sample(fraction=share, seed=0).agg(described).first()[0]
+    cuts = probe.agg(described).first()[0]
     cuts_per_key = Counter(cut.key for cut in cuts)
-    return [cut for cut in cuts if cuts_per_key[cut.key] > 1]
+    return [cut for cut in cuts if cuts_per_key[cut.key] >= BLOCKS_OF_HOT_KEY]

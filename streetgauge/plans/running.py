@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streetgauge.plans.blocks import BLOCK, BLOCK_COLUMNS, IS_HOT, ON_CUT, with_blocks
+from streetgauge.plans.blocks import BLOCK, IS_HOT, with_blocks
 
 ROWS_PER_CHUNK = 2_000
 
@@ -37,7 +37,7 @@ def totals_before(
     Without such rows a sum is 0 and a maximum is null. Rows that tie do not see each other, so a flood of
     them is spread over the cluster by ``row_id``.
     """
-    salt = F.when(F.col(ON_CUT), F.col(row_id))
+    salt = F.when(F.col(BLOCK).bitwiseAND(1) == 1, F.col(row_id))
     blocked = with_blocks(rows, keys, [at]).withColumn("_salt", salt)
     frame = Window.partitionBy(*keys, BLOCK, "_salt").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
     return _accumulate(blocked, keys, frame, sums or {}, maxima or {}).drop("_salt")
@@ -127,5 +127,5 @@ def _accumulate(
         blocked.withColumns({name: aggregate(term).over(frame) for name, term, aggregate, _ in measures})
         .join(F.broadcast(carried), [*keys, BLOCK], "left")
         .withColumns({name: merge(F.col(f"_carried{name}"), F.col(name)) for name, _, _, merge in measures})
-        .drop(*BLOCK_COLUMNS, *[f"_carried{name}" for name, *_ in measures])
+        .drop(BLOCK, IS_HOT, *[f"_carried{name}" for name, *_ in measures])
     )

@@ -8,15 +8,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetgauge.functions.clock import ISO_TIMES
 from streetgauge.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 SUMMARY_FILE = "_summary.json"
 
-# ISO 8601 in UTC. Spark's default would cut times to milliseconds.
-ISO_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 def camel_case(name: str) -> str:
     first, *rest = name.split("_")

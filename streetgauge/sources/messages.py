@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streetgauge.functions.fence import with_fenced
 from streetgauge.functions.parsing import to_instant, to_measurement
 from streetgauge.functions.text import is_blank
+from streetgauge.plans.sizes import spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -29,7 +30,7 @@ def parse_messages(messages: DataFrame, body: str = "body") -> DataFrame:
     """
     text = F.col(body)
     # The first parse keeps repeated names and the case of strings, and the second keeps the JSON types.
-    parsed = messages.withColumns(
+    parsed = spread(messages).withColumns(
         {
             "_sealed": F.from_json(_sealed(text), "array<map<string,string>>", _STRICT_JSON),
             "_typed": _typed_members(F.lower(text)),
@@ -83,7 +84,7 @@ def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
     """
     text = F.col(body)
     parsed = with_fenced(
-        payloads,
+        spread(payloads),
         _sealed=F.try_parse_json(_sealed(text)).try_cast("array<variant>"),
         _quoted=F.when(text.rlike(_INEXACT_VALUE), F.try_parse_json(_with_inexact_values_quoted(text))),
     )

@@ -74,6 +74,11 @@ class Warehouse:
     def published(self, name: str) -> DataFrame:
         return self._gold_table(name).read()
 
+    def superseded_folders(self) -> list[str]:
+        """``Table.superseded_folders`` of every table that has been written to."""
+        names = Folder(self.spark, f"{self.root}/tables").names("*")
+        return [folder for name in names for folder in self.table(Layout(name, ())).superseded_folders()]
+
     def stream_path(self, name: str) -> str:
         """Where a stream keeps its progress. It lies beside the tables because both count the same batches."""
         return f"{self.root}/streams/{name}"
