@@ -96,8 +96,8 @@ def sensor_drift(
 ) -> DataFrame:
     """How steadily each sensor moves away from its peers, the sensors of its type in its city.
 
-    A sensor's own daily rhythm is taken out of its hourly means, and what remains is scaled by its usual
-    scatter. Subtracting the peers' daily median then removes weather and events, and a line is fitted to the
+    A sensor's own daily rhythm is taken out of its hourly means, and what remains is scaled by its scatter
+    within a day, which drift does not inflate. Subtracting the peers' daily median then removes weather and events, and a line is fitted to the
     rest. A sensor ``is_drifting`` if the line explains ``min_fit`` of the variation and has carried it
     ``min_sigmas`` away. Days with fewer than three sensors in the group are not compared, as two sensors that
     disagree do not show which is wrong, and a sensor needs ``min_days`` compared days to get a row.
@@ -107,15 +107,16 @@ def sensor_drift(
         .groupBy("sensor_id", hour_start("reading_at").alias("hour"))
         .agg(F.avg(F.col("reading_value").cast("double")).alias("level"))
     )
-    # Both windows run over hourly means, so the calendar bounds them.
+    # The windows run over hourly and daily means, so the calendar bounds them.
     rhythm = F.avg("level").over(Window.partitionBy("sensor_id", hour_of_day("hour"), is_weekend("hour")))
     days = stage(
         hours.repartition("sensor_id")
         .withColumn("excess", F.col("level") - rhythm)
-        .withColumn("scatter", F.stddev_pop("excess").over(Window.partitionBy("sensor_id")))
+        .groupBy("sensor_id", slot_number("hour", DAY).alias("day"))
+        .agg(F.avg("excess").alias("excess"), F.var_samp("excess").alias("variance"))
+        .withColumn("scatter", F.sqrt(F.avg("variance").over(Window.partitionBy("sensor_id"))))
         .where("scatter > 1e-6")
-        .groupBy("sensor_id", "scatter", slot_number("hour", DAY).alias("day"))
-        .agg((F.avg("excess") / F.col("scatter")).alias("sigmas"))
+        .withColumn("sigmas", F.col("excess") / F.col("scatter"))
         .join(sensors.select("sensor_id", *PAIR), "sensor_id")
     )
     peers = (

@@ -39,7 +39,8 @@ def profile_clusters(readings: DataFrame, clusters: int = 4, attempts: int = 2)
     ``centre_distance`` is the distance to the mean profile of the sensor's group.
     """
     profiles = checkpoint(daily_profiles(readings)).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         learner = KMeans(k=clusters, maxIter=100, predictionCol="cluster_id")

@@ -126,6 +126,8 @@ def _accumulate(
     return (
         blocked.withColumns({name: aggregate(term).over(frame) for name, term, aggregate, _ in measures})
         .join(F.broadcast(carried), [*keys, BLOCK], "left")
-        .withColumns({name: merge(F.col(f"_carried{name}"), F.col(name)) for name, _, _, merge in measures})
-        .drop(BLOCK, IS_HOT, *[f"_carried{name}" for name, *_ in measures])
+        .select(
+            *blocked.drop(BLOCK, IS_HOT).columns,
+            *[merge(F.col(f"_carried{name}"), F.col(name)).alias(name) for name, _, _, merge in measures],
+        )
     )
