@@ -179,7 +179,9 @@ def city_sensors_json(spark: SparkSession, data_dir: str, *, output: str | None
     return documents
 
 
-def export_json(spark: SparkSession, data_dir: str, *, view: str = "alert_response", output: str | None = None) -> DataFrame:
+def export_json(
+    spark: SparkSession, data_dir: str, *, view: str = "alert_response", output: str | None = None
+) -> DataFrame:
     """Write one of the four views as camelCase JSON lines, and return the lines as they were written."""
     views = {job.__name__: job for job in (sensor_status, hourly_trend, city_health_scorecard, alert_response)}
     if view not in views:

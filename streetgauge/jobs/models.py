@@ -18,7 +18,9 @@ def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.clipped_baselines(Warehouse.open(spark, data_dir).read(READING))
 
 
-def seasonal_anomalies(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 7) -> DataFrame:
+def seasonal_anomalies(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 7
+) -> DataFrame:
     """Recent readings judged by what is normal for their sensor at that hour and on that kind of day."""
     return baselines.seasonal_anomalies(Warehouse.open(spark, data_dir).read(READING), as_of - days * DAY)
 
@@ -29,7 +31,9 @@ def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.sensor_drift(warehouse.read(READING), warehouse.read(SENSOR))
 
 
-def anomaly_classifier(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 7) -> DataFrame:
+def anomaly_classifier(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 7
+) -> DataFrame:
     """An anomaly score for each recent reading, learned from the stored flags of earlier ones."""
     return classifiers.score_anomalies(Warehouse.open(spark, data_dir).read(READING), as_of - days * DAY)
 
@@ -41,7 +45,12 @@ def sla_breach_model(spark: SparkSession, data_dir: str, *, as_of: datetime = RE
 
 
 def hourly_forecast(
-    spark: SparkSession, data_dir: str, *, day: date | None = None, as_of: datetime = REPORT_TIME, history_days: int = 35
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date | None = None,
+    as_of: datetime = REPORT_TIME,
+    history_days: int = 35,
 ) -> DataFrame:
     """The hourly means of ``day`` per city and type, forecast from the days before it.
 

@@ -110,7 +110,9 @@ def alert_reading_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_reading_context(warehouse.read(ALERT), warehouse.read(READING))
 
 
-def open_alert_backlog(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 30) -> DataFrame:
+def open_alert_backlog(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 30
+) -> DataFrame:
     """How many alerts were open and overdue in each city at every hour."""
     warehouse = Warehouse.open(spark, data_dir)
     return alerts.open_alert_backlog(warehouse.read(ALERT), warehouse.read(SENSOR), as_of - days * DAY, as_of)

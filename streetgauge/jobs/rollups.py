@@ -93,7 +93,9 @@ def _snapshots(
     return rollups.hourly_snapshots(readings, rollups.select_sensors(warehouse.read(SENSOR), city_id, sensor_type_id))
 
 
-def _summaries(warehouse: Warehouse, city_id: int | None, day: date | None, all_days: bool, as_of: datetime) -> DataFrame:
+def _summaries(
+    warehouse: Warehouse, city_id: int | None, day: date | None, all_days: bool, as_of: datetime
+) -> DataFrame:
     start = midnight(day or finished_days(as_of, 1)[0])
     readings = warehouse.read(READING) if all_days else warehouse.read(READING, since=start, until=start + DAY)
     return rollups.daily_summaries(readings, rollups.select_sensors(warehouse.read(SENSOR), city_id))

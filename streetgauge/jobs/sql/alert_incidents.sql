@@ -10,7 +10,8 @@ WITH RECURSIVE near AS (
     UNION
     SELECT other_alert, origin FROM reached JOIN links USING (alert_id) WHERE origin < other_alert
 )
-SELECT alert_id, incident_id, count(*) OVER incident AS alert_count, count(DISTINCT sensor_id) OVER incident AS sensor_count,
+SELECT alert_id, incident_id, count(*) OVER incident AS alert_count,
+       count(DISTINCT sensor_id) OVER incident AS sensor_count,
        min(alert_raised_at) OVER incident AS started_at, max(alert_raised_at) OVER incident AS ended_at
 FROM (SELECT alert_id, min(origin) AS incident_id FROM reached GROUP BY alert_id) JOIN alert USING (alert_id)
 WINDOW incident AS (PARTITION BY incident_id)

@@ -5,7 +5,8 @@ WITH kinds AS (
     FROM ${penalised_readings} WHERE reading_at >= '2024-01-30 00:00:00+00' AND kind IS NOT NULL
     GROUP BY city_id, kind
 ), measured AS (
-    SELECT city_id, sum(points) AS points, map_from_entries(list((kind, figures))) AS by_kind FROM kinds GROUP BY city_id
+    SELECT city_id, sum(points) AS points, map_from_entries(list((kind, figures))) AS by_kind
+    FROM kinds GROUP BY city_id
 ), alerted AS (
     SELECT city_id, count(*) AS raised, count(*) FILTER (NOT is_resolved) AS unresolved
     FROM alert JOIN sensor USING (sensor_id) WHERE alert_raised_at >= '2024-01-30 00:00:00+00' GROUP BY city_id

@@ -1,5 +1,6 @@
 WITH dead AS (
-    SELECT *, upper(rtrim(sensor_code, ' ')) AS code FROM ${checked_deliveries} WHERE outcome IN ('malformed', 'rejected')
+    SELECT *, upper(rtrim(sensor_code, ' ')) AS code
+    FROM ${checked_deliveries} WHERE outcome IN ('malformed', 'rejected')
 )
 SELECT CASE WHEN outcome = 'malformed' THEN 'malformed'
             WHEN code IN (SELECT upper(rtrim(sensor_code, ' ')) FROM sensor) THEN 'inactive'

@@ -12,7 +12,8 @@ WITH documents AS (
     SELECT *, json_extract_string(doc, code_path) AS code, json_extract_string(doc, time_path) AS time_text,
            IF(json_type(doc, value_path) IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
               TRY_CAST(json_extract_string(quoted, value_path) AS DECIMAL(18, 4)), NULL) AS number,
-           IF(regexp_full_match(time_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?'),
+           IF(regexp_full_match(time_text,
+                                '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?'),
               TRY_CAST(time_text AS TIMESTAMPTZ), NULL) AS instant
     FROM documents
 ), judged AS (

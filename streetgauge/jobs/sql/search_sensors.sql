@@ -8,7 +8,8 @@ WITH tokens AS (
     FROM tokens GROUP BY registry_id, token
 )
 SELECT registry_id, sensor_code, description,
-       sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * words / (all_words / n)))) AS score
+       sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * words / (all_words / n))))
+           AS score
 FROM counted JOIN sensor_registry USING (registry_id)
 WHERE token IN ('highway', 'traffic', 'n1')
 GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH slotted AS (
     SELECT *, hour(reading_at) AS hour_of_day, isodow(reading_at) > 5 AS is_weekend,
-           (reading_value::DECIMAL(30, 4) * 10000)::HUGEINT AS units, reading_at >= '2024-01-24 00:00:00+00' AS is_scored
+           (reading_value::DECIMAL(30, 4) * 10000)::HUGEINT AS units,
+           reading_at >= '2024-01-24 00:00:00+00' AS is_scored
     FROM sensor_reading
 ), learned AS (
     SELECT sensor_id, hour_of_day, is_weekend, count(*) AS n,

@@ -1,5 +1,6 @@
 WITH tagged AS (
-    SELECT DISTINCT sensor_code, lower(trim(unnest(tags), ' ')) AS tag FROM sensor_registry WHERE sensor_code IS NOT NULL
+    SELECT DISTINCT sensor_code, lower(trim(unnest(tags), ' ')) AS tag
+    FROM sensor_registry WHERE sensor_code IS NOT NULL
 )
 SELECT tag, count(DISTINCT sensor_code) AS sensor_count, count(event_id) AS event_count,
        count(*) FILTER (is_anomaly) AS anomaly_count,

@@ -96,11 +96,13 @@ def sensor_drift(
 ) -> DataFrame:
     """How steadily each sensor moves away from its peers, the sensors of its type in its city.
 
-    A sensor's own daily rhythm is taken out of its hourly means, and what remains is scaled by its scatter
-    within a day, which drift does not inflate. Subtracting the peers' daily median then removes weather and events, and a line is fitted to the
-    rest. A sensor ``is_drifting`` if the line explains ``min_fit`` of the variation and has carried it
-    ``min_sigmas`` away. Days with fewer than three sensors in the group are not compared, as two sensors that
-    disagree do not show which is wrong, and a sensor needs ``min_days`` compared days to get a row.
+    A sensor's own daily rhythm is taken out of its hourly means, and what remains is scaled by its scatter within a
+    day, which drift does not inflate. Subtracting the peers' daily median then removes weather and events, and a
+    line is fitted to the rest. A sensor ``is_drifting`` if the line explains ``min_fit`` of the variation and has
+    carried it ``min_sigmas`` away.
+
+    Days with fewer than three sensors in the group are not compared, as two sensors that disagree do not show which
+    is wrong. A sensor needs ``min_days`` compared days to get a row.
     """
     hours = (
         readings.where("NOT is_anomaly")

@@ -86,7 +86,9 @@ def score_anomalies(readings: DataFrame, scored_from: datetime) -> DataFrame:
     return described.where("is_scored").select("reading_id", score.alias("anomaly_score"), "is_anomaly")
 
 
-def predict_sla_breaches(alerts: DataFrame, alert_types: DataFrame, sensors: DataFrame, scored_from: datetime) -> DataFrame:
+def predict_sla_breaches(
+    alerts: DataFrame, alert_types: DataFrame, sensors: DataFrame, scored_from: datetime
+) -> DataFrame:
     """Give each alert raised from ``scored_from`` on the probability that it takes over 30 minutes to resolve.
 
     The model learns from alerts that were closed before then, and uses only what is known at the raise:
@@ -108,7 +110,8 @@ def predict_sla_breaches(alerts: DataFrame, alert_types: DataFrame, sensors: Dat
     is_training = F.col("breached").isNotNull() & (F.greatest("alert_raised_at", "alert_resolved_at") < cutoff)
     base_rate = described.where(is_training).agg(F.avg(F.col("breached").cast("int"))).first()[0] or 0.0
     smoothed_rate = (F.count_if("breached") + CITY_PRIOR_ALERTS * base_rate) / (F.count("*") + CITY_PRIOR_ALERTS)
-    records = described.where(is_training).groupBy("city_id").agg((10 * (smoothed_rate - base_rate)).alias("city_record"))
+    city_record = (10 * (smoothed_rate - base_rate)).alias("city_record")
+    records = described.where(is_training).groupBy("city_id").agg(city_record)
     described = attach(described, records, "city_id", "left").fillna(0, ["city_record"])
 
     features = ["severity", "at_night", "at_weekend", "city_record"]

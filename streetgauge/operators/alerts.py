@@ -16,7 +16,6 @@ from streetgauge.functions.health import (
     minutes_to_resolve,
     sla_status,
 )
-from streetgauge.plans.joins import attach
 from streetgauge.plans.running import running_totals, totals_before
 from streetgauge.plans.staging import stage
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, REJECTED_REQUEST, SENSOR
@@ -69,17 +68,17 @@ def resolve_alerts(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 def alert_response(alerts: DataFrame, sensors: DataFrame, cities: DataFrame, alert_types: DataFrame) -> DataFrame:
     """Every alert with its resolution time, SLA class, number within its sensor, and its type's mean time."""
-    homes = _sensor_homes(sensors, cities)
-    typed = alerts.drop("notes").join(_named_types(alert_types), "alert_type_id")
-    benchmarks = (
-        typed.join(homes, "sensor_id", "left_semi")
-        .groupBy("alert_type_id")
-        .agg(F.avg(minutes_to_resolve()).alias("avg_resolution_minutes_by_type"))
+    described = stage(
+        alerts.drop("notes")
+        .join(_named_types(alert_types), "alert_type_id")
+        .join(_sensor_homes(sensors, cities), "sensor_id")
     )
+    mean_minutes = F.avg(minutes_to_resolve()).alias("avg_resolution_minutes_by_type")
+    benchmarks = stage(described.groupBy("alert_type_id").agg(mean_minutes))
     numbered = running_totals(
-        typed, ["sensor_id"], ["alert_raised_at", "alert_id"], {"cumulative_alert_count": F.lit(1)}
+        described, ["sensor_id"], ["alert_raised_at", "alert_id"], {"cumulative_alert_count": F.lit(1)}
     )
-    return attach(numbered.join(homes, "sensor_id"), benchmarks, "alert_type_id").select(
+    return numbered.join(benchmarks, "alert_type_id").select(
         "alert_id",
         "sensor_code",
         "city_id",

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from streetgauge.functions import moments
 from streetgauge.functions.clock import micros
 from streetgauge.functions.text import code_key, is_code
-from streetgauge.plans.joins import attach
-from streetgauge.plans.running import exact_percentile, totals_before
+from streetgauge.plans.running import SIGN, exact_percentile, trailing_totals
 from streetgauge.plans.runs import reading_runs
 from streetgauge.plans.staging import stage
 
@@ -33,29 +32,17 @@ def flag_anomalies(
     Adds ``baseline_count``, ``baseline_avg`` and ``baseline_std``, and sets ``is_anomaly``. The baseline
     draws on ``readings`` and ``history`` alike, anomalies included, so a verdict depends on earlier values
     only and never on earlier verdicts. Readings at one instant do not see each other.
-
-    Every value enters its sensor's running sums at its own time and leaves them one span later. That costs
-    two steps per reading however many fall in a span, and lets a hot sensor be cut anywhere.
     """
 
-    def changes(rows: DataFrame, scored: Column) -> DataFrame:
-        entering = F.col("_sign") > 0
-        rows = rows.withColumn("_units", moments.units_of("reading_value"))
-        return rows.withColumn("_sign", F.explode(F.expr("array(1L, -1L)"))).select(
-            "sensor_id",
-            "reading_id",
-            "_units",
-            "_sign",
-            (F.unix_micros("reading_at") + F.when(entering, 0).otherwise(micros(span))).alias("_at"),
-            F.when(entering, scored).alias("_scored"),
-        )
+    def measurements(rows: DataFrame, scored: Column) -> DataFrame:
+        units, at = moments.units_of("reading_value"), F.unix_micros("reading_at")
+        return rows.select("sensor_id", "reading_id", units.alias("_units"), at.alias("_at"), scored.alias("_scored"))
 
-    carried = [name for name in readings.columns if name not in ("sensor_id", "reading_id")]
-    timeline = changes(readings, F.struct(*carried))
+    timeline = measurements(readings, F.struct(*readings.drop("sensor_id", "reading_id").columns))
     if history is not None:
-        timeline = timeline.union(changes(history, F.lit(None)))
+        timeline = timeline.union(measurements(history, F.lit(None)))
     summed = (
-        totals_before(timeline, ["sensor_id"], "_at", "reading_id", sums=moments.terms("_units", "_sign"))
+        trailing_totals(timeline, ["sensor_id"], "_at", "reading_id", micros(span), moments.terms("_units", SIGN))
         .where(F.col("_scored").isNotNull())
         .select("reading_id", "sensor_id", "_scored.*", *moments.NAMES)
     )
@@ -137,7 +124,7 @@ def implausible_readings(readings: DataFrame, factor: int = 20) -> DataFrame:
 
     distance = F.abs(F.col("reading_value") - F.col("median_value")).cast("decimal(20,4)")
     distances = counts.join(medians, "sensor_id").select("sensor_id", distance.alias("median_deviation"), "count")
-    deviations = exact_percentile(distances, ["sensor_id"], "median_deviation", "count", 50)
+    deviations = exact_percentile(stage(distances), ["sensor_id"], "median_deviation", "count", 50)
     typical = stage(deviations.where("median_deviation > 0").join(medians, "sensor_id"))
     return (
         readings.join(typical, "sensor_id")

@@ -52,7 +52,9 @@ def sensors_near(registry: DataFrame, longitude: float, latitude: float, metres:
         flatten_registry(registry)
         .where(F.col("is_active") & in_band & is_located(lon, lat) & (distance <= metres))
         .select(
-            "registry_id", "sensor_code", "sensor_type", "description", "city_name", (distance / 1000).alias("distance_km")
+            "registry_id", "sensor_code", "sensor_type", "description", "city_name", (
+                distance / 1000
+            ).alias("distance_km")
         )
         .orderBy("distance_km", "registry_id")
     )
@@ -84,7 +86,9 @@ def search_sensors(registry: DataFrame, query: str) -> DataFrame:
     )
 
 
-def reconcile_registry(sensors: DataFrame, sensor_types: DataFrame, cities: DataFrame, registry: DataFrame) -> DataFrame:
+def reconcile_registry(
+    sensors: DataFrame, sensor_types: DataFrame, cities: DataFrame, registry: DataFrame
+) -> DataFrame:
     """Per code, whether the sensor table's first sensor and the registry's newest document agree."""
     code = code_key("sensor_code").alias("sensor_code")
     in_table = (

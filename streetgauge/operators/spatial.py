@@ -96,7 +96,8 @@ def alert_incidents(
     The alerts of a sensor without a position link only to each other.
     """
     points = (
-        alerts.join(located_sensors(sensors), "sensor_id", "left")
+        alerts.select("alert_id", "sensor_id", "alert_raised_at")
+        .join(located_sensors(sensors).select("sensor_id", *AXES), "sensor_id", "left")
         .withColumns(
             {
                 "point_id": F.col("alert_id"),
@@ -127,7 +128,9 @@ def anomaly_corroboration(
     sensors that are currently within ``within`` of an anomaly, and a reading adds up the boxes around it.
     """
     span = micros(within)
-    flagged = checkpoint(readings.where("is_anomaly").select("reading_id", "sensor_id", F.unix_micros("reading_at").alias("at")))
+    flagged = checkpoint(
+        readings.where("is_anomaly").select("reading_id", "sensor_id", F.unix_micros("reading_at").alias("at"))
+    )
     instants = checkpoint(
         flagged.select("sensor_id", "at")
         .distinct()
@@ -150,7 +153,7 @@ def anomaly_corroboration(
     )
     # Every box has one count for all types and one per type.
     tallies = F.explode(F.array(F.lit("all"), F.col("sensor_type_id").cast("string")))
-    timeline = asking.unionByName(changes, allowMissingColumns=True).withColumn("tally", tallies)
+    timeline = checkpoint(asking.unionByName(changes, allowMissingColumns=True)).withColumn("tally", tallies)
     counts = (
         totals_before(timeline, ["cube", "tally"], "at", "sensor_id", sums={"witnesses": F.col("change")})
         .where("change IS NULL")

@@ -43,7 +43,9 @@ def hourly_trend(readings: DataFrame, sensors: DataFrame, sensor_types: DataFram
     series = Window.partitionBy(*PAIR).orderBy("hour_bucket")
     within_day = Window.partitionBy(*PAIR, utc_date("hour_bucket")).orderBy("hourly_avg")
     trend = _with_rolling_means(
-        hours.withColumn("hourly_avg", mean_value(6)), series, rolling_24h_avg=HOURS_PER_DAY, rolling_7d_avg=HOURS_PER_WEEK
+        hours.withColumn(
+            "hourly_avg", mean_value(6)
+        ), series, rolling_24h_avg=HOURS_PER_DAY, rolling_7d_avg=HOURS_PER_WEEK
     ).withColumns({"hoh_delta": _change(series, 1), "dod_delta": _change(series, HOURS_PER_DAY)})
     trend = trend.withColumn("daily_percentile_rank", F.percent_rank().over(within_day))
     return (
@@ -212,7 +214,9 @@ def _with_rolling_means(hours: DataFrame, series: WindowSpec, **lengths: int) ->
     so_far = series.rowsBetween(Window.unboundedPreceding, 0)
     running = {"_sum": F.sum("hourly_avg").over(so_far), "_count": F.count("hourly_avg").over(so_far)}
     in_frame = {
-        name + part: F.col(part) - F.lag(part, rows, 0).over(series) for name, rows in lengths.items() for part in running
+        name + part: F.col(part) - F.lag(
+            part, rows, 0
+        ).over(series) for name, rows in lengths.items() for part in running
     }
     means = {name: mean(F.col(f"{name}_sum"), F.col(f"{name}_count"), 6) for name in lengths}
     return hours.withColumns(running).withColumns(in_frame).withColumns(means).drop(*running, *in_frame)

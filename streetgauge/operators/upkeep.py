@@ -78,8 +78,10 @@ def archive_cold_events(warehouse: Warehouse, cutoff: datetime, as_of: datetime)
     )
 
     at_instant = ["sensor_id", "event_at"]
-    claims = cold.where("reason IS NULL").select(*at_instant, F.struct("event_id", "event_value", "row_id").alias("claim"))
-    stored = readings.read(until=cutoff).select("sensor_id", F.col("reading_at").alias("event_at"))
+    claim = F.struct("event_id", "event_value", "row_id").alias("claim")
+    claims = cold.where("reason IS NULL").select(*at_instant, claim)
+    same_days = readings.read(until=cutoff, days=events.days_of(cold))
+    stored = same_days.select("sensor_id", F.col("reading_at").alias("event_at"))
     instants = (
         claims.unionByName(stored, allowMissingColumns=True)
         .groupBy(*at_instant)

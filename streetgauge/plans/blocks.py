@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -27,37 +27,44 @@ BLOCKS_OF_HOT_KEY = 4
 
 
 def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``BLOCK`` and ``IS_HOT`` to every row. Keys and order columns must not be null.
+    return rows.withColumns(block_columns(rows, keys, order))
+
+
+def block_columns(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+    """Expressions for ``BLOCK`` and ``IS_HOT``, fitted to the rows. Keys and order must not be null.
 
     * ``BLOCK`` never decreases along ``order`` within a key, and rows that tie in ``order`` share a block.
       All rows of an odd block tie. A long run of ties always gets such a block to itself.
     * ``IS_HOT`` is true for the keys that have several blocks. Their blocks number at most a small multiple
       of the shuffle partitions, whatever the size of the data, so summaries of them are safe to broadcast.
 
-    Where the cuts fall affects only the balance of the tasks, never a result.
+    Where the cuts fall affects only the balance of the tasks, never a result. Fitting scans the key and order
+    columns, so rows that are costly to compute should be staged first.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    placed = rows.withColumn("_place", F.struct(F.expr(key_hash).alias("_key"), *order))
-    cuts = _cuts_of_hot_keys(placed.select("_place"))
+    place = F.struct(F.expr(key_hash).alias("_key"), *order)
+    places = rows.select(place.alias("_place"))
+    cuts = _cuts_of_hot_keys(places)
     if not cuts:
-        return rows.withColumns({BLOCK: F.lit(0), IS_HOT: F.lit(False)})
+        return {BLOCK: F.lit(0), IS_HOT: F.lit(False)}
 
-    place_type = placed.schema["_place"].dataType.toNullable()
+    place_type = places.schema["_place"].dataType.toNullable()
     cut_list = F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), ArrayType(place_type))
-    place = F.col("_place")
-    # A binary search for the number of cuts at or before the row.
-    block = F.aggregate(
-        F.lit([2**power for power in reversed(range(len(cuts).bit_length()))]),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cut_list, passed + step - 1) <= place, passed + step).otherwise(passed),
-        lambda passed: 2 * passed - F.get(cut_list, passed - 1).eqNullSafe(place).cast("int"),
-    )
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(sorted({f'{cut.key}L' for cut in cuts}))})")
-    return (
-        placed.withColumns({IS_HOT: is_hot, "_place": F.when(is_hot, place.cast(place_type))})
-        .withColumn(BLOCK, F.coalesce(F.when(F.col(IS_HOT), block), F.lit(0)))
-        .drop("_place")
-    )
+    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def block_of(row: Column) -> Column:
+        """A binary search for the number of cuts at or before the row."""
+        return F.aggregate(
+            halving_steps,
+            F.lit(0),
+            lambda passed, step: F.when(F.get(cut_list, passed + step - 1) <= row, passed + step).otherwise(passed),
+            lambda passed: 2 * passed - F.get(cut_list, passed - 1).eqNullSafe(row).cast("int"),
+        )
+
+    hot_hashes = ", ".join(sorted({f"{cut.key}L" for cut in cuts}))
+    is_hot = F.expr(f"{key_hash} IN ({hot_hashes})")
+    block = F.transform(F.array(place.cast(place_type)), block_of)[0]
+    return {BLOCK: F.coalesce(F.when(is_hot, block), F.lit(0)), IS_HOT: is_hot}
 
 
 def _cuts_of_hot_keys(places: DataFrame) -> list[Row]:

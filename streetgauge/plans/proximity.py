@@ -75,7 +75,9 @@ def boxes_in_reach(
 
     def boxes(level: int, *parent: Column) -> DataFrame:
         return sites.groupBy("lane", *parent, cube(metres, level).alias("cube")).agg(
-            F.count("*").alias("sites"), F.min("site_id").alias("site_id"), F.min("since").alias("since"), *bounding_box()
+            F.count("*").alias("sites"), F.min(
+                "site_id"
+            ).alias("site_id"), F.min("since").alias("since"), *bounding_box()
         )
 
     regions = {f"cell_{axis}": F.floor(F.col(f"cube.{axis}") / _REGION) for axis in AXES}
@@ -113,7 +115,7 @@ def linked_groups(points: DataFrame, metres: float, within: int = 1) -> DataFram
     graph, and a node has a bounded number of neighbours however crowded it is.
     """
     slot = floor_div(F.col("at"), within)
-    placed = points.withColumns({"lane": F.struct("scope", slot.alias("slot")), "home": cube(metres, 0)})
+    placed = checkpoint(points).withColumns({"lane": F.struct("scope", slot.alias("slot")), "home": cube(metres, 0)})
     sites = placed.groupBy("lane", "home", *AXES).agg(
         F.min("point_id").alias("point_id"), F.min("at").alias("since"), (F.max("at") + within).alias("until")
     )

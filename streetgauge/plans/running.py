@@ -11,17 +11,21 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streetgauge.plans.blocks import BLOCK, IS_HOT, with_blocks
+from streetgauge.plans.blocks import BLOCK, IS_HOT, block_columns, with_blocks
 
+SIGN = "_sign"
 ROWS_PER_CHUNK = 2_000
 
+_SALT = "_salt"
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add each of ``sums`` over the key's rows up to and including this one. ``order`` must not tie."""
     frame = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return _accumulate(with_blocks(rows, keys, order), keys, frame, sums, {})
+    within_block = {name: F.sum(term).over(frame) for name, term in sums.items()}
+    return _add_earlier_blocks(with_blocks(rows, keys, order), keys, within_block, sums, {})
 
 
 def totals_before(
@@ -37,10 +41,35 @@ def totals_before(
     Without such rows a sum is 0 and a maximum is null. Rows that tie do not see each other, so a flood of
     them is spread over the cluster by ``row_id``.
     """
-    salt = F.when(F.col(BLOCK).bitwiseAND(1) == 1, F.col(row_id))
-    blocked = with_blocks(rows, keys, [at]).withColumn("_salt", salt)
-    frame = Window.partitionBy(*keys, BLOCK, "_salt").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
-    return _accumulate(blocked, keys, frame, sums or {}, maxima or {}).drop("_salt")
+    sums, maxima, frame = sums or {}, maxima or {}, _earlier_rows(keys, at, 0)
+    within_block = {name: F.sum(term).over(frame) for name, term in sums.items()}
+    within_block |= {name: F.max(term).over(frame) for name, term in maxima.items()}
+    return _add_earlier_blocks(_salted(with_blocks(rows, keys, [at]), row_id), keys, within_block, sums, maxima)
+
+
+def trailing_totals(
+    rows: DataFrame, keys: Sequence[str], at: str, row_id: str, span: int, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Add ``sums`` over the key's rows in ``[at - span, at)``. Each term must be a multiple of ``SIGN``.
+
+    The cost per row does not depend on how many rows a span holds. For an ordinary key the total is the
+    difference of two running sums. A hot key's span may reach into other blocks, so each of its rows is
+    repeated one span later with the opposite sign, which leaves a single running sum that can be cut anywhere.
+    """
+    blocks = block_columns(rows.withColumn(at, F.explode(F.expr(f"array({at}, {at} + {span})"))), keys, [at])
+    signs = F.when(blocks[IS_HOT], F.expr("array(1L, -1L)")).otherwise(F.expr("array(1L)"))
+    timeline = (
+        rows.withColumn(SIGN, F.explode(signs))
+        .withColumn(at, F.expr(f"IF({SIGN} > 0, {at}, {at} + {span})"))
+        .withColumns(blocks)
+    )
+    entered, left = _earlier_rows(keys, at, 0), _earlier_rows(keys, at, span)
+    within_block = {
+        name: F.sum(term).over(entered) - F.coalesce(F.sum(F.when(~F.col(IS_HOT), term)).over(left), F.lit(0))
+        for name, term in sums.items()
+    }
+    totals = _add_earlier_blocks(_salted(timeline, row_id), keys, within_block, sums, {})
+    return totals.where(F.col(SIGN) > 0).drop(SIGN)
 
 
 def with_row_frames(
@@ -99,10 +128,19 @@ def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _accumulate(
+def _salted(blocked: DataFrame, row_id: str) -> DataFrame:
+    return blocked.withColumn(_SALT, F.when(F.col(BLOCK).bitwiseAND(1) == 1, F.col(row_id)))
+
+
+def _earlier_rows(keys: Sequence[str], at: str, gap: int) -> WindowSpec:
+    """The rows of a salted block that lie more than ``gap`` before this one."""
+    return Window.partitionBy(*keys, BLOCK, _SALT).orderBy(at).rangeBetween(Window.unboundedPreceding, -gap - 1)
+
+
+def _add_earlier_blocks(
     blocked: DataFrame,
     keys: Sequence[str],
-    frame: WindowSpec,
+    within_block: Mapping[str, Column],
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column],
 ) -> DataFrame:
@@ -124,10 +162,10 @@ def _accumulate(
         *[aggregate(name).over(earlier).alias(f"_carried{name}") for name, _, aggregate, _ in measures],
     )
     return (
-        blocked.withColumns({name: aggregate(term).over(frame) for name, term, aggregate, _ in measures})
+        blocked.withColumns(within_block)
         .join(F.broadcast(carried), [*keys, BLOCK], "left")
         .select(
-            *blocked.drop(BLOCK, IS_HOT).columns,
+            *blocked.drop(BLOCK, IS_HOT, _SALT).columns,
             *[merge(F.col(f"_carried{name}"), F.col(name)).alias(name) for name, _, _, merge in measures],
         )
     )

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_staged_in_scope: ContextVar[list | None] = ContextVar("staged_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -37,8 +42,30 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet.
 
     Later steps read only the columns they need, and Spark knows the true size, so it broadcasts the rows in
-    a join if they are small enough and shuffles them if not.
+    a join if they are small enough and shuffles them if not. The new folder is removed when the enclosing
+    ``staging_scope`` ends, or else when the application does.
     """
-    path = scratch_path(rows.sparkSession, "stage")
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    created = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = created.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if (staged := _staged_in_scope.get()) is None:
+        file_system.deleteOnExit(created)
+    else:
+        staged.append((file_system, created))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the folders that ``stage`` created inside the block, so that a long-running job does not pile them up."""
+    staged = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for file_system, created in staged:
+            file_system.delete(created, True)

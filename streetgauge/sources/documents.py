@@ -39,5 +39,6 @@ def load_documents(warehouse: Warehouse, path: str, layout: Layout) -> None:
         documents.withColumns({"checksum": F.xxhash64("document"), "document": F.when(refused, F.col("document"))})
     )
     batch = Batch.of(f"load-{layout.name}", documents.select("checksum"))
-    warehouse.table(REFUSED_DOCUMENT).append(documents.where(refused).withColumn("collection", F.lit(layout.name)), batch)
+    set_aside = documents.where(refused).withColumn("collection", F.lit(layout.name))
+    warehouse.table(REFUSED_DOCUMENT).append(set_aside, batch)
     warehouse.table(layout).append(documents.where(~refused), batch)

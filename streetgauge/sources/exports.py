@@ -21,10 +21,14 @@ def camel_case(name: str) -> str:
     return first + "".join(word.capitalize() for word in rest)
 
 
+def json_object(*members: Column | str) -> Column:
+    """The columns as one JSON object. Nulls are written out."""
+    return F.to_json(F.struct(*members), {**ISO_TIMES, "ignoreNullFields": "false"})
+
+
 def json_record(columns: Iterable[str]) -> Column:
-    """The columns as one JSON object with camelCase names. Nulls are written out."""
-    record = F.struct(*[F.col(name).alias(camel_case(name)) for name in columns])
-    return F.to_json(record, {**ISO_TIMES, "ignoreNullFields": "false"})
+    """Like ``json_object``, with camelCase names."""
+    return json_object(*[F.col(name).alias(camel_case(name)) for name in columns])
 
 
 def write_lines(rows: DataFrame, line: Column | str, path: str) -> int:

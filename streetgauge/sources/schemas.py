@@ -13,7 +13,7 @@ class Layout:
 
     ``columns`` has one ``name type`` entry per column. Rows are filed by the UTC date of ``day_column``, if
     there is one. ``id_column`` is the column for which the table hands out new ids, and ``key`` is what an
-    upsert matches on.
+    upsert matches on. If a table is ``filed_on_arrival``, a batch spans few days and is written without a shuffle.
     """
 
     name: str
@@ -21,6 +21,7 @@ class Layout:
     day_column: str | None = None
     id_column: str | None = None
     key: tuple[str, ...] = ()
+    filed_on_arrival: bool = False
 
     @property
     def ddl(self) -> str:
@@ -170,9 +171,9 @@ EXPORTED = (
     RESOLVE_REQUEST,
 )
 
-BRONZE_MESSAGE = Layout("bronze_messages", QUEUE_MESSAGE.columns, day_column="enqueued_at")
+BRONZE_MESSAGE = Layout("bronze_messages", QUEUE_MESSAGE.columns, day_column="enqueued_at", filed_on_arrival=True)
 
-BRONZE_PAYLOAD = Layout("bronze_payloads", BULK_PAYLOAD.columns, day_column="received_at")
+BRONZE_PAYLOAD = Layout("bronze_payloads", BULK_PAYLOAD.columns, day_column="received_at", filed_on_arrival=True)
 
 # Where an ingested item came from: a queue message, or one element of a gateway payload.
 _ORIGIN = ("source string", "source_id bigint", "element_index int", "arrived_at timestamp")
@@ -193,6 +194,8 @@ INGEST_LOG = Layout(
         "threshold_value decimal(20,4)",
         "alert_type_id bigint",
     ),
+    day_column="arrived_at",
+    filed_on_arrival=True,
 )
 
 DEAD_LETTER = Layout(

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,23 +81,22 @@ class Table:
         Folders of other days are not opened, and the bounds are pushed into the scan.
         """
         version = self._version()
-        rows = self._read_paths(
-            [
-                f"{self._folder.path}/{write}/day={day}"
-                for day, writes in version.writes_by_day.items()
-                if (days is None or day in days)
-                and (since is None or day >= utc(since).date().isoformat())
-                and (until is None or day <= utc(until).date().isoformat())
-                for write in writes
-            ]
-        )
+        folders = [
+            f"{self._folder.path}/{write}/day={day}"
+            for day, writes in version.writes_by_day.items()
+            if (days is None or day in days)
+            and (since is None or day >= utc(since).date().isoformat())
+            and (until is None or day <= utc(until).date().isoformat())
+            for write in writes
+        ]
+        parts = [self._scan(*folders)] if folders else []
         if self._export and version.shows_export:
-            exported = self._read_paths([self._export])
+            exported = self._scan(self._export)
             if version.hidden_export_days:
                 exported = exported.where(~self._on_days(version.hidden_export_days))
-            if days is not None:
-                exported = exported.where(self._on_days(days))
-            rows = exported.unionByName(rows)
+            parts.append(exported if days is None else exported.where(self._on_days(days)))
+
+        rows = reduce(DataFrame.union, parts) if parts else self.layout.empty(self.spark)
         if since is not None:
             rows = rows.where(F.col(self.layout.day_column) >= instant(since))
         if until is not None:
@@ -108,7 +108,7 @@ class Table:
         last = self._version().last_batches.get(batch.source)
         if last is None or last["number"] != batch.number:
             raise LookupError(f"{batch} is not the latest batch of its source in {self.layout.name}.")
-        return self.layout.conform(self._read_paths([f"{self._folder.path}/{last['write']}"]))
+        return self.layout.conform(self._scan(f"{self._folder.path}/{last['write']}"))
 
     def has(self, batch: Batch | None) -> bool:
         last = self._version().last_batches.get(batch.source) if batch else None
@@ -127,12 +127,10 @@ class Table:
             return
         version = self._version()
         write = f"write-{uuid.uuid4().hex}"
-        rows = self.layout.conform(rows)
-        if self.layout.day_column:
+        rows = self.layout.conform(rows).withColumn("day", self._day() if self.layout.day_column else F.lit(_UNDATED))
+        if self.layout.day_column and not self.layout.filed_on_arrival:
             # Rebalancing gives each day few files and still splits a large day between tasks.
-            rows = rows.withColumn("day", self._day()).hint("rebalance", "day")
-        else:
-            rows = rows.withColumn("day", F.lit(_UNDATED))
+            rows = rows.hint("rebalance", "day")
         rows.write.partitionBy("day").parquet(f"{self._folder.path}/{write}")
 
         if days is None:
@@ -218,8 +216,8 @@ class Table:
         between = "{0} BETWEEN TIMESTAMP_LTZ '{1}T00:00:00Z' AND TIMESTAMP_LTZ '{1}T23:59:59.999999Z'"
         return F.expr(" OR ".join(between.format(self.layout.day_column, day) for day in days) or "false")
 
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.layout.ddl).parquet(*paths) if paths else self.layout.empty(self.spark)
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.layout.ddl).parquet(*paths)
 
     def _version(self) -> _Version:
         name = self._folder.last_name("version-*.json")

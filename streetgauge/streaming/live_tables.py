@@ -93,4 +93,5 @@ def start_city_health(
         )
         warehouse.table(CITY_HEALTH).upsert(checkpoint(windows), batch, merge)
 
-    return start_batches(health_signals(readings, alerts, ~F.col("is_resolved")), warehouse, "city_health", apply, every)
+    signals = health_signals(readings, alerts, ~F.col("is_resolved"))
+    return start_batches(signals, warehouse, "city_health", apply, every)

@@ -45,7 +45,9 @@ def advance_clock(warehouse: Warehouse, now: datetime) -> None:
     _track_silences(warehouse, READING.empty(warehouse.spark), None, now)
 
 
-def _track_silences(warehouse: Warehouse, readings: DataFrame, batch: Batch | None, now: datetime | None = None) -> None:
+def _track_silences(
+    warehouse: Warehouse, readings: DataFrame, batch: Batch | None, now: datetime | None = None
+) -> None:
     state = warehouse.table(_LAST_SEEN)
     # No silence fits inside a slot as long as the limit, so only a slot's first and last reading matter.
     # That leaves a sensor at most 96 rows a day, however often it reports.
@@ -69,6 +71,7 @@ def _track_silences(warehouse: Warehouse, readings: DataFrame, batch: Batch | No
     raised_at = shifted("last_seen_at", STALE_AFTER)
     is_silence = F.coalesce("back_at", clock) > raised_at
     is_news = F.col("back_at").isNotNull() | ~F.col("is_alerted")
-    warehouse.table(OFFLINE_ALERT).upsert(slots.where(is_silence & is_news).withColumn("alert_raised_at", raised_at), batch)
+    alerts = slots.where(is_silence & is_news).withColumn("alert_raised_at", raised_at)
+    warehouse.table(OFFLINE_ALERT).upsert(alerts, batch)
     # The state is written last, so that a replayed batch starts from the same state as its first attempt.
     state.replace(slots.where("back_at IS NULL").withColumn("is_alerted", F.col("is_alerted") | is_silence), batch)

@@ -21,6 +21,7 @@ UNIQUE_MESSAGE = Layout(
     "bronze_unique_messages",
     ("message_id bigint", "enqueued_at timestamp", "arrival_date date", "body string"),
     day_column="enqueued_at",
+    filed_on_arrival=True,
 )
 
 CRITICAL_EVENT = Layout(
@@ -67,7 +68,7 @@ def start_unique_messages(messages: DataFrame, warehouse: Warehouse, every: time
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         landed = bronze.read(days=bronze.days_of(rows))
-        fresh = rows.distinct().join(landed, "message_id", "left_anti")
+        fresh = rows.dropDuplicates(["message_id"]).join(landed, "message_id", "left_anti")
         bronze.append(fresh.withColumn("arrival_date", utc_date("enqueued_at")), batch)
 
     return start_batches(messages, warehouse, "unique_messages", apply, every)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetgauge.plans.staging import staging_scope
 from streetgauge.sources.files import Folder
 from streetgauge.sources.schemas import Layout
 from streetgauge.sources.table import Batch
@@ -38,10 +39,15 @@ def start_batches(
     A batch that Spark replays after a failure comes under the same name, so tables can recognise it. With
     ``every`` the stream keeps running and looks for input that often. Without, it stops once it has caught up.
     """
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        with staging_scope():
+            apply(rows, Batch(name, number))
+
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: apply(rows, Batch(name, number)))
+        .foreachBatch(on_batch)
         .option("checkpointLocation", warehouse.stream_path(name))
         .trigger(**trigger)
         .start()

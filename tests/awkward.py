@@ -56,7 +56,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return pick([None, {"code": "A", "name": pick(["Alby", "Highway Town", None]), "country": "AA"}])
 
     readings = [
-        {"sensor_id": sensor_id(), "reading_value": value(), "reading_at": moment(), "is_anomaly": chance.random() < 0.1}
+        {
+            "sensor_id": sensor_id(),
+            "reading_value": value(),
+            "reading_at": moment(),
+            "is_anomaly": chance.random() < 0.1,
+        }
         for _ in range(1500)
     ]
     readings += [{"reading_value": pick([5, 5, 6]), "reading_at": at("06:00"), "is_anomaly": True} for _ in range(250)]
@@ -107,7 +112,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     ]
     return {
         "country": [{"country_code": "AA"}, {"country_code": "aa "}, {"country_code": "BB", "country_name": "Bé"}],
-        "city": [{}, {"country_id": 2}, {"city_name": "alby "}, {"city_name": "Lost", "country_id": 9}, {"city_name": "Ö" * 600}],
+        "city": [
+            {},
+            {"country_id": 2},
+            {"city_name": "alby "},
+            {"city_name": "Lost", "country_id": 9},
+            {"city_name": "Ö" * 600},
+        ],
         "sensor_type": [{"type_code": code} for code in ("AIR_QUALITY", "TRAFFIC", "traffic ", "Noise", "WIND")],
         "alert_type": [
             {"type_name": "LIMIT", "severity": 2},
@@ -146,7 +157,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "bulk_payloads": [
             {
                 "received_at": moment(["2024-01-31"]),
-                "body": pick([f"[{','.join(pick([element()] * 9 + ['null', '3']) for _ in range(9))}]"] * 3 + [pick(broken)]),
+                "body": pick(
+                    [f"[{','.join(pick([element()] * 9 + ['null', '3']) for _ in range(9))}]"] * 3 + [pick(broken)]
+                ),
             }
             for _ in range(40)
         ],

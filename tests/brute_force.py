@@ -10,7 +10,9 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 def mean_and_std(values: Sequence[Decimal]) -> tuple[Decimal | None, Decimal | None]:
     with localcontext(prec=80):
         figures = (statistics.mean(values) if values else None, statistics.stdev(values) if len(values) > 1 else None)
-        return tuple(None if figure is None else figure.quantize(Decimal("0.0001"), ROUND_HALF_UP) for figure in figures)
+        return tuple(
+            None if figure is None else figure.quantize(Decimal("0.0001"), ROUND_HALF_UP) for figure in figures
+        )
 
 
 def is_outlier(value: Decimal, baseline: Sequence[Decimal]) -> bool:

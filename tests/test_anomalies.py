@@ -44,7 +44,9 @@ def test_alerts_record_the_upper_limit_or_the_override(spark):
     types = frame(spark, ALERT_TYPE, [{"type_name": "OTHER"}, {"type_name": "anomaly_detected "}, {}])
 
     def recorded(*arguments):
-        return values(raise_alerts(flagged, *arguments), "alert_type_id", "trigger_value", "threshold_value", by="sensor_id")
+        return values(
+            raise_alerts(flagged, *arguments), "alert_type_id", "trigger_value", "threshold_value", by="sensor_id"
+        )
 
     assert recorded(types) == [(2, 19, 18), (2, 5, 18)]
     assert recorded(types, Decimal(99)) == [(2, 19, 99), (2, 5, 99)]
@@ -61,7 +63,11 @@ def test_alerts_record_the_upper_limit_or_the_override(spark):
 )
 def test_scoring_equals_one_reading_at_a_time(spark, drawn):
     rows = [
-        {"sensor_id": sensor, "reading_at": at("00:00") + timedelta(hours=6 * step), "reading_value": Decimal(units).scaleb(-4)}
+        {
+            "sensor_id": sensor,
+            "reading_at": at("00:00") + timedelta(hours=6 * step),
+            "reading_value": Decimal(units).scaleb(-4),
+        }
         for sensor, step, units in drawn
     ]
     expected = []

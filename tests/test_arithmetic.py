@@ -79,7 +79,9 @@ def test_nothing_has_no_mean_and_no_percentage(spark):
 
 
 def test_the_calendar_is_utc_before_the_epoch_too(spark):
-    readings = frame(spark, READING, [{"reading_at": at("1969-12-31 23:59:59.999999")}, {"reading_at": at("2024-01-28")}])
+    readings = frame(
+        spark, READING, [{"reading_at": at("1969-12-31 23:59:59.999999")}, {"reading_at": at("2024-01-28")}]
+    )
     parts = readings.withColumns(
         {
             "date": clock.utc_date("reading_at"),

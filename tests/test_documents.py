@@ -13,8 +13,12 @@ from tests.support import at, read_lines, records, values
 
 
 @pytest.mark.parametrize("layout", [REGISTRY, EVENT], ids=lambda layout: layout.name)
-def test_documents_survive_a_round_trip_through_json(spark, awkward_export, sample_data, warehouse_on, tmp_path, layout):
-    awkward, sample = (Warehouse.open(spark, str(folder)).read(layout) for folder in (awkward_export, sample_data / "sf0.001"))
+def test_documents_survive_a_round_trip_through_json(
+    spark, awkward_export, sample_data, warehouse_on, tmp_path, layout
+):
+    awkward, sample = (
+        Warehouse.open(spark, str(folder)).read(layout) for folder in (awkward_export, sample_data / "sf0.001")
+    )
     original, path, warehouse = awkward.union(sample), str(tmp_path / "json"), warehouse_on()
     original.write.options(**ISO_TIMES).json(path)
     for _ in range(2):
@@ -42,7 +46,9 @@ def test_hourly_event_means_round_halves_to_even_and_skip_what_is_not_finite(spa
         "e": ([1e300, 0.0], 5e299),
         "f": ([float("-inf")], None),
     }
-    events = [{"metadata": {"city": city}, "event_value": value} for city, (group, _) in groups.items() for value in group]
+    events = [
+        {"metadata": {"city": city}, "event_value": value} for city, (group, _) in groups.items() for value in group
+    ]
     means = values(documents.event_hourly_stats(spark, export(sensor_events=events)), "avg_value")
     assert means == [mean for _, mean in groups.values()]
 
@@ -54,9 +60,15 @@ def test_the_facet_document_has_four_sorted_arrays(spark, export, tmp_path):
     ]
     documents.event_facets(spark, export(sensor_events=events), output=str(tmp_path / "some"))
     [document] = read_lines(tmp_path / "some")
-    assert [entry["city"] for entry in document["byCity"]] == ["B", "A"]
-    assert [entry["type"] for entry in document["byType"]] == ["A", "B"]
-    assert [tuple(entry.values()) for entry in document["valueHistogram"]] == [("0", 1), ("50", 1), ("100", 1), ("300", 1), ("500+", 3)]
+    assert [entry["city"] for entry in document["by_city"]] == ["B", "A"]
+    assert [entry["type"] for entry in document["by_type"]] == ["A", "B"]
+    assert [tuple(entry.values()) for entry in document["value_histogram"]] == [
+        ("0", 1),
+        ("50", 1),
+        ("100", 1),
+        ("300", 1),
+        ("500+", 3),
+    ]
     assert [entry["event_count"] for entry in document["summary"]] == [7]
 
     documents.event_facets(spark, export(), output=str(tmp_path / "none"))

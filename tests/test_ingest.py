@@ -27,7 +27,9 @@ def post(*elements) -> dict:
 
 
 def test_a_backlog_becomes_readings_alerts_and_dead_letters_once(spark, export, warehouse_on):
-    warehouse = warehouse_on(export(sensor=SENSORS, sensor_reading=series(10, 12, 14), alert=[{}], queue_messages=MESSAGES))
+    warehouse = warehouse_on(
+        export(sensor=SENSORS, sensor_reading=series(10, 12, 14), alert=[{}], queue_messages=MESSAGES)
+    )
     [added] = records(ingest.ingest_readings(spark, warehouse.root))
     assert records(ingest.ingest_readings(spark, warehouse.root)) == [added]
 
@@ -41,10 +43,24 @@ def test_a_backlog_becomes_readings_alerts_and_dead_letters_once(spark, export,
         "raw_payload": MESSAGES[0]["body"],
         "is_anomaly": True,
     }
-    alerts = values(warehouse.read(ALERT).where("alert_id > 1"), "trigger_value", "threshold_value", "alert_raised_at", "is_resolved")
+    alerts = values(
+        warehouse.read(ALERT).where("alert_id > 1"),
+        "trigger_value",
+        "threshold_value",
+        "alert_raised_at",
+        "is_resolved",
+    )
     assert alerts == [(19, 18, at("03:30"), False)]
-    assert values(warehouse.read(DEAD_LETTER), "reason", by="source_id") == ["inactive_sensor", "unknown_sensor", "malformed"]
-    assert values(warehouse.read(SENSOR), "updated_at", by="sensor_id") == [INGEST_TIME, at("2023-01-01"), at("2023-01-01")]
+    assert values(warehouse.read(DEAD_LETTER), "reason", by="source_id") == [
+        "inactive_sensor",
+        "unknown_sensor",
+        "malformed",
+    ]
+    assert values(warehouse.read(SENSOR), "updated_at", by="sensor_id") == [
+        INGEST_TIME,
+        at("2023-01-01"),
+        at("2023-01-01"),
+    ]
 
 
 def test_a_later_backlog_is_scored_against_the_earlier_one(spark, export, warehouse_on, tmp_path):
@@ -66,8 +82,12 @@ def test_absurd_values_and_clocks_do_not_stop_a_load(spark, export, warehouse_on
 
 
 def test_a_post_with_bad_elements_is_stored_in_part(spark, export, warehouse_on):
-    mixed = post({}, {"timestamp": "?"}, {"sensor_code": "NOBODY"}, {"sensor_code": "S2"}, {"value": "x"}, {"sensor_code": None})
-    warehouse = warehouse_on(export(sensor=SENSORS, bulk_payloads=[mixed, {"body": "[]"}, {"body": " "}, {"body": "[{"}]))
+    mixed = post(
+        {}, {"timestamp": "?"}, {"sensor_code": "NOBODY"}, {"sensor_code": "S2"}, {"value": "x"}, {"sensor_code": None}
+    )
+    warehouse = warehouse_on(
+        export(sensor=SENSORS, bulk_payloads=[mixed, {"body": "[]"}, {"body": " "}, {"body": "[{"}])
+    )
     receipts = ingest.bulk_ingest(spark, warehouse.root)
     assert values(receipts, "status", "success_count", "failure_count", "skipped_count", by="payload_id") == [
         ("partial", 2, 2, 2),
@@ -91,10 +111,14 @@ def test_by_arrival_later_elements_of_a_post_see_earlier_ones(spark, export):
 
 
 def test_all_layers_recover_from_a_failure_at_each_write(spark, export, warehouse_on):
-    folder = export(sensor=SENSORS, sensor_reading=series(10, 12, 14), queue_messages=MESSAGES, bulk_payloads=[post({})])
+    folder = export(
+        sensor=SENSORS, sensor_reading=series(10, 12, 14), queue_messages=MESSAGES, bulk_payloads=[post({})]
+    )
     clean, troubled = warehouse_on(folder), warehouse_on(folder)
     expected = records(ingest.bronze_to_gold(spark, clean.root).orderBy("snapshot_hour"))
-    assert [(row["new_readings"], row["reading_count"], row["alert_count"]) for row in expected] == [(1, 2, 1), (1, 1, 0)]
+    assert [
+        (row["new_readings"], row["reading_count"], row["alert_count"]) for row in expected
+    ] == [(1, 2, 1), (1, 1, 0)]
 
     failing = [schemas.BRONZE_PAYLOAD, schemas.INGEST_LOG, ALERT, schemas.SNAPSHOT, schemas.DAILY_SUMMARY]
     for layout in failing:

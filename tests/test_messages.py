@@ -79,7 +79,9 @@ TIMES = {
 
 
 def queued(spark, bodies, *columns):
-    return values(parse_messages(frame(spark, QUEUE_MESSAGE, [{"body": body} for body in bodies])), *columns, by="message_id")
+    return values(
+        parse_messages(frame(spark, QUEUE_MESSAGE, [{"body": body} for body in bodies])), *columns, by="message_id"
+    )
 
 
 def posted(spark, bodies, *columns):

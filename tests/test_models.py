@@ -38,7 +38,9 @@ def test_drift_is_told_apart_from_a_trend_that_all_peers_share(spark, export):
         {
             "sensor_id": sensor,
             "reading_at": at("2024-01-01") + timedelta(hours=hour),
-            "reading_value": round(10 * sensor + hour % 24 + chance.gauss(0, 1) + hour / 24 * (0.2 if sensor == 3 else 0.04), 4),
+            "reading_value": round(
+                10 * sensor + hour % 24 + chance.gauss(0, 1) + hour / 24 * (0.2 if sensor == 3 else 0.04), 4
+            ),
         }
         for sensor in range(1, 7)
         for hour in range(0, 28 * 24, 2)
@@ -59,7 +61,10 @@ def test_anomaly_scores_ignore_later_readings_and_held_out_flags(spark, awkward_
     altered = readings.where(F.col("reading_at") <= at("12:00")).withColumn(
         "is_anomaly", F.col("is_anomaly") != (F.col("reading_at") >= CUTOFF)
     )
-    full, partial = (dict(values(classifiers.score_anomalies(rows, CUTOFF), "reading_id", "anomaly_score")) for rows in (readings, altered))
+    full, partial = (
+        dict(values(classifiers.score_anomalies(rows, CUTOFF), "reading_id", "anomaly_score"))
+        for rows in (readings, altered)
+    )
     assert len(full) == readings.where(F.col("reading_at") >= CUTOFF).count() > len(partial) > 0
     assert partial == pytest.approx({reading_id: full[reading_id] for reading_id in partial}, abs=1e-9)
 
@@ -85,7 +90,9 @@ def test_the_forecast_beats_a_flat_line_on_the_held_out_day(spark, sample_data):
     hours = models.hourly_forecast(spark, str(sample_data / "sf0.01")).toArrow().to_pandas()
     series = [hours.city_id, hours.sensor_type_id]
     assert np.isfinite(hours.forecast_value).all() and set(hours.groupby(series).size()) == {24}
-    forecast, flat = ((hours[name] - hours.actual_value).abs().groupby(series).mean() for name in ("forecast_value", "flat_value"))
+    forecast, flat = (
+        (hours[name] - hours.actual_value).abs().groupby(series).mean() for name in ("forecast_value", "flat_value")
+    )
     assert (forecast / flat).median() < 0.8
 
 

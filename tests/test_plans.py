@@ -39,12 +39,16 @@ def test_hot_keys_are_cut_into_small_ordered_blocks(lopsided):
 
 def test_running_totals_match_a_plain_window(lopsided):
     plain = lopsided.withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy("at", "id")))
-    assert_same_rows(running.running_totals(lopsided, ["key"], ["at", "id"], {"total": F.col("value")}), plain.toArrow())
+    assert_same_rows(
+        running.running_totals(lopsided, ["key"], ["at", "id"], {"total": F.col("value")}), plain.toArrow()
+    )
 
 
 def test_totals_before_match_a_plain_window_and_spread_a_flood_of_ties(lopsided, configure):
     before = Window.partitionBy("key").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    plain = lopsided.withColumns({"total": F.coalesce(F.sum("value").over(before), F.lit(0)), "top": F.max("id").over(before)})
+    plain = lopsided.withColumns(
+        {"total": F.coalesce(F.sum("value").over(before), F.lit(0)), "top": F.max("id").over(before)}
+    )
     found = running.totals_before(lopsided, ["key"], "at", "id", {"total": F.col("value")}, {"top": F.col("id")})
     assert_same_rows(found, plain.toArrow())
 

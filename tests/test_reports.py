@@ -49,8 +49,13 @@ def test_row_frames_skip_gaps_and_clock_frames_bridge_them(spark, export):
 
 def test_resolution_time_counts_minute_boundaries(spark, export):
     spans = [("10:00:59", "10:31:00"), ("10:00", "10:30:59"), ("10:00", "12:00"), ("10:00", "12:01"), ("10:00", None)]
-    alerts = [{"alert_raised_at": at(start), "alert_resolved_at": end and at(end), "is_resolved": True} for start, end in spans]
-    assert values(dashboard.alert_response(spark, export(alert=alerts)), "resolution_minutes", "sla_status", by="alert_id") == [
+    alerts = [
+        {"alert_raised_at": at(start), "alert_resolved_at": end and at(end), "is_resolved": True}
+        for start, end in spans
+    ]
+    assert values(
+        dashboard.alert_response(spark, export(alert=alerts)), "resolution_minutes", "sla_status", by="alert_id"
+    ) == [
         (31, "SLA_BREACHED_MINOR"),
         (30, "SLA_MET"),
         (120, "SLA_BREACHED_MINOR"),
@@ -61,14 +66,20 @@ def test_resolution_time_counts_minute_boundaries(spark, export):
 
 def test_sensors_that_tie_on_anomaly_rate_all_stay(spark, export):
     flagged_of_20 = dict(enumerate([10, 10, 4, 2, 1], 1))
-    rows = [{"sensor_id": sensor, "is_anomaly": n < flagged} for sensor, flagged in flagged_of_20.items() for n in range(20)]
+    rows = [
+        {"sensor_id": sensor, "is_anomaly": n < flagged} for sensor, flagged in flagged_of_20.items() for n in range(20)
+    ]
     top = reports.top_anomalous_sensors(spark, export(sensor=[{}] * 5, sensor_reading=rows))
     assert values(top, "anomaly_rate_pct", "city_rank") == [(50, 1), (50, 1), (20, 2), (10, 3)]
 
 
 def test_z_scores_and_trends(spark, export):
     context = reports.reading_context(spark, export(sensor_reading=series(10, 12, 14)))
-    assert values(context, "z_score", "trend_direction", by="reading_id") == [(0, "STABLE"), (0.707, "RISING"), (1, "RISING")]
+    assert values(context, "z_score", "trend_direction", by="reading_id") == [
+        (0, "STABLE"),
+        (0.707, "RISING"),
+        (1, "RISING"),
+    ]
 
 
 def test_the_hierarchy_comes_in_path_order_and_hides_inactive_sensors(spark, export):
@@ -81,9 +92,13 @@ def test_pages_tile_the_matches(spark, export, monkeypatch, largest_offset):
     monkeypatch.setattr(readings, "LARGEST_OFFSET", largest_offset)
     rows = [{"reading_at": at(f"0{number % 3}:0{number % 2}"), "is_anomaly": number % 7 > 0} for number in range(28)]
     source = Warehouse.open(spark, export(sensor_reading=rows))
-    matches = sorted(((row["reading_at"], number) for number, row in enumerate(rows, 1) if row["is_anomaly"]), reverse=True)
+    matches = sorted(
+        ((row["reading_at"], number) for number, row in enumerate(rows, 1) if row["is_anomaly"]), reverse=True
+    )
     for number in range(1, 5):
-        page = readings.readings_page(source.read(READING), read_fleet(source), anomalies_only=True, page=number, size=10)
+        page = readings.readings_page(
+            source.read(READING), read_fleet(source), anomalies_only=True, page=number, size=10
+        )
         assert values(page.rows, "reading_at", "reading_id") == matches[10 * (number - 1) : 10 * number]
         assert page.total_count == 24
 
@@ -118,7 +133,11 @@ def test_city_documents_nest_latest_readings_and_omit_what_is_missing(spark, exp
         sensor_reading=[{"reading_value": "87654321098765.4321", "reading_at": at("12:00:00.000001")}],
     )
     dashboard.city_sensors_json(spark, folder, output=str(tmp_path / "out"))
-    latest = {"ReadingValue": Decimal("87654321098765.4321"), "ReadingAt": "2024-01-30T12:00:00.000001Z", "IsAnomaly": False}
+    latest = {
+        "ReadingValue": Decimal("87654321098765.4321"),
+        "ReadingAt": "2024-01-30T12:00:00.000001Z",
+        "IsAnomaly": False,
+    }
     assert sorted(read_lines(tmp_path / "out"), key=lambda document: document["CityID"]) == [
         {
             "CityID": 1,
@@ -143,7 +162,9 @@ def test_the_snapshot_trend_answers_from_the_stored_table(spark, export, warehou
     dashboard.city_snapshot_trend(spark, warehouse.root)
     warehouse.table(READING).append(frame(spark, READING, series(99, 99, 99)))
     dashboard.city_snapshot_trend(spark, warehouse.root, output=str(tmp_path / "out"))
-    assert [(record["avgValue"], record["hohChange"]) for record in read_lines(tmp_path / "out")] == [(14, 4), (10, None)]
+    assert [
+        (record["avgValue"], record["hohChange"]) for record in read_lines(tmp_path / "out")
+    ] == [(14, 4), (10, None)]
 
 
 def test_publishing_the_dashboard_again_replaces_its_tables(spark, export, warehouse_on):

@@ -36,14 +36,18 @@ def test_an_hourly_upsert_keeps_ids_and_leaves_other_rows_alone(spark, export, w
 
 
 def test_a_daily_upsert_defaults_to_yesterday_and_keeps_an_entered_score(spark, export, warehouse_on):
-    warehouse = warehouse_on(export(sensor_reading=[{"reading_at": at("2024-01-29")}, {}, {"reading_at": at("2024-01-31")}]))
+    warehouse = warehouse_on(
+        export(sensor_reading=[{"reading_at": at("2024-01-29")}, {}, {"reading_at": at("2024-01-31")}])
+    )
     first = rollups.refresh_daily_summary(spark, warehouse.root)
     [row] = records(first)
     assert (row["summary_date"], row["health_score"]) == (date(2024, 1, 30), None)
 
     warehouse.table(DAILY_SUMMARY).replace(first.withColumn("health_score", F.lit(80)))
     warehouse.table(READING).append(frame(spark, READING, [{"reading_id": 9}]))
-    assert records(rollups.refresh_daily_summary(spark, warehouse.root)) == [row | {"total_readings": 2, "health_score": 80}]
+    assert records(rollups.refresh_daily_summary(spark, warehouse.root)) == [
+        row | {"total_readings": 2, "health_score": 80}
+    ]
 
 
 def test_a_backfill_covers_pairs_with_an_active_sensor_and_adds_no_duplicates(spark, export, warehouse_on):
@@ -53,4 +57,7 @@ def test_a_backfill_covers_pairs_with_an_active_sensor_and_adds_no_duplicates(sp
     warehouse = warehouse_on(export(sensor=sensors, sensor_reading=readings))
     for _ in range(2):
         table = rollups.backfill_snapshots(spark, warehouse.root)
-        assert values(table, "sensor_type_id", "snapshot_hour", by="snapshot_hour") == [(1, at("01:00")), (1, at("2024-01-31"))]
+        assert values(table, "sensor_type_id", "snapshot_hour", by="snapshot_hour") == [
+            (1, at("01:00")),
+            (1, at("2024-01-31")),
+        ]

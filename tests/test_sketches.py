@@ -35,11 +35,16 @@ def test_distinct_sensor_estimates_are_within_five_percent(spark, export):
     sensors = [{}] * 12_000
     from_day = {1: range(1, 9_001), 7: range(6_001, 12_001), 8: range(1, 11)}
     readings = [
-        {"sensor_id": sensor, "reading_at": at(f"2024-01-0{day}")} for day, reporting in from_day.items() for sensor in reporting
+        {
+            "sensor_id": sensor,
+            "reading_at": at(f"2024-01-0{day}"),
+        } for day, reporting in from_day.items() for sensor in reporting
     ]
     found = reports.approx_reporting_sensors(spark, export(sensor=sensors, sensor_reading=readings))
     rows = values(found, "reading_count", "sensors_day", "sensors_week", by="report_date")
-    for (count, day, week), (true_day, true_week) in zip(rows, [(9_000, 9_000), (6_000, 12_000), (10, 6_010)], strict=True):
+    for (count, day, week), (true_day, true_week) in zip(
+        rows, [(9_000, 9_000), (6_000, 12_000), (10, 6_010)], strict=True
+    ):
         assert count == true_day
         assert abs(day - true_day) <= 0.05 * true_day and abs(week - true_week) <= 0.05 * true_week
 
@@ -61,7 +66,10 @@ def test_heavy_senders_on_the_sample_export(spark, sample_data):
                   sum(count(*)) OVER (PARTITION BY day)::BIGINT AS total
            FROM sensor_events WHERE code IS NOT NULL GROUP BY day, code""",
     ).to_pylist()
-    found = {(row["event_date"], row["sensor_code"]): row for row in records(documents.approx_heavy_senders(spark, str(folder)))}
+    found = {
+        (row["event_date"], row["sensor_code"]): row
+        for row in records(documents.approx_heavy_senders(spark, str(folder)))
+    }
     for truth in exact:
         if row := found.pop((truth["day"], truth["code"]), None):
             assert truth["sent"] >= 0.008 * truth["total"] and row["day_total"] == truth["total"]

@@ -33,9 +33,14 @@ def crowds(spark, tmp_path_factory):
     sensors = [{"longitude": lon, "latitude": lat, "sensor_type_id": chance.randint(1, 2)} for lon, lat in places]
 
     def trouble():
-        return chance.randint(1, len(sensors) + 2), at("00:00") + timedelta(minutes=10 * chance.choice([0, 1, 2, 3, 6, 10, 14]))
-
-    readings = [{"sensor_id": sensor, "reading_at": time, "is_anomaly": True} for sensor, time in (trouble() for _ in range(900))]
+        return chance.randint(1, len(sensors) + 2), at("00:00") + timedelta(
+            minutes=10 * chance.choice([0, 1, 2, 3, 6, 10, 14])
+        )
+
+    readings = [
+        {"sensor_id": sensor, "reading_at": time, "is_anomaly": True}
+        for sensor, time in (trouble() for _ in range(900))
+    ]
     alerts = [{"sensor_id": sensor, "alert_raised_at": time} for sensor, time in (trouble() for _ in range(700))]
     return write_export(tmp_path_factory.mktemp("crowds"), sensor=sensors, sensor_reading=readings, alert=alerts)
 

@@ -66,7 +66,9 @@ def test_a_stream_in_parts_equals_the_batch_result(
         (streams.stream_alert_storms, "open_burst", "stream_alert_storms"),
     ],
 )
-def test_a_batch_that_is_replayed_after_its_last_write_counts_once(spark, awkward_export, warehouse_on, job, last_table, expected):
+def test_a_batch_that_is_replayed_after_its_last_write_counts_once(
+    spark, awkward_export, warehouse_on, job, last_table, expected
+):
     warehouse = warehouse_on(awkward_export)
     with outage_at(last_table, StreamingQueryException, after_publishing=True):
         job(spark, warehouse.root)
@@ -87,14 +89,19 @@ def test_recoveries_are_found_whichever_input_runs_ahead(spark, awkward_export,
 def test_ingest_remembers_its_baseline_across_a_restart_and_fills_every_table(spark, export, warehouse_on, tmp_path):
     warehouse = warehouse_on(export())
     # The last body is deliberately corrupted.
-    parts = [[message(10, "01:00"), message(12, "02:00"), message(14, "03:00")], [message(19, "03:30"), {"body": "{bad"}]]
+    parts = [
+        [message(10, "01:00"), message(12, "02:00"), message(14, "03:00")],
+        [message(19, "03:30"), {"body": "{bad"}],
+    ]
     run_in_parts(spark, streams.stream_ingest, warehouse, tmp_path, {QUEUE_MESSAGE: parts}, "alert")
 
     assert warehouse.read(schemas.BRONZE_MESSAGE).count() == 5
     assert len(set(values(warehouse.read(READING), "reading_id"))) == warehouse.read(READING).count() == 4
     assert values(warehouse.read(ALERT), "trigger_value", "threshold_value") == [(19, 18)]
     assert values(warehouse.read(schemas.DEAD_LETTER), "reason", "raw_payload") == [("malformed", "{bad")]
-    assert values(warehouse.read(schemas.SNAPSHOT), "reading_count", "alert_count", by="snapshot_hour") == [(1, 0), (1, 0), (2, 1)]
+    assert values(
+        warehouse.read(schemas.SNAPSHOT), "reading_count", "alert_count", by="snapshot_hour"
+    ) == [(1, 0), (1, 0), (2, 1)]
     assert values(warehouse.read(schemas.SENSOR), "updated_at")[0] > at("03:30")
 
 

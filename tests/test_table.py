@@ -77,7 +77,12 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, warehouse_on):
     monday = table.read(days=["2024-01-29"]).inputFiles()
     changes = frame(spark, ALERT, [{"alert_id": 2, "trigger_value": 5}, {"alert_id": 4, "trigger_value": 5}])
     table.upsert(changes, merge={"trigger_value": lambda stored, new: stored.trigger_value + new.trigger_value})
-    assert values(table.read(), "trigger_value", "notes", by="alert_id") == [(2, None), (7, None), (2, "other"), (5, None)]
+    assert values(table.read(), "trigger_value", "notes", by="alert_id") == [
+        (2, None),
+        (7, None),
+        (2, "other"),
+        (5, None),
+    ]
     assert table.read(days=["2024-01-29"]).inputFiles() == monday
 
 

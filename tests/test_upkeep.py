@@ -32,7 +32,9 @@ def test_expiry_cuts_inside_the_boundary_day_and_survives_an_interruption(spark,
 
     assert expire() == [(1, 0), (1, 1), (0, 1)]
     assert expire() == [(0, 1), (0, 1)]
-    assert records(warehouse.read(EVENT).orderBy("event_id")) == records(source.where("event_id > 2").orderBy("event_id"))
+    assert records(warehouse.read(EVENT).orderBy("event_id")) == records(
+        source.where("event_id > 2").orderBy("event_id")
+    )
 
 
 def test_archiving_saves_before_it_removes_and_never_doubles(spark, export, warehouse_on):
@@ -51,17 +53,27 @@ def test_archiving_saves_before_it_removes_and_never_doubles(spark, export, ware
         assert warehouse.read(EVENT).count() == len(events)
     upkeep.archive_cold_events(spark, warehouse.root)
 
-    assert values(warehouse.read(READING), "reading_value", "is_anomaly", by="reading_id") == [(1, False), (Decimal("2.0001"), False)]
+    assert values(warehouse.read(READING), "reading_value", "is_anomaly", by="reading_id") == [
+        (1, False),
+        (Decimal("2.0001"), False),
+    ]
     assert values(warehouse.read(UNUSABLE_EVENT), "reason", by="event_id") == ["no_value", "unknown_sensor"]
     assert values(warehouse.read(EVENT), "event_id") == [6]
 
 
 def test_compaction_keeps_whole_rows_and_is_final(spark, export, warehouse_on):
-    readings = [{"raw_payload": "first"}, {"raw_payload": "copy", "is_anomaly": True}, {"reading_value": 2}, {"sensor_id": 2}]
+    readings = [
+        {"raw_payload": "first"},
+        {"raw_payload": "copy", "is_anomaly": True},
+        {"reading_value": 2},
+        {"sensor_id": 2},
+    ]
     warehouse = warehouse_on(export(sensor_reading=readings))
 
     def compact():
-        return values(upkeep.compact_readings(spark, warehouse.root), "reading_id", "copy_count", "has_conflict", by="reading_id")
+        return values(
+            upkeep.compact_readings(spark, warehouse.root), "reading_id", "copy_count", "has_conflict", by="reading_id"
+        )
 
     assert compact() == [(1, 2, True), (3, 1, True), (4, 1, False)]
     assert compact() == [(1, 1, True), (3, 1, True), (4, 1, False)]
