@@ -15,26 +15,13 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.fence import with_fenced
 
-COUNT = "_n"
-NAMES = (COUNT, "_total", "_squares_low", "_squares_high")
+NAMES = ("_n", "_total", "_squares_low", "_squares_high")
 
 _SPLIT = f"{10**26}BD"
 _ROOT_OF_SPLIT = 10**13
 _ROOT_OF_LONG = 3 * 10**9
 
 
-def _wide(integer: str) -> str:
-    return f"CAST({integer} AS DECIMAL(19,0))"
-
-
-def _product_parts(left: str, right: str) -> tuple[str, str]:
-    """The parts below and above the split of the product of two integers of equal magnitude."""
-    product = f"{_wide(left)} * {_wide(right)}"
-    low = f"""CASE WHEN abs({right}) < {_ROOT_OF_LONG} THEN CAST({left} * {right} AS DECIMAL(28,0))
-                   ELSE CAST({product} % {_SPLIT} AS DECIMAL(28,0)) END"""
-    return low, f"IF(abs({right}) < {_ROOT_OF_SPLIT}, 0L, {product} div {_SPLIT})"
-
-
 def units_of(measurement: str) -> Column:
     """A measurement as a whole number of ten-thousandths."""
     return F.expr(f"CAST({measurement} * 10000 AS BIGINT)")
@@ -60,41 +47,16 @@ def sums(units: str, repeats: str | None = None) -> list[Column]:
 def with_mean_and_std(summed: DataFrame, count: str, mean: str, std: str) -> DataFrame:
     """Replace the sums by a count, a mean and a deviation, both to 4 places, halves away from zero.
 
-    The mean is null without values, and the deviation with fewer than two. Deviations are exact up to about
-    a hundred billion and good to 15 digits beyond that.
+    The mean is null without values, and the deviation with fewer than two. Both are exact, except that a
+    deviation of astronomical size is only good to 15 digits.
     """
-    # Half of the doubled mean, cut to an integer, is rounded away from zero by adding its remainder.
-    doubled_mean = """
-        coalesce(try_multiply(TRY_CAST(_total AS BIGINT), 2) div nullif(_n, 0), 2 * _total div nullif(_n, 0))"""
-    rounded_mean = "_doubled div 2 + _doubled % 2"
-
-    # The spread is n * (n - 1) times the variance. Where the direct formula overflows, the sums are first
-    # moved to the rounded mean, which cancels their leading digits.
-    mean_low, mean_high = _product_parts("_mean", "_mean")
-    residue = f"(_total - _n * {_wide('_mean')})"
-    centred_high = f"({_wide('_squares_high')} - _n * {_wide(mean_high)})"
-    centred_low = f"(_squares_low - _n * {mean_low} - 2 * _mean * {residue})"
-    centred = f"try_add(try_multiply({centred_high}, {_SPLIT}), {centred_low})"
-    direct = "try_subtract(try_multiply(_n, _squares_low), try_multiply(_total, _total))"
-    spread = f"""coalesce(IF(_squares_high = 0, {direct}, NULL),
-                          try_subtract(try_multiply(_n, {centred}), {residue} * {residue}))"""
-    vast_spread = f"_n * (double({centred_high}) * double({_SPLIT}) + double({centred_low}))"
-    root = f"IF(_n > 1, sqrt(coalesce(double(_spread), {vast_spread}) / _n / (_n - 1)), NULL)"
-
-    # A double cannot tell on which side of a half the root lies, so near one the squares are compared.
-    odd = _wide("2 * floor(_root) + 1")
-    half_squared = f"try_multiply(try_multiply({odd}, {odd}), {_wide('_n')} * (_n - 1))"
-    fraction = "_root - floor(_root)"
-    rounds_up = f"""coalesce(IF(abs({fraction} - 0.5D) < _root * 1e-15,
-                                try_multiply(_spread, 4) >= {half_squared}, NULL),
-                             {fraction} >= 0.5D)"""
-    steps = {"_doubled": doubled_mean, "_mean": rounded_mean, "_spread": spread, "_root": root}
+    steps = {"_mean": _rounded_mean(), "_spread": _spread(), "_root": _deviation()}
     for name, step in steps.items():
         summed = summed.withColumn(name, F.expr(step))
     figures = {
-        count: F.coalesce(COUNT, F.lit(0)),
+        count: F.coalesce("_n", F.lit(0)),
         mean: from_units(F.col("_mean")),
-        std: from_units(F.expr(f"floor(_root) + int({rounds_up})"), digits=20),
+        std: from_units(F.expr(_rounded_deviation()), digits=20),
     }
     return with_fenced(summed, **figures).drop(*NAMES, *steps)
 
@@ -107,3 +69,53 @@ def is_outlier(value: str, mean: str, std: str, sigma: float) -> Column:
 def upper_limit(mean: str, std: str, sigma: float) -> Column:
     """The greatest value that ``is_outlier`` lets pass."""
     return F.expr(f"CAST({mean} + {sigma}BD * {std} AS DECIMAL(20,4))")
+
+
+def _wide(integer: str) -> str:
+    return f"CAST({integer} AS DECIMAL(19,0))"
+
+
+def _product_parts(left: str, right: str) -> tuple[str, str]:
+    """The parts below and above the split of the product of two integers of equal magnitude."""
+    product = f"{_wide(left)} * {_wide(right)}"
+    low = f"""CASE WHEN abs({right}) < {_ROOT_OF_LONG} THEN CAST({left} * {right} AS DECIMAL(28,0))
+                   ELSE CAST({product} % {_SPLIT} AS DECIMAL(28,0)) END"""
+    return low, f"IF(abs({right}) < {_ROOT_OF_SPLIT}, 0L, {product} div {_SPLIT})"
+
+
+def _rounded_mean() -> str:
+    """Division of longs is much faster than that of decimals, so it is tried first."""
+    divide = "try_add({0}, IF(_total < 0, -_n, _n) div 2) div nullif(_n, 0)"
+    return f"coalesce({divide.format('TRY_CAST(_total AS BIGINT)')}, {divide.format('_total')})"
+
+
+def _sums_around_mean() -> tuple[str, str, str]:
+    """The total and both parts of the squares of ``value - _mean``. The shift cancels their leading digits."""
+    mean_low, mean_high = _product_parts("_mean", "_mean")
+    total = f"(_total - _n * {_wide('_mean')})"
+    low = f"(_squares_low - _n * {mean_low} - 2 * _mean * {total})"
+    high = f"({_wide('_squares_high')} - _n * {_wide(mean_high)})"
+    return total, low, high
+
+
+def _spread() -> str:
+    """``n * (n - 1)`` times the variance, exactly; null if that has more than 38 digits."""
+    formula = "try_subtract(try_multiply(_n, {squares}), try_multiply({total}, {total}))"
+    total, low, high = _sums_around_mean()
+    direct = formula.format(total="_total", squares="_squares_low")
+    shifted = formula.format(total=total, squares=f"try_add(try_multiply({high}, {_SPLIT}), {low})")
+    return f"coalesce(IF(_squares_high = 0, {direct}, NULL), {shifted})"
+
+
+def _deviation() -> str:
+    _, low, high = _sums_around_mean()
+    vast_spread = f"_n * (double({high}) * double({_SPLIT}) + double({low}))"
+    return f"IF(_n > 1, sqrt(coalesce(double(_spread), {vast_spread}) / _n / (_n - 1)), NULL)"
+
+
+def _rounded_deviation() -> str:
+    """A double cannot tell on which side of a half the deviation lies, so near one the squares are compared."""
+    fraction, doubled_half = "_root - floor(_root)", _wide("2 * floor(_root) + 1")
+    spread_at_half = f"try_multiply(try_multiply({doubled_half}, {doubled_half}), {_wide('_n')} * (_n - 1))"
+    exactly = f"IF(abs({fraction} - 0.5D) < _root * 1e-15, try_multiply(_spread, 4) >= {spread_at_half}, NULL)"
+    return f"floor(_root) + int(coalesce({exactly}, {fraction} >= 0.5D))"

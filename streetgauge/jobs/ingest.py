@@ -1,4 +1,8 @@
-"""Jobs that take in pending device input and operators' requests."""
+"""Jobs that take in pending device input and operators' requests.
+
+Input is read from the Parquet at ``source``, or else from its table. A backlog is recognised by its ids and
+arrival times as a whole: loading it again adds nothing, but a backlog that merely overlaps it is a new one.
+"""
 
 from __future__ import annotations
 
@@ -132,6 +136,13 @@ def bronze_to_gold(
     )
 
 
+def retry_dead_letters(spark: SparkSession, data_dir: str, *, as_of: datetime = INGEST_TIME) -> DataFrame:
+    """Ingest the dead letters of sensors that have since been added or reactivated, and return the readings."""
+    return ingest.retry_dead_letters(Warehouse.open(spark, data_dir), as_of).select(
+        "source", "source_id", "element_index", "sensor_id", "reading_value", "reading_at", "is_anomaly"
+    )
+
+
 def resolve_alerts(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
     """Apply operators' requests to close alerts, and return the outcome of each request."""
     warehouse = Warehouse.open(spark, data_dir)

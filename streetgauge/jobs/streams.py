@@ -48,9 +48,11 @@ def stream_ingest(
         _follow(queue.start_ingest, warehouse, [QUEUE_MESSAGE], inbox, every_seconds)
     else:
         replay(warehouse.read(QUEUE_MESSAGE), "enqueued_at", queue.start_ingest, warehouse, steps)
+    accepted = F.col("outcome") == "accepted"
     return (
         warehouse.read(INGEST_LOG)
         .where(F.col("source") == "queue")
+        .withColumns({name: F.when(accepted, F.col(name)) for name in ("reading_value", "reading_at")})
         .withColumnRenamed("source_id", "message_id")
         .select("message_id", "outcome", "sensor_id", "reading_value", "reading_at", "is_anomaly", "threshold_value")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.functions import moments
-from streetgauge.functions.clock import micros
+from streetgauge.functions.clock import micros, shifted, utc_date
 from streetgauge.functions.text import code_key, is_code
+from streetgauge.plans.joins import attach
 from streetgauge.plans.running import SIGN, exact_percentile, trailing_totals
 from streetgauge.plans.runs import reading_runs
 from streetgauge.plans.staging import stage
@@ -33,24 +34,29 @@ def flag_anomalies(
     draws on ``readings`` and ``history`` alike, anomalies included, so a verdict depends on earlier values
     only and never on earlier verdicts. Readings at one instant do not see each other.
     """
-
-    def measurements(rows: DataFrame, scored: Column) -> DataFrame:
-        units, at = moments.units_of("reading_value"), F.unix_micros("reading_at")
-        return rows.select("sensor_id", "reading_id", units.alias("_units"), at.alias("_at"), scored.alias("_scored"))
-
-    timeline = measurements(readings, F.struct(*readings.drop("sensor_id", "reading_id").columns))
+    timeline = _measurements(readings, F.struct(*readings.drop("sensor_id", "reading_id").columns))
+    common = None
     if history is not None:
-        timeline = timeline.union(measurements(history, F.lit(None)))
+        particular, common = _split_history(history, readings, span)
+        timeline = timeline.union(_measurements(particular, F.lit(None)))
     summed = (
         trailing_totals(timeline, ["sensor_id"], "_at", "reading_id", micros(span), moments.terms("_units", SIGN))
         .where(F.col("_scored").isNotNull())
         .select("reading_id", "sensor_id", "_scored.*", *moments.NAMES)
     )
+    if common is not None:
+        summed = _add_to_every_baseline(summed, common)
     return moments.with_mean_and_std(summed, "baseline_count", "baseline_avg", "baseline_std").withColumn(
         "is_anomaly", moments.is_outlier("reading_value", "baseline_avg", "baseline_std", sigma)
     )
 
 
+def baseline_days(readings: DataFrame, span: timedelta = BASELINE_SPAN) -> DataFrame:
+    """Each ``sensor_id`` and ``day`` that the readings' baselines draw on, with repeats."""
+    reach = F.sequence(utc_date(shifted("reading_at", -span)), utc_date("reading_at"))
+    return readings.select("sensor_id", F.explode(reach).alias("day"))
+
+
 def with_alert_terms(
     flagged: DataFrame, alert_types: DataFrame, threshold: Decimal | None = None, sigma: float = SIGMA
 ) -> DataFrame:
@@ -157,3 +163,33 @@ def stuck_runs(readings: DataFrame, min_instants: int = 6) -> DataFrame:
         "ended_at",
         "reading_count",
     )
+
+
+def _measurements(readings: DataFrame, scored: Column) -> DataFrame:
+    units, at = moments.units_of("reading_value"), F.unix_micros("reading_at")
+    return readings.select("sensor_id", "reading_id", units.alias("_units"), at.alias("_at"), scored.alias("_scored"))
+
+
+def _split_history(history: DataFrame, readings: DataFrame, span: timedelta) -> tuple[DataFrame, DataFrame | None]:
+    """The history that only some baselines of the readings hold, and that which all of them hold, if any.
+
+    For a batch of a few minutes the second part is nearly the whole day, and it only needs to be summed.
+    """
+    at = F.unix_micros("reading_at")
+    first, last = (bound or 0 for bound in readings.agg(F.min(at), F.max(at)).first())
+
+    def between(start: int, stop: int) -> Column:
+        return F.expr(f"reading_at >= timestamp_micros({start}L) AND reading_at < timestamp_micros({stop}L)")
+
+    in_all = between(last - micros(span), first)
+    in_some = history.where(between(first - micros(span), last) & ~in_all).withColumn("day", utc_date("reading_at"))
+    needed = attach(in_some, baseline_days(readings, span).distinct(), ["sensor_id", "day"], "left_semi")
+    particular = stage(needed.select("reading_id", "sensor_id", "reading_value", "reading_at"))
+    return particular, history.where(in_all) if last - first < micros(span) else None
+
+
+def _add_to_every_baseline(summed: DataFrame, history: DataFrame) -> DataFrame:
+    sums = F.struct(*moments.sums("_units")).alias("_common")
+    per_sensor = _measurements(history, F.lit(None)).groupBy("sensor_id").agg(sums)
+    added = {name: F.expr(f"{name} + coalesce(_common.{name}, 0)") for name in moments.NAMES}
+    return attach(summed, per_sensor, "sensor_id", "left").withColumns(added).select(summed.columns)

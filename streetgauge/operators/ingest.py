@@ -12,10 +12,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetgauge.functions.clock import instant, shifted, utc_date
+from streetgauge.functions.clock import instant
 from streetgauge.functions.decimals import LARGEST_MEASUREMENT
 from streetgauge.functions.text import code_key
-from streetgauge.operators.anomalies import BASELINE_SPAN, as_alerts, flag_anomalies, with_alert_terms
+from streetgauge.operators.anomalies import as_alerts, baseline_days, flag_anomalies, with_alert_terms
 from streetgauge.operators.fleet import sensors_by_code
 from streetgauge.operators.upkeep import append_rows
 from streetgauge.plans.concurrency import run_together
@@ -129,6 +129,24 @@ def ingest(
     return entries
 
 
+def retry_dead_letters(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Ingest the dead letters whose sensor has since been added or reactivated, and return their log entries.
+
+    They keep their original reading time, and leave the dead-letter table only once they are stored.
+    """
+    table = warehouse.table(DEAD_LETTER)
+    was_usable = F.col("reason").isin("unknown_sensor", "inactive_sensor")
+    letters = table.read().withColumn("outcome", F.when(was_usable, "ok").otherwise("malformed"))
+    checked = stage(validate_sensors(letters, warehouse.read(SENSOR)))
+    ready = only_accepted(checked).select(letters.columns)
+
+    batch = Batch.of("retry", ready.drop("raw_payload"))
+    arrivals = ready.withColumns({"outcome": F.lit("ok"), "reason": F.lit(None).cast("string")})
+    entries = ingest(warehouse, arrivals, batch, as_of)
+    table.replace(checked.where(F.col("outcome") != "accepted"))
+    return entries
+
+
 def payload_receipts(payloads: DataFrame, entries: DataFrame, as_of: datetime) -> DataFrame:
     """What became of each gateway post, from its entries in the ingest log."""
     outcome = F.col("outcome")
@@ -164,13 +182,7 @@ def _decide(warehouse: Warehouse, arrivals: DataFrame, threshold: Decimal | None
     checked = readings.with_new_ids(validate_sensors(arrivals, warehouse.read(SENSOR)))
     accepted = only_accepted(checked)
 
-    # Only the days that a baseline can reach are read, and of those only the sensors that need them.
-    reach = F.sequence(utc_date(shifted("reading_at", -BASELINE_SPAN)), utc_date("reading_at"))
-    needed = accepted.select("sensor_id", F.explode(reach).alias("day"))
-    stored = readings.read(days=distinct_days(needed, F.col("day"))).withColumn("day", utc_date("reading_at"))
-    relevant = attach(stored, needed.distinct(), ["sensor_id", "day"], "left_semi")
-    history = stage(relevant.select("reading_id", "sensor_id", "reading_value", "reading_at"))
-
+    history = readings.read(days=distinct_days(baseline_days(accepted), F.col("day")))
     scored = with_alert_terms(flag_anomalies(accepted, history), warehouse.read(ALERT_TYPE), threshold)
-    unused = checked.where(F.col("outcome") != "accepted").drop("reading_id", "reading_value", "reading_at")
+    unused = checked.where(F.col("outcome") != "accepted").drop("reading_id")
     return scored.unionByName(unused, allowMissingColumns=True)

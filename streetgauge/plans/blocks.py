@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from streetgauge.functions.clock import ISO_TIMES
+from streetgauge.plans.sizes import fits_one_task
 
 BLOCK = "_block"
 IS_HOT = "_is_hot"
@@ -44,7 +45,7 @@ def block_columns(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     key_hash = f"xxhash64({', '.join(keys)})"
     place = F.struct(F.expr(key_hash).alias("_key"), *order)
     places = rows.select(place.alias("_place"))
-    cuts = _cuts_of_hot_keys(places)
+    cuts = [] if fits_one_task(rows) else _cuts_of_hot_keys(places)
     if not cuts:
         return {BLOCK: F.lit(0), IS_HOT: F.lit(False)}
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +15,7 @@ from streetgauge.plans.staging import stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: ``component`` is some node of the same component.
 
-    In each pass every node merges into whichever of itself and its neighbours hashes lowest. The graph
+    In each pass every node merges into the node with the lowest hash that it is seen to be connected to. The graph
     shrinks by a constant factor in expectation, so even a long chain needs only logarithmically many passes.
     Nodes without an edge to another node get no row.
     """
@@ -38,9 +42,24 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("a", "b")])
+    """A node always sees its neighbours, and it also sees along the edges that share an Arrow batch with its own."""
+
+    # Defined here so that Spark ships the code itself and executors need not have this package installed.
+    def lowest_within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, hash_a, hash_b = (column.to_numpy() for column in batch.columns)
+            hashed = np.rec.fromarrays([np.concatenate([hash_a, hash_b]), np.concatenate([a, b])], names="hash,node")
+            nodes, ends = np.unique(hashed, return_inverse=True)
+            ends, lowest = ends.reshape(2, -1), np.arange(len(nodes))
+            while not np.array_equal(*lowest[ends]):
+                np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
+                while not np.array_equal(lowest, lowest[lowest]):
+                    lowest = lowest[lowest]
+            yield pa.record_batch({"node": nodes["node"], "hash": nodes["hash"][lowest], "seen": nodes["node"][lowest]})
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("candidate"))
+        edges.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
+        .mapInArrow(lowest_within_batch, "node bigint, hash bigint, seen bigint")
         .groupBy("node")
-        .agg(F.min("candidate")["node"].alias("component"))
+        .agg(F.min_by("seen", "hash").alias("component"))
     )

@@ -10,6 +10,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are so few that adaptive execution would merge them into one partition anyway."""
+    spark = rows.sparkSession
+    smallest = spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    return _estimated_bytes(rows) < spark.sparkContext._jvm.org.apache.spark.util.Utils.byteStringAsBytes(smallest)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work per row. Larger inputs are split anyway."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -29,36 +29,19 @@ def parse_messages(messages: DataFrame, body: str = "body") -> DataFrame:
     The other three columns are null unless the outcome is ``ok``.
     """
     text = F.col(body)
-    # The first parse keeps repeated names and the case of strings, and the second keeps the JSON types.
-    parsed = spread(messages).withColumns(
-        {
-            "_sealed": F.from_json(_sealed(text), "array<map<string,string>>", _STRICT_JSON),
-            "_typed": _typed_members(F.lower(text)),
-        }
-    )
-    intact = _seal_is_intact(F.get("_sealed", 1)["seal"], text)
-    parsed = parsed.withColumns(
-        {
-            "_members": F.when(intact, F.get("_sealed", 0)),
-            "_code_type": F.schema_of_variant(F.coalesce("_typed.sensor_code", "_typed.sensorcode")),
-            "_value_type": F.schema_of_variant("_typed.value"),
-        }
-    )
-    value_type, quoted = F.col("_value_type"), _typed_members(_with_inexact_values_quoted(F.lower(text)))
-    number = F.when(value_type == "DOUBLE", quoted["value"]).when(value_type != "STRING", F.col("_typed.value"))
-    names = "transform(map_keys(_members), name -> IF(lower(name) = 'sensorcode', 'sensor_code', lower(name)))"
-    parsed = parsed.withColumns({"_digits": number.try_cast("string"), "_names": F.expr(names)})
 
     def member(name: str) -> Column:
-        return F.expr(f"get(map_values(_members), int(array_position(_names, '{name}')) - 1)")
+        return F.get("_texts", F.array_position("_names", name).cast("int") - 1)
 
-    parsed = parsed.withColumns({"_code": member("sensor_code"), "_time_text": member("timestamp")}).withColumns(
-        {"_value": to_measurement(F.col("_digits")), "_time": to_instant(F.col("_time_text"))}
+    parsed = (
+        _with_json_types(_with_members(spread(messages), text), text)
+        .withColumns({"_code": member("sensor_code"), "_time_text": member("timestamp")})
+        .withColumns({"_value": to_measurement(F.col("_digits")), "_time": to_instant(F.col("_time_text"))})
     )
     usable = F.expr("_code_type = 'STRING' AND _value IS NOT NULL AND (_time IS NOT NULL OR _time_text IS NULL)")
     is_json_null = F.btrim(text, F.lit(" \t\r\n")) == "null"
     outcome = (
-        F.when(F.col("_members").isNull(), F.when(is_json_null, "dropped").otherwise("malformed"))
+        F.when(F.col("_names").isNull(), F.when(is_json_null, "dropped").otherwise("malformed"))
         .when(F.size(F.array_distinct("_names")) < F.size("_names"), "malformed")
         .when(is_blank(F.col("_code")), "dropped")
         .when(usable, "ok")
@@ -125,6 +108,33 @@ def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
+def _with_members(messages: DataFrame, text: Column) -> DataFrame:
+    """Add the ``_names`` and ``_texts`` of the top-level members, repeats included; null unless one object."""
+    seal = F.get("_sealed", 1)["seal"]
+    names = "transform(map_keys(_members), name -> IF(lower(name) = 'sensorcode', 'sensor_code', lower(name)))"
+    return (
+        messages.withColumn("_sealed", F.from_json(_sealed(text), "array<map<string,string>>", _STRICT_JSON))
+        .withColumn("_members", F.when(_seal_is_intact(seal, text), F.get("_sealed", 0)))
+        .withColumns({"_names": F.expr(names), "_texts": F.map_values("_members")})
+    )
+
+
+def _with_json_types(messages: DataFrame, text: Column) -> DataFrame:
+    """Add what text alone cannot tell: ``_code_type``, and the value's ``_digits`` if it is a JSON number."""
+
+    def typed(json: Column) -> Column:
+        return F.from_json(json, "sensor_code variant, sensorcode variant, value variant", _STRICT_JSON)
+
+    value_type, quoted = F.col("_value_type"), typed(_with_inexact_values_quoted(F.lower(text)))
+    number = F.when(value_type == "DOUBLE", quoted["value"]).when(value_type != "STRING", F.col("_typed.value"))
+    return (
+        messages.withColumn("_typed", typed(F.lower(text)))
+        .withColumn("_code_type", F.schema_of_variant(F.coalesce("_typed.sensor_code", "_typed.sensorcode")))
+        .withColumn("_value_type", F.schema_of_variant("_typed.value"))
+        .withColumn("_digits", number.try_cast("string"))
+    )
+
+
 def _sealed(text: Column) -> Column:
     """The text as the first of two array elements.
 
@@ -138,9 +148,5 @@ def _seal_is_intact(seal: Column, text: Column) -> Column:
     return (F.size("_sealed") == 2) & (seal == F.xxhash64(text).cast("string"))
 
 
-def _typed_members(text: Column) -> Column:
-    return F.from_json(text, "sensor_code variant, sensorcode variant, value variant", _STRICT_JSON)
-
-
 def _with_inexact_values_quoted(text: Column) -> Column:
     return F.regexp_replace(text, _INEXACT_VALUE, '$1"$2"')

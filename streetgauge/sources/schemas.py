@@ -200,7 +200,14 @@ INGEST_LOG = Layout(
 
 DEAD_LETTER = Layout(
     "dead_letter",
-    (*_ORIGIN, "reason string", "sensor_code string", "raw_payload string"),
+    (
+        *_ORIGIN,
+        "reason string",
+        "sensor_code string",
+        "raw_payload string",
+        "reading_value decimal(18,4)",
+        "reading_at timestamp",
+    ),
     day_column="arrived_at",
 )
 

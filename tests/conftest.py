@@ -52,6 +52,14 @@ def warehouse_on(spark, tmp_path_factory):
     return lambda export_dir=None: Warehouse.create(spark, str(tmp_path_factory.mktemp("warehouse")), export_dir)
 
 
+@pytest.fixture
+def as_if_large(configure):
+    """Makes small test data take the paths meant for large data: no broadcast joins, and hot keys cut in blocks."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    configure("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+
+
 @pytest.fixture
 def configure(spark):
     """Changes a session setting for one test."""

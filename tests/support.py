@@ -136,9 +136,10 @@ def run_sql(export_dir: str | Path, sql: str) -> pa.Table:
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table, free: Iterable[str] = ()) -> None:
-    """The same columns and rows, in any order. ``free`` columns may hold anything, and doubles may round apart."""
+    """The same columns, types and rows, in any order. ``free`` columns are skipped, and doubles may round apart."""
     actual = result.drop(*free).toArrow()
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.__contains__)]

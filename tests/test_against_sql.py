@@ -47,8 +47,7 @@ def test_on_the_sample_export(spark, sample_data, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_without_broadcast_joins(spark, awkward_export, configure, name):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_on_awkward_rows(spark, awkward_export, as_if_large, name):
     check(spark, name, awkward_export, expect_rows=True)
 
 

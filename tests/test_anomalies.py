@@ -3,7 +3,7 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from streetgauge.operators.anomalies import flag_anomalies, raise_alerts
@@ -53,7 +53,13 @@ def test_alerts_record_the_upper_limit_or_the_override(spark):
     assert recorded(types.limit(1)) == []
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@settings(
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[HealthCheck.function_scoped_fixture],
+)
 @given(
     st.lists(
         st.tuples(st.sampled_from([1, 1, 2]), st.integers(0, 12), st.integers(-3, 3) | st.integers(-(10**13), 10**13)),
@@ -61,7 +67,7 @@ def test_alerts_record_the_upper_limit_or_the_override(spark):
         max_size=150,
     )
 )
-def test_scoring_equals_one_reading_at_a_time(spark, drawn):
+def test_scoring_equals_one_reading_at_a_time(spark, as_if_large, drawn):
     rows = [
         {
             "sensor_id": sensor,

@@ -10,7 +10,7 @@ from streetgauge.jobs import ingest
 from streetgauge.jobs.common import INGEST_TIME
 from streetgauge.sources import schemas
 from streetgauge.sources.schemas import ALERT, DEAD_LETTER, QUEUE_MESSAGE, READING, REJECTED_REQUEST, SENSOR
-from tests.support import at, deliver, message, outage_at, records, series, values
+from tests.support import at, deliver, frame, message, outage_at, records, series, values
 
 SENSORS = [{}, {"is_active": False}, {}]
 MESSAGES = [
@@ -135,6 +135,19 @@ def test_all_layers_recover_from_a_failure_at_each_write(spark, export, warehous
     assert values(clean.read(schemas.DAILY_SUMMARY), "total_readings", "total_anomalies") == [(5, 1)]
 
 
+def test_dead_letters_are_ingested_once_their_sensor_is_active(spark, export, warehouse_on):
+    history = series(10, 12, 14, sensor_id=2)
+    warehouse = warehouse_on(export(sensor=SENSORS, sensor_reading=history, queue_messages=MESSAGES))
+    ingest.ingest_readings(spark, warehouse.root)
+    warehouse.table(SENSOR).replace(frame(spark, SENSOR, [{}, {}]))
+    with outage_at(DEAD_LETTER.name):
+        ingest.retry_dead_letters(spark, warehouse.root)
+
+    assert values(ingest.retry_dead_letters(spark, warehouse.root), "source_id", "is_anomaly") == [(2, True)]
+    assert values(warehouse.read(READING).where("sensor_id = 2"), "reading_value", by="reading_at") == [10, 12, 14, 1]
+    assert values(warehouse.read(DEAD_LETTER), "reason", by="source_id") == ["unknown_sensor", "malformed"]
+
+
 def test_an_unknown_time_basis_is_refused(spark, export):
     with pytest.raises(ValueError, match="time_basis"):
         ingest.ingest_readings(spark, export(), time_basis="device")

@@ -17,6 +17,8 @@ from streetgauge.plans.joins import attach
 from tests import brute_force
 from tests.support import assert_same_rows, values
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 @pytest.fixture(scope="module")
 def lopsided(spark):
@@ -57,6 +59,13 @@ def test_totals_before_match_a_plain_window_and_spread_a_flood_of_ties(lopsided,
     assert max(tasks.values()) < 30_000 / 4
 
 
+def test_trailing_totals_match_a_sliding_window(lopsided):
+    rows, span = lopsided.where("id < 6000"), 10**10
+    sliding = Window.partitionBy("key").orderBy("at").rangeBetween(-span, -1)
+    found = running.trailing_totals(rows, ["key"], "at", "id", span, {"total": F.col(running.SIGN) * F.col("value")})
+    assert_same_rows(found, rows.withColumn("total", F.coalesce(F.sum("value").over(sliding), F.lit(0))).toArrow())
+
+
 def test_row_frames_reach_across_chunks(lopsided):
     order = Window.partitionBy("key").orderBy("at", "id")
     numbered = lopsided.withColumn("position", F.row_number().over(order))
@@ -80,7 +89,9 @@ def test_exact_percentile(lopsided, percent):
     ]
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_per_batch", [3, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chance = random.Random(2)
     edges = [(node, node + 1) for node in range(600)] + [(-1, -node) for node in range(2, 300)]
     edges += [tuple(chance.sample(range(1000, 1400), 2)) for _ in range(220)]
@@ -92,7 +103,6 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
 
 
 def test_attach_lets_spark_split_a_hot_join_key(lopsided, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -48,7 +48,7 @@ def crowds(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "job", [spatial.nearest_sensors, spatial.sensor_zones, spatial.alert_incidents, spatial.anomaly_corroboration]
 )
-def test_against_all_pairs(spark, crowds, job):
+def test_against_all_pairs(spark, crowds, as_if_large, job):
     assert_same_rows(job(spark, crowds), run_sql(crowds, statement(job.__name__)))
 
 
