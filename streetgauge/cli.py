@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command == "init":
         Warehouse.create(spark, data_dir, options["export"])
     elif command == "superseded":
-        print(*Warehouse.open(spark, data_dir).superseded_folders(), sep="\n")
+        print(*Warehouse.open(spark, data_dir).superseded_paths(), sep="\n")
     else:
         save, rows = options.pop("save"), options.pop("show")
         result = all_jobs()[command](spark, data_dir, **options)
@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add_command("init", "Create a warehouse.").add_argument("--export", help="a folder of tables to start from")
-    add_command("superseded", "List the folders that no table reads any more, which are safe to delete.")
+    add_command("superseded", "List the paths that no table reads any more, to delete while no job is running.")
     for name, job in all_jobs().items():
         command = add_command(name, inspect.getdoc(job))
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")

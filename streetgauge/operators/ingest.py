@@ -134,16 +134,18 @@ def retry_dead_letters(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
     They keep their original reading time, and leave the dead-letter table only once they are stored.
     """
-    table = warehouse.table(DEAD_LETTER)
-    was_usable = F.col("reason").isin("unknown_sensor", "inactive_sensor")
-    letters = table.read().withColumn("outcome", F.when(was_usable, "ok").otherwise("malformed"))
-    checked = stage(validate_sensors(letters, warehouse.read(SENSOR)))
-    ready = only_accepted(checked).select(letters.columns)
+    sensors = warehouse.read(SENSOR)
+
+    def checked_again(letters: DataFrame) -> DataFrame:
+        was_usable = F.col("reason").isin("unknown_sensor", "inactive_sensor")
+        return validate_sensors(letters.withColumn("outcome", F.when(was_usable, "ok").otherwise("malformed")), sensors)
 
-    batch = Batch.of("retry", ready.drop("raw_payload"))
+    ready = stage(DEAD_LETTER.conform(only_accepted(checked_again(warehouse.read(DEAD_LETTER)))))
     arrivals = ready.withColumns({"outcome": F.lit("ok"), "reason": F.lit(None).cast("string")})
-    entries = ingest(warehouse, arrivals, batch, as_of)
-    table.replace(checked.where(F.col("outcome") != "accepted"))
+    entries = ingest(warehouse, arrivals, Batch.of("retry", ready.drop("raw_payload")), as_of)
+
+    table = warehouse.table(DEAD_LETTER)
+    table.replace(checked_again(table.read()).where(F.col("outcome") != "accepted"))
     return entries
 
 

@@ -18,6 +18,9 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def absolute(self, name: str) -> str:
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 

@@ -4,13 +4,15 @@ Plain Parquet has no MERGE, and overwriting a folder loses data if the job dies
 to a new folder and then publishes a small version file that lists the folders now current for each day.
 Until that file exists the write has not happened, and a DataFrame that is being read is never disturbed.
 
-A table expects one writer at a time. It never deletes anything: see ``Table.superseded_folders``.
+Of two writers that start from the same version only the first can publish; the other fails and can be rerun.
+A table never deletes anything: see ``Table.superseded_paths``.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import reduce
@@ -24,6 +26,7 @@ from streetgauge.sources.files import Folder
 from streetgauge.sources.schemas import Layout
 
 _UNDATED = "all"
+_VERSION_FILES = "version-*.json"
 _MOST_PUSHED_RANGES = 100
 
 
@@ -61,13 +64,18 @@ def distinct_days(rows: DataFrame, day: Column) -> list[str]:
 
 
 class Table:
-    """One stored table. It starts with the rows of the read-only Parquet at ``export``, if given."""
+    """One stored table as it was when opened, plus the writes made through this object.
+
+    A table starts with the rows of the read-only Parquet at ``export``, if given.
+    """
 
     def __init__(self, spark: SparkSession, layout: Layout, root: str, export: str | None = None):
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, root)
         self._export = export
+        newest = self._folder.last_name(_VERSION_FILES)
+        self._version = _Version(**self._folder.read_json(newest)) if newest else _Version()
 
     def read(
         self,
@@ -80,7 +88,7 @@ class Table:
 
         Folders of other days are not opened, and the bounds are pushed into the scan.
         """
-        version = self._version()
+        version = self._version
         folders = [
             f"{self._folder.path}/{write}/day={day}"
             for day, writes in version.writes_by_day.items()
@@ -105,13 +113,13 @@ class Table:
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that were written for ``batch``, which must be the latest of its source."""
-        last = self._version().last_batches.get(batch.source)
+        last = self._version.last_batches.get(batch.source)
         if last is None or last["number"] != batch.number:
             raise LookupError(f"{batch} is not the latest batch of its source in {self.layout.name}.")
         return self.layout.conform(self._scan(f"{self._folder.path}/{last['write']}"))
 
     def has(self, batch: Batch | None) -> bool:
-        last = self._version().last_batches.get(batch.source) if batch else None
+        last = self._version.last_batches.get(batch.source) if batch else None
         return last is not None and last["number"] >= batch.number
 
     def days_of(self, rows: DataFrame) -> list[str] | None:
@@ -119,13 +127,14 @@ class Table:
         return distinct_days(rows, self._day()) if self.layout.day_column else None
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add the rows as they are. If the table hands out ids, pass them through ``with_new_ids`` first."""
         self.replace(rows, batch, days=[])
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, *, days: Collection[str] | None = None) -> None:
         """Drop the given days, or everything, and add the rows, in one step. Does nothing for a known batch."""
         if self.has(batch):
             return
-        version = self._version()
+        version = deepcopy(self._version)
         write = f"write-{uuid.uuid4().hex}"
         rows = self.layout.conform(rows).withColumn("day", self._day() if self.layout.day_column else F.lit(_UNDATED))
         if self.layout.day_column and not self.layout.filed_on_arrival:
@@ -184,7 +193,7 @@ class Table:
         if tasks is None:
             return staged.drop("_slot")
 
-        version = self._version()
+        version = deepcopy(self._version)
         if version.last_id is None:
             version.last_id = self.read().agg(F.max(id_column)).first()[0] or 0
         first = max(version.last_id, highest_given or 0) + 1
@@ -192,18 +201,22 @@ class Table:
         self._publish(version)
         return staged.withColumn(id_column, F.coalesce(id_column, first + row * tasks + task)).drop("_slot")
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads: replaced or expired days, and writes that never finished.
+    def merge_files(self, days: Collection[str]) -> None:
+        """Rewrite these days into one folder each. A stream leaves one folder per batch."""
+        self.replace(self.read(days=days), days=days)
+
+    def superseded_paths(self) -> list[str]:
+        """What the table no longer reads: replaced or expired days, unfinished writes and old version files.
 
-        They can be deleted once no job is writing to the table or reading an older version of it.
+        They can be deleted once no job is writing to the table, waiting to be rerun, or reading an older version.
         """
-        current = self._version().writes_by_day
-        return [
-            f"{self._folder.path}/{write}/{name}"
+        unread = [
+            f"{write}/{name}"
             for write in self._folder.names("write-*")
             for name in self._folder.names(f"{write}/day=*")
-            if write not in current.get(name.removeprefix("day="), [])
+            if write not in self._version.writes_by_day.get(name.removeprefix("day="), [])
         ]
+        return [f"{self._folder.path}/{name}" for name in unread + self._folder.names(_VERSION_FILES)[:-1]]
 
     def _day(self) -> Column:
         column = self.layout.day_column
@@ -219,10 +232,7 @@ class Table:
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.layout.ddl).parquet(*paths)
 
-    def _version(self) -> _Version:
-        name = self._folder.last_name("version-*.json")
-        return _Version(**self._folder.read_json(name)) if name else _Version()
-
     def _publish(self, version: _Version) -> None:
         version.number += 1
-        self._folder.publish_json(f"version-{version.number:012d}.json", asdict(version))
+        self._folder.publish_json(_VERSION_FILES.replace("*", f"{version.number:012d}"), asdict(version))
+        self._version = version

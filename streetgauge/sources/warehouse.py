@@ -35,7 +35,7 @@ class Warehouse:
         if export_dir is not None:
             export = _existing_folder(spark, export_dir)
             names = [layout.name for layout in EXPORTED if export.exists(f"{layout.name}.parquet")]
-            exports = {name: f"{export.path}/{name}.parquet" for name in names}
+            exports = {name: export.absolute(f"{name}.parquet") for name in names}
         Folder(spark, root).publish_json(_DESCRIPTION, {"exports": exports})
         return cls(spark, root, exports)
 
@@ -74,10 +74,10 @@ class Warehouse:
     def published(self, name: str) -> DataFrame:
         return self._gold_table(name).read()
 
-    def superseded_folders(self) -> list[str]:
-        """``Table.superseded_folders`` of every table that has been written to."""
+    def superseded_paths(self) -> list[str]:
+        """``Table.superseded_paths`` of every table that has been written to."""
         names = Folder(self.spark, f"{self.root}/tables").names("*")
-        return [folder for name in names for folder in self.table(Layout(name, ())).superseded_folders()]
+        return [path for name in names for path in self.table(Layout(name, ())).superseded_paths()]
 
     def stream_path(self, name: str) -> str:
         """Where a stream keeps its progress. It lies beside the tables because both count the same batches."""

@@ -162,7 +162,7 @@ def outage_at(layout_name: str, expected: type[Exception] = Outage, *, after_pub
     publish = Table._publish
 
     def failing(table: Table, version) -> None:
-        before = table._version()
+        before = table._version
         changes_rows = (version.writes_by_day, version.hidden_export_days, version.last_batches) != (
             before.writes_by_day,
             before.hidden_export_days,

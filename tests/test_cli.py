@@ -20,7 +20,7 @@ def test_jobs_run_on_a_new_warehouse_with_typed_options(spark, export, tmp_path,
     cli.main(["refresh_hourly_snapshot", root, "--hour", "2024-01-30T03:00", "--as-of", "2024-02-02", "--save", saved])
     assert values(spark.read.parquet(saved), "computed_at", by="snapshot_hour") == [at("2024-01-31"), at("2024-02-02")]
     cli.main(["superseded", root])
-    assert capsys.readouterr().out.strip().endswith("day=2024-01-30")
+    assert capsys.readouterr().out.splitlines()[0].endswith("day=2024-01-30")
 
 
 def test_the_word_none_lifts_a_default_filter(export, capsys):

@@ -66,11 +66,28 @@ def test_a_failed_write_changes_nothing_and_readers_are_undisturbed(spark, wareh
     table.replace(frame(spark, READING, [{"reading_id": 3}]))
     assert (ids(reader), ids(table.read())) == ([1], [3])
     [current] = table.read().inputFiles()
-    superseded = warehouse.superseded_folders()
+    superseded = [path for path in warehouse.superseded_paths() if "day=" in path]
     assert len(superseded) == 2
     assert not any(folder in current for folder in superseded)
 
 
+def test_a_writer_that_was_overtaken_fails_and_loses_nothing(spark, warehouse_on):
+    warehouse = warehouse_on()
+    slow = warehouse.table(READING)
+    warehouse.table(READING).append(frame(spark, READING, [{}]))
+    with pytest.raises(FileExistsError, match="another writer"):
+        slow.replace(frame(spark, READING, [{"reading_id": 2}]))
+    assert ids(warehouse.read(READING)) == [1]
+
+
+def test_merging_leaves_the_same_rows_in_one_folder(spark, warehouse_on):
+    table = warehouse_on().table(READING)
+    for reading_id in (1, 2):
+        table.append(frame(spark, READING, [{"reading_id": reading_id}]))
+    table.merge_files(["2024-01-30"])
+    assert (ids(table.read()), len(table.read().inputFiles())) == ([1, 2], 1)
+
+
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, warehouse_on):
     table = warehouse_on().table(ALERT)
     table.append(frame(spark, ALERT, [{"alert_raised_at": MONDAY}, {"notes": "old"}, {"notes": "other"}]))
