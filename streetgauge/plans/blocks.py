@@ -22,50 +22,55 @@ BLOCK = "_block"
 IS_HOT = "_is_hot"
 
 BLOCKS_PER_PARTITION = 8
+MOST_BLOCKS = 2**15
 PROBES_PER_BLOCK = 8
-# A key is left whole unless it fills this many blocks, which is half a partition's fair share.
+# A key is left whole unless it fills this many blocks, normally half a partition's fair share.
 BLOCKS_OF_HOT_KEY = 4
 
 
 def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.withColumns(block_columns(rows, keys, order))
+    return Blocks(rows, keys, order).assign(rows)
 
 
-def block_columns(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-    """Expressions for ``BLOCK`` and ``IS_HOT``, fitted to the rows. Keys and order must not be null.
-
-    * ``BLOCK`` never decreases along ``order`` within a key, and rows that tie in ``order`` share a block.
-      All rows of an odd block tie. A long run of ties always gets such a block to itself.
-    * ``IS_HOT`` is true for the keys that have several blocks. Their blocks number at most a small multiple
-      of the shuffle partitions, whatever the size of the data, so summaries of them are safe to broadcast.
+class Blocks:
+    """Cuts fitted to some rows. Keys and order must not be null.
 
     Where the cuts fall affects only the balance of the tasks, never a result. Fitting scans the key and order
     columns, so rows that are costly to compute should be staged first.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    place = F.struct(F.expr(key_hash).alias("_key"), *order)
-    places = rows.select(place.alias("_place"))
-    cuts = [] if fits_one_task(rows) else _cuts_of_hot_keys(places)
-    if not cuts:
-        return {BLOCK: F.lit(0), IS_HOT: F.lit(False)}
-
-    place_type = places.schema["_place"].dataType.toNullable()
-    cut_list = F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), ArrayType(place_type))
-    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def block_of(row: Column) -> Column:
-        """A binary search for the number of cuts at or before the row."""
-        return F.aggregate(
-            halving_steps,
-            F.lit(0),
-            lambda passed, step: F.when(F.get(cut_list, passed + step - 1) <= row, passed + step).otherwise(passed),
-            lambda passed: 2 * passed - F.get(cut_list, passed - 1).eqNullSafe(row).cast("int"),
-        )
-
-    hot_hashes = ", ".join(sorted({f"{cut.key}L" for cut in cuts}))
-    is_hot = F.expr(f"{key_hash} IN ({hot_hashes})")
-    block = F.transform(F.array(place.cast(place_type)), block_of)[0]
-    return {BLOCK: F.coalesce(F.when(is_hot, block), F.lit(0)), IS_HOT: is_hot}
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        key_hash = f"xxhash64({', '.join(keys)})"
+        self._place = F.struct(F.expr(key_hash).alias("_key"), *order)
+        places = rows.select(self._place.alias("_place"))
+        self._place_type = places.schema["_place"].dataType.toNullable()
+        self._cuts = [] if fits_one_task(rows) else _cuts_of_hot_keys(places)
+        hot_hashes = ", ".join(sorted({f"{cut.key}L" for cut in self._cuts}))
+        self.is_hot = F.expr(f"{key_hash} IN ({hot_hashes})" if self._cuts else "false")
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add two columns to every row.
+
+        * ``BLOCK`` never decreases along the order within a key, and rows that tie share a block. All rows of
+          an odd block tie. A long run of ties always gets such a block to itself.
+        * ``IS_HOT`` is true for the keys that have several blocks. Their cuts number at most about
+          ``MOST_BLOCKS``, whatever the size of the data, so summaries of their blocks are safe to broadcast.
+        """
+        rows = rows.withColumns({BLOCK: F.lit(0), IS_HOT: self.is_hot})
+        if not self._cuts:
+            return rows
+
+        # A binary search for the number of cuts at or before the row, which finds one bit of it per step.
+        rows = rows.withColumn("_place", F.when(F.col(IS_HOT), self._place.cast(self._place_type)))
+        place, found = F.col("_place"), F.col(BLOCK)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            halving_cut = F.get(self._as_array(self._cuts[2**bit - 1 :: 2 ** (bit + 1)]), found)
+            rows = rows.withColumn(BLOCK, 2 * found + F.when(place >= halving_cut, 1).otherwise(0))
+        on_cut = place == F.get(self._as_array(self._cuts), found - 1)
+        return rows.withColumn(BLOCK, 2 * found - F.when(on_cut, 1).otherwise(0)).drop("_place")
+
+    def _as_array(self, cuts: list[Row]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), ArrayType(self._place_type))
 
 
 def _cuts_of_hot_keys(places: DataFrame) -> list[Row]:
@@ -75,7 +80,7 @@ def _cuts_of_hot_keys(places: DataFrame) -> list[Row]:
     """
     conf = places.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    blocks = BLOCKS_PER_PARTITION * int(initial or conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(BLOCKS_PER_PARTITION * int(initial or conf.get("spark.sql.shuffle.partitions")), MOST_BLOCKS)
     probe = places.sample(fraction=min(1.0, PROBES_PER_BLOCK * blocks / max(places.count(), 1)), seed=0)
 
     spaced = F.expr(f"filter(sort_array(collect_list(_place)), (_, index) -> (index + 1) % {PROBES_PER_BLOCK} = 0)")

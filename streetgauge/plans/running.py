@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streetgauge.plans.blocks import BLOCK, IS_HOT, block_columns, with_blocks
+from streetgauge.plans.blocks import BLOCK, IS_HOT, Blocks, with_blocks
 
 SIGN = "_sign"
 ROWS_PER_CHUNK = 2_000
@@ -56,13 +56,10 @@ def trailing_totals(
     difference of two running sums. A hot key's span may reach into other blocks, so each of its rows is
     repeated one span later with the opposite sign, which leaves a single running sum that can be cut anywhere.
     """
-    blocks = block_columns(rows.withColumn(at, F.explode(F.expr(f"array({at}, {at} + {span})"))), keys, [at])
-    signs = F.when(blocks[IS_HOT], F.expr("array(1L, -1L)")).otherwise(F.expr("array(1L)"))
-    timeline = (
-        rows.withColumn(SIGN, F.explode(signs))
-        .withColumn(at, F.expr(f"IF({SIGN} > 0, {at}, {at} + {span})"))
-        .withColumns(blocks)
-    )
+    blocks = Blocks(rows.withColumn(at, F.explode(F.expr(f"array({at}, {at} + {span})"))), keys, [at])
+    signs = F.when(blocks.is_hot, F.expr("array(1L, -1L)")).otherwise(F.expr("array(1L)"))
+    repeated = rows.withColumn(SIGN, F.explode(signs))
+    timeline = blocks.assign(repeated.withColumn(at, F.expr(f"IF({SIGN} > 0, {at}, {at} + {span})")))
     entered, left = _earlier_rows(keys, at, 0), _earlier_rows(keys, at, span)
     within_block = {
         name: F.sum(term).over(entered) - F.coalesce(F.sum(F.when(~F.col(IS_HOT), term)).over(left), F.lit(0))

@@ -12,6 +12,12 @@ from streetgauge.plans.sizes import spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The layout that nearly all devices send: the three members in order, with no escapes and a plain number.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_USUAL_MESSAGE = (
+    rf'(?i)\A\{{"sensor_?code":{_PLAIN_TEXT},"value":-?(?:0|[1-9]\d*+)(?:\.\d++)?,"timestamp":{_PLAIN_TEXT}\}}\z'
+)
+
 # A value with an exponent or a very long fraction, which Spark's JSON parser would pass through a double.
 _INEXACT_VALUE = r'("value"\s*:\s*)(-?(?:0|[1-9]\d*)(?:(?:\.\d+)?[eE][+-]?\d+|\.\d{24,}))'
 
@@ -29,22 +35,30 @@ def parse_messages(messages: DataFrame, body: str = "body") -> DataFrame:
     The other three columns are null unless the outcome is ``ok``.
     """
     text = F.col(body)
+    # A usual message is simply cut at its quotes, which is several times faster. The parsers get only the others.
+    parsed = spread(messages).withColumn("_cut", F.when(text.rlike(_USUAL_MESSAGE), F.split(text, '"')))
+    is_usual = F.col("_cut").isNotNull()
+    other_text = F.when(~is_usual, text)
+    parsed = _with_json_types(_with_members(parsed, other_text), other_text)
 
     def member(name: str) -> Column:
         return F.get("_texts", F.array_position("_names", name).cast("int") - 1)
 
-    parsed = (
-        _with_json_types(_with_members(spread(messages), text), text)
-        .withColumns({"_code": member("sensor_code"), "_time_text": member("timestamp")})
-        .withColumns({"_value": to_measurement(F.col("_digits")), "_time": to_instant(F.col("_time_text"))})
-    )
-    usable = F.expr("_code_type = 'STRING' AND _value IS NOT NULL AND (_time IS NOT NULL OR _time_text IS NULL)")
+    parsed = parsed.withColumns(
+        {
+            "_code": F.coalesce(F.get("_cut", 3), member("sensor_code")),
+            "_digits": F.coalesce(F.btrim(F.get("_cut", 6), F.lit(":,")), "_digits"),
+            "_time_text": F.coalesce(F.get("_cut", 9), member("timestamp")),
+        }
+    ).withColumns({"_value": to_measurement(F.col("_digits")), "_time": to_instant(F.col("_time_text"))})
+
+    is_sound = is_usual | F.expr("coalesce(array_size(array_distinct(_names)) = array_size(_names), false)")
     is_json_null = F.btrim(text, F.lit(" \t\r\n")) == "null"
+    code_is_text = is_usual | (F.col("_code_type") == "STRING")
     outcome = (
-        F.when(F.col("_names").isNull(), F.when(is_json_null, "dropped").otherwise("malformed"))
-        .when(F.size(F.array_distinct("_names")) < F.size("_names"), "malformed")
+        F.when(~is_sound, F.when(is_json_null, "dropped").otherwise("malformed"))
         .when(is_blank(F.col("_code")), "dropped")
-        .when(usable, "ok")
+        .when(code_is_text & F.expr("_value IS NOT NULL AND (_time IS NOT NULL OR _time_text IS NULL)"), "ok")
         .otherwise("malformed")
     )
     ok = F.col("_outcome") == "ok"

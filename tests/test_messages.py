@@ -112,6 +112,15 @@ def test_times_must_be_iso_8601_in_both_formats(spark):
     assert posted(spark, [json.dumps(objects)], "device_at") == list(TIMES.values())
 
 
+def test_the_shortcut_for_usual_messages_agrees_with_the_parsers(spark):
+    members = [(code, "1", "2024-01-30T09:45:00Z") for code in ("", " ", "é:,{}", "a\\u0041", 'a\\"b', "a\tb")]
+    members += [("A", number, "2024-01-30T09:45:00Z") for number in [*NUMBERS, "01", "1.", "-"]]
+    members += [("A", "1", time) for time in TIMES]
+    usual = [f'{{"SensorCode":"{code}","value":{number},"timestamp":"{time}"}}' for code, number, time in members]
+    columns = ("outcome", "sensor_code", "reading_value", "device_at")
+    assert queued(spark, usual, *columns) == queued(spark, [f" {body}" for body in usual], *columns)
+
+
 def test_bad_elements_keep_their_place(spark):
     body = '[null, 3, [], {"sensor_code":"","value":true}, {"SensorCode":"A","Value":1}, {"sensor_code":7,"value":"2"}]'
     assert posted(spark, [body], "element_index", "sensor_code", "reading_value") == [
