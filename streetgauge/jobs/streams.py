@@ -1,8 +1,9 @@
 """Jobs that run a stream and return the table it maintains.
 
 ``inbox`` is a folder with one ``<table>.parquet`` subfolder per input, into which new files are dropped.
-Without it, a job streams the warehouse's exported history instead. A stream stops when it has caught up, and
-a later call resumes it on the same input; with ``every_seconds`` it follows the inbox until it is stopped.
+Without it, a job streams the warehouse's exported history instead, which can be done once before going live.
+A stream stops when it has caught up, and a later call resumes it. With ``every_seconds`` it follows the inbox
+until it is stopped.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from streetgauge.sources.schemas import (
 )
 from streetgauge.sources.warehouse import Warehouse
 from streetgauge.streaming import live_tables, offline, queue, recovery, storms
-from streetgauge.streaming.runtime import replay, watch_files
+from streetgauge.streaming.runtime import HISTORY, Feed, replay, watch_files
 
 # Parts in which history is replayed to a stream that needs time order. More parts lose less work to a failure.
 REPLAY_STEPS = 2
@@ -81,6 +82,9 @@ def stream_hourly_snapshot(
 ) -> DataFrame:
     """Keep the hourly snapshots current as readings come in, late ones included."""
     warehouse = Warehouse.open(spark, data_dir)
+    table = warehouse.table(SNAPSHOT)
+    if not (inbox or table.has(HISTORY.batch(live_tables.SNAPSHOT_STREAM)) or table.read().isEmpty()):
+        raise ValueError("The snapshots already count the history, and streaming it would count it twice.")
     _follow(live_tables.start_hourly_snapshot, warehouse, [READING], inbox, every_seconds)
     return warehouse.read(SNAPSHOT).drop("snapshot_id", "computed_at", "value_sum")
 
@@ -160,7 +164,7 @@ def stream_alert_recovery(
     warehouse = Warehouse.open(spark, data_dir)
     if inbox:
         both = recovery.alerts_and_readings(*_inputs(warehouse, [ALERT, READING], inbox))
-        recovery.start_alert_recovery(both, warehouse, _interval(every_seconds)).awaitTermination()
+        recovery.start_alert_recovery(both, warehouse, _feed(inbox, every_seconds)).awaitTermination()
     else:
         both = recovery.alerts_and_readings(warehouse.read(ALERT), warehouse.read(READING))
         replay(both, "at", recovery.start_alert_recovery, warehouse, steps)
@@ -174,7 +178,7 @@ def _follow(
     inbox: str | None,
     every_seconds: float | None,
 ) -> None:
-    start(*_inputs(warehouse, layouts, inbox), warehouse, _interval(every_seconds)).awaitTermination()
+    start(*_inputs(warehouse, layouts, inbox), warehouse, _feed(inbox, every_seconds)).awaitTermination()
 
 
 def _inputs(warehouse: Warehouse, layouts: list[Layout], inbox: str | None) -> list[DataFrame]:
@@ -184,5 +188,5 @@ def _inputs(warehouse: Warehouse, layouts: list[Layout], inbox: str | None) -> l
     return [watch_files(warehouse.spark, path, layout) for path, layout in zip(paths, layouts, strict=True)]
 
 
-def _interval(seconds: float | None) -> timedelta | None:
-    return None if seconds is None else timedelta(seconds=seconds)
+def _feed(inbox: str | None, every_seconds: float | None) -> Feed:
+    return Feed("inbox", every_seconds and timedelta(seconds=every_seconds)) if inbox else HISTORY

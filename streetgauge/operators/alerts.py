@@ -16,6 +16,7 @@ from streetgauge.functions.health import (
     minutes_to_resolve,
     sla_status,
 )
+from streetgauge.plans.lists import joined_in_order
 from streetgauge.plans.running import running_totals, totals_before
 from streetgauge.plans.staging import stage
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, REJECTED_REQUEST, SENSOR
@@ -98,10 +99,7 @@ def alert_response(alerts: DataFrame, sensors: DataFrame, cities: DataFrame, ale
 
 
 def sla_compliance(alerts: DataFrame, sensors: DataFrame, cities: DataFrame, alert_types: DataFrame) -> DataFrame:
-    """Resolution buckets and SLA compliance per city name, alert type name and severity.
-
-    Alerts are reduced per sensor first, so the list of sensors is built from one row per sensor and type.
-    """
+    """Resolution buckets and SLA compliance per city name, alert type name and severity."""
     minutes = F.when(F.col("is_resolved"), minutes_to_resolve())
     counts = {
         "total_alerts": F.count("*"),
@@ -114,19 +112,25 @@ def sla_compliance(alerts: DataFrame, sensors: DataFrame, cities: DataFrame, ale
     totals = {**counts, "minutes_sum": F.sum(minutes), "timed_alerts": F.count(minutes)}
     group = ["city_name", "alert_type", "severity"]
     compliance = percent(F.col("resolved_under_30_min"), F.col("resolved_alerts"), 1)
-    return (
+    per_sensor = stage(
         alerts.groupBy("sensor_id", "alert_type_id")
         .agg(*[total.alias(name) for name, total in totals.items()])
         .join(_named_types(alert_types), "alert_type_id")
         .join(_sensor_homes(sensors, cities), "sensor_id")
-        .groupBy(*group)
-        .agg(*[F.sum(name).alias(name) for name in totals], F.collect_set("sensor_code").alias("codes"))
+        .groupBy(*group, "sensor_code")
+        .agg(*[F.sum(name).alias(name) for name in totals])
+    )
+    codes = joined_in_order(per_sensor, group, "sensor_code", F.col("sensor_code"), ", ", "involved_sensors")
+    return (
+        per_sensor.groupBy(*group)
+        .agg(*[F.sum(name).alias(name) for name in totals])
+        .join(codes, group)
         .select(
             *group,
             *counts,
             mean(F.col("minutes_sum"), F.col("timed_alerts"), 1).alias("avg_resolution_minutes"),
             F.when(F.col("severity") >= SLA_SEVERITY, compliance).alias("sla_compliance_pct"),
-            F.array_join(F.sort_array("codes"), ", ").alias("involved_sensors"),
+            "involved_sensors",
         )
         .orderBy(F.desc("severity"), F.desc("total_alerts"), "city_name", "alert_type")
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.clock import ISO_TIMES
 from streetgauge.functions.text import code_key
+from streetgauge.plans.lists import joined_in_order
+from streetgauge.plans.staging import stage
 
 PATH_SEPARATOR = " > "
 LONGEST_PATH = 500
@@ -57,11 +59,7 @@ def sensor_hierarchy(countries: DataFrame, cities: DataFrame, fleet: DataFrame)
 
 
 def city_documents(cities: DataFrame, fleet: DataFrame, latest: DataFrame) -> DataFrame:
-    """One JSON document per city with its active sensors, in id order, and their latest readings.
-
-    A document is one value, so a city's sensors must meet in one task. Readings are reduced to one per
-    sensor before that.
-    """
+    """One JSON document per city with its active sensors, in id order, and their latest readings."""
     reading = F.struct(
         F.col("latest_value").alias("ReadingValue"),
         F.col("last_reading_at").alias("ReadingAt"),
@@ -73,26 +71,20 @@ def city_documents(cities: DataFrame, fleet: DataFrame, latest: DataFrame) -> Da
         F.col("sensor_type").alias("SensorType"),
         F.when(F.col("last_reading_at").isNotNull(), reading).alias("LatestReading"),
     )
-    per_city = (
-        fleet.where("is_active")
-        .join(latest, "sensor_id", "left")
-        .groupBy("city_id")
-        .agg(
-            F.count("*").alias("sensor_count"),
-            F.count("last_reading_at").alias("reporting_count"),
-            F.max("last_reading_at").alias("newest_reading_at"),
-            F.sort_array(F.collect_list(sensor)).alias("Sensors"),
-        )
+    listed = stage(fleet.where("is_active").join(latest, "sensor_id", "left"))
+    sensor_json = F.to_json(sensor, {**ISO_TIMES, "ignoreNullFields": "true"})
+    lists = joined_in_order(listed, ["city_id"], "sensor_id", sensor_json, ",", "sensors")
+    counts = listed.groupBy("city_id").agg(
+        F.count("*").alias("sensor_count"),
+        F.count("last_reading_at").alias("reporting_count"),
+        F.max("last_reading_at").alias("newest_reading_at"),
     )
-    document = F.struct(F.col("city_id").alias("CityID"), F.col("city_name").alias("CityName"), "Sensors")
+    city_json = F.to_json(F.struct(F.col("city_id").alias("CityID"), F.col("city_name").alias("CityName")))
+    sensors_member = F.concat(F.lit(',"Sensors":['), "sensors", F.lit("]"))
+    before_closing_brace = F.overlay(city_json, sensors_member, F.length(city_json), 0)
     return (
-        cities.join(per_city, "city_id", "left")
+        cities.join(counts, "city_id", "left")
+        .join(lists, "city_id", "left")
         .fillna(0, ["sensor_count", "reporting_count"])
-        .select(
-            "city_id",
-            "sensor_count",
-            "reporting_count",
-            "newest_reading_at",
-            F.to_json(document, {**ISO_TIMES, "ignoreNullFields": "true"}).alias("city_json"),
-        )
+        .select(*counts.columns, F.coalesce(before_closing_brace, city_json).alias("city_json"))
     )

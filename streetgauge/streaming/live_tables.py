@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from streetgauge.plans.staging import checkpoint
 from streetgauge.sources.schemas import SENSOR, SENSOR_TYPE, Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
-from streetgauge.streaming.runtime import start_batches
+from streetgauge.streaming.runtime import Feed, start_batches
+
+SNAPSHOT_STREAM = "hourly_snapshot"
 
 LATEST_READING = Layout(
     "latest_reading",
@@ -46,7 +48,7 @@ CITY_HEALTH = Layout(
 )
 
 
-def start_hourly_snapshot(readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+def start_hourly_snapshot(readings: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Add each reading to the stored snapshot of its own hour, however late it is.
 
     The stream adds to what is stored, so it must not be given readings that a refresh has already counted.
@@ -55,25 +57,24 @@ def start_hourly_snapshot(readings: DataFrame, warehouse: Warehouse, every: time
     def apply(rows: DataFrame, batch: Batch) -> None:
         add_to_snapshots(warehouse, hourly_snapshots(rows, warehouse.read(SENSOR)), datetime.now(UTC), batch)
 
-    return start_batches(readings.drop("raw_payload"), warehouse, "hourly_snapshot", apply, every)
+    return start_batches(readings.drop("raw_payload"), warehouse, SNAPSHOT_STREAM, apply, feed)
 
 
-def start_latest_readings(readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+def start_latest_readings(readings: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep each sensor's latest reading in ``LATEST_READING``.
 
     This state is one row per sensor and does not grow with time, so Spark's own state store holds it.
     """
+    later_of_both = {name: lambda a, b, name=name: F.greatest(a, b)[name] for name in list(LATEST_READING.types)[1:]}
 
     def apply(changed: DataFrame, batch: Batch) -> None:
         # Spark saves its state as the rows are consumed, so they are consumed even if the table has the batch.
-        warehouse.table(LATEST_READING).upsert(checkpoint(changed), batch)
+        warehouse.table(LATEST_READING).upsert(checkpoint(changed), batch, later_of_both)
 
-    return start_batches(latest_readings(readings), warehouse, "latest_readings", apply, every)
+    return start_batches(latest_readings(readings), warehouse, "latest_readings", apply, feed)
 
 
-def start_city_health(
-    readings: DataFrame, alerts: DataFrame, warehouse: Warehouse, every: timedelta | None = None
-) -> StreamingQuery:
+def start_city_health(readings: DataFrame, alerts: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep each city's score over the 24 hours before every whole hour in ``CITY_HEALTH``.
 
     A batch is reduced to one row per city and hour before it is spread over the windows.
@@ -94,4 +95,4 @@ def start_city_health(
         warehouse.table(CITY_HEALTH).upsert(checkpoint(windows), batch, merge)
 
     signals = health_signals(readings, alerts, ~F.col("is_resolved"))
-    return start_batches(signals, warehouse, "city_health", apply, every)
+    return start_batches(signals, warehouse, "city_health", apply, feed)

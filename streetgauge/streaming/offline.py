@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from streetgauge.plans.staging import checkpoint
 from streetgauge.sources.schemas import READING, SENSOR, Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
-from streetgauge.streaming.runtime import start_batches
+from streetgauge.streaming.runtime import Feed, start_batches
 
 OFFLINE_ALERT = Layout(
     "offline_alert",
@@ -26,7 +26,7 @@ OFFLINE_ALERT = Layout(
 _LAST_SEEN = Layout("sensor_last_seen", ("sensor_id bigint", "last_seen_at timestamp", "is_alerted boolean"))
 
 
-def start_offline_alerts(readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+def start_offline_alerts(readings: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Write an ``OFFLINE_ALERT`` once an active sensor has been silent too long, and close it on its return.
 
     The clock is the newest reading of any active sensor, so an alert does not wait for its own sensor.
@@ -36,7 +36,7 @@ def start_offline_alerts(readings: DataFrame, warehouse: Warehouse, every: timed
         warehouse,
         "offline_alerts",
         lambda rows, batch: _track_silences(warehouse, rows, batch),
-        every,
+        feed,
     )
 
 

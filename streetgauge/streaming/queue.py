@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +15,7 @@ from streetgauge.plans.staging import stage
 from streetgauge.sources.schemas import BRONZE_MESSAGE, REGISTRY, Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
-from streetgauge.streaming.runtime import start_batches
+from streetgauge.streaming.runtime import Feed, start_batches
 
 UNIQUE_MESSAGE = Layout(
     "bronze_unique_messages",
@@ -40,7 +40,7 @@ CRITICAL_EVENT = Layout(
 
 
 def start_ingest(
-    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None, time_basis: TimeBasis = "arrival"
+    messages: DataFrame, warehouse: Warehouse, feed: Feed, time_basis: TimeBasis = "arrival"
 ) -> StreamingQuery:
     """Land, validate, score and store queue messages as they come, and refresh the rollups they touch.
 
@@ -56,10 +56,10 @@ def start_ingest(
         entries = ingest(warehouse, queue_arrivals(bronze.read_batch(batch), time_basis), batch, now)
         refresh_touched(warehouse, only_accepted(entries), now, batch)
 
-    return start_batches(messages, warehouse, "ingest", apply, every)
+    return start_batches(messages, warehouse, "ingest", apply, feed)
 
 
-def start_unique_messages(messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+def start_unique_messages(messages: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Land each message in the bronze table once, however often and however late it is redelivered.
 
     A redelivery has the same arrival time as the original, so only the days in a batch need to be checked.
@@ -71,10 +71,10 @@ def start_unique_messages(messages: DataFrame, warehouse: Warehouse, every: time
         fresh = rows.dropDuplicates(["message_id"]).join(landed, "message_id", "left_anti")
         bronze.append(fresh.withColumn("arrival_date", utc_date("enqueued_at")), batch)
 
-    return start_batches(messages, warehouse, "unique_messages", apply, every)
+    return start_batches(messages, warehouse, "unique_messages", apply, feed)
 
 
-def start_critical_events(events: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+def start_critical_events(events: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Append every event above its critical threshold to ``CRITICAL_EVENT``. Thresholds are read at the start."""
     matches = critical_events(events, stage(critical_levels(warehouse.read(REGISTRY))))
-    return start_batches(matches, warehouse, "critical_events", warehouse.table(CRITICAL_EVENT).append, every)
+    return start_batches(matches, warehouse, "critical_events", warehouse.table(CRITICAL_EVENT).append, feed)

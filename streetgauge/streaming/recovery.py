@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from streetgauge.plans.staging import checkpoint
 from streetgauge.sources.schemas import Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
-from streetgauge.streaming.runtime import start_batches
+from streetgauge.streaming.runtime import Feed, start_batches
 
 _SETTLED = Layout(
     "alert_recovery",
@@ -47,9 +45,9 @@ def alerts_and_readings(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     return raised.unionByName(normal, allowMissingColumns=True)
 
 
-def start_alert_recovery(both: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+def start_alert_recovery(both: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Match each alert with its recovery. Whichever input runs ahead is kept until the other catches up."""
-    return start_batches(both, warehouse, "alert_recovery", lambda rows, batch: _match(warehouse, rows, batch), every)
+    return start_batches(both, warehouse, "alert_recovery", lambda rows, batch: _match(warehouse, rows, batch), feed)
 
 
 def read_recoveries(warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,24 @@ from streetgauge.sources.warehouse import Warehouse
 BYTES_PER_BATCH = 64 * 2**30
 
 
+@dataclass(frozen=True)
+class Feed:
+    """One input of a stream.
+
+    Progress is kept per ``name``, so the same tables can be fed their history first and live input afterwards.
+    With ``every`` the stream keeps running and looks for input that often. Without, it stops once it has caught up.
+    """
+
+    name: str
+    every: timedelta | None = None
+
+    def batch(self, stream: str, number: int = 0) -> Batch:
+        return Batch(f"{stream}-{self.name}", number)
+
+
+HISTORY = Feed("history")
+
+
 def watch_files(spark: SparkSession, path: str, layout: Layout, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet rows at ``path``: those there now, and those of files that are added later."""
     # Spark follows only folders and patterns. As a pattern of one name, the path may also be a single file.
@@ -32,23 +51,22 @@ def start_batches(
     warehouse: Warehouse,
     name: str,
     apply: Callable[[DataFrame, Batch], None],
-    every: timedelta | None,
+    feed: Feed,
 ) -> StreamingQuery:
     """Start or resume the stream called ``name``, passing each micro-batch to ``apply``.
 
-    A batch that Spark replays after a failure comes under the same name, so tables can recognise it. With
-    ``every`` the stream keeps running and looks for input that often. Without, it stops once it has caught up.
+    A batch that Spark replays after a failure comes under the same name, so tables can recognise it.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with staging_scope():
-            apply(rows, Batch(name, number))
+            apply(rows, feed.batch(name, number))
 
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
+    trigger = {"processingTime": f"{feed.every.total_seconds()} seconds"} if feed.every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
-        .option("checkpointLocation", warehouse.stream_path(name))
+        .option("checkpointLocation", warehouse.stream_path(feed.batch(name).source))
         .trigger(**trigger)
         .start()
     )
@@ -57,7 +75,7 @@ def start_batches(
 def replay(
     rows: DataFrame,
     time_column: str,
-    start: Callable[[DataFrame, Warehouse], StreamingQuery],
+    start: Callable[[DataFrame, Warehouse, Feed], StreamingQuery],
     warehouse: Warehouse,
     steps: int,
 ) -> None:
@@ -84,4 +102,4 @@ def replay(
             parts.move(f"step={number}", f"released-{number}")
         if parts.exists(f"released-{number}"):
             released = spark.readStream.schema(rows.schema).parquet(f"{parts.path}/released-*")
-            start(released, warehouse).awaitTermination()
+            start(released, warehouse, HISTORY).awaitTermination()

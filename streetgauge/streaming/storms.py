@@ -14,7 +14,7 @@ from streetgauge.plans.staging import checkpoint
 from streetgauge.sources.schemas import ALERT_TYPE, SENSOR, Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
-from streetgauge.streaming.runtime import start_batches
+from streetgauge.streaming.runtime import Feed, start_batches
 
 LONGEST_LULL = timedelta(minutes=15)
 MIN_STORM_ALERTS = 3
@@ -25,14 +25,14 @@ _ENDED_STORM = Layout("alert_storm", (*_BURST, "sensor_count bigint", "max_sever
 _OPEN_BURST = Layout("open_burst", (*_BURST, "sensor_id bigint", "max_severity int"))
 
 
-def start_alert_storms(alerts: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+def start_alert_storms(alerts: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Chain each city's alerts into bursts, carrying the unfinished ones from batch to batch."""
     return start_batches(
         alerts.select("sensor_id", "alert_type_id", "alert_raised_at"),
         warehouse,
         "alert_storms",
         lambda rows, batch: _extend_bursts(warehouse, rows, batch),
-        every,
+        feed,
     )
 
 

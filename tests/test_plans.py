@@ -14,6 +14,7 @@ from streetgauge.plans import running, staging
 from streetgauge.plans.blocks import BLOCK, IS_HOT, with_blocks
 from streetgauge.plans.components import connected_components
 from streetgauge.plans.joins import attach
+from streetgauge.plans.lists import joined_in_order
 from tests import brute_force
 from tests.support import assert_same_rows, values
 
@@ -89,6 +90,15 @@ def test_exact_percentile(lopsided, percent):
     ]
 
 
+def test_lists_keep_their_order_across_blocks(lopsided):
+    rows = lopsided.withColumn("code", F.concat(F.lit("é"), "id"))
+    expected = {}
+    for key, code in sorted(values(rows, "key", "code")):
+        expected.setdefault(key, []).append(code)
+    found = joined_in_order(rows, ["key"], "code", F.col("code"), ", ", "codes")
+    assert dict(values(found, "key", "codes")) == {key: ", ".join(codes) for key, codes in expected.items()}
+
+
 @pytest.mark.parametrize("edges_per_batch", [3, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, configure, edges_per_batch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)

@@ -5,13 +5,13 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from streetgauge.jobs import streams
+from streetgauge.jobs import rollups, streams
 from streetgauge.jobs.common import REPORT_TIME
 from streetgauge.jobs.sql import statement
 from streetgauge.sources import schemas
 from streetgauge.sources.schemas import ALERT, EVENT, QUEUE_MESSAGE, READING
 from streetgauge.streaming import offline, queue
-from streetgauge.streaming.runtime import watch_files
+from streetgauge.streaming.runtime import Feed, watch_files
 from tests.support import assert_same_rows, at, deliver, message, outage_at, records, run_sql, values
 
 
@@ -120,10 +120,28 @@ def test_an_offline_alert_is_written_while_the_sensor_is_still_silent(spark, exp
     assert values(warehouse.read(offline.OFFLINE_ALERT).where("back_at IS NULL"), "sensor_id", by="sensor_id") == [1, 2]
 
 
+def test_history_is_not_streamed_into_snapshots_that_already_count_it(spark, export, warehouse_on):
+    warehouse = warehouse_on(export(sensor_reading=[{}]))
+    rollups.refresh_hourly_snapshot(spark, warehouse.root)
+    with pytest.raises(ValueError, match="twice"):
+        streams.stream_hourly_snapshot(spark, warehouse.root)
+
+
+def test_a_stream_can_move_on_from_history_to_an_inbox(spark, export, warehouse_on, tmp_path):
+    warehouse = warehouse_on(export(alert=[{}], sensor_reading=[{}]))
+    deliver(tmp_path, ALERT, [])
+    deliver(tmp_path, READING, [{"reading_id": 2, "reading_at": at("12:30")}])
+    for inbox in (None, str(tmp_path)):
+        snapshots = streams.stream_hourly_snapshot(spark, warehouse.root, inbox=inbox)
+        recoveries = streams.stream_alert_recovery(spark, warehouse.root, inbox=inbox)
+    assert values(snapshots, "reading_count") == values(recoveries, "recovery_reading_id") == [2]
+
+
 def test_a_running_stream_picks_up_new_files(spark, warehouse_on, tmp_path):
     warehouse = warehouse_on()
     folder = deliver(tmp_path, QUEUE_MESSAGE, [{}])
-    query = queue.start_unique_messages(watch_files(spark, folder, QUEUE_MESSAGE), warehouse, timedelta(seconds=0.2))
+    feed = Feed("live", every=timedelta(seconds=0.2))
+    query = queue.start_unique_messages(watch_files(spark, folder, QUEUE_MESSAGE), warehouse, feed)
     try:
         query.processAllAvailable()
         deliver(tmp_path, QUEUE_MESSAGE, [{}, {}])
