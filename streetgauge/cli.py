@@ -88,7 +88,7 @@ def _reader(kind: Any) -> dict[str, Any]:
     if get_origin(kind) is Literal:
         return {"choices": get_args(kind)}
     if get_origin(kind) is Sequence:
-        return {"nargs": "*"}
+        return {"nargs": "*", **_reader(*get_args(kind))}
     if get_origin(kind) is UnionType:
         read = _reader(next(member for member in get_args(kind) if member is not NoneType))["type"]
         return {"type": lambda text: None if text == "none" else read(text)}

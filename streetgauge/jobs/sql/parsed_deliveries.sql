@@ -16,7 +16,7 @@ WITH documents AS (
                                 '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?'),
               TRY_CAST(time_text AS TIMESTAMPTZ), NULL) AS instant
     FROM documents
-), judged AS (
+), classified AS (
     SELECT *, CASE WHEN json_type(doc) = 'NULL' THEN 'dropped'
                    WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' OR list_unique(names) < len(names) THEN 'malformed'
                    WHEN code IS NULL OR regexp_full_match(code, '[\s\p{Z}]*') THEN 'dropped'
@@ -27,4 +27,4 @@ WITH documents AS (
 )
 SELECT message_id, enqueued_at, outcome, IF(outcome = 'ok', code, NULL) AS sensor_code,
        IF(outcome = 'ok', number, NULL) AS reading_value, IF(outcome = 'ok', instant, NULL) AS device_at, body
-FROM judged
+FROM classified

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streetgauge.functions.clock import hour_of_day, instant, is_weekend
@@ -54,11 +54,15 @@ def score_anomalies(readings: DataFrame, scored_from: datetime) -> DataFrame:
     value = F.col("value")
 
     def recent(window: WindowSpec) -> dict[str, Column]:
-        before = window.rowsBetween(-SPREAD_ROWS, -1)
+        def recent_sum(term: Column) -> Column:
+            """As a difference of running sums, which unlike a sliding frame is not added up anew for every row."""
+            newer, older = (window.rowsBetween(Window.unboundedPreceding, -back - 1) for back in (0, SPREAD_ROWS))
+            return F.sum(term).over(newer) - F.coalesce(F.sum(term).over(older), F.lit(0.0))
+
         return {
             "previous": F.array(*[F.lag(value, back + 1).over(window) for back in range(LEVEL_ROWS)]),
-            "recent_mean": F.avg(value).over(before),
-            "recent_std": F.stddev_samp(value).over(before),
+            "total": recent_sum(value),
+            "squares": recent_sum(value * value),
         }
 
     def surprise(expected: Column, scale: Column) -> Column:
@@ -67,8 +71,11 @@ def score_anomalies(readings: DataFrame, scored_from: datetime) -> DataFrame:
 
     known = F.least(F.col("position") - 1, F.lit(LEVEL_ROWS)).cast("int")
     upper, median, lower = (F.get("previous", F.floor(known * share).cast("int")) for share in (0.25, 0.5, 0.75))
+    rows = F.least(F.col("position") - 1, F.lit(SPREAD_ROWS))
+    mean = F.try_divide("total", rows)
+    std = F.sqrt(F.try_divide(F.abs(F.col("squares") - mean * F.col("total")), rows - 1))
     features = {
-        "against_spread": surprise(F.col("recent_mean"), F.col("recent_std")),
+        "against_spread": surprise(mean, std),
         "against_quartiles": surprise(median, upper - lower),
         "against_level": surprise(median, F.abs(median) + 1),
     }

@@ -1 +1 @@
-"""The business rules, as functions from DataFrames to DataFrames."""
+"""The business rules. Most map DataFrames to a DataFrame; those that update tables take a warehouse."""

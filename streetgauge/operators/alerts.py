@@ -18,7 +18,7 @@ from streetgauge.functions.health import (
 )
 from streetgauge.plans.lists import joined_in_order
 from streetgauge.plans.running import running_totals, totals_before
-from streetgauge.plans.staging import stage
+from streetgauge.plans.staging import checkpoint, stage
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, REJECTED_REQUEST, SENSOR
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
@@ -197,7 +197,11 @@ def alert_recoveries(alerts: DataFrame, normal_readings: DataFrame, span: timede
     raised = alerts.select(
         "sensor_id", F.col("alert_id").alias("row_id"), (-F.unix_micros("alert_raised_at")).alias("at")
     )
-    measured = normal_readings.select(
+    # Most readings are nowhere near an alert of their sensor, and need not be sorted.
+    slot = slot_number("alert_raised_at", span)
+    watched = stage(alerts.select("sensor_id", F.explode(F.array(slot, slot + 1)).alias("slot")).distinct())
+    slotted = normal_readings.withColumn("slot", slot_number("reading_at", span))
+    measured = checkpoint(slotted.join(watched, ["sensor_id", "slot"], "left_semi")).select(
         "sensor_id",
         F.bitwise_not("reading_id").alias("row_id"),
         (-F.unix_micros("reading_at")).alias("at"),

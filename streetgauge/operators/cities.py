@@ -12,8 +12,8 @@ from streetgauge.functions.decimals import percent
 from streetgauge.functions.health import ANOMALY_PENALTIES, anomaly_penalty, health_score
 from streetgauge.functions.text import code_key
 from streetgauge.operators.fleet import with_type
-from streetgauge.operators.rollups import mean_value, merged_totals, totals_by, totals_per_sensor
-from streetgauge.plans.joins import with_dense_rank
+from streetgauge.operators.rollups import PAIR, mean_value, merged_totals, totals_by, totals_per_sensor
+from streetgauge.plans.joins import aggregate_through, with_dense_rank
 from streetgauge.plans.staging import checkpoint
 
 
@@ -75,14 +75,21 @@ def health_signals(readings: DataFrame, alerts: DataFrame, is_open: Column) -> D
 
 def health_totals(signals: DataFrame, sensors: DataFrame, sensor_types: DataFrame, period: Column) -> DataFrame:
     """``reading_count``, ``anomaly_penalty`` and ``open_alerts`` per ``city_id`` and ``period``."""
+    counts = {
+        "reading_count": F.count("is_anomaly"),
+        "anomaly_count": F.count_if("is_anomaly"),
+        "open_alerts": F.count_if("is_open"),
+    }
+    per_type = aggregate_through(
+        signals.withColumn("period", period),
+        sensors.select("sensor_id", *PAIR),
+        "sensor_id",
+        ["period"],
+        [count.alias(name) for name, count in counts.items()],
+        [F.sum(name).alias(name) for name in counts],
+    )
     return (
-        signals.groupBy("sensor_id", period.alias("period"))
-        .agg(
-            F.count("is_anomaly").alias("reading_count"),
-            F.count_if("is_anomaly").alias("anomaly_count"),
-            F.count_if("is_open").alias("open_alerts"),
-        )
-        .join(with_type(sensors, sensor_types, "left"), "sensor_id")
+        with_type(per_type, sensor_types, "left")
         .groupBy("city_id", "period")
         .agg(
             F.sum("reading_count").alias("reading_count"),

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.clock import hour_start, instant, utc_date
 from streetgauge.functions.decimals import mean
-from streetgauge.plans.joins import attach
-from streetgauge.plans.sizes import fits_broadcast
+from streetgauge.plans.joins import aggregate_through, attach
 from streetgauge.plans.staging import checkpoint
 from streetgauge.sources.schemas import DAILY_SUMMARY, READING, SENSOR, SNAPSHOT
 from streetgauge.sources.table import Batch
@@ -47,17 +46,9 @@ def totals_per_sensor(readings: DataFrame, **periods: Column) -> DataFrame:
 
 
 def totals_by(readings: DataFrame, sensors: DataFrame, by: Sequence[str], **periods: Column) -> DataFrame:
-    """Totals per period and per the columns ``by`` of the sensor. Readings of other sensors are left out.
-
-    No single reading is ever shuffled. A small sensor table is brought to the readings, and otherwise they
-    are reduced per sensor first, so that a hot sensor reaches the join as one row per period.
-    """
-    lookup = sensors.select("sensor_id", *by)
-    if fits_broadcast(lookup):
-        placed = readings.withColumns(periods).join(F.broadcast(lookup), "sensor_id")
-        return placed.groupBy(*by, *periods).agg(*reading_totals())
-    placed = totals_per_sensor(readings, **periods).join(lookup, "sensor_id")
-    return placed.groupBy(*by, *periods).agg(*merged_totals())
+    """Totals per period and per the columns ``by`` of the sensor. Readings of other sensors are left out."""
+    timed, lookup = readings.withColumns(periods), sensors.select("sensor_id", *by)
+    return aggregate_through(timed, lookup, "sensor_id", list(periods), reading_totals(), merged_totals())
 
 
 def mean_value(places: int) -> Column:

@@ -22,6 +22,7 @@ from streetgauge.functions.decimals import mean
 from streetgauge.functions.text import code_key, is_code
 from streetgauge.operators.fleet import with_type
 from streetgauge.operators.rollups import PAIR, mean_value, totals_by, totals_per_sensor
+from streetgauge.plans.staging import stage
 
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
@@ -156,7 +157,7 @@ def traffic_heatmap(readings: DataFrame, fleet: DataFrame, type_code: str = "TRA
     """Mean and peak per city name, weekday and hour of day, with the traffic period of the hour."""
     cells = totals_by(
         readings,
-        fleet.where(is_code("sensor_type", type_code)),
+        stage(fleet.where(is_code("sensor_type", type_code)).select("sensor_id", "city_name")),
         ["city_name"],
         day_num=weekday_number("reading_at"),
         hour_of_day=hour_of_day("reading_at"),
@@ -181,10 +182,10 @@ def traffic_air_correlation(
 
     Flagged readings are left out. The coefficient is null with under three pairs or a constant side.
     """
-    measured = (
+    measured = stage(
         with_type(sensors, sensor_types)
         .where(code_key("sensor_type").isin("TRAFFIC", "AIR_QUALITY"))
-        .withColumn("is_traffic", is_code("sensor_type", "TRAFFIC"))
+        .select("sensor_id", "city_id", is_code("sensor_type", "TRAFFIC").alias("is_traffic"))
     )
     hours = totals_by(
         readings.where("NOT is_anomaly"), measured, ["city_id", "is_traffic"], hour=slot_number("reading_at", HOUR)

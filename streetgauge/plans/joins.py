@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetgauge.plans.sizes import fits_broadcast
+
 
 def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate of the same keys in a way that lets Spark split a hot key.
@@ -18,6 +20,20 @@ def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def aggregate_through(
+    rows: DataFrame, lookup: DataFrame, on: str, by: Sequence[str], first: Sequence[Column], merged: Sequence[Column]
+) -> DataFrame:
+    """Aggregate rows by the other columns of ``lookup`` and by their own columns ``by``, shuffling no single row.
+
+    A small lookup is brought to the rows. Otherwise the rows are reduced per ``on`` with the aggregates ``first``,
+    so that a hot key reaches the join as a few rows, and these results are combined with ``merged``.
+    """
+    keys = [*lookup.drop(on).columns, *by]
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on).groupBy(*keys).agg(*first)
+    return rows.groupBy(on, *by).agg(*first).join(lookup, on).groupBy(*keys).agg(*merged)
+
+
 def with_dense_rank(rows: DataFrame, within: Sequence[str], score: str, rank: str) -> DataFrame:
     """Rank rows from the highest score down, for scores with a small fixed set of possible values.
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetgauge.jobs import models
+from streetgauge.jobs.sql import statement
 from streetgauge.models import baselines, classifiers, regression
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, READING, SENSOR
 from streetgauge.sources.warehouse import Warehouse
@@ -107,13 +108,7 @@ def test_the_forecast_does_not_see_its_own_day(spark, sample_data):
 
 def test_profile_clusters_are_tight_and_measured_from_their_means(spark, sample_data):
     folder = sample_data / "sf0.01"
-    exact = run_sql(
-        folder,
-        """SELECT sensor_id, list(level ORDER BY hour) AS levels
-           FROM (SELECT sensor_id, hour(reading_at) AS hour, avg(reading_value) AS level
-                 FROM sensor_reading WHERE NOT is_anomaly GROUP BY ALL)
-           GROUP BY sensor_id HAVING count(*) = 24 AND min(level) < max(level) ORDER BY sensor_id""",
-    )
+    exact = run_sql(folder, statement("hourly_levels"))
     levels = np.array(exact["levels"].to_pylist())
     profiles = (levels - levels.mean(axis=1, keepdims=True)) / levels.std(axis=1, keepdims=True)
     found = models.daily_profile_clusters(spark, str(folder)).orderBy("sensor_id").toArrow().to_pandas()

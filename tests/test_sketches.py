@@ -5,18 +5,14 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from streetgauge.jobs import documents, reports
+from streetgauge.jobs.sql import statement
 from streetgauge.operators.sketches import heavy_senders
 from tests.support import at, records, run_sql, values
 
 
 def test_percentiles_are_occurring_values_within_one_percent_of_their_rank(spark, sample_data):
     folder = sample_data / "sf0.1"
-    exact = run_sql(
-        folder,
-        """SELECT list(reading_value ORDER BY reading_value) AS group_values
-           FROM sensor_reading JOIN sensor USING (sensor_id)
-           GROUP BY city_id, sensor_type_id ORDER BY city_id, sensor_type_id""",
-    )["group_values"].to_pylist()
+    exact = run_sql(folder, statement("sorted_values_per_pair"))["group_values"].to_pylist()
     found = records(reports.approx_value_percentiles(spark, str(folder)).orderBy("city_id", "sensor_type_id"))
     for row, group in zip(found, exact, strict=True):
         assert row["reading_count"] == len(group)
@@ -60,12 +56,7 @@ def test_heavy_senders_are_found_among_more_codes_than_the_sketch_tracks(spark):
 
 def test_heavy_senders_on_the_sample_export(spark, sample_data):
     folder = sample_data / "sf0.01"
-    exact = run_sql(
-        folder,
-        """SELECT event_at::DATE AS day, metadata.sensor_code AS code, count(*) AS sent,
-                  sum(count(*)) OVER (PARTITION BY day)::BIGINT AS total
-           FROM sensor_events WHERE code IS NOT NULL GROUP BY day, code""",
-    ).to_pylist()
+    exact = run_sql(folder, statement("daily_sender_counts")).to_pylist()
     found = {
         (row["event_date"], row["sensor_code"]): row
         for row in records(documents.approx_heavy_senders(spark, str(folder)))
