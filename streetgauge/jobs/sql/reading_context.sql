@@ -14,5 +14,6 @@ WITH framed AS (
 )
 SELECT *, (reading_value - cumulative_avg)::DECIMAL(24, 6) AS deviation_from_baseline,
        ['FALLING', 'STABLE', 'RISING'][2 + coalesce(sign(reading_value - prev_reading), 0)] AS trend_direction,
-       IF(rolling48_stddev > 0, round((reading_value - rolling3_avg) / rolling48_stddev, 3), 0) AS z_score
+       IF(rolling48_stddev > 0, round(((reading_value - rolling3_avg) / rolling48_stddev)::DECIMAL(18, 12), 3),
+          0)::DOUBLE AS z_score
 FROM framed

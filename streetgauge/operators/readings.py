@@ -137,7 +137,8 @@ def reading_context(readings: DataFrame, fleet: DataFrame) -> DataFrame:
         {"position": F.lit(1), "sum_so_far": value},
     )
     spread = F.col("rolling48_stddev")
-    z_score = F.when(spread > 0, F.round((value - F.col("rolling3_avg")) / spread, 3)).otherwise(0.0)
+    # The first rounding removes floating-point noise, which would otherwise decide the way that an exact half goes.
+    z_score = F.when(spread > 0, F.round(F.round((value - F.col("rolling3_avg")) / spread, 12), 3)).otherwise(0.0)
     previous = F.col("prev_reading")
     trend = F.when(value > previous, "RISING").when(value < previous, "FALLING").otherwise("STABLE")
     return (

@@ -126,10 +126,13 @@ def compact_readings(warehouse: Warehouse) -> DataFrame:
         .where("count > 1")
         .drop("count")
     )
+    # Grouping by a struct gives the aggregate its own shuffle. If it relied on the join's, Spark would not split
+    # a flood of copies there.
     groups = stage(
         readings.join(crowded, at_instant)
-        .groupBy(*same_value, "has_conflict")
+        .groupBy(F.struct(*same_value, "has_conflict").alias("copies"))
         .agg(F.min("reading_id").alias("kept_id"), F.count("*").alias("copy_count"))
+        .select("copies.*", "kept_id", "copy_count")
     )
     kept = readings.join(groups, same_value, "left").where("kept_id IS NULL OR kept_id = reading_id")
     marks.replace(groups.withColumnRenamed("kept_id", "reading_id"))
