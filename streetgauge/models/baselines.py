@@ -18,6 +18,8 @@ from streetgauge.plans.staging import stage
 
 # A sensor with at most this many distinct values is small enough to be clipped inside one task.
 VALUES_PER_TASK = 100_000
+# Two sensors that disagree do not show which of them is wrong.
+MIN_PEER_GROUP = 3
 
 
 def seasonal_anomalies(readings: DataFrame, scored_from: datetime) -> DataFrame:
@@ -101,8 +103,8 @@ def sensor_drift(
     line is fitted to the rest. A sensor ``is_drifting`` if the line explains ``min_fit`` of the variation and has
     carried it ``min_sigmas`` away.
 
-    Days with fewer than three sensors in the group are not compared, as two sensors that disagree do not show which
-    is wrong. A sensor needs ``min_days`` compared days to get a row.
+    On days when a city has too few such sensors, all sensors of the type stand in. They do not share its weather,
+    so a verdict with few ``days_with_neighbours`` is weaker. A sensor needs ``min_days`` compared days to get a row.
     """
     hours = (
         readings.where("NOT is_anomaly")
@@ -121,18 +123,17 @@ def sensor_drift(
         .withColumn("sigmas", F.col("excess") / F.col("scatter"))
         .join(sensors.select("sensor_id", *PAIR), "sensor_id")
     )
-    peers = (
-        days.groupBy(*PAIR, "day")
-        .agg(F.count("*").alias("group_size"), F.percentile_approx("sigmas", 0.5).alias("peer_sigmas"))
-        .where("group_size >= 3")
-    )
-    gap = F.col("sigmas") - F.col("peer_sigmas")
+    compared = days
+    for name, group in {"city_sigmas": [*PAIR, "day"], "type_sigmas": ["sensor_type_id", "day"]}.items():
+        median = F.when(F.count("*") >= MIN_PEER_GROUP, F.percentile_approx("sigmas", 0.5))
+        compared = attach(compared, days.groupBy(*group).agg(median.alias(name)), group, "left")
+    gap = F.col("sigmas") - F.coalesce("city_sigmas", "type_sigmas")
     slope = F.regr_slope(gap, "day")
     return (
-        attach(days, peers, [*PAIR, "day"])
-        .groupBy("sensor_id", *PAIR, "scatter")
+        compared.groupBy("sensor_id", *PAIR, "scatter")
         .agg(
-            F.count("*").alias("days_compared"),
+            F.count(gap).alias("days_compared"),
+            F.count("city_sigmas").alias("days_with_neighbours"),
             (slope * F.col("scatter")).alias("drift_per_day"),
             (slope * (F.max("day") - F.min("day"))).alias("drift_sigmas"),
             F.regr_r2(gap, "day").alias("fit"),

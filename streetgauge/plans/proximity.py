@@ -26,7 +26,7 @@ POINT_LEVEL = 10
 # A box with no more positions than this is opened straight to its positions.
 SMALL_BOX = 32
 # Probes find the level-0 boxes around them by regions of this many cubes a side.
-_REGION = 4
+_REGION = 8
 
 
 def cube(metres: float, level: int) -> Column:

@@ -17,7 +17,7 @@ class Layout:
     """
 
     name: str
-    columns: tuple[str, ...]
+    columns: tuple[str, ...] = ()
     day_column: str | None = None
     id_column: str | None = None
     key: tuple[str, ...] = ()

@@ -50,6 +50,7 @@ class Batch:
 @dataclass
 class _Version:
     number: int = 0
+    columns: list[str] = field(default_factory=list)
     writes_by_day: dict[str, list[str]] = field(default_factory=dict)
     shows_export: bool = True
     hidden_export_days: list[str] = field(default_factory=list)
@@ -66,16 +67,17 @@ def distinct_days(rows: DataFrame, day: Column) -> list[str]:
 class Table:
     """One stored table as it was when opened, plus the writes made through this object.
 
-    A table starts with the rows of the read-only Parquet at ``export``, if given.
+    A table starts with the rows of the read-only Parquet at ``export``, if given. A layout without columns
+    stands for those of the table's last write.
     """
 
     def __init__(self, spark: SparkSession, layout: Layout, root: str, export: str | None = None):
         self.spark = spark
-        self.layout = layout
         self._folder = Folder(spark, root)
         self._export = export
         newest = self._folder.last_name(_VERSION_FILES)
         self._version = _Version(**self._folder.read_json(newest)) if newest else _Version()
+        self.layout = layout if layout.columns else Layout(layout.name, tuple(self._version.columns))
 
     def read(
         self,
@@ -142,6 +144,7 @@ class Table:
             rows = rows.hint("rebalance", "day")
         rows.write.partitionBy("day").parquet(f"{self._folder.path}/{write}")
 
+        version.columns = list(self.layout.columns)
         if days is None:
             version.writes_by_day, version.shows_export = {}, False
         for day in days or []:

@@ -13,7 +13,6 @@ from streetgauge.sources.schemas import EXPORTED, Layout
 from streetgauge.sources.table import Table
 
 _DESCRIPTION = "warehouse.json"
-_COLUMNS = "columns.json"
 
 
 class Warehouse:
@@ -65,19 +64,19 @@ class Warehouse:
 
     def publish(self, name: str, report: DataFrame) -> None:
         """Store a report as the gold table ``name``, in place of its last edition."""
-        columns = [f"{column} {kind}" for column, kind in report.dtypes]
-        folder = Folder(self.spark, f"{self.root}/tables/gold_{name}")
-        if not folder.exists(_COLUMNS):
-            folder.publish_json(_COLUMNS, columns)
-        self._gold_table(name).replace(report)
+        columns = tuple(f"{column} {kind}" for column, kind in report.dtypes)
+        self.table(Layout(f"gold_{name}", columns)).replace(report)
 
     def published(self, name: str) -> DataFrame:
-        return self._gold_table(name).read()
+        table = self.table(Layout(f"gold_{name}"))
+        if not table.layout.columns:
+            raise LookupError(f"No report called {name} has been published.")
+        return table.read()
 
     def superseded_paths(self) -> list[str]:
         """``Table.superseded_paths`` of every table that has been written to."""
         names = Folder(self.spark, f"{self.root}/tables").names("*")
-        return [path for name in names for path in self.table(Layout(name, ())).superseded_paths()]
+        return [path for name in names for path in self.table(Layout(name)).superseded_paths()]
 
     def stream_path(self, name: str) -> str:
         """Where a stream keeps its progress. It lies beside the tables because both count the same batches."""
@@ -86,10 +85,6 @@ class Warehouse:
     def new_report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}/{uuid.uuid4().hex}"
 
-    def _gold_table(self, name: str) -> Table:
-        columns = Folder(self.spark, f"{self.root}/tables/gold_{name}").read_json(_COLUMNS)
-        return self.table(Layout(f"gold_{name}", tuple(columns)))
-
 
 def _existing_folder(spark: SparkSession, path: str) -> Folder:
     folder = Folder(spark, path)

@@ -33,7 +33,8 @@ def test_clipping_gives_one_answer_inside_a_task_and_across_the_cluster(spark, v
     assert values(clipped, *clipped.columns[1:], by="sensor_id") == [brute_force.clip(group) for group in groups]
 
 
-def test_drift_is_told_apart_from_a_trend_that_all_peers_share(spark, export):
+@pytest.mark.parametrize("city_of_drifter", [1, 2], ids=["among_neighbours", "alone"])
+def test_drift_is_told_apart_from_a_trend_that_all_peers_share(spark, export, city_of_drifter):
     chance = random.Random(5)
     readings = [
         {
@@ -46,7 +47,8 @@ def test_drift_is_told_apart_from_a_trend_that_all_peers_share(spark, export):
         for sensor in range(1, 7)
         for hour in range(0, 28 * 24, 2)
     ]
-    drift = models.sensor_drift_detection(spark, export(sensor=[{}] * 6, sensor_reading=readings))
+    sensors = [{}, {}, {"city_id": city_of_drifter}, {}, {}, {}]
+    drift = models.sensor_drift_detection(spark, export(sensor=sensors, sensor_reading=readings))
     assert values(drift, "is_drifting", by="sensor_id") == [False, False, True, False, False, False]
     assert values(drift.where("is_drifting"), "drift_per_day") == [pytest.approx(0.16, abs=0.03)]
 
@@ -57,6 +59,26 @@ def test_anomaly_scores_separate_held_out_flags(spark, sample_data):
     assert brute_force.area_under_curve(scored) > 0.9
 
 
+def test_planted_spikes_outscore_normal_readings_at_any_scale(spark, export):
+    chance = random.Random(8)
+    # Sensor 9 is unknown and has no training history. Every reading is sent twice.
+    first_hour = {1: 0, 2: 0, 9: 110}
+    readings = []
+    for sensor, level in {1: 0.5, 2: -40, 9: 10**9}.items():
+        for hour in range(first_hour[sensor], 200):
+            is_spike = hour % 17 == 16
+            reading = {
+                "sensor_id": sensor,
+                "reading_at": CUTOFF + timedelta(hours=hour - 100),
+                "reading_value": round(level * (3 if is_spike else chance.uniform(0.95, 1.05)), 4),
+                "is_anomaly": is_spike,
+            }
+            readings += [reading, reading]
+    scored = values(models.anomaly_classifier(spark, export(sensor_reading=readings)), "anomaly_score", "is_anomaly")
+    assert len(scored) == 2 * (100 + 100 + 90)
+    assert brute_force.area_under_curve(scored) > 0.99
+
+
 def test_anomaly_scores_ignore_later_readings_and_held_out_flags(spark, awkward_export):
     readings = Warehouse.open(spark, awkward_export).read(READING)
     altered = readings.where(F.col("reading_at") <= at("12:00")).withColumn(
@@ -76,6 +98,21 @@ def test_breach_probabilities_separate_held_out_alerts(spark, sample_data):
     assert brute_force.area_under_curve([pair for pair in scored if pair[1] is not None]) > 0.75
 
 
+def test_a_slow_city_is_learned_and_odd_alerts_are_still_scored(spark, export):
+    alerts = []
+    for number in range(200):
+        raised, sensor = CUTOFF + timedelta(hours=number - 150), 1 + number % 2
+        resolved = raised + timedelta(minutes=10 if sensor == 1 else 50)
+        alerts.append(
+            {"sensor_id": sensor, "alert_raised_at": raised, "alert_resolved_at": resolved, "is_resolved": True}
+        )
+    odd = [{"sensor_id": 9, "alert_type_id": 9}, {"is_resolved": True}, {"alert_resolved_at": at("13:00")}]
+    found = models.sla_breach_model(spark, export(sensor=[{}, {"city_id": 2}], alert=alerts + odd))
+    scored = values(found, "breach_probability", "breached", by="alert_id")
+    assert brute_force.area_under_curve(scored[:50]) == 1
+    assert [(0 < probability < 1, breached) for probability, breached in scored[50:]] == [(True, None)] * 3
+
+
 def test_breach_probabilities_ignore_how_scored_alerts_ended(spark, awkward_export):
     alerts, *context = map(Warehouse.open(spark, awkward_export).read, (ALERT, ALERT_TYPE, SENSOR))
     reopened = alerts.withColumn("is_resolved", F.col("is_resolved") & (F.col("alert_raised_at") < CUTOFF))
@@ -97,6 +134,18 @@ def test_the_forecast_beats_a_flat_line_on_the_held_out_day(spark, sample_data):
     assert (forecast / flat).median() < 0.8
 
 
+def test_a_repeating_day_is_forecast_exactly_and_thin_series_are_left_out(spark, export):
+    def day(date: str, hours, **columns) -> list[dict]:
+        return [{"reading_at": at(f"{date} {hour:02d}:30"), "reading_value": hour - 5, **columns} for hour in hours]
+
+    readings = day("2024-01-26", range(24)) * 2 + day("2024-01-29", range(24)) + day("2024-01-30", [3])
+    readings += day("2024-01-29", [7], reading_value=999, is_anomaly=True)
+    readings += day("2024-01-29", range(11), sensor_id=2) + day("2024-01-29", range(24), sensor_id=9)
+    found = models.hourly_forecast(spark, export(sensor=[{}, {"city_id": 2}], sensor_reading=readings))
+    assert values(found, "forecast_value", by="forecast_hour") == pytest.approx(list(range(-5, 19)))
+    assert values(found.dropna(), "forecast_hour", "actual_value", "flat_value") == [(at("03:00"), -2, 6.5)]
+
+
 def test_the_forecast_does_not_see_its_own_day(spark, sample_data):
     readings, sensors = map(Warehouse.open(spark, str(sample_data / "sf0.001")).read, (READING, SENSOR))
     seen, blind = (
@@ -121,6 +170,24 @@ def test_profile_clusters_are_tight_and_measured_from_their_means(spark, sample_
     assert (found.centre_distance**2).sum() <= 0.4 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_sensors_with_the_same_peak_hour_share_a_cluster_whatever_their_scale(spark, export):
+    chance = random.Random(9)
+    readings = [
+        {
+            "sensor_id": sensor,
+            "reading_at": at(f"{hour:02d}:00"),
+            "reading_value": round((sensor + 1) ** 3 * (10 * (hour == sensor % 4) + chance.random()) - 50, 4),
+        }
+        for sensor in range(21)
+        for hour in range(24 if sensor < 20 else 23)
+    ]
+    clusters = values(
+        models.daily_profile_clusters(spark, export(sensor_reading=readings)), "cluster_id", by="sensor_id"
+    )
+    assert sorted(clusters[:4]) == [0, 1, 2, 3]
+    assert clusters == clusters[:4] * 5
+
+
 def air_event(channels, value, is_anomaly=False) -> dict:
     raw = list(zip(regression.AIR_CHANNELS, channels, strict=True))
     return {"metadata": {"type": "AIR_QUALITY"}, "raw": raw, "event_value": value, "is_anomaly": is_anomaly}

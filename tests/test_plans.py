@@ -3,7 +3,9 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from streetgauge.plans import running, staging
 from streetgauge.plans.blocks import BLOCK, IS_HOT, with_blocks
 from streetgauge.plans.components import connected_components
+from streetgauge.plans.concurrency import run_together
 from streetgauge.plans.joins import attach
 from streetgauge.plans.lists import joined_in_order
 from tests import brute_force
@@ -126,6 +129,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "streetgauge-") in first_file
 
 
+def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
+    def first_file():
+        return Path(urlparse(staging.stage(spark.range(3)).inputFiles()[0]).path)
+
+    outside, inside = first_file(), []
+    with staging.staging_scope():
+        inside.append(first_file())
+        run_together(spark, lambda: inside.append(first_file()))
+    assert [path.exists() for path in (outside, *inside)] == [True, False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

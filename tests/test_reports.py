@@ -5,14 +5,15 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from streetgauge.jobs import dashboard, reports
 from streetgauge.jobs.common import read_fleet
 from streetgauge.operators import readings
-from streetgauge.sources.exports import SUMMARY_FILE
+from streetgauge.sources.exports import SUMMARY_FILE, camel_case
 from streetgauge.sources.schemas import READING
 from streetgauge.sources.warehouse import Warehouse
-from tests.support import at, frame, read_lines, series, values
+from tests.support import assert_same_rows, at, frame, read_lines, series, values
 
 
 def test_status_precedence_and_the_stale_boundary(spark, export):
@@ -175,6 +176,13 @@ def test_publishing_the_dashboard_again_replaces_its_tables(spark, export, wareh
         assert values(warehouse.published(name), "as_of") == [at("12:00")]
 
 
+def test_exported_lines_parse_back_to_the_view(spark, awkward_export):
+    view = dashboard.alert_response(spark, awkward_export)
+    shape = view.toDF(*map(camel_case, view.columns)).schema
+    parsed = dashboard.export_json(spark, awkward_export).select(F.from_json("json_line", shape).alias("record"))
+    assert_same_rows(parsed.select("record.*").toDF(*view.columns), view.toArrow())
+
+
 def test_an_export_never_overwrites(spark, export, tmp_path):
     folder, output = export(alert=[{}]), str(tmp_path / "out")
     [line] = values(dashboard.export_json(spark, folder, output=output), "json_line")

@@ -10,8 +10,9 @@ from streetgauge.operators.sketches import heavy_senders
 from tests.support import at, records, run_sql, values
 
 
-def test_percentiles_are_occurring_values_within_one_percent_of_their_rank(spark, sample_data):
-    folder = sample_data / "sf0.1"
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_percentiles_are_occurring_values_within_one_percent_of_their_rank(spark, sample_data, awkward_export, data):
+    folder = sample_data / "sf0.1" if data == "sample" else awkward_export
     exact = run_sql(folder, statement("sorted_values_per_pair"))["group_values"].to_pylist()
     found = records(reports.approx_value_percentiles(spark, str(folder)).orderBy("city_id", "sensor_type_id"))
     for row, group in zip(found, exact, strict=True):
