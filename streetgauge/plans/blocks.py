@@ -36,15 +36,16 @@ class Blocks:
     """Cuts fitted to some rows. Keys and order must not be null.
 
     Where the cuts fall affects only the balance of the tasks, never a result. Fitting scans the key and order
-    columns, so rows that are costly to compute should be staged first.
+    columns, so rows that are costly to compute should be staged first. Without keys, all rows form one hot key.
+    A small table is left whole, unless ``cut_small`` says that it stands in for wider rows or costly work.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        key_hash = f"xxhash64({', '.join(keys)})"
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, cut_small: bool = False):
+        key_hash = f"xxhash64({', '.join(keys) or 0})"
         self._place = F.struct(F.expr(key_hash).alias("_key"), *order)
         places = rows.select(self._place.alias("_place"))
         self._place_type = places.schema["_place"].dataType.toNullable()
-        self._cuts = [] if fits_one_task(rows) else _cuts_of_hot_keys(places)
+        self._cuts = [] if not cut_small and fits_one_task(rows) else _cuts_of_hot_keys(places)
         hot_hashes = ", ".join(sorted({f"{cut.key}L" for cut in self._cuts}))
         self.is_hot = F.expr(f"{key_hash} IN ({hot_hashes})" if self._cuts else "false")
 

@@ -1,8 +1,23 @@
-"""Choices that depend on how large a DataFrame is, made from Spark's own estimate without running it."""
+"""Choices that depend on how large a DataFrame is. All but one go by Spark's own estimate and run nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MOST_BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
+    """Measure staged rows, and mark them for a broadcast if that is safe. Otherwise their join shuffles.
+
+    Use it where the other side is very wide, so that sparing it a shuffle is worth a larger broadcast than Spark
+    would choose. A session that has turned broadcasts off gets none.
+    """
+    if _settings(rows).autoBroadcastJoinThreshold() < 0:
+        return rows
+    measured = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(rows) if measured <= MOST_BROADCAST_BYTES else rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
