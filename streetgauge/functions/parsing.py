@@ -7,32 +7,64 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.decimals import MEASUREMENT
 
-_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
-_LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?"
+_JSON_NUMBER = r"\A[ \t\r\n]*-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?[ \t\r\n]*\z"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# The spelling that nearly all devices use, and that Spark reads as it is.
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+# A calendar, ordinal or week date and a time of day, both either in the extended or in the basic format.
+_ANY_TIME = (
+    r"\A\d{4}(-(\d\d-\d\d|\d{3}|W\d\d-[1-7])T\d\d(:\d\d(:\d\d([.,]\d+)?)?)?"
+    rf"|(\d{{3,4}}|W\d\d[1-7])T\d\d(\d\d(\d\d([.,]\d+)?)?)?){_OFFSET}?\z"
+)
 
 # Microseconds from the epoch to the start of year 1 and the end of year 9999.
 _CALENDAR = (-62_135_596_800_000_000, 253_402_300_799_999_999)
 
 
 def to_measurement(text: Column) -> Column:
-    """A decimal number rounded to 4 places from all its digits; null if it is none or does not fit."""
+    """A JSON number rounded to 4 places from all its digits; null if it is none or does not fit."""
     # The magnitude is looked at first because rescaling a decimal such as 1e-999999999 crashes the task.
     magnitude = F.abs(text.try_cast("double"))
     exact = F.when(magnitude < 1e-5, F.lit(0).cast(MEASUREMENT)).when(
         magnitude < 1e15, text.try_cast(MEASUREMENT)
     )
-    return F.when(text.rlike(_NUMBER), exact)
+    return F.when(text.rlike(_JSON_NUMBER), exact)
 
 
 def to_instant(text: Column) -> Column:
     """An ISO 8601 date-time, cut to microseconds and UTC unless it has an offset; otherwise null."""
-    zoned = F.when(text.rlike(rf"{_LOCAL_TIME}{_OFFSET}\z"), text).when(
-        text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
+    zoned = (
+        F.when(text.rlike(rf"{_USUAL_TIME}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_USUAL_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ANY_TIME), _in_usual_spelling(text))
     )
-    seconds = F.when(F.substring(text, 17, 1) == ":", "").otherwise(":00")
-    parsed = F.overlay(zoned, seconds, 17, 0).try_cast("timestamp")
+    parsed = zoned.try_cast("timestamp")
     inside_calendar = ~F.substring(text, 1, 4).isin("0000", "0001", "9999") | F.unix_micros(parsed).between(
         *_CALENDAR
     )
     return F.when(inside_calendar, parsed)
+
+
+def _in_usual_spelling(text: Column) -> Column:
+    day = _to_date(F.translate(F.substring_index(text, "T", 1), "-", ""))
+    digits = F.rpad(F.translate(F.regexp_extract(text, r"T([\d:]+)", 1), ":", ""), 6, "0")
+    fraction = F.translate(F.regexp_extract(text, r"[.,]\d+", 0), ",", ".")
+    offset = F.regexp_extract(F.concat(text, F.lit("Z")), rf"T[\d:.,]+{_OFFSET}", 1)
+    return F.concat(day.cast("string"), F.regexp_replace(digits, "(..)(..)(..)", "T$1:$2:$3"), fraction, offset)
+
+
+def _to_date(basic: Column) -> Column:
+    """``20240131``, ``2024031`` or ``2024W053`` as a date; null if the year has no such day."""
+
+    def number(start: int, digits: int) -> Column:
+        return F.substring(basic, start, digits).try_cast("int")
+
+    year = number(1, 4)
+    ordinal = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), number(5, 3) - 1)
+    in_first_week = F.make_date(year, F.lit(1), F.lit(4))
+    by_week = F.date_add(in_first_week, 7 * number(6, 2) + number(8, 1) - 8 - F.weekday(in_first_week))
+    return (
+        F.when(basic.contains("W"), F.when(F.weekofyear(by_week) == number(6, 2), by_week))
+        .when(F.length(basic) == 7, F.when(F.year(ordinal) == year, ordinal))
+        .otherwise(F.regexp_replace(basic, "(....)(..)(..)", "$1-$2-$3").try_cast("date"))
+    )

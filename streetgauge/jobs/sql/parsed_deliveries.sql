@@ -4,6 +4,7 @@ WITH documents AS (
            regexp_replace(doc, '("value"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'gi') AS quoted,
            json_keys(doc) AS sent_names,
            [replace(lower(name), 'sensor_code', 'sensorcode') FOR name IN sent_names] AS names,
+           [name FOR name IN names IF name IN ('sensorcode', 'value', 'timestamp')] AS used,
            '/' || sent_names[list_position(names, 'sensorcode')] AS code_path,
            '/' || sent_names[list_position(names, 'value')] AS value_path,
            '/' || sent_names[list_position(names, 'timestamp')] AS time_path
@@ -18,7 +19,7 @@ WITH documents AS (
     FROM documents
 ), classified AS (
     SELECT *, CASE WHEN json_type(doc) = 'NULL' THEN 'dropped'
-                   WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' OR list_unique(names) < len(names) THEN 'malformed'
+                   WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' OR list_unique(used) < len(used) THEN 'malformed'
                    WHEN code IS NULL OR regexp_full_match(code, '[\s\p{Z}]*') THEN 'dropped'
                    WHEN json_type(doc, code_path) = 'VARCHAR' AND number IS NOT NULL
                         AND (time_text IS NULL OR instant IS NOT NULL) THEN 'ok'

@@ -30,7 +30,7 @@ def parse_messages(messages: DataFrame, body: str = "body") -> DataFrame:
 
     * ``ok`` with a string code, a number that fits a measurement, and no timestamp or a valid one;
     * ``dropped`` for JSON null or a missing or blank code, as there is no device to report the fault to;
-    * ``malformed`` otherwise, and whenever a member is given twice.
+    * ``malformed`` otherwise, and whenever the code, value or timestamp is given twice.
 
     The other three columns are null unless the outcome is ``ok``.
     """
@@ -52,7 +52,8 @@ def parse_messages(messages: DataFrame, body: str = "body") -> DataFrame:
         }
     ).withColumns({"_value": to_measurement(F.col("_digits")), "_time": to_instant(F.col("_time_text"))})
 
-    is_sound = is_usual | F.expr("coalesce(array_size(array_distinct(_names)) = array_size(_names), false)")
+    read = "filter(_names, name -> name IN ('sensor_code', 'value', 'timestamp'))"
+    is_sound = is_usual | F.expr(f"coalesce(array_distinct({read}) = {read}, false)")
     is_json_null = F.btrim(text, F.lit(" \t\r\n")) == "null"
     code_is_text = is_usual | (F.col("_code_type") == "STRING")
     outcome = (
@@ -139,16 +140,22 @@ def _with_json_types(messages: DataFrame, text: Column) -> DataFrame:
     def typed(json: Column) -> Column:
         return F.from_json(json, "sensor_code variant, sensorcode variant, value variant", _STRICT_JSON)
 
-    value_type, quoted = F.col("_value_type"), typed(_with_inexact_values_quoted(F.lower(text)))
+    value_type, quoted = F.col("_value_type"), typed(_with_inexact_values_quoted(_lowered(text)))
     number = F.when(value_type == "DOUBLE", quoted["value"]).when(value_type != "STRING", F.col("_typed.value"))
     return (
-        messages.withColumn("_typed", typed(F.lower(text)))
+        messages.withColumn("_typed", typed(_lowered(text)))
         .withColumn("_code_type", F.schema_of_variant(F.coalesce("_typed.sensor_code", "_typed.sensorcode")))
         .withColumn("_value_type", F.schema_of_variant("_typed.value"))
         .withColumn("_digits", number.try_cast("string"))
     )
 
 
+def _lowered(json: Column) -> Column:
+    """The JSON in lower case, including the letters A to Z that are written as escapes, codes 41 to 5a."""
+    from_a_to_o = F.regexp_replace(F.lower(json), r"(\\u00)4(?=[1-9a-f])", r"$1\6")
+    return F.regexp_replace(from_a_to_o, r"(\\u00)5(?=[0-9a])", r"$1\7")
+
+
 def _sealed(text: Column) -> Column:
     """The text as the first of two array elements.
 

@@ -11,6 +11,8 @@ OUTCOMES = {
     '{"sensor_code":"A","value":1}': "ok",
     ' {\n "VALUE": 1, "SENSORCODE": "A", "timestamp": null }\n': "ok",
     '{"sensor_code":"A","value":1,"link":{"value":"x","sensor_code":null,"n":1,"n":2}}': "ok",
+    '{"sensor_code":"A","value":1,"extra":1,"Extra":2,"extra":3}': "ok",
+    '{"\\u0053ensor\\u005FC\\u004Fde":"A","\\u0056alue":1e0}': "ok",
     "null": "dropped",
     " null\n": "dropped",
     "{}": "dropped",
@@ -40,6 +42,8 @@ OUTCOMES = {
     '{"sensor_code":"A","SensorCode":"A","value":1}': "malformed",
     '{"sensor_code":"A","value":1,"Value":1}': "malformed",
     '{"value":1,"value":1}': "malformed",
+    '{"sensor_code":"A","value":1,"\\u0056alue":1}': "malformed",
+    '{"sensor_code":"A","value":1,"timestamp":null,"Timestamp":null}': "malformed",
     '{"sensor_code":"A","value":1,"timestamp":1706700000}': "malformed",
 }
 
@@ -67,6 +71,17 @@ TIMES = {
     "2024-01-30T11:45:00+02:00": at("09:45"),
     "2024-01-30T06:15:00-0330": at("09:45"),
     "2024-01-30T09:45:00.1234569Z": at("09:45:00.123456"),
+    "2024-01-30T09:45:00,5Z": at("09:45:00.5"),
+    "20240130T094500Z": at("09:45"),
+    "20240130T1145+02": at("09:45"),
+    "2024-01-30T09": at("09:00"),
+    "2024-030T09:45:00Z": at("09:45"),
+    "2024-W05-2T09:45:00Z": at("09:45"),
+    "2020W537T094500.25-0100": at("2021-01-03 10:45:00.25"),
+    "2024-W53-1T09:45:00Z": None,
+    "2023-366T09:45:00Z": None,
+    "20240230T094500Z": None,
+    "20240130T09:45:00Z": None,
     "0001-01-01T00:00:00Z": at("0001-01-01"),
     "0001-01-01T00:00:00+01:00": None,
     "2024-02-30T09:45:00Z": None,
@@ -106,6 +121,11 @@ def test_numbers_keep_every_digit_in_both_formats(spark):
     assert posted(spark, [json.dumps([{"value": number} for number in NUMBERS])], "reading_value") == expected
 
 
+def test_a_quoted_value_must_be_a_json_number(spark):
+    quoted = {"+5": None, ".5": None, "5.": None, "007": None, "0x5": None, "-0.5e1": -5, " 5 ": 5}
+    assert posted(spark, [json.dumps([{"value": text} for text in quoted])], "reading_value") == list(quoted.values())
+
+
 def test_times_must_be_iso_8601_in_both_formats(spark):
     objects = [{"sensor_code": "A", "value": 1, "timestamp": text} for text in TIMES]
     assert queued(spark, map(json.dumps, objects), "device_at") == list(TIMES.values())
