@@ -25,10 +25,16 @@ def seasonal_anomalies(
     return baselines.seasonal_anomalies(Warehouse.open(spark, data_dir).read(READING), as_of - days * DAY)
 
 
-def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sensors are slowly moving away from their peers, too gradually for a 24-hour baseline to notice."""
+def sensor_drift_detection(
+    spark: SparkSession, data_dir: str, *, min_days: int = 10, min_sigmas: float = 1.0, min_fit: float = 0.6
+) -> DataFrame:
+    """Which sensors are slowly moving away from their peers, too gradually for a 24-hour baseline to notice.
+
+    A sensor is drifting if a straight line explains ``min_fit`` of its daily gap to them and has carried it
+    ``min_sigmas`` away. Every sensor gets a row. With under ``min_days`` compared days it has a reason but no verdict.
+    """
     warehouse = Warehouse.open(spark, data_dir)
-    return baselines.sensor_drift(warehouse.read(READING), warehouse.read(SENSOR))
+    return baselines.sensor_drift(warehouse.read(READING), warehouse.read(SENSOR), min_days, min_sigmas, min_fit)
 
 
 def anomaly_classifier(
@@ -45,20 +51,15 @@ def sla_breach_model(spark: SparkSession, data_dir: str, *, as_of: datetime = RE
 
 
 def hourly_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    day: date | None = None,
-    as_of: datetime = REPORT_TIME,
-    history_days: int = 35,
+    spark: SparkSession, data_dir: str, *, day: date | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """The hourly means of ``day`` per city and type, forecast from the days before it.
+    """The hourly means of ``day`` per city and type, forecast from all days before it.
 
     The default is the last finished day, whose actual values show how good the forecast is.
     """
     warehouse = Warehouse.open(spark, data_dir)
     day = day or finished_days(as_of, 1)[0]
-    readings = warehouse.read(READING, since=midnight(day) - history_days * DAY, until=midnight(day) + DAY)
+    readings = warehouse.read(READING, until=midnight(day) + DAY)
     return regression.hourly_forecast(readings, warehouse.read(SENSOR), day)
 
 

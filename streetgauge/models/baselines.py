@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions import moments
 from streetgauge.functions.clock import DAY, hour_of_day, hour_start, instant, is_weekend, slot_number
-from streetgauge.models.clipping import clip_in_task
 from streetgauge.operators.anomalies import SIGMA
 from streetgauge.operators.rollups import PAIR
 from streetgauge.plans.joins import attach
 from streetgauge.plans.staging import stage
 
-# A sensor with at most this many distinct values is small enough to be clipped inside one task.
-VALUES_PER_TASK = 100_000
+# Scatter below this is what doubles make of a constant, far under the last place of a measurement.
+ROUNDING_NOISE = 1e-6
 # Two sensors that disagree do not show which of them is wrong.
 MIN_PEER_GROUP = 3
 
@@ -48,40 +47,45 @@ def seasonal_anomalies(readings: DataFrame, scored_from: datetime) -> DataFrame:
     )
 
 
-def clipped_baselines(readings: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+def clipped_baselines(readings: DataFrame) -> DataFrame:
     """Each sensor's mean and deviation once the three-sigma rule, applied over and over, removes nothing more.
 
-    The work is done on counts per distinct value. Most sensors have few, and finish all their passes inside
-    one task. A sensor with more is clipped by the whole cluster, one pass at a time, until it is done or has
-    become small.
+    The work is done on counts per distinct value. What a sensor has kept is always a range, so a pass is one
+    aggregation of the values within each range and writes one row per sensor. Settled sensors drop out, and the
+    values are thinned whenever half of them have become useless.
     """
     values = readings.groupBy("sensor_id", "reading_value").count()
     values = stage(values.withColumn("units", moments.units_of("reading_value")))
-    totals = values.groupBy("sensor_id").agg(F.sum("count").alias("reading_count"))
+    reach = SIGMA * F.col("baseline_std")
+    loses_values = _is_clipped("lowest") | _is_clipped("highest")
 
-    finished, passes = [], 0
+    passes, kept, stored = [], values, values.count()
     while True:
-        summed = values.groupBy("sensor_id").agg(
+        summed = kept.groupBy("sensor_id").agg(
             F.count("*").alias("distinct_values"),
             F.min("reading_value").alias("lowest"),
             F.max("reading_value").alias("highest"),
             *moments.sums("units", "count"),
         )
-        large = summed.where(F.col("distinct_values") > values_per_task)
-        large = stage(moments.with_mean_and_std(large, "kept_count", "baseline_avg", "baseline_std"))
-        finished.append(_clip_small_sensors(values.join(large, "sensor_id", "left_anti"), passes))
-
-        loses_values = _is_clipped("lowest") | _is_clipped("highest")
-        finished.append(large.where(~loses_values).withColumn("clip_rounds", F.lit(passes)).select(finished[0].columns))
-        unsettled = large.where(loses_values)
-        if unsettled.isEmpty():
+        passes.append(stage(moments.with_mean_and_std(summed, "kept_count", "baseline_avg", "baseline_std")))
+        unsettled = passes[-1].where(loses_values)
+        needed = unsettled.agg(F.sum("distinct_values")).first()[0]
+        if not needed:
             break
-        values = stage(values.join(unsettled, "sensor_id").where(~_is_clipped("reading_value")).select(values.columns))
-        passes += 1
+        ranges = unsettled.select(
+            "sensor_id",
+            F.greatest("lowest", F.col("baseline_avg") - reach).alias("low"),
+            F.least("highest", F.col("baseline_avg") + reach).alias("high"),
+        )
+        kept = values.join(ranges, "sensor_id").where("reading_value BETWEEN low AND high").select(values.columns)
+        if 2 * needed <= stored:
+            values = kept = stage(kept)
+            stored = needed
 
+    settled = [own.where(~loses_values).withColumn("clip_rounds", F.lit(number)) for number, own in enumerate(passes)]
     return (
-        reduce(DataFrame.union, finished)
-        .join(totals, "sensor_id")
+        reduce(DataFrame.union, settled)
+        .join(passes[0].select("sensor_id", F.col("kept_count").alias("reading_count")), "sensor_id")
         .selectExpr(
             "sensor_id",
             "kept_count",
@@ -94,7 +98,7 @@ def clipped_baselines(readings: DataFrame, values_per_task: int = VALUES_PER_TAS
 
 
 def sensor_drift(
-    readings: DataFrame, sensors: DataFrame, min_days: int = 10, min_sigmas: float = 1.0, min_fit: float = 0.6
+    readings: DataFrame, sensors: DataFrame, min_days: int, min_sigmas: float, min_fit: float
 ) -> DataFrame:
     """How steadily each sensor moves away from its peers, the sensors of its type in its city.
 
@@ -104,7 +108,10 @@ def sensor_drift(
     carried it ``min_sigmas`` away.
 
     On days when a city has too few such sensors, all sensors of the type stand in. They do not share its weather,
-    so a verdict with few ``days_with_neighbours`` is weaker. A sensor needs ``min_days`` compared days to get a row.
+    so a verdict with few ``days_with_neighbours`` is weaker.
+
+    Every sensor gets a row. Where the verdict is null, ``not_judged`` says why: ``no_readings`` that are unflagged,
+    ``too_few_days`` (under ``min_days``), ``no_scatter`` to measure drift in, or ``too_few_peers`` on its days.
     """
     hours = (
         readings.where("NOT is_anomaly")
@@ -113,14 +120,14 @@ def sensor_drift(
     )
     # The windows run over hourly and daily means, so the calendar bounds them.
     rhythm = F.avg("level").over(Window.partitionBy("sensor_id", hour_of_day("hour"), is_weekend("hour")))
+    has_scatter = F.coalesce(F.col("scatter") > ROUNDING_NOISE, F.lit(False))
     days = stage(
         hours.repartition("sensor_id")
         .withColumn("excess", F.col("level") - rhythm)
         .groupBy("sensor_id", slot_number("hour", DAY).alias("day"))
         .agg(F.avg("excess").alias("excess"), F.var_samp("excess").alias("variance"))
         .withColumn("scatter", F.sqrt(F.avg("variance").over(Window.partitionBy("sensor_id"))))
-        .where("scatter > 1e-6")
-        .withColumn("sigmas", F.col("excess") / F.col("scatter"))
+        .withColumn("sigmas", F.when(has_scatter, F.col("excess") / F.col("scatter")))
         .join(sensors.select("sensor_id", *PAIR), "sensor_id")
     )
     compared = days
@@ -129,31 +136,30 @@ def sensor_drift(
         compared = attach(compared, days.groupBy(*group).agg(median.alias(name)), group, "left")
     gap = F.col("sigmas") - F.coalesce("city_sigmas", "type_sigmas")
     slope = F.regr_slope(gap, "day")
+    compared_day = F.when(gap.isNotNull(), F.col("day"))
+    lines = compared.groupBy("sensor_id", "scatter").agg(
+        F.count("*").alias("days_reported"),
+        F.count(gap).alias("days_compared"),
+        F.count(F.col("sigmas") - F.col("city_sigmas")).alias("days_with_neighbours"),
+        (slope * F.col("scatter")).alias("drift_per_day"),
+        (slope * (F.max(compared_day) - F.min(compared_day))).alias("drift_sigmas"),
+        F.regr_r2(gap, "day").alias("fit"),
+    )
+    not_judged = (
+        F.when(F.col("days_reported") == 0, "no_readings")
+        .when(F.col("days_reported") < max(min_days, 2), "too_few_days")
+        .when(~has_scatter, "no_scatter")
+        .when(F.col("days_compared") < max(min_days, 2), "too_few_peers")
+    )
+    is_drifting = (F.abs("drift_sigmas") >= min_sigmas) & (F.col("fit") >= min_fit)
     return (
-        compared.groupBy("sensor_id", *PAIR, "scatter")
-        .agg(
-            F.count(gap).alias("days_compared"),
-            F.count("city_sigmas").alias("days_with_neighbours"),
-            (slope * F.col("scatter")).alias("drift_per_day"),
-            (slope * (F.max("day") - F.min("day"))).alias("drift_sigmas"),
-            F.regr_r2(gap, "day").alias("fit"),
-        )
-        .where(F.col("days_compared") >= min_days)
-        .withColumn("is_drifting", (F.abs("drift_sigmas") >= min_sigmas) & (F.col("fit") >= min_fit))
+        sensors.select("sensor_id", *PAIR)
+        .join(lines, "sensor_id", "left")
+        .fillna(0, ["days_reported", "days_compared", "days_with_neighbours"])
+        .withColumns({"is_drifting": F.when(not_judged.isNull(), is_drifting), "not_judged": not_judged})
         .drop("scatter")
     )
 
 
 def _is_clipped(value: str) -> Column:
     return moments.is_outlier(value, "baseline_avg", "baseline_std", SIGMA)
-
-
-def _clip_small_sensors(values: DataFrame, passes_so_far: int) -> DataFrame:
-    lists = values.groupBy("sensor_id").agg(F.sort_array(F.collect_list(F.struct("units", "count"))).alias("values"))
-    return lists.withColumn("clipped", clip_in_task(F.col("values.units"), F.col("values.count"), SIGMA)).select(
-        "sensor_id",
-        F.col("clipped.kept").alias("kept_count"),
-        (F.col("clipped.passes") + passes_so_far).alias("clip_rounds"),
-        moments.from_units(F.col("clipped.mean")).alias("baseline_avg"),
-        moments.from_units(F.col("clipped.std"), digits=20).alias("baseline_std"),
-    )

@@ -30,8 +30,8 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
     """Fit a logistic regression and return its probability as an expression over the feature columns.
 
     Features have a small range and are rounded to tenths, so one pass folds any amount of training data into
-    a bounded set of weighted points, and the solver iterates over those. Without both labels to learn from,
-    every row gets the smoothed base rate.
+    a bounded set of weighted points, and the solver iterates over those. The fitted weights are then applied to
+    the unrounded features, which avoids ties. Without both labels to learn from, every row gets the smoothed base rate.
     """
     rounded = [(F.rint(F.col(name) * 10) / 10).alias(name) for name in features]
     points = checkpoint(training.groupBy(*rounded, F.col(label).cast("double").alias("label")).count())

@@ -15,7 +15,7 @@ from streetgauge.plans.staging import checkpoint
 
 AIR_CHANNELS = ("pm2_5", "pm_coarse", "ozone")
 
-# A day needs this many observed hours to show a level and a shape.
+# A series is forecast if the day before has this many observed hours to show its level.
 MIN_OBSERVED_HOURS = 12
 # The weight that a day's shape keeps per day of age, and keeps if it is of the other kind (weekend or not).
 DAILY_DECAY = 0.75
@@ -25,9 +25,10 @@ OTHER_KIND_WEIGHT = 0.05
 def hourly_forecast(readings: DataFrame, sensors: DataFrame, day: date) -> DataFrame:
     """Forecast the 24 hourly means of ``day`` for each city and type that was well observed the day before.
 
-    The forecast is that day's level plus the usual departure of each hour from its day's level, learned with
-    more weight on recent days and on days of the same kind. ``flat_value``, the level alone, is the forecast
-    to beat, and ``actual_value`` is filled where ``day`` already has readings. Flagged readings are left out.
+    The forecast is that day's level plus the usual departure of each hour from its day's level. That is learned from
+    all earlier days, with more weight on recent ones, on those of the same kind, and on well observed ones, whose
+    level is more certain. ``flat_value``, the level alone, is the forecast to beat, and ``actual_value`` is filled
+    where ``day`` already has readings. Flagged readings are left out.
     """
     hours = checkpoint(
         totals_by(readings.where("NOT is_anomaly"), sensors, PAIR, hour=hour_start("reading_at")).select(
@@ -39,18 +40,17 @@ def hourly_forecast(readings: DataFrame, sensors: DataFrame, day: date) -> DataF
         )
     )
     whole_day = Window.partitionBy(*PAIR, "age")
-    history = (
-        hours.where("age > 0")
-        .withColumns({"level": F.avg("value").over(whole_day), "observed": F.count("*").over(whole_day)})
-        .where(F.col("observed") >= MIN_OBSERVED_HOURS)
+    history = hours.where("age > 0").withColumns(
+        {"level": F.avg("value").over(whole_day), "observed": F.count("*").over(whole_day)}
     )
-    weight = F.pow(DAILY_DECAY, "age") * F.when(F.col("same_kind"), 1.0).otherwise(OTHER_KIND_WEIGHT)
+    kind_weight = F.when(F.col("same_kind"), 1.0).otherwise(OTHER_KIND_WEIGHT)
+    weight = F.pow(DAILY_DECAY, "age") * kind_weight * (F.col("observed") / 24) ** 2
     shapes = history.groupBy(*PAIR, "hour_of_day").agg(
         F.try_divide(F.sum(weight * (F.col("value") - F.col("level"))), F.sum(weight)).alias("departure")
     )
     forecast_hour = F.unix_micros(instant(midnight(day))) + F.col("hour_of_day") * micros(HOUR)
     return (
-        history.where("age = 1")
+        history.where(f"age = 1 AND observed >= {MIN_OBSERVED_HOURS}")
         .groupBy(*PAIR)
         .agg(F.avg("value").alias("flat_value"))
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))

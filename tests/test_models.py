@@ -19,8 +19,7 @@ from tests.support import at, frame, run_sql, values
 CUTOFF = at("2024-01-24")
 
 
-@pytest.mark.parametrize("values_per_task", [baselines.VALUES_PER_TASK, 202, 0])
-def test_clipping_gives_one_answer_inside_a_task_and_across_the_cluster(spark, values_per_task):
+def test_clipping_matches_brute_force(spark):
     chance = random.Random(4)
     groups = [
         [Decimal(chance.randint(-9999, 9999)).scaleb(-4) for _ in range(200)] + [Decimal(20) ** n for n in range(1, 5)],
@@ -29,7 +28,7 @@ def test_clipping_gives_one_answer_inside_a_task_and_across_the_cluster(spark, v
         [Decimal(-7)],
     ]
     rows = [{"sensor_id": number, "reading_value": value} for number, group in enumerate(groups) for value in group]
-    clipped = baselines.clipped_baselines(frame(spark, READING, rows), values_per_task)
+    clipped = baselines.clipped_baselines(frame(spark, READING, rows))
     assert values(clipped, *clipped.columns[1:], by="sensor_id") == [brute_force.clip(group) for group in groups]
 
 
@@ -53,6 +52,23 @@ def test_drift_is_told_apart_from_a_trend_that_all_peers_share(spark, export, ci
     assert values(drift.where("is_drifting"), "drift_per_day") == [pytest.approx(0.16, abs=0.03)]
 
 
+def test_sensors_that_cannot_be_judged_for_drift_say_why(spark, export):
+    def history(sensor: int, days: int, value) -> list[dict]:
+        start, hours = at("2024-01-01"), range(0, days * 24, 6)
+        return [
+            {"sensor_id": sensor, "reading_at": start + timedelta(hours=hour), "reading_value": value(hour)}
+            for hour in hours
+        ]
+
+    readings = history(2, 3, lambda hour: hour % 7) + history(3, 12, lambda _: 0.1) + history(4, 12, lambda h: h % 7)
+    folder = export(sensor=[{}] * 4, sensor_reading=[*readings, {"is_anomaly": True}])
+    drift = models.sensor_drift_detection(spark, folder)
+    reasons = ["no_readings", "too_few_days", "no_scatter", "too_few_peers"]
+    assert values(drift, "is_drifting", "not_judged", by="sensor_id") == [(None, reason) for reason in reasons]
+    lenient = models.sensor_drift_detection(spark, folder, min_days=3)
+    assert values(lenient.where("sensor_id = 2"), "not_judged") == ["too_few_peers"]
+
+
 def test_anomaly_scores_separate_held_out_flags(spark, sample_data):
     scored = values(models.anomaly_classifier(spark, str(sample_data / "sf0.01")), "anomaly_score", "is_anomaly")
     assert all(0 <= score <= 1 for score, _ in scored)
@@ -146,6 +162,18 @@ def test_a_repeating_day_is_forecast_exactly_and_thin_series_are_left_out(spark,
     assert values(found.dropna(), "forecast_hour", "actual_value", "flat_value") == [(at("03:00"), -2, 6.5)]
 
 
+@pytest.mark.parametrize(("date", "hours"), [("2023-10-03", 24), ("2024-01-25", 2)], ids=["old", "thin"])
+def test_an_old_or_thin_day_still_shapes_the_forecast(spark, export, date, hours):
+    # The day before is flat at 0 and misses hour 0. The other day has a level of 0 and peaks in that hour.
+    readings = [{"reading_at": at(f"2024-01-29 {hour:02d}:00"), "reading_value": 0} for hour in range(12, 24)]
+    readings += [
+        {"reading_at": at(f"{date} {hour:02d}:00"), "reading_value": {0: 50, 1: -50}.get(hour, 0)}
+        for hour in range(hours)
+    ]
+    found = models.hourly_forecast(spark, export(sensor_reading=readings), day=at("00:00").date())
+    assert values(found, "forecast_value", by="forecast_hour")[:3] == pytest.approx([50, -50, 0])
+
+
 def test_the_forecast_does_not_see_its_own_day(spark, sample_data):
     readings, sensors = map(Warehouse.open(spark, str(sample_data / "sf0.001")).read, (READING, SENSOR))
     seen, blind = (
