@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetgauge.llm.columns import let, spare_name, text_of
@@ -18,7 +18,12 @@ from streetgauge.plans.staging import stage
 
 FOLDS = 5
 # A learned term is the first so many characters of a word. The short ones carry over to forms that no example has.
-TERM_LENGTHS = (4, 5, 32)
+TERM_LENGTHS = (4, 5, 6, 7, 32)
+# A term must be this many times as common in toxic examples as in clean ones.
+MIN_LIFT = 4
+# An example nominates terms of this many words. Beyond the first, they need evidence that chance would not give.
+NOMINATIONS = 3
+SURE_EVIDENCE = 30
 
 _EXAMPLES_PER_TASK = 10_000
 
@@ -92,8 +97,9 @@ def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel, measured: Co
 def _learn_lexicons(examples: DataFrame) -> list[tuple[str, ...]]:
     """One lexicon without each fold, and last the one from all examples.
 
-    Each toxic example nominates its most telling term. A harmless word that merely occurs in a few toxic texts loses
-    to the abuse beside it, and a lexicon cannot have more terms than there are examples.
+    A term's evidence is the number of toxic examples that have it, times its log lift. Each toxic example nominates its
+    best terms, and those with two nominations are kept. So a harmless word that merely occurs in a few toxic texts
+    loses to the abuse beside it, and the number of examples bounds a lexicon's size.
     """
     with_terms = spread(examples).select(
         F.xxhash64("text").alias("example"), "label", "fold", F.explode_outer(_terms(F.col("text"))).alias("term")
@@ -106,21 +112,31 @@ def _learn_lexicons(examples: DataFrame) -> list[tuple[str, ...]]:
         F.struct(in_other_folds(1, fold).alias("toxic"), in_other_folds(0, fold).alias("clean"))
         for fold in range(FOLDS + 1)
     ]
+    totals = examples.agg(F.array(*counts)).first()[0]
+    clean_per_toxic = F.get(F.lit([(own.clean + 1) / (own.toxic + 1) for own in totals]), F.col("left_out"))
+    toxic = F.col("seen.toxic")
+    lift = toxic / (F.col("seen.clean") + 1) * clean_per_toxic
     telling = stage(
         with_terms.groupBy("term")
         .agg(F.array(*counts).alias("counts"))
+        .where(f"counts[{FOLDS}].toxic > 1")
         .select("term", F.posexplode("counts").alias("left_out", "seen"))
-        .select("term", "left_out", F.expr("seen.toxic / (seen.toxic + seen.clean + 2)").alias("toxic_share"))
-        .where("toxic_share >= 0.5")
+        .where((toxic > 1) & (lift >= MIN_LIFT))
+        .select("term", "left_out", (toxic * F.log(lift)).alias("evidence"))
     )
     nominated = (
         with_terms.where("label = 1")
         .join(broadcast_if_small(telling, row_bytes=128), "term")
         .where("fold != left_out")
-        .groupBy("left_out", "example")
-        .agg(F.max_by("term", F.struct("toxic_share", F.length("term"), "term")).alias("term"))
+        .groupBy("left_out", "example", F.substring("term", 1, min(TERM_LENGTHS)))
+        .agg(F.max(F.struct("evidence", F.length("term"), "term")).alias("best"))
+        .withColumn("choice", F.row_number().over(Window.partitionBy("left_out", "example").orderBy(F.desc("best"))))
+        .where(f"choice = 1 OR (choice <= {NOMINATIONS} AND best.evidence >= {SURE_EVIDENCE})")
+        .groupBy("left_out", "best.term")
+        .count()
+        .where("count > 1")
         .groupBy("left_out")
-        .agg(F.sort_array(F.collect_set("term")))
+        .agg(F.sort_array(F.collect_list("term")))
     )
     lexicons = dict(nominated.collect())
     return [tuple(lexicons.get(fold, ())) for fold in range(FOLDS + 1)]
