@@ -23,11 +23,13 @@ class Mix:
        quotient ``target / (2 * blocks won + 1)``, ties to the first name. Every prefix of that sequence is itself a
        Sainte-Laguë apportionment, so cutting it into shards gives each shard whole quotas that mirror the targets.
     3. A source's documents are laid end to end in an order drawn from ``seed``, epoch after epoch, and its blocks are
-       cut from the start of that line. So no document is repeated before all have been used.
+       cut from the start of that line. So no document is repeated before all have been used. Only the block that
+       reaches the end of the last epoch can be short.
 
     ``tokens`` counts a row's tokens, by default its words. A null source is a source like any other and may have a
     weight. A source without a positive weight gets nothing, and repeated weights add up. A null text has no tokens and
-    is never taken. Rows equal in id, text and source are one document. Other columns play no part.
+    is never taken. Rows equal in id, text and source are one document of their combined size, so they are taken
+    together. Other columns play no part.
     """
 
     def __init__(
@@ -45,7 +47,7 @@ class Mix:
         if min(share, max_epochs, shards, blocks_per_shard) <= 0:
             raise ValueError("share, max_epochs, shards and blocks_per_shard must be positive.")
         size = count_words(text_of()) if tokens is None else F.zeroifnull(tokens).cast("bigint")
-        sizes = stage(spread(docs).select(_source(), document_key().alias("document"), size.alias("size")).distinct())
+        sizes = stage(spread(docs).groupBy(_source(), document_key().alias("document")).agg(F.sum(size).alias("size")))
         sources, budget = _with_targets(_weigh_sources(sizes, weights), share, max_epochs)
 
         self.block_tokens = max(1, math.ceil(budget / (shards * blocks_per_shard)))
@@ -58,6 +60,7 @@ class Mix:
         self._plan = stage(
             stage(lined_up)
             .join(stage(sources.join(won, "source", "left")), "source")
+            .withColumn("quota", F.least(F.zeroifnull("quota"), F.col("source_size") * max_epochs))
             .withColumn("taken", _tokens_within_quota())
         )
 
@@ -150,7 +153,7 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> tuple[Da
 def _apportion(sources: DataFrame, budget: float, block_tokens: int, max_epochs: int, shards: int) -> DataFrame:
     """One row per ``block`` of the mix: its shard, the source that won it, and its ``seat`` among that source's."""
     blocks = round(budget / block_tokens)
-    affordable = F.expr(f"least(source_size * {max_epochs} div {block_tokens}, {blocks})")
+    affordable = F.expr(f"least((source_size * {max_epochs} + {block_tokens - 1}) div {block_tokens}, {blocks})")
     claims = stage(
         sources.where((F.col("target") > 0) & (affordable > 0))
         .select("source", "target", F.explode(F.sequence(F.lit(0), affordable - 1)).alias("seat"))
