@@ -16,12 +16,13 @@ from streetgauge.plans.staging import stage
 
 # The place in the archives ends the key, so that even the captures of one URL at one instant can be cut into ranges.
 _ORDER = ("url_key", "micros", "page_order", "archive", "offset")
+_MISSING = -(2**63)
 _URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www[0-9]*\.)?([^/?#]*?)\.?(?::([0-9]*))?(/[^?#]*)?"
 _URL_PARTS += r"(?:\?([^#]*))?(?:#.*)?$"
 
 
 def url_key(url: Column) -> Column:
-    """The form in which a site's URLs sort together: ``https://www.Example.com/a?y&x#top`` is ``com,example)/a?x&y``."""
+    """The form in which a site sorts together: ``https://www.Example.com/a?y&x#top`` is ``com,example)/a?x&y``."""
     host, port, path, query = (F.regexp_extract(F.lower(url), _URL_PARTS, group) for group in (1, 2, 3, 4))
     return F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),
@@ -45,9 +46,9 @@ def index_captures(records: DataFrame) -> DataFrame:
     """
     entries = records.where("record_type IN ('response', 'revisit')").select(
         url_key(text_of("url")).alias("url_key"),
-        F.coalesce(F.unix_micros("captured_at"), F.lit(-(2**63))).alias("micros"),
-        F.coalesce("page_id", F.lit(-(2**63))).alias("page_order"),
-        *"archive offset length url captured_at page_id record_type record_id refers_to_record".split(),
+        F.coalesce(F.unix_micros("captured_at"), F.lit(_MISSING)).alias("micros"),
+        F.coalesce("page_id", F.lit(_MISSING)).alias("page_order"),
+        *"archive offset length url page_id record_type record_id refers_to_record".split(),
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
@@ -58,7 +59,7 @@ def index_captures(records: DataFrame) -> DataFrame:
     return attach(_resolve_revisits(merged), histories, "url_key").select(
         "position",
         "url_key",
-        "captured_at",
+        F.timestamp_micros(F.nullif("micros", F.lit(_MISSING))).alias("captured_at"),
         (F.col("position") - F.col("first")).alias("capture_number"),
         *"n_captures url page_id record_type refers_to payload_bytes payload_digest archive offset length".split(),
     )
@@ -80,7 +81,7 @@ def _merge(runs: DataFrame) -> DataFrame:
     # Blocks bounds the number of ranges, whatever the size of the data.
     with_start = ranged.join(F.broadcast(starts), BLOCK)
     merged = with_start.groupBy(BLOCK).applyInArrow(merge_range, with_start.schema.toNullable())
-    return merged.drop(BLOCK, "run", "place", "micros", "page_order")
+    return merged.drop(BLOCK, "run", "place", "page_order")
 
 
 def _resolve_revisits(entries: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the ``*.warc.gz`` files in a folder, with the ``archive``, ``offset`` and ``length`` of its member.
+    """Every record of the ``*.warc.gz`` files in a folder, with its member's ``archive``, ``offset`` and ``length``.
 
     A task holds one file in memory at a time. ``payload`` is what the record itself stores, so a revisit's is empty.
     A damaged or cut-off archive fails the job.
