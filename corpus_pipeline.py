@@ -17,7 +17,7 @@ from streetgauge.llm.jobs import SHARDS, read_table, toxicity_model
 from streetgauge.llm.mixing import Mix, cyclic_weights
 from streetgauge.llm.near_duplicates import drop_near_duplicates
 from streetgauge.llm.sharding import assign_shards, write_shards
-from streetgauge.plans.staging import stage
+from streetgauge.plans.staging import scratch_path, staging_scope
 from streetgauge.session import build_session
 
 
@@ -62,10 +62,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents. Each result is written to the shared folder and read again."""
+    """Apply the stages to the corpus's documents.
+
+    Each result is written to the shared folder, under the stage's name, and read again. What a stage kept on the way
+    is removed as soon as it is done.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+    for name, step in STAGES:
+        folder = scratch_path(spark, name)
+        with staging_scope():
+            step(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
