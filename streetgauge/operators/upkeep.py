@@ -42,7 +42,7 @@ def expire(table: Table, cutoff: datetime) -> None:
     """Remove the rows timed before ``cutoff``. Older days are let go, and only its own day is rewritten."""
     days = table.days_of(table.read(until=cutoff))
     if days:
-        table.replace(table.read(since=cutoff, days=days[-1:]), days=days)
+        table.replace(table.read(since=cutoff, days=days), days=days)
 
 
 def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:

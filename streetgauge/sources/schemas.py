@@ -14,6 +14,7 @@ class Layout:
     ``columns`` has one ``name type`` entry per column. Rows are filed by the UTC date of ``day_column``, if
     there is one. ``id_column`` is the column for which the table hands out new ids, and ``key`` is what an
     upsert matches on. If a table is ``filed_on_arrival``, a batch spans few days and is written without a shuffle.
+    Otherwise each file is ``sorted_by`` some columns, so that a filter on them skips most of it.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Layout:
     id_column: str | None = None
     key: tuple[str, ...] = ()
     filed_on_arrival: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -81,6 +83,9 @@ SENSOR = Layout(
     id_column="sensor_id",
 )
 
+# When sensors last took a reading. Ingest appends here instead of rewriting the sensor table; see ``Warehouse.read``.
+SENSOR_TOUCH = Layout("sensor_touch", ("sensor_id bigint", "touched_at timestamp"), key=("sensor_id",))
+
 READING = Layout(
     "sensor_reading",
     (
@@ -93,6 +98,7 @@ READING = Layout(
     ),
     day_column="reading_at",
     id_column="reading_id",
+    sorted_by=("sensor_id", "reading_at"),
 )
 
 ALERT = Layout(
@@ -193,6 +199,7 @@ INGEST_LOG = Layout(
         "is_anomaly boolean",
         "threshold_value decimal(20,4)",
         "alert_type_id bigint",
+        "is_retry boolean",
     ),
     day_column="arrived_at",
     filed_on_arrival=True,
@@ -213,6 +220,8 @@ DEAD_LETTER = Layout(
 
 REFUSED_DOCUMENT = Layout("refused_documents", ("collection string", "reason string", "document string"))
 
+REFUSED_REGISTRATION = Layout("refused_registrations", (*REGISTRY.columns, "reason string"))
+
 REJECTED_REQUEST = Layout("rejected_requests", (*RESOLVE_REQUEST.columns, "reason string"))
 
 UNUSABLE_EVENT = Layout("unusable_events", (*EVENT.columns, "reason string"))

@@ -4,6 +4,9 @@ Plain Parquet has no MERGE, and overwriting a folder loses data if the job dies
 to a new folder and then publishes a small version file that lists the folders now current for each day.
 Until that file exists the write has not happened, and a DataFrame that is being read is never disturbed.
 
+A day needs enough rows to get a folder of its own. The stray dates that broken device clocks send share one folder, so
+they cannot multiply the folders, and reads and writes by day cover them all the same.
+
 Of two writers that start from the same version only the first can publish; the other fails and can be rerun.
 A table never deletes anything: see ``Table.superseded_paths``.
 """
@@ -17,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streetgauge.functions.clock import instant, utc, utc_date
@@ -25,9 +28,15 @@ from streetgauge.plans.staging import stage
 from streetgauge.sources.files import Folder
 from streetgauge.sources.schemas import Layout
 
+# A write gives a folder to its largest days, and beyond those to every day that has this many rows.
+FOLDERS_PER_WRITE = 45
+ROWS_WORTH_A_FOLDER = 100_000
+
+# The folder of the stray dates. In a list of days it stands for all rows that are not in a day's own folder.
+_OTHER = "other"
 _UNDATED = "all"
 _VERSION_FILES = "version-*.json"
-_MOST_PUSHED_RANGES = 100
+_MOST_LISTED_DAYS = 100
 
 
 @dataclass(frozen=True)
@@ -58,12 +67,6 @@ class _Version:
     last_id: int | None = None
 
 
-def distinct_days(rows: DataFrame, day: Column) -> list[str]:
-    """The dates that occur, as ISO text. The calendar bounds their number."""
-    days = rows.select(day.alias("day")).distinct().select(F.col("day").cast("string"))
-    return sorted(row.day for row in days.collect())
-
-
 class Table:
     """One stored table as it was when opened, plus the writes made through this object.
 
@@ -79,6 +82,11 @@ class Table:
         self._version = _Version(**self._folder.read_json(newest)) if newest else _Version()
         self.layout = layout if layout.columns else Layout(layout.name, tuple(self._version.columns))
 
+    @property
+    def version(self) -> int:
+        """A number that rises with every write."""
+        return self._version.number
+
     def read(
         self,
         *,
@@ -91,20 +99,21 @@ class Table:
         Folders of other days are not opened, and the bounds are pushed into the scan.
         """
         version = self._version
-        folders = [
-            f"{self._folder.path}/{write}/day={day}"
-            for day, writes in version.writes_by_day.items()
-            if (days is None or day in days)
+        own_days = [
+            day
+            for day in version.writes_by_day
+            if day != _OTHER
+            and (days is None or day in days)
             and (since is None or day >= utc(since).date().isoformat())
             and (until is None or day <= utc(until).date().isoformat())
-            for write in writes
         ]
-        parts = [self._scan(*folders)] if folders else []
+        parts = [self._scan_days([_OTHER])] if _OTHER in version.writes_by_day else []
         if self._export and version.shows_export:
-            exported = self._scan(self._export)
-            if version.hidden_export_days:
-                exported = exported.where(~self._on_days(version.hidden_export_days))
-            parts.append(exported if days is None else exported.where(self._on_days(days)))
+            parts.append(self._scan(self._export).where(~self._on_days(version.hidden_export_days)))
+        if days is not None and _OTHER not in days:
+            parts = [part.where(self._on_days(days)) for part in parts]
+        if own_days:
+            parts.append(self._scan_days(own_days))
 
         rows = reduce(DataFrame.union, parts) if parts else self.layout.empty(self.spark)
         if since is not None:
@@ -121,35 +130,57 @@ class Table:
         return self.layout.conform(self._scan(f"{self._folder.path}/{last['write']}"))
 
     def has(self, batch: Batch | None) -> bool:
-        last = self._version.last_batches.get(batch.source) if batch else None
-        return last is not None and last["number"] >= batch.number
+        return batch is not None and batch.number < self.next_batch(batch.source).number
+
+    def next_batch(self, source: str) -> Batch:
+        last = self._version.last_batches.get(source)
+        return Batch(source, last["number"] + 1 if last else 0)
 
-    def days_of(self, rows: DataFrame) -> list[str] | None:
-        """The days under which these rows are filed, or None if the table is not filed by day."""
-        return distinct_days(rows, self._day()) if self.layout.day_column else None
+    def days_of(self, rows: DataFrame, day: Column | None = None) -> list[str] | None:
+        """What to pass as ``days`` to cover these rows, or None if the table is not filed by day.
+
+        If they have very many dates, only those with a folder are listed, and one entry stands for all others.
+        """
+        if not self.layout.day_column:
+            return None
+        days = rows.select((self._day() if day is None else day).alias("day")).distinct().selectExpr("string(day)")
+        listed = [row.day for row in days.orderBy("day").take(_MOST_LISTED_DAYS + 1)]
+        if len(listed) <= _MOST_LISTED_DAYS:
+            return listed
+        return [*(row.day for row in days.where(days.day.isin(*self._version.writes_by_day)).collect()), _OTHER]
+
+    def scattered_days(self, writes: int) -> list[str]:
+        """The days whose rows lie in at least so many folders."""
+        return [day for day, folders in self._version.writes_by_day.items() if len(folders) >= writes]
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows as they are. If the table hands out ids, pass them through ``with_new_ids`` first."""
         self.replace(rows, batch, days=[])
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, *, days: Collection[str] | None = None) -> None:
-        """Drop the given days, or everything, and add the rows, in one step. Does nothing for a known batch."""
+        """Drop the given days, or everything, and add the rows, in one step. Does nothing for a known batch.
+
+        Unless the table is filed on arrival, the rows' dates are read once beforehand.
+        """
         if self.has(batch):
             return
-        version = deepcopy(self._version)
+        version, rows = deepcopy(self._version), self.layout.conform(rows)
+        if days and _OTHER not in days and _OTHER in version.writes_by_day:
+            strays = self._scan_days([_OTHER])
+            if not strays.where(self._on_days(days)).isEmpty():
+                rows = rows.union(strays.where(~self._on_days(days)))
+                del version.writes_by_day[_OTHER]
         write = f"write-{uuid.uuid4().hex}"
-        rows = self.layout.conform(rows).withColumn("day", self._day() if self.layout.day_column else F.lit(_UNDATED))
-        if self.layout.day_column and not self.layout.filed_on_arrival:
-            # Rebalancing gives each day few files and still splits a large day between tasks.
-            rows = rows.hint("rebalance", "day")
-        rows.write.partitionBy("day").parquet(f"{self._folder.path}/{write}")
+        self._filed(rows).write.partitionBy("day").parquet(f"{self._folder.path}/{write}")
 
         version.columns = list(self.layout.columns)
         if days is None:
-            version.writes_by_day, version.shows_export = {}, False
+            version.writes_by_day = {}
+        if days is None or _OTHER in days:
+            version.shows_export, version.hidden_export_days = False, []
         for day in days or []:
             version.writes_by_day.pop(day, None)
-            if self._export and day not in version.hidden_export_days:
+            if self._export and version.shows_export and day not in version.hidden_export_days:
                 version.hidden_export_days.append(day)
         for name in self._folder.names(f"{write}/day=*"):
             version.writes_by_day.setdefault(name.removeprefix("day="), []).append(write)
@@ -221,17 +252,36 @@ class Table:
         ]
         return [f"{self._folder.path}/{name}" for name in unread + self._folder.names(_VERSION_FILES)[:-1]]
 
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their folder as ``day``, dealt out and sorted for writing."""
+        if not self.layout.day_column:
+            return rows.withColumn("day", F.lit(_UNDATED))
+        if self.layout.filed_on_arrival:
+            return rows.withColumn("day", self._day())
+
+        rank = F.row_number().over(Window.orderBy(F.desc("count"), F.desc("day")))
+        sizes = rows.groupBy(F.unix_date(self._day()).alias("day")).count().withColumn("rank", rank)
+        large = sizes.where(f"rank <= {FOLDERS_PER_WRITE} OR count >= {ROWS_WORTH_A_FOLDER}").collect()
+        has_folder = F.unix_date(self._day()).isin([row.day for row in large])
+        filed = rows.withColumn("day", F.when(has_folder, self._day().cast("string")).otherwise(_OTHER))
+        # Rebalancing gives each day few files and still splits a large day between tasks.
+        return filed.hint("rebalance", "day").sortWithinPartitions("day", *self.layout.sorted_by)
+
     def _day(self) -> Column:
         column = self.layout.day_column
         return F.col(column) if self.layout.types[column] == "date" else utc_date(column)
 
     def _on_days(self, days: Collection[str]) -> Column:
-        """A test for exported rows. Plain time ranges let the Parquet reader skip row groups."""
-        if len(days) > _MOST_PUSHED_RANGES:
+        """A test for exported and stray rows. Plain time ranges let the Parquet reader skip row groups."""
+        if len(days) > _MOST_LISTED_DAYS or self.layout.types.get(self.layout.day_column) == "date":
             return self._day().cast("string").isin(*days)
         between = "{0} BETWEEN TIMESTAMP_LTZ '{1}T00:00:00Z' AND TIMESTAMP_LTZ '{1}T23:59:59.999999Z'"
         return F.expr(" OR ".join(between.format(self.layout.day_column, day) for day in days) or "false")
 
+    def _scan_days(self, days: Collection[str]) -> DataFrame:
+        writes = self._version.writes_by_day
+        return self._scan(*[f"{self._folder.path}/{write}/day={day}" for day in days for write in writes[day]])
+
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.layout.ddl).parquet(*paths)
 

@@ -1,9 +1,11 @@
 """Stored tables: atomic, repeatable writes on top of a read-only export."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from streetgauge.operators.upkeep import expire
 from streetgauge.sources.schemas import ALERT, READING, SENSOR
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
@@ -36,6 +38,18 @@ def test_a_period_opens_only_the_folders_of_its_days(spark, warehouse_on):
     assert ids(table.read(days=["0001-01-01"])) == [1]
 
 
+def test_stray_dates_are_read_replaced_and_expired_like_any_other(spark, export, warehouse_on):
+    rows = [{"reading_id": n, "reading_at": at("2020-01-01") + timedelta(days=n)} for n in range(300)]
+    table = warehouse_on(export(sensor_reading=rows[::2])).table(READING)
+    table.append(frame(spark, READING, rows[1::2]))
+    assert ids(table.read(days=["2020-01-02", "2020-01-03"])) == ids(table.read(until=at("2020-01-04")))[1:] == [1, 2]
+
+    table.replace(frame(spark, READING, [{**rows[1], "reading_id": 1000}]), days=["2020-01-02", "2020-01-03"])
+    assert ids(table.read()) == [0, *range(3, 300), 1000]
+    expire(table, rows[150]["reading_at"])
+    assert ids(table.read()) == list(range(150, 300))
+
+
 def test_a_batch_is_applied_once(spark, warehouse_on):
     table = warehouse_on().table(READING)
     for reading_id, batch in enumerate([Batch("a", 0), Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b", 0)]):
