@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ def flag_anomalies(
     readings: DataFrame,
     history: DataFrame | None = None,
     *,
+    summed_history: DataFrame | None = None,
     span: timedelta = BASELINE_SPAN,
     sigma: float = SIGMA,
 ) -> DataFrame:
@@ -33,24 +35,32 @@ def flag_anomalies(
     Adds ``baseline_count``, ``baseline_avg`` and ``baseline_std``, and sets ``is_anomaly``. The baseline
     draws on ``readings`` and ``history`` alike, anomalies included, so a verdict depends on earlier values
     only and never on earlier verdicts. Readings at one instant do not see each other.
+
+    ``summed_history`` holds ``sums_by`` sensor of further history, all of which lies in every reading's span.
     """
     timeline = _measurements(readings, F.struct(*readings.drop("sensor_id", "reading_id").columns))
-    common = None
+    common = [] if summed_history is None else [summed_history.select("sensor_id", *moments.NAMES)]
     if history is not None:
-        particular, common = _split_history(history, readings, span)
+        particular, in_all = _split_history(history, readings, span)
         timeline = timeline.union(_measurements(particular, F.lit(None)))
+        common += [] if in_all is None else [sums_by(in_all, "sensor_id")]
     summed = (
         trailing_totals(timeline, ["sensor_id"], "_at", "reading_id", micros(span), moments.terms("_units", SIGN))
         .where(F.col("_scored").isNotNull())
         .select("reading_id", "sensor_id", "_scored.*", *moments.NAMES)
     )
-    if common is not None:
-        summed = _add_to_every_baseline(summed, common)
+    if common:
+        summed = _add_to_every_baseline(summed, reduce(DataFrame.union, common))
     return moments.with_mean_and_std(summed, "baseline_count", "baseline_avg", "baseline_std").withColumn(
         "is_anomaly", moments.is_outlier("reading_value", "baseline_avg", "baseline_std", sigma)
     )
 
 
+def sums_by(readings: DataFrame, *keys: str | Column) -> DataFrame:
+    """The exact sums from which a baseline follows."""
+    return readings.withColumn("_units", moments.units_of("reading_value")).groupBy(*keys).agg(*moments.sums("_units"))
+
+
 def baseline_days(readings: DataFrame, span: timedelta = BASELINE_SPAN) -> DataFrame:
     """Each ``sensor_id`` and ``day`` that the readings' baselines draw on, with repeats."""
     reach = F.sequence(utc_date(shifted("reading_at", -span)), utc_date("reading_at"))
@@ -188,8 +198,8 @@ def _split_history(history: DataFrame, readings: DataFrame, span: timedelta) ->
     return particular, history.where(in_all) if last - first < micros(span) else None
 
 
-def _add_to_every_baseline(summed: DataFrame, history: DataFrame) -> DataFrame:
-    sums = F.struct(*moments.sums("_units")).alias("_common")
-    per_sensor = _measurements(history, F.lit(None)).groupBy("sensor_id").agg(sums)
+def _add_to_every_baseline(summed: DataFrame, sums: DataFrame) -> DataFrame:
+    totals = F.struct(*[F.sum(name).alias(name) for name in moments.NAMES])
+    per_sensor = sums.groupBy("sensor_id").agg(totals.alias("_common"))
     added = {name: F.expr(f"{name} + coalesce(_common.{name}, 0)") for name in moments.NAMES}
     return attach(summed, per_sensor, "sensor_id", "left").withColumns(added).select(summed.columns)

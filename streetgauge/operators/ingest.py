@@ -5,14 +5,17 @@ Queue messages and gateway posts are first brought into one shape, called arriva
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetgauge.functions.clock import instant
+from streetgauge.functions.clock import instant, utc_date
 from streetgauge.functions.decimals import LARGEST_MEASUREMENT
 from streetgauge.functions.text import code_key
 from streetgauge.operators.anomalies import as_alerts, baseline_days, flag_anomalies, with_alert_terms
@@ -20,15 +23,33 @@ from streetgauge.operators.fleet import sensors_by_code
 from streetgauge.operators.upkeep import append_rows
 from streetgauge.plans.concurrency import run_together
 from streetgauge.plans.joins import attach
+from streetgauge.plans.pushdown import covering
 from streetgauge.plans.staging import stage
+from streetgauge.sources.changes import record_changes
+from streetgauge.sources.deliveries import split_known
 from streetgauge.sources.messages import parse_messages, parse_payloads
-from streetgauge.sources.schemas import ALERT, ALERT_TYPE, DEAD_LETTER, INGEST_LOG, READING, SENSOR
-from streetgauge.sources.table import Batch, distinct_days
+from streetgauge.sources.schemas import (
+    ALERT,
+    ALERT_TYPE,
+    BRONZE_MESSAGE,
+    BRONZE_PAYLOAD,
+    DEAD_LETTER,
+    INGEST_LOG,
+    READING,
+    SENSOR,
+    SENSOR_TOUCH,
+    Layout,
+)
+from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
 
 # "event" times a reading by its device, falling back to its arrival. "arrival" ignores device clocks.
 TimeBasis = Literal["event", "arrival"]
 
+# Batch jobs number their batches in these two series. Each stream has a series of its own.
+_LOADS, _RETRIES = "load", "retry"
+_STORED_FROM_LOG = (READING, ALERT, DEAD_LETTER, SENSOR_TOUCH)
+
 
 def queue_arrivals(messages: DataFrame, time_basis: TimeBasis = "event") -> DataFrame:
     """One arrival per delivery, with outcome ``ok``, ``dropped`` or ``malformed``."""
@@ -68,6 +89,24 @@ def gateway_arrivals(payloads: DataFrame, time_basis: TimeBasis = "event") -> Da
     )
 
 
+@dataclass(frozen=True)
+class Channel:
+    """A way in which input arrives: its ``source`` in the log, where it is landed, and how it is parsed."""
+
+    name: str
+    bronze: Layout
+    arrivals: Callable[[DataFrame, TimeBasis], DataFrame]
+
+    @property
+    def key(self) -> list[str]:
+        """The id and the arrival time of a delivery."""
+        return list(self.bronze.types)[:2]
+
+
+QUEUE = Channel("queue", BRONZE_MESSAGE, queue_arrivals)
+GATEWAY = Channel("gateway", BRONZE_PAYLOAD, gateway_arrivals)
+
+
 def validate_sensors(arrivals: DataFrame, sensors: DataFrame) -> DataFrame:
     """Turn each ``ok`` arrival into ``accepted``, with its ``sensor_id``, or ``rejected``, with the reason."""
     codes = sensors_by_code(sensors).toDF("code_key", "any_sensor_id", "sensor_id")
@@ -88,9 +127,8 @@ def validate_sensors(arrivals: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def touch_sensors(sensors: DataFrame, accepted: DataFrame, as_of: datetime) -> DataFrame:
     """The sensor table with ``updated_at`` set to ``as_of`` on every sensor in ``accepted``."""
-    touched = accepted.select("sensor_id").distinct().withColumn("touched_at", instant(as_of))
     return (
-        sensors.join(touched, "sensor_id", "left")
+        sensors.join(_touches(accepted, as_of), "sensor_id", "left")
         .withColumn("updated_at", F.coalesce("touched_at", "updated_at"))
         .drop("touched_at")
     )
@@ -101,52 +139,85 @@ def only_accepted(entries: DataFrame) -> DataFrame:
 
 
 def ingest(
-    warehouse: Warehouse, arrivals: DataFrame, batch: Batch, as_of: datetime, threshold: Decimal | None = None
+    warehouse: Warehouse,
+    arrivals: DataFrame,
+    batch: Batch,
+    as_of: datetime,
+    threshold: Decimal | None = None,
+    score: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Validate, score and store one batch of arrivals, and return its entries in the ingest log.
 
     Every decision (outcome, id, verdict) is written to the log first, and the readings, alerts, dead letters
     and sensors are updated from there, each at most once per batch. A run that stops anywhere can therefore
-    be repeated: it finishes the missing steps and never scores a batch against its own stored readings.
+    be finished from the log, and a batch is never scored against its own stored readings. ``score`` takes the place
+    of ``score_against_stored`` for a caller that keeps summaries of the history.
     """
     log = warehouse.table(INGEST_LOG)
     if not log.has(batch):
-        log.append(_decide(warehouse, arrivals, threshold), batch)
-    entries = log.read_batch(batch)
-    accepted = only_accepted(entries)
-
-    # Three deviations above a huge mean can exceed what the alert table holds.
-    storable = F.least("threshold_value", F.lit(LARGEST_MEASUREMENT))
-    alerts = as_alerts(accepted).withColumn("threshold_value", storable)
-    sensors = warehouse.table(SENSOR)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(READING).append(accepted, batch),
-        lambda: append_rows(warehouse.table(ALERT), alerts, as_of, batch),
-        lambda: warehouse.table(DEAD_LETTER).append(entries.where("reason IS NOT NULL"), batch),
-        lambda: sensors.replace(touch_sensors(sensors.read(), accepted, as_of), batch),
-    )
-    return entries
+        decided = _decide(warehouse, arrivals, threshold, score or partial(score_against_stored, warehouse))
+        log.append(decided.withColumn("is_retry", F.lit(batch.source == _RETRIES)), batch)
+    return _store(warehouse, batch, as_of)
 
 
-def retry_dead_letters(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Ingest the dead letters whose sensor has since been added or reactivated, and return their log entries.
+def score_against_stored(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
+    """``flag_anomalies``, reading only the days and the sensors that the new readings need."""
+    readings = warehouse.table(READING)
+    days = readings.days_of(baseline_days(accepted), F.col("day"))
+    return flag_anomalies(accepted, readings.read(days=days).where(covering(accepted, "sensor_id")))
+
+
+def land(warehouse: Warehouse, channel: Channel, deliveries: DataFrame) -> DataFrame:
+    """Add the deliveries that the channel's bronze table lacks, and return all of them as they lie there."""
+    bronze = warehouse.table(channel.bronze)
+    earlier, batch = channel.bronze.empty(warehouse.spark), bronze.next_batch(_LOADS)
+    if bronze.version:
+        deliveries, earlier = split_known(deliveries, bronze.read(days=bronze.days_of(deliveries)), channel.key)
+    bronze.append(deliveries, batch)
+    return bronze.read_batch(batch).unionByName(earlier)
+
+
+def load(
+    warehouse: Warehouse,
+    backlogs: Mapping[Channel, DataFrame],
+    as_of: datetime,
+    time_basis: TimeBasis = "event",
+    threshold: Decimal | None = None,
+) -> DataFrame:
+    """Ingest as one batch the deliveries that the log lacks, and return the log entries of all that were given.
 
-    They keep their original reading time, and leave the dead-letter table only once they are stored.
+    So a backlog can be loaded again at any time, after a failure or after it has grown.
     """
-    sensors = warehouse.read(SENSOR)
+    _finish_interrupted(warehouse, as_of)
+    log, arrivals, entries = warehouse.table(INGEST_LOG), [], []
+    for channel, deliveries in backlogs.items():
+        if log.version:
+            logged = first_attempts(log.read(days=log.days_of(deliveries, utc_date(channel.key[1]))), channel)
+            logged = logged.withColumns(dict(zip(channel.key, map(F.col, ("source_id", "arrived_at")), strict=True)))
+            deliveries, earlier = split_known(deliveries, logged, channel.key, F.zeroifnull("element_index") == 0)
+            entries.append(INGEST_LOG.conform(earlier))
+        arrivals.append(channel.arrivals(deliveries, time_basis))
+    added = ingest(warehouse, reduce(DataFrame.unionByName, arrivals), log.next_batch(_LOADS), as_of, threshold)
+    return reduce(DataFrame.union, entries, added)
 
-    def checked_again(letters: DataFrame) -> DataFrame:
-        was_usable = F.col("reason").isin("unknown_sensor", "inactive_sensor")
-        return validate_sensors(letters.withColumn("outcome", F.when(was_usable, "ok").otherwise("malformed")), sensors)
 
-    ready = stage(DEAD_LETTER.conform(only_accepted(checked_again(warehouse.read(DEAD_LETTER)))))
-    arrivals = ready.withColumns({"outcome": F.lit("ok"), "reason": F.lit(None).cast("string")})
-    entries = ingest(warehouse, arrivals, Batch.of("retry", ready.drop("raw_payload")), as_of)
+def first_attempts(entries: DataFrame, channel: Channel) -> DataFrame:
+    """The log entries that a channel's deliveries got when they arrived, without those of later retries."""
+    return entries.where((F.col("source") == channel.name) & ~F.col("is_retry").eqNullSafe(True))
 
-    table = warehouse.table(DEAD_LETTER)
-    table.replace(checked_again(table.read()).where(F.col("outcome") != "accepted"))
-    return entries
+
+def retry_dead_letters(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Ingest the dead letters whose sensor has since been added or reactivated, and return their log entries.
+
+    They keep their original reading time. Taking them out of the dead letters is a step of their batch, so an
+    interrupted retry is finished first, and its entries are returned too.
+    """
+    finished = _finish_interrupted(warehouse, as_of).where("is_retry")
+    usable = warehouse.read(DEAD_LETTER).where(F.col("reason").isin("unknown_sensor", "inactive_sensor"))
+    arrivals = usable.withColumns({"outcome": F.lit("ok"), "reason": F.lit(None).cast("string")})
+    ready = only_accepted(validate_sensors(arrivals, warehouse.read(SENSOR))).withColumn("outcome", F.lit("ok"))
+    batch = warehouse.table(INGEST_LOG).next_batch(_RETRIES)
+    return finished.union(ingest(warehouse, ready.drop("sensor_id"), batch, as_of))
 
 
 def payload_receipts(payloads: DataFrame, entries: DataFrame, as_of: datetime) -> DataFrame:
@@ -179,12 +250,57 @@ def _reading_time(time_basis: TimeBasis, arrival: Column) -> Column:
     return arrival if time_basis == "arrival" else F.coalesce("device_at", arrival)
 
 
-def _decide(warehouse: Warehouse, arrivals: DataFrame, threshold: Decimal | None) -> DataFrame:
-    readings = warehouse.table(READING)
-    checked = readings.with_new_ids(validate_sensors(arrivals, warehouse.read(SENSOR)))
-    accepted = only_accepted(checked)
+def _decide(
+    warehouse: Warehouse, arrivals: DataFrame, threshold: Decimal | None, score: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Only the measurements are scored, so no body is sorted. The few anomalies are joined back by their id."""
+    checked = warehouse.table(READING).with_new_ids(validate_sensors(arrivals, warehouse.read(SENSOR)))
+    flagged = score(only_accepted(checked).select("reading_id", "sensor_id", "reading_value", "reading_at"))
+    anomalies = with_alert_terms(flagged.where("is_anomaly"), warehouse.read(ALERT_TYPE), threshold)
+    verdicts = stage(anomalies.select("reading_id", "is_anomaly", "threshold_value", "alert_type_id"))
+    is_accepted = F.col("outcome") == "accepted"
+    return checked.join(verdicts, "reading_id", "left").withColumns(
+        {
+            "reading_id": F.when(is_accepted, F.col("reading_id")),
+            "is_anomaly": F.when(is_accepted, F.col("is_anomaly").isNotNull()),
+        }
+    )
+
+
+def _store(warehouse: Warehouse, batch: Batch, as_of: datetime) -> DataFrame:
+    entries = warehouse.table(INGEST_LOG).read_batch(batch)
+    accepted, letters = only_accepted(entries), warehouse.table(DEAD_LETTER)
+
+    def update_dead_letters() -> None:
+        if batch.source != _RETRIES:
+            letters.append(entries.where("reason IS NOT NULL"), batch)
+        elif not letters.has(batch):
+            days, origin = letters.days_of(entries), F.struct("source", "source_id", "element_index", "arrived_at")
+            waiting, retried = (rows.withColumn("origin", origin) for rows in (letters.read(days=days), accepted))
+            letters.replace(split_known(waiting, retried, ["origin"])[0], batch, days=days)
+
+    # Three deviations above a huge mean can exceed what the alert table holds. The log keeps the exact figure.
+    storable = F.least("threshold_value", F.lit(LARGEST_MEASUREMENT))
+    alerts = as_alerts(accepted).withColumn("threshold_value", storable)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table(READING).append(accepted, batch),
+        lambda: append_rows(warehouse.table(ALERT), alerts, as_of, batch),
+        update_dead_letters,
+        lambda: record_changes(warehouse.table(SENSOR_TOUCH), _touches(accepted, as_of), batch),
+    )
+    return entries
+
+
+def _finish_interrupted(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Store what a load or a retry had logged before it stopped, and return those entries."""
+    log, finished = warehouse.table(INGEST_LOG), INGEST_LOG.empty(warehouse.spark)
+    for source in (_LOADS, _RETRIES):
+        last = Batch(source, log.next_batch(source).number - 1)
+        if last.number >= 0 and not all(warehouse.table(layout).has(last) for layout in _STORED_FROM_LOG):
+            finished = finished.union(_store(warehouse, last, as_of))
+    return finished
+
 
-    history = readings.read(days=distinct_days(baseline_days(accepted), F.col("day")))
-    scored = with_alert_terms(flag_anomalies(accepted, history), warehouse.read(ALERT_TYPE), threshold)
-    unused = checked.where(F.col("outcome") != "accepted").drop("reading_id")
-    return scored.unionByName(unused, allowMissingColumns=True)
+def _touches(accepted: DataFrame, as_of: datetime) -> DataFrame:
+    return accepted.select("sensor_id").distinct().withColumn("touched_at", instant(as_of))

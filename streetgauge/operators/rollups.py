@@ -12,7 +12,7 @@ from streetgauge.functions.clock import hour_start, instant, utc_date
 from streetgauge.functions.decimals import mean
 from streetgauge.plans.joins import aggregate_through, attach
 from streetgauge.plans.staging import checkpoint
-from streetgauge.sources.schemas import DAILY_SUMMARY, READING, SENSOR, SNAPSHOT
+from streetgauge.sources.schemas import DAILY_SUMMARY, READING, SENSOR, SNAPSHOT, Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
 
@@ -118,27 +118,34 @@ def store_summaries(warehouse: Warehouse, summaries: DataFrame, as_of: datetime,
     )
 
 
-def refresh_touched(
-    warehouse: Warehouse, new_readings: DataFrame, as_of: datetime, batch: Batch, *, daily: bool = False
-) -> DataFrame:
-    """Recompute the snapshots that just-stored readings fall in, and with ``daily`` their summaries too.
+def refresh_touched(warehouse: Warehouse, new_readings: DataFrame, as_of: datetime) -> DataFrame:
+    """Recompute the snapshots and daily summaries that stored readings fall in, and write those that differ.
 
     Returns the stored snapshots of the touched hours, however old, with the ``new_readings`` each gained.
     """
-    table, sensors, key = warehouse.table(READING), warehouse.read(SENSOR), list(SNAPSHOT.key)
-    days, hour = table.days_of(new_readings), hour_start("reading_at")
+    sensors, key, hour = warehouse.read(SENSOR), list(SNAPSHOT.key), hour_start("reading_at")
     gains = totals_by(new_readings, sensors, PAIR, snapshot_hour=hour).select(
         *key, F.col("reading_count").alias("new_readings")
     )
-    hours = checkpoint(totals_by(table.read(days=days), sensors, PAIR, snapshot_hour=hour).join(gains, key, "left"))
+    stored = _on_same_days(warehouse, READING, new_readings)
+    hours = checkpoint(totals_by(stored, sensors, PAIR, snapshot_hour=hour).join(gains, key, "left"))
+    days = hours.groupBy(*PAIR, utc_date("snapshot_hour").alias("summary_date")).agg(
+        *merged_totals(), F.sum("new_readings").alias("new_readings")
+    )
     touched_hours = hours.where("new_readings > 0")
-    store_snapshots(warehouse, _as_snapshots(touched_hours), as_of, batch)
-    if daily:
-        whole_days = hours.groupBy(*PAIR, utc_date("snapshot_hour").alias("summary_date")).agg(
-            *merged_totals(), F.sum("new_readings").alias("new_readings")
-        )
-        store_summaries(warehouse, _as_summaries(whole_days.where("new_readings > 0")), as_of, batch)
-    return warehouse.read(SNAPSHOT, days=days).join(touched_hours.select(*key, "new_readings"), key)
+    snapshots, summaries = _as_snapshots(touched_hours), _as_summaries(days.where("new_readings > 0"))
+    store_snapshots(warehouse, _differing(warehouse, SNAPSHOT, snapshots), as_of)
+    store_summaries(warehouse, _differing(warehouse, DAILY_SUMMARY, summaries), as_of)
+    return _on_same_days(warehouse, SNAPSHOT, snapshots).join(touched_hours.select(*key, "new_readings"), key)
+
+
+def _on_same_days(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> DataFrame:
+    table = warehouse.table(layout)
+    return table.read(days=table.days_of(rows))
+
+
+def _differing(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> DataFrame:
+    return rows.join(_on_same_days(warehouse, layout, rows), rows.columns, "left_anti")
 
 
 def _as_snapshots(totals: DataFrame) -> DataFrame:

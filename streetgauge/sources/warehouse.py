@@ -6,10 +6,12 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streetgauge.plans.staging import scratch_path
+from streetgauge.sources.changes import current
 from streetgauge.sources.files import Folder
-from streetgauge.sources.schemas import EXPORTED, Layout
+from streetgauge.sources.schemas import EXPORTED, SENSOR, SENSOR_TOUCH, Layout
 from streetgauge.sources.table import Table
 
 _DESCRIPTION = "warehouse.json"
@@ -51,12 +53,26 @@ class Warehouse:
         exports = {layout.name: f"{folder.path}/{layout.name}.parquet" for layout in EXPORTED}
         return cls(spark, scratch_path(spark, "warehouse"), exports)
 
+    def reopenable_root(self) -> str:
+        """A folder under which further jobs open this same warehouse, even if it is the scratch one of a dry run."""
+        folder = Folder(self.spark, self.root)
+        if not folder.exists(_DESCRIPTION):
+            folder.publish_json(_DESCRIPTION, {"exports": self.exports})
+        return self.root
+
     def table(self, layout: Layout) -> Table:
         return Table(self.spark, layout, f"{self.root}/tables/{layout.name}", self.exports.get(layout.name))
 
     def read(self, layout: Layout, **period) -> DataFrame:
-        """Shorthand for ``Table.read``."""
-        return self.table(layout).read(**period)
+        """``Table.read``, with the sensors' ``updated_at`` moved on to their last reading.
+
+        Catalyst drops that join from the many plans that do not use the column.
+        """
+        rows = self.table(layout).read(**period)
+        if layout != SENSOR or not (touches := self.table(SENSOR_TOUCH)).version:
+            return rows
+        touched = rows.join(current(touches.read(), SENSOR_TOUCH), "sensor_id", "left")
+        return touched.withColumn("updated_at", F.greatest("updated_at", "touched_at")).drop("touched_at")
 
     def pending(self, layout: Layout, source: str | None = None) -> DataFrame:
         """Input that waits to be processed: the Parquet at ``source``, or else the table of that layout."""

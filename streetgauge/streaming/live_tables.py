@@ -14,6 +14,7 @@ from streetgauge.operators.cities import city_score, health_signals, health_tota
 from streetgauge.operators.readings import latest_readings
 from streetgauge.operators.rollups import add_to_snapshots, hourly_snapshots
 from streetgauge.plans.staging import checkpoint
+from streetgauge.sources.changes import current, record_changes
 from streetgauge.sources.schemas import SENSOR, SENSOR_TYPE, Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
@@ -61,19 +62,22 @@ def start_hourly_snapshot(readings: DataFrame, warehouse: Warehouse, feed: Feed)
 
 
 def start_latest_readings(readings: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Keep each sensor's latest reading in ``LATEST_READING``.
+    """Keep each sensor's latest reading for ``read_latest_readings``. A batch writes only the sensors that it holds.
 
     This state is one row per sensor and does not grow with time, so Spark's own state store holds it.
     """
-    later_of_both = {name: lambda a, b, name=name: F.greatest(a, b)[name] for name in list(LATEST_READING.types)[1:]}
 
     def apply(changed: DataFrame, batch: Batch) -> None:
         # Spark saves its state as the rows are consumed, so they are consumed even if the table has the batch.
-        warehouse.table(LATEST_READING).upsert(checkpoint(changed), batch, later_of_both)
+        record_changes(warehouse.table(LATEST_READING), checkpoint(changed), batch)
 
     return start_batches(latest_readings(readings), warehouse, "latest_readings", apply, feed)
 
 
+def read_latest_readings(warehouse: Warehouse) -> DataFrame:
+    return current(warehouse.read(LATEST_READING), LATEST_READING)
+
+
 def start_city_health(readings: DataFrame, alerts: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep each city's score over the 24 hours before every whole hour in ``CITY_HEALTH``.
 

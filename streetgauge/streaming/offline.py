@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streetgauge.functions.clock import instant, shifted, slot_number
+from streetgauge.functions.clock import instant, micros, shifted, slot_number
 from streetgauge.functions.health import STALE_AFTER
-from streetgauge.plans.staging import checkpoint
+from streetgauge.plans.pushdown import covering
+from streetgauge.plans.staging import stage
+from streetgauge.sources.changes import current, record_changes
 from streetgauge.sources.schemas import READING, SENSOR, Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
@@ -23,7 +25,8 @@ OFFLINE_ALERT = Layout(
     key=("sensor_id", "last_seen_at"),
 )
 
-_LAST_SEEN = Layout("sensor_last_seen", ("sensor_id bigint", "last_seen_at timestamp", "is_alerted boolean"))
+LAST_SEEN = Layout("sensor_last_seen", ("sensor_id bigint", "last_seen_at timestamp"), key=("sensor_id",))
+_CLOCK = Layout("offline_clock", ("micros bigint",))
 
 
 def start_offline_alerts(readings: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -40,6 +43,11 @@ def start_offline_alerts(readings: DataFrame, warehouse: Warehouse, feed: Feed)
     )
 
 
+def read_offline_alerts(warehouse: Warehouse) -> DataFrame:
+    """One row per silence so far. ``back_at`` is null while it lasts."""
+    return current(warehouse.read(OFFLINE_ALERT), OFFLINE_ALERT)
+
+
 def advance_clock(warehouse: Warehouse, now: datetime) -> None:
     """Raise the alerts that are due at ``now`` although no reading has come to show it. Stop the stream first."""
     _track_silences(warehouse, READING.empty(warehouse.spark), None, now)
@@ -48,30 +56,41 @@ def advance_clock(warehouse: Warehouse, now: datetime) -> None:
 def _track_silences(
     warehouse: Warehouse, readings: DataFrame, batch: Batch | None, now: datetime | None = None
 ) -> None:
-    state = warehouse.table(_LAST_SEEN)
+    """Looks only at the sensors that reported, and at those whose time ran out since the last batch."""
+    state, clock = warehouse.table(LAST_SEEN), warehouse.table(_CLOCK)
+    active = warehouse.read(SENSOR).where("is_active")
     # No silence fits inside a slot as long as the limit, so only a slot's first and last reading matter.
     # That leaves a sensor at most 96 rows a day, however often it reports.
     slots = (
         readings.groupBy("sensor_id", slot_number("reading_at", STALE_AFTER).alias("slot"))
         .agg(F.min("reading_at").alias("first_seen_at"), F.max("reading_at").alias("last_seen_at"))
-        .unionByName(state.read(), allowMissingColumns=True)
-        .join(warehouse.read(SENSOR).where("is_active"), "sensor_id", "left_semi")
+        .unionByName(current(state.read().where(covering(readings, "sensor_id")), LAST_SEEN), allowMissingColumns=True)
+        .join(active, "sensor_id", "left_semi")
     )
     # The stored row has no slot and sorts first. Readings that are older than it came too late to matter.
     in_order = Window.partitionBy("sensor_id").orderBy("slot")
     seen_before = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    slots = checkpoint(
+    slots = stage(
         slots.withColumn("seen_before", seen_before)
         .where("seen_before IS NULL OR seen_before < last_seen_at")
         .withColumn("back_at", F.lead("first_seen_at").over(in_order))
-        .fillna(False, ["is_alerted"])
     )
+    newest = LAST_SEEN.conform(slots.where("back_at IS NULL AND slot IS NOT NULL"))
+    times = newest.select(F.unix_micros("last_seen_at").alias("micros")).union(clock.read())
+    new_clock = stage(times.agg(F.max("micros").alias("micros")).dropna())
+
+    # A sensor that was already overdue at the last batch has its alert.
+    not_yet_due = state.read()
+    if old_clock := clock.read().first():
+        cutoff = F.timestamp_micros(F.lit(old_clock.micros - micros(STALE_AFTER)))
+        not_yet_due = not_yet_due.where(F.col("last_seen_at") >= cutoff)
+    silent = current(not_yet_due.union(newest), LAST_SEEN).join(active, "sensor_id", "left_semi")
 
-    clock = instant(now) if now else slots.agg(F.max("last_seen_at")).scalar()
-    raised_at = shifted("last_seen_at", STALE_AFTER)
-    is_silence = F.coalesce("back_at", clock) > raised_at
-    is_news = F.col("back_at").isNotNull() | ~F.col("is_alerted")
-    alerts = slots.where(is_silence & is_news).withColumn("alert_raised_at", raised_at)
-    warehouse.table(OFFLINE_ALERT).upsert(alerts, batch)
-    # The state is written last, so that a replayed batch starts from the same state as its first attempt.
-    state.replace(slots.where("back_at IS NULL").withColumn("is_alerted", F.col("is_alerted") | is_silence), batch)
+    until = F.coalesce("back_at", instant(now) if now else F.timestamp_micros(new_clock.scalar()))
+    gaps = slots.where("back_at IS NOT NULL").unionByName(silent, allowMissingColumns=True)
+    alerts = gaps.withColumn("alert_raised_at", shifted("last_seen_at", STALE_AFTER))
+    # Each table is written before those it was computed from, so a replayed batch finds what it needs.
+    record_changes(warehouse.table(OFFLINE_ALERT), stage(alerts.where(until > F.col("alert_raised_at"))), batch)
+    if batch:
+        record_changes(state, newest, batch)
+        clock.replace(new_clock, batch)

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from streetgauge.functions.clock import utc_date
 from streetgauge.operators.events import critical_events, critical_levels
 from streetgauge.operators.ingest import TimeBasis, ingest, only_accepted, queue_arrivals
-from streetgauge.operators.rollups import refresh_touched
+from streetgauge.plans.pushdown import covering
 from streetgauge.plans.staging import stage
 from streetgauge.sources.schemas import BRONZE_MESSAGE, REGISTRY, Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
+from streetgauge.streaming.running_hours import RunningHours
 from streetgauge.streaming.runtime import Feed, start_batches
 
 UNIQUE_MESSAGE = Layout(
@@ -47,14 +48,14 @@ def start_ingest(
     The stored readings are the state that a message is scored against. If messages come in order of their
     reading time, as they do when timed by arrival, the result does not depend on how they were batched. A
     late reading is still scored and stored, but verdicts that were already given are not revised.
+    ``RunningHours`` keeps the cost of a batch from growing with the stored day.
     """
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        now = datetime.now(UTC)
-        bronze = warehouse.table(BRONZE_MESSAGE)
+        now, bronze, hours = datetime.now(UTC), warehouse.table(BRONZE_MESSAGE), RunningHours(warehouse)
         bronze.append(rows, batch)
-        entries = ingest(warehouse, queue_arrivals(bronze.read_batch(batch), time_basis), batch, now)
-        refresh_touched(warehouse, only_accepted(entries), now, batch)
+        entries = ingest(warehouse, queue_arrivals(bronze.read_batch(batch), time_basis), batch, now, score=hours.score)
+        hours.add(only_accepted(entries), now, batch)
 
     return start_batches(messages, warehouse, "ingest", apply, feed)
 
@@ -62,12 +63,13 @@ def start_ingest(
 def start_unique_messages(messages: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Land each message in the bronze table once, however often and however late it is redelivered.
 
-    A redelivery has the same arrival time as the original, so only the days in a batch need to be checked.
+    A redelivery has the same arrival time as the original, so a batch reads only what landed at its own times.
     """
     bronze = warehouse.table(UNIQUE_MESSAGE)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         landed = bronze.read(days=bronze.days_of(rows))
+        landed = landed.where(covering(rows, "enqueued_at") & covering(rows, "message_id"))
         fresh = rows.dropDuplicates(["message_id"]).join(landed, "message_id", "left_anti")
         bronze.append(fresh.withColumn("arrival_date", utc_date("enqueued_at")), batch)
 

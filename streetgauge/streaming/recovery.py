@@ -36,17 +36,13 @@ _EARLY = Layout(
 )
 
 
-def alerts_and_readings(alerts: DataFrame, readings: DataFrame) -> DataFrame:
-    """Both inputs of ``start_alert_recovery`` as one, with each row's own time in ``at``."""
+def start_alert_recovery(alerts: DataFrame, readings: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
+    """Match each alert with its recovery. Whichever input runs ahead is kept until the other catches up."""
     raised = alerts.select("sensor_id", F.col("alert_raised_at").alias("at"), "alert_id")
     normal = readings.where("NOT is_anomaly").select(
         "sensor_id", F.col("reading_at").alias("at"), "reading_id", "reading_value"
     )
-    return raised.unionByName(normal, allowMissingColumns=True)
-
-
-def start_alert_recovery(both: DataFrame, warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Match each alert with its recovery. Whichever input runs ahead is kept until the other catches up."""
+    both = raised.unionByName(normal, allowMissingColumns=True)
     return start_batches(both, warehouse, "alert_recovery", lambda rows, batch: _match(warehouse, rows, batch), feed)
 
 

@@ -73,33 +73,36 @@ def start_batches(
 
 
 def replay(
-    rows: DataFrame,
-    time_column: str,
-    start: Callable[[DataFrame, Warehouse, Feed], StreamingQuery],
-    warehouse: Warehouse,
-    steps: int,
+    start: Callable[..., StreamingQuery], warehouse: Warehouse, steps: int, **inputs_by_time_column: DataFrame
 ) -> None:
-    """Feed stored history to a stream that needs its input in time order, in ``steps`` parts of similar size.
+    """Feed stored history to a stream that needs its inputs in time order, in ``steps`` parts of similar size.
 
-    The rows are split into parts once per warehouse and stream. Each part is then released to the stream,
-    which catches up and stops. Calling this again resumes an unfinished replay and repeats nothing.
+    Each input is cut at its own quantiles and is a source of its own, so one may run ahead of another. The parts are
+    released step by step to the stream, which catches up and stops. Calling this again resumes an unfinished replay
+    and repeats nothing.
     """
-    spark = warehouse.spark
-    home = Folder(spark, warehouse.stream_path(f"replay_{start.__name__}"))
-    if not home.exists("parts.json"):
-        at = F.unix_micros(time_column)
-        shares = [step / steps for step in range(1, steps + 1)]
-        limits = rows.agg(F.percentile_approx(at, shares, 100 * steps)).first()[0] or []
-        step = sum(((at > limit).cast("int") for limit in limits[:-1]), F.lit(0))
-        folder = f"parts-{uuid.uuid4().hex}"
-        rows.withColumn("step", step).write.partitionBy("step").parquet(f"{home.path}/{folder}")
-        home.publish_json("parts.json", {"folder": folder, "steps": steps})
-
-    split = home.read_json("parts.json")
-    parts = Folder(spark, f"{home.path}/{split['folder']}")
-    for number in range(split["steps"]):
-        if parts.exists(f"step={number}"):
-            parts.move(f"step={number}", f"released-{number}")
-        if parts.exists(f"released-{number}"):
-            released = spark.readStream.schema(rows.schema).parquet(f"{parts.path}/released-*")
-            start(released, warehouse, HISTORY).awaitTermination()
+    spark, sources = warehouse.spark, []
+    for time_column, rows in inputs_by_time_column.items():
+        home = Folder(spark, warehouse.stream_path(f"replay_{start.__name__}/{time_column}"))
+        if not home.exists("parts.json"):
+            home.publish_json("parts.json", {"folder": _write_parts(rows, time_column, steps, home), "steps": steps})
+        split = home.read_json("parts.json")
+        sources.append((Folder(spark, f"{home.path}/{split['folder']}"), rows.schema, split["steps"]))
+
+    for number in range(max(own_steps for *_, own_steps in sources)):
+        for parts, *_ in sources:
+            if parts.exists(f"step={number}"):
+                parts.move(f"step={number}", f"released-{number}")
+        if any(parts.exists(f"released-{number}") for parts, *_ in sources):
+            released = [spark.readStream.schema(own).parquet(f"{parts.path}/released-*") for parts, own, _ in sources]
+            start(*released, warehouse, HISTORY).awaitTermination()
+
+
+def _write_parts(rows: DataFrame, time_column: str, steps: int, home: Folder) -> str:
+    at = F.unix_micros(time_column)
+    shares = [step / steps for step in range(1, steps + 1)]
+    limits = rows.agg(F.percentile_approx(at, shares, 100 * steps)).first()[0] or []
+    step = sum(((at > limit).cast("int") for limit in limits[:-1]), F.lit(0))
+    folder = f"parts-{uuid.uuid4().hex}"
+    rows.withColumn("step", step).write.partitionBy("step").parquet(f"{home.path}/{folder}")
+    return folder

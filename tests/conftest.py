@@ -10,6 +10,12 @@ from streetgauge.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_export
 
+_UNLOGGED_EVENTS = [
+    *[f"SparkListener{name}" for name in ("TaskStart", "JobStart", "StageSubmitted", "StageCompleted")],
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +26,13 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Some tests count rows in the event log. Query plans would make up nearly all of it.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_UNLOGGED_EVENTS),
             # Hours and dates differ from UTC here, so anything that leans on the session's zone fails.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -32,6 +45,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -152,6 +153,23 @@ def assert_same_rows(result: DataFrame, expected: pa.Table, free: Iterable[str]
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+@contextmanager
+def rows_moved(spark: SparkSession):
+    """Counts the rows that Spark has ``read`` from files and ``written`` to them in the block, from its event log."""
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    settle, moved = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, Counter()
+    settle()
+    start = log.stat().st_size
+    yield moved
+    settle()
+    with log.open("rb") as events:
+        events.seek(start)
+        for line in events:
+            if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and (own := json.loads(line).get("Task Metrics")):
+                moved["read"] += own["Input Metrics"]["Records Read"]
+                moved["written"] += own["Output Metrics"]["Records Written"]
+
+
 class Outage(Exception):
     """A failure that a test causes on purpose."""
 

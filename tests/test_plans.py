@@ -18,6 +18,8 @@ from streetgauge.plans.components import connected_components
 from streetgauge.plans.concurrency import run_together
 from streetgauge.plans.joins import attach
 from streetgauge.plans.lists import joined_in_order
+from streetgauge.plans.pushdown import covering
+from streetgauge.plans.sizes import MOST_BROADCAST_BYTES, broadcast_if_small
 from tests import brute_force
 from tests.support import assert_same_rows, values
 
@@ -124,6 +126,24 @@ def test_attach_lets_spark_split_a_hot_join_key(lopsided, configure):
     assert len({task for key, task, *_ in values(joined, "key", "task", "id", "count") if key == 0}) > 1
 
 
+@pytest.mark.parametrize("wanted", [[], [-(2**63), 5, 2**63 - 1], [*range(-300, -100), *range(9000, 9100)]], ids=len)
+def test_a_covering_filter_keeps_all_wanted_values_and_skips_the_gaps(spark, wanted):
+    def numbers(own):
+        return spark.createDataFrame(pa.table({"id": pa.array([*own, None], pa.int64())}))
+
+    assert values(numbers([*wanted, 0, 4000]).where(covering(numbers(wanted), "id")), "id", by="id") == wanted
+
+
+def test_only_measured_small_rows_are_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+
+    def is_marked(row_bytes: int) -> bool:
+        rows = broadcast_if_small(spark.range(1024), row_bytes)
+        return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
+
+    assert is_marked(MOST_BROADCAST_BYTES // 1024) and not is_marked(MOST_BROADCAST_BYTES // 1024 + 1)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     [first_file, *_] = staging.stage(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir", "streetgauge-") in first_file
