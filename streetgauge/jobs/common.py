@@ -1,4 +1,4 @@
-"""What the jobs share: their default clock and the usual ways to open the tables."""
+"""What the jobs share: their clock and the usual ways to open the tables."""
 
 from __future__ import annotations
 
@@ -11,20 +11,19 @@ from streetgauge.operators.fleet import describe_sensors
 from streetgauge.sources.schemas import CITY, SENSOR, SENSOR_TYPE
 from streetgauge.sources.warehouse import Warehouse
 
-# No batch job reads the wall clock, so that a run can be repeated. These defaults fit an export whose history
-# ends on 31 January 2024; a scheduler passes its own `as_of`.
-REPORT_TIME = datetime(2024, 1, 31, tzinfo=UTC)
-RETENTION_TIME = REPORT_TIME + 6 * HOUR
-INGEST_TIME = REPORT_TIME + DAY
+
+def clock(as_of: datetime | None) -> datetime:
+    """The time of a run: now, unless the caller fixes it so that the run can be repeated."""
+    return datetime.now(UTC) if as_of is None else utc(as_of)
 
 
 def read_fleet(warehouse: Warehouse) -> DataFrame:
     return describe_sensors(warehouse.read(SENSOR), warehouse.read(SENSOR_TYPE), warehouse.read(CITY))
 
 
-def finished_days(as_of: datetime, days: int) -> tuple[date, date]:
+def finished_days(as_of: datetime | None, days: int) -> tuple[date, date]:
     """The first and last of the ``days`` whole days before ``as_of``."""
-    today = utc(as_of).date()
+    today = clock(as_of).date()
     return today - days * DAY, today - DAY
 
 

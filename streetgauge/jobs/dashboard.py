@@ -7,31 +7,40 @@ under the warehouse's ``reports`` and log its path.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from functools import reduce
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetgauge.functions.clock import HOUR, MINUTE, from_micros, instant, micros, top_of_hour
 from streetgauge.functions.health import STALE_AFTER
-from streetgauge.jobs.common import REPORT_TIME, as_view, read_fleet
+from streetgauge.jobs import ingest
+from streetgauge.jobs.common import as_view, clock, read_fleet
 from streetgauge.operators import alerts, cities, fleet, readings, rollups, status, trends
 from streetgauge.plans.concurrency import run_together
-from streetgauge.plans.staging import checkpoint
+from streetgauge.plans.staging import checkpoint, stage
 from streetgauge.sources import exports
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, CITY, COUNTRY, READING, SENSOR, SENSOR_TYPE, SNAPSHOT
 from streetgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Each view with the column by which its headline figures are grouped, and the one that they add up.
+_HEADLINES = {
+    "sensor_status": ("sensor_status", "active_alerts"),
+    "hourly_trend": ("sensor_type", "reading_count"),
+    "city_health_scorecard": ("country_name", "health_score"),
+    "alert_response": ("sla_status", "resolution_minutes"),
+}
+
 
 def sensor_status(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, stale_minutes: int = STALE_AFTER // MINUTE
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, stale_minutes: int = STALE_AFTER // MINUTE
 ) -> DataFrame:
     """Every sensor's latest reading, open alerts and status. Also the view ``sensor_status``."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
     latest = readings.latest_readings(warehouse.read(READING))
     board = status.sensor_status(read_fleet(warehouse), latest, warehouse.read(ALERT), as_of, stale_minutes * MINUTE)
     return as_view(board, "sensor_status")
@@ -44,11 +53,11 @@ def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_health_scorecard(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, hours: int = 24
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, hours: int = 24
 ) -> DataFrame:
     """Every city's health score and rank over the last ``hours``. Also the view ``city_health_scorecard``."""
     warehouse = Warehouse.open(spark, data_dir)
-    since = as_of - hours * HOUR
+    since = clock(as_of) - hours * HOUR
     scorecard = cities.health_scorecard(
         *map(warehouse.read, (CITY, COUNTRY, SENSOR, SENSOR_TYPE)),
         readings=warehouse.read(READING, since=since),
@@ -62,9 +71,43 @@ def alert_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_view(_alert_response(Warehouse.open(spark, data_dir)).drop("city_id"), "alert_response")
 
 
-def city_dashboard(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
+def refresh_views(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
+    """Offer the four views to SQL afresh, and return their headline figures.
+
+    A view shows the tables as they stood when it was made, so a report in progress never sees half a write. Call this
+    after a job has changed them. The figures are a ``row_count`` and a ``total`` per ``label``: open alerts by status,
+    readings by type, health scores by country, and minutes to resolve by SLA class.
+    """
+    views = _views(clock(as_of))
+    figures = [
+        views[view](spark, data_dir)
+        .groupBy(F.lit(view).alias("view_name"), F.col(label).alias("label"))
+        .agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(measure)).alias("total"))
+        for view, (label, measure) in _HEADLINES.items()
+    ]
+    return reduce(DataFrame.union, figures)
+
+
+def live_views(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
+    """Apply the pending resolve requests and then the queue, keeping the four views in step with each.
+
+    Returns the figures of ``refresh_views`` at the ``start``, once ``resolved`` and once ``ingested``.
+    """
+    root, as_of = Warehouse.open(spark, data_dir).reopenable_root(), clock(as_of)
+
+    def figures(name: str) -> DataFrame:
+        return refresh_views(spark, root, as_of=as_of).select(F.lit(name).alias("stage"), "*")
+
+    start = figures("start")
+    ingest.resolve_alerts(spark, root)
+    resolved = figures("resolved")
+    ingest.ingest_readings(spark, root, as_of=as_of)
+    return start.union(resolved).union(figures("ingested"))
+
+
+def city_dashboard(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Publish the four views as gold tables for one instant, and return an overview per city drawn from them."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
 
     def publish(name: str, view: DataFrame) -> None:
         warehouse.publish(name, view.withColumn("as_of", instant(as_of)))
@@ -83,9 +126,9 @@ def sensor_status_lookup(
     spark: SparkSession,
     data_dir: str,
     *,
-    statuses: Sequence[str] = ("offline", "alert"),
+    statuses: Sequence[str] = (),
     city_id: int | None = None,
-    as_of: datetime = REPORT_TIME,
+    as_of: datetime | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Write the sensors in each of ``statuses`` as one JSON answer each, and return all the records.
@@ -93,7 +136,7 @@ def sensor_status_lookup(
     With no statuses there is a single answer for the whole board.
     """
     output = output or Warehouse.open(spark, data_dir).new_report_path("sensor_status")
-    board = checkpoint(sensor_status(spark, data_dir, as_of=as_of))
+    board = checkpoint(sensor_status(spark, data_dir, as_of=clock(as_of)))
     answers = []
     for wanted in statuses or [None]:
         records = status.status_lookup(board, city_id, wanted)
@@ -107,16 +150,17 @@ def readings_page(
     data_dir: str,
     *,
     city_id: int | None = None,
-    type_code: str | None = "air_quality",
-    start: datetime | None = datetime(2024, 1, 15, tzinfo=UTC),
-    end: datetime | None = datetime(2024, 1, 30, 12, tzinfo=UTC),
+    type_code: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
     anomalies_only: bool = False,
-    page: int = 2,
+    page: int = 1,
     size: int = readings.DEFAULT_PAGE_SIZE,
+    always_total: bool = False,
 ) -> DataFrame:
     """One page of readings, newest first, with the number of all matches. Both dates are included.
 
-    The defaults are an example request; pass None to lift a filter.
+    A page past the end has no row to carry that number. With ``always_total`` it gets one, null in all other columns.
     """
     warehouse = Warehouse.open(spark, data_dir)
     result = readings.readings_page(
@@ -129,6 +173,9 @@ def readings_page(
         size=size,
     )
     log.info("Page %d of size %d, out of %d matching readings", result.number, result.size, result.total_count)
+    if always_total and (result.number - 1) * result.size >= result.total_count:
+        total = spark.range(1).select(F.lit(result.total_count).cast("bigint").alias("total_count"))
+        return result.rows.unionByName(total, allowMissingColumns=True)
     return result.rows
 
 
@@ -137,7 +184,7 @@ def city_snapshot_trend(
     data_dir: str,
     *,
     city_id: int | None = None,
-    as_of: datetime = REPORT_TIME,
+    as_of: datetime | None = None,
     hours: int = 24,
     output: str | None = None,
 ) -> DataFrame:
@@ -145,7 +192,7 @@ def city_snapshot_trend(
 
     A warehouse that has no snapshots yet gets them built first.
     """
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
     if warehouse.read(SNAPSHOT).isEmpty():
         rollups.store_snapshots(warehouse, rollups.hourly_snapshots(*map(warehouse.read, (READING, SENSOR))), as_of)
     snapshots = warehouse.read(SNAPSHOT, since=as_of - hours * HOUR)
@@ -179,17 +226,41 @@ def city_sensors_json(spark: SparkSession, data_dir: str, *, output: str | None
     return documents
 
 
+def city_sensors_json_parts(
+    spark: SparkSession, data_dir: str, *, part_size: int = 1000, output: str | None = None
+) -> DataFrame:
+    """Like ``city_sensors_json``, but in numbered documents of at most ``part_size`` sensors, for large cities."""
+    warehouse = Warehouse.open(spark, data_dir)
+    latest = readings.latest_readings(warehouse.read(READING))
+    parts = stage(fleet.city_document_parts(warehouse.read(CITY), read_fleet(warehouse), latest, part_size))
+    exports.write_lines(parts, "part_json", output or warehouse.new_report_path("city_sensor_parts"))
+    return parts
+
+
 def export_json(
-    spark: SparkSession, data_dir: str, *, view: str = "alert_response", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    view: str = "alert_response",
+    as_of: datetime | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Write one of the four views as camelCase JSON lines, and return the lines as they were written."""
-    views = {job.__name__: job for job in (sensor_status, hourly_trend, city_health_scorecard, alert_response)}
-    if view not in views:
-        raise ValueError(f"view must be one of {', '.join(views)}, not {view!r}.")
+    if view not in _HEADLINES:
+        raise ValueError(f"view must be one of {', '.join(_HEADLINES)}, not {view!r}.")
     output = output or Warehouse.open(spark, data_dir).new_report_path(view)
-    exports.export_json(views[view](spark, data_dir), output)
+    exports.export_json(_views(as_of)[view](spark, data_dir), output)
     return spark.read.text(output).toDF("json_line")
 
 
+def _views(as_of: datetime | None) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        "sensor_status": partial(sensor_status, as_of=as_of),
+        "hourly_trend": hourly_trend,
+        "city_health_scorecard": partial(city_health_scorecard, as_of=as_of),
+        "alert_response": alert_response,
+    }
+
+
 def _alert_response(warehouse: Warehouse) -> DataFrame:
     return alerts.alert_response(*map(warehouse.read, (ALERT, SENSOR, CITY, ALERT_TYPE)))

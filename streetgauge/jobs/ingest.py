@@ -1,7 +1,8 @@
 """Jobs that take in pending device input and operators' requests.
 
-Input is read from the Parquet at ``source``, or else from its table. A backlog is recognised by its ids and
-arrival times as a whole: loading it again adds nothing, but a backlog that merely overlaps it is a new one.
+Input is read from the Parquet at ``source``, or else from its table. A delivery is recognised by its id and its
+arrival time, so a folder can be loaded again whenever it has grown, and only what is new is stored. A redelivery counts
+as new once the input holds more copies of it than have been ingested.
 """
 
 from __future__ import annotations
@@ -12,22 +13,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetgauge.jobs.common import INGEST_TIME
+from streetgauge.jobs.common import clock
 from streetgauge.operators import alerts, audit, ingest
-from streetgauge.operators.ingest import TimeBasis, gateway_arrivals, only_accepted, queue_arrivals
+from streetgauge.operators.ingest import GATEWAY, QUEUE, TimeBasis, only_accepted, queue_arrivals
 from streetgauge.operators.rollups import refresh_touched
 from streetgauge.sources import messages
-from streetgauge.sources.schemas import (
-    BRONZE_MESSAGE,
-    BRONZE_PAYLOAD,
-    BULK_PAYLOAD,
-    QUEUE_MESSAGE,
-    REGISTRY,
-    RESOLVE_REQUEST,
-    SENSOR,
-    SNAPSHOT,
-)
-from streetgauge.sources.table import Batch
+from streetgauge.sources.schemas import BULK_PAYLOAD, QUEUE_MESSAGE, REGISTRY, RESOLVE_REQUEST, SENSOR, SNAPSHOT
 from streetgauge.sources.warehouse import Warehouse
 
 
@@ -55,13 +46,13 @@ def validate_sensors(spark: SparkSession, data_dir: str, *, source: str | None =
 
 
 def touch_sensors(
-    spark: SparkSession, data_dir: str, *, source: str | None = None, as_of: datetime = INGEST_TIME
+    spark: SparkSession, data_dir: str, *, source: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Stamp the sensors that have an acceptable queue message, and return the sensor table."""
     warehouse = Warehouse.open(spark, data_dir)
-    table = warehouse.table(SENSOR)
-    checked = ingest.validate_sensors(queue_arrivals(warehouse.pending(QUEUE_MESSAGE, source)), table.read())
-    table.replace(ingest.touch_sensors(table.read(), only_accepted(checked), as_of))
+    table, sensors = warehouse.table(SENSOR), warehouse.read(SENSOR)
+    checked = ingest.validate_sensors(queue_arrivals(warehouse.pending(QUEUE_MESSAGE, source)), sensors)
+    table.replace(ingest.touch_sensors(sensors, only_accepted(checked), clock(as_of)))
     return table.read().select("sensor_id", "sensor_code", "is_active", "updated_at")
 
 
@@ -70,15 +61,14 @@ def ingest_readings(
     data_dir: str,
     *,
     source: str | None = None,
-    as_of: datetime = INGEST_TIME,
+    as_of: datetime | None = None,
     time_basis: TimeBasis = "event",
     threshold: Decimal | None = None,
 ) -> DataFrame:
     """Store a backlog of queue messages as scored readings and alerts, and return the added readings."""
     warehouse = Warehouse.open(spark, data_dir)
     backlog = warehouse.pending(QUEUE_MESSAGE, source)
-    batch = Batch.of("queue", backlog.drop("body"))
-    entries = ingest.ingest(warehouse, queue_arrivals(backlog, time_basis), batch, as_of, threshold)
+    entries = ingest.load(warehouse, {QUEUE: backlog}, clock(as_of), time_basis, threshold)
     return only_accepted(entries).select(
         "reading_id",
         F.col("source_id").alias("message_id"),
@@ -95,14 +85,13 @@ def bulk_ingest(
     data_dir: str,
     *,
     source: str | None = None,
-    as_of: datetime = INGEST_TIME,
+    as_of: datetime | None = None,
     time_basis: TimeBasis = "event",
 ) -> DataFrame:
     """Store the usable elements of the gateway posts, and return a receipt for each post."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
     payloads = warehouse.pending(BULK_PAYLOAD, source)
-    batch = Batch.of("gateway", payloads.drop("body"))
-    entries = ingest.ingest(warehouse, gateway_arrivals(payloads, time_basis), batch, as_of)
+    entries = ingest.load(warehouse, {GATEWAY: payloads}, as_of, time_basis)
     return ingest.payload_receipts(payloads, entries, as_of)
 
 
@@ -112,33 +101,26 @@ def bronze_to_gold(
     *,
     queue_source: str | None = None,
     gateway_source: str | None = None,
-    as_of: datetime = INGEST_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Run every layer for both inputs, and return the hourly snapshots that gained readings.
 
     Bronze keeps the input as it came, silver holds readings, alerts and dead letters, and gold the hourly and
-    daily rollups. Each layer records the batch, so a restart carries on where the last run stopped.
+    daily rollups. Each layer takes only what it lacks, so a restart carries on where the last run stopped.
     """
-    warehouse = Warehouse.open(spark, data_dir)
-    inputs = {
-        BRONZE_MESSAGE: warehouse.pending(QUEUE_MESSAGE, queue_source),
-        BRONZE_PAYLOAD: warehouse.pending(BULK_PAYLOAD, gateway_source),
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
+    landed = {
+        QUEUE: ingest.land(warehouse, QUEUE, warehouse.pending(QUEUE_MESSAGE, queue_source)),
+        GATEWAY: ingest.land(warehouse, GATEWAY, warehouse.pending(BULK_PAYLOAD, gateway_source)),
     }
-    batch = Batch.of("all-layers", *[rows.drop("body") for rows in inputs.values()])
-    for layout, rows in inputs.items():
-        warehouse.table(layout).append(rows, batch)
-
-    queued, posted = (warehouse.table(layout).read_batch(batch) for layout in inputs)
-    entries = ingest.ingest(warehouse, queue_arrivals(queued).unionByName(gateway_arrivals(posted)), batch, as_of)
-
-    return refresh_touched(warehouse, only_accepted(entries), as_of, batch, daily=True).select(
+    return refresh_touched(warehouse, only_accepted(ingest.load(warehouse, landed, as_of)), as_of).select(
         *SNAPSHOT.key, "new_readings", "avg_value", "min_value", "max_value", "reading_count", "alert_count"
     )
 
 
-def retry_dead_letters(spark: SparkSession, data_dir: str, *, as_of: datetime = INGEST_TIME) -> DataFrame:
+def retry_dead_letters(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Ingest the dead letters of sensors that have since been added or reactivated, and return the readings."""
-    return ingest.retry_dead_letters(Warehouse.open(spark, data_dir), as_of).select(
+    return ingest.retry_dead_letters(Warehouse.open(spark, data_dir), clock(as_of)).select(
         "source", "source_id", "element_index", "sensor_id", "reading_value", "reading_at", "is_anomaly"
     )
 

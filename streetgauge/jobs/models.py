@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from streetgauge.functions.clock import DAY, midnight
-from streetgauge.jobs.common import REPORT_TIME, finished_days
+from streetgauge.jobs.common import clock, finished_days
 from streetgauge.models import baselines, classifiers, profiles, regression
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, EVENT, READING, SENSOR
 from streetgauge.sources.warehouse import Warehouse
@@ -19,10 +19,10 @@ def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_anomalies(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 7
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 7
 ) -> DataFrame:
     """Recent readings judged by what is normal for their sensor at that hour and on that kind of day."""
-    return baselines.seasonal_anomalies(Warehouse.open(spark, data_dir).read(READING), as_of - days * DAY)
+    return baselines.seasonal_anomalies(Warehouse.open(spark, data_dir).read(READING), clock(as_of) - days * DAY)
 
 
 def sensor_drift_detection(
@@ -38,20 +38,20 @@ def sensor_drift_detection(
 
 
 def anomaly_classifier(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 7
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 7
 ) -> DataFrame:
     """An anomaly score for each recent reading, learned from the stored flags of earlier ones."""
-    return classifiers.score_anomalies(Warehouse.open(spark, data_dir).read(READING), as_of - days * DAY)
+    return classifiers.score_anomalies(Warehouse.open(spark, data_dir).read(READING), clock(as_of) - days * DAY)
 
 
-def sla_breach_model(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 7) -> DataFrame:
+def sla_breach_model(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 7) -> DataFrame:
     """For each recent alert, the probability at its raise that resolving it takes over 30 minutes."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return classifiers.predict_sla_breaches(*map(warehouse.read, (ALERT, ALERT_TYPE, SENSOR)), as_of - days * DAY)
+    warehouse, since = Warehouse.open(spark, data_dir), clock(as_of) - days * DAY
+    return classifiers.predict_sla_breaches(*map(warehouse.read, (ALERT, ALERT_TYPE, SENSOR)), since)
 
 
 def hourly_forecast(
-    spark: SparkSession, data_dir: str, *, day: date | None = None, as_of: datetime = REPORT_TIME
+    spark: SparkSession, data_dir: str, *, day: date | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """The hourly means of ``day`` per city and type, forecast from all days before it.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetgauge.functions.clock import DAY, HOUR, midnight
 from streetgauge.functions.health import STALE_AFTER
-from streetgauge.jobs.common import REPORT_TIME, finished_days, read_fleet
+from streetgauge.jobs.common import clock, finished_days, read_fleet
 from streetgauge.operators import alerts, cities, fleet, readings, sketches, status, trends
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, CITY, COUNTRY, READING, SENSOR, SENSOR_TYPE
 from streetgauge.sources.warehouse import Warehouse
@@ -24,10 +24,10 @@ def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.scan_readings(warehouse.read(READING), read_fleet(warehouse))
 
 
-def reading_context(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, hours: int = 24) -> DataFrame:
+def reading_context(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, hours: int = 24) -> DataFrame:
     """Each recent reading with its neighbours, rolling statistics, trend and z-score."""
     warehouse = Warehouse.open(spark, data_dir)
-    return readings.reading_context(warehouse.read(READING, since=as_of - hours * HOUR), read_fleet(warehouse))
+    return readings.reading_context(warehouse.read(READING, since=clock(as_of) - hours * HOUR), read_fleet(warehouse))
 
 
 def sensor_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def sensor_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.sensor_hierarchy(warehouse.read(COUNTRY), warehouse.read(CITY), read_fleet(warehouse))
 
 
-def sensor_uptime(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 30) -> DataFrame:
+def sensor_uptime(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 30) -> DataFrame:
     """The share of each day during which each active sensor was not stale."""
     warehouse = Warehouse.open(spark, data_dir)
     first, last = finished_days(as_of, days)
@@ -45,21 +45,21 @@ def sensor_uptime(spark: SparkSession, data_dir: str, *, as_of: datetime = REPOR
 
 
 def top_anomalous_sensors(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 7, top: int = 3
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 7, top: int = 3
 ) -> DataFrame:
     """The sensors with the highest anomaly rates in each city."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return cities.top_anomalous_sensors(warehouse.read(READING, since=as_of - days * DAY), read_fleet(warehouse), top)
+    warehouse, since = Warehouse.open(spark, data_dir), clock(as_of) - days * DAY
+    return cities.top_anomalous_sensors(warehouse.read(READING, since=since), read_fleet(warehouse), top)
 
 
-def city_type_rollup(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 7) -> DataFrame:
+def city_type_rollup(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 7) -> DataFrame:
     """Readings and anomalies per city and type, with city subtotals and a grand total."""
     warehouse = Warehouse.open(spark, data_dir)
-    return cities.city_type_rollup(warehouse.read(READING, since=as_of - days * DAY), read_fleet(warehouse))
+    return cities.city_type_rollup(warehouse.read(READING, since=clock(as_of) - days * DAY), read_fleet(warehouse))
 
 
 def daily_health_history(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Every city's health score, rank and change for each day."""
     warehouse = Warehouse.open(spark, data_dir)
@@ -75,18 +75,18 @@ def daily_health_history(
 
 
 def traffic_heatmap(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 30, type_code: str = "TRAFFIC"
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 30, type_code: str = "TRAFFIC"
 ) -> DataFrame:
     """Each city's traffic by weekday and hour, with the peak periods marked."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return trends.traffic_heatmap(warehouse.read(READING, since=as_of - days * DAY), read_fleet(warehouse), type_code)
+    warehouse, since = Warehouse.open(spark, data_dir), clock(as_of) - days * DAY
+    return trends.traffic_heatmap(warehouse.read(READING, since=since), read_fleet(warehouse), type_code)
 
 
 def hourly_trend_by_clock(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """A gap-free hourly series per city and type, with a rolling mean and day change over clock time."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
     period = warehouse.read(READING, since=as_of - days * DAY, until=as_of)
     return trends.hourly_trend_by_clock(period, warehouse.read(SENSOR))
 
@@ -97,10 +97,10 @@ def traffic_air_correlation(spark: SparkSession, data_dir: str, *, max_lag_hours
     return trends.traffic_air_correlation(*map(warehouse.read, (READING, SENSOR, SENSOR_TYPE)), max_lag_hours)
 
 
-def sla_compliance(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 30) -> DataFrame:
+def sla_compliance(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 30) -> DataFrame:
     """How quickly alerts were resolved, per city and alert type."""
     warehouse = Warehouse.open(spark, data_dir)
-    recent = warehouse.read(ALERT, since=as_of - days * DAY)
+    recent = warehouse.read(ALERT, since=clock(as_of) - days * DAY)
     return alerts.sla_compliance(recent, *map(warehouse.read, (SENSOR, CITY, ALERT_TYPE)))
 
 
@@ -111,10 +111,10 @@ def alert_reading_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_alert_backlog(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """How many alerts were open and overdue in each city at every hour."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
     return alerts.open_alert_backlog(warehouse.read(ALERT), warehouse.read(SENSOR), as_of - days * DAY, as_of)
 
 

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from streetgauge.functions.clock import DAY, HOUR, midnight, top_of_hour
-from streetgauge.jobs.common import REPORT_TIME, finished_days
+from streetgauge.jobs.common import clock, finished_days
 from streetgauge.operators import rollups
 from streetgauge.sources.schemas import DAILY_SUMMARY, READING, SENSOR, SNAPSHOT
 from streetgauge.sources.warehouse import Warehouse
@@ -34,22 +34,23 @@ def refresh_hourly_snapshot(
     sensor_type_id: int | None = None,
     hour: datetime | None = None,
     later_hours: bool = False,
-    as_of: datetime = REPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Upsert the snapshots of one city, type and hour, and return the table. None stands for all.
 
     ``hour`` may be any instant within the hour. With ``later_hours`` the refresh runs on from there.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    rollups.store_snapshots(warehouse, _snapshots(warehouse, city_id, sensor_type_id, hour, later_hours), as_of)
+    snapshots = _snapshots(warehouse, city_id, sensor_type_id, hour, later_hours)
+    rollups.store_snapshots(warehouse, snapshots, clock(as_of))
     return warehouse.read(SNAPSHOT).drop("value_sum")
 
 
 def backfill_snapshots(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, hours: int = 24
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, hours: int = 24
 ) -> DataFrame:
     """Upsert the last ``hours`` snapshots of each city and type with an active sensor, and return the table."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
     until = top_of_hour(as_of) + HOUR
     readings = warehouse.read(READING, since=until - hours * HOUR, until=until)
     sensors = rollups.in_active_pairs(warehouse.read(SENSOR))
@@ -64,7 +65,7 @@ def daily_summary(
     city_id: int | None = None,
     day: date | None = None,
     all_days: bool = False,
-    as_of: datetime = REPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The daily rollup of ``day``, by default yesterday, computed from the readings without storing it."""
     return _summaries(Warehouse.open(spark, data_dir), city_id, day, all_days, as_of)
@@ -77,10 +78,10 @@ def refresh_daily_summary(
     city_id: int | None = None,
     day: date | None = None,
     all_days: bool = False,
-    as_of: datetime = REPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Upsert the summaries of ``day``, by default yesterday, and return the table."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
     rollups.store_summaries(warehouse, _summaries(warehouse, city_id, day, all_days, as_of), as_of)
     return warehouse.read(DAILY_SUMMARY)
 
@@ -94,7 +95,7 @@ def _snapshots(
 
 
 def _summaries(
-    warehouse: Warehouse, city_id: int | None, day: date | None, all_days: bool, as_of: datetime
+    warehouse: Warehouse, city_id: int | None, day: date | None, all_days: bool, as_of: datetime | None
 ) -> DataFrame:
     start = midnight(day or finished_days(as_of, 1)[0])
     readings = warehouse.read(READING) if all_days else warehouse.read(READING, since=start, until=start + DAY)

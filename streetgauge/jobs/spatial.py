@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streetgauge.functions.clock import MINUTE
-from streetgauge.operators import spatial
+from streetgauge.functions.text import is_code
+from streetgauge.operators import maps, spatial
+from streetgauge.operators.fleet import with_type
 from streetgauge.operators.spatial import NEARBY_M, SIMULTANEOUS
-from streetgauge.sources.schemas import ALERT, READING, SENSOR
+from streetgauge.sources.schemas import ALERT, READING, SENSOR, SENSOR_TYPE
 from streetgauge.sources.warehouse import Warehouse
 
 
@@ -35,3 +37,13 @@ def anomaly_corroboration(
     """For each flagged reading, how many neighbours saw something too. None points to a device fault."""
     warehouse = Warehouse.open(spark, data_dir)
     return spatial.anomaly_corroboration(warehouse.read(READING), warehouse.read(SENSOR), metres, minutes * MINUTE)
+
+
+def air_quality_map(
+    spark: SparkSession, data_dir: str, *, metres: float = 2_000.0, cells_per_degree: int = 100
+) -> DataFrame:
+    """Each day's air quality, estimated for every grid cell within ``metres`` of a sensor."""
+    warehouse = Warehouse.open(spark, data_dir)
+    sensors = with_type(warehouse.read(SENSOR), warehouse.read(SENSOR_TYPE))
+    air_sensors = sensors.where(is_code("sensor_type", "AIR_QUALITY"))
+    return maps.daily_map(warehouse.read(READING), air_sensors, metres, cells_per_degree)

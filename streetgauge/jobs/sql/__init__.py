@@ -1,4 +1,4 @@
-"""What each job returns with its default arguments, stated independently in DuckDB SQL.
+"""What each job returns with its defaults, or as ``streetgauge.examples`` calls it, stated independently in DuckDB SQL.
 
 The statements are written for clarity, not speed, and the tests compare the jobs with them. ``${name}`` in a
 statement stands for the statement in ``name.sql``.

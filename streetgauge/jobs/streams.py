@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streetgauge.jobs.common import REPORT_TIME
+from streetgauge.jobs.common import clock
+from streetgauge.operators.ingest import QUEUE, first_attempts
 from streetgauge.operators.status import with_status
 from streetgauge.sources.schemas import (
     ALERT,
@@ -48,11 +49,10 @@ def stream_ingest(
     if inbox:
         _follow(queue.start_ingest, warehouse, [QUEUE_MESSAGE], inbox, every_seconds)
     else:
-        replay(warehouse.read(QUEUE_MESSAGE), "enqueued_at", queue.start_ingest, warehouse, steps)
+        replay(queue.start_ingest, warehouse, steps, enqueued_at=warehouse.read(QUEUE_MESSAGE))
     accepted = F.col("outcome") == "accepted"
     return (
-        warehouse.read(INGEST_LOG)
-        .where(F.col("source") == "queue")
+        first_attempts(warehouse.read(INGEST_LOG), QUEUE)
         .withColumns({name: F.when(accepted, F.col(name)) for name in ("reading_value", "reading_at")})
         .withColumnRenamed("source_id", "message_id")
         .select("message_id", "outcome", "sensor_id", "reading_value", "reading_at", "is_anomaly", "threshold_value")
@@ -95,12 +95,13 @@ def stream_sensor_status(
     *,
     inbox: str | None = None,
     every_seconds: float | None = None,
-    as_of: datetime = REPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Keep each sensor's latest reading current, and return the status board that it gives at ``as_of``."""
     warehouse = Warehouse.open(spark, data_dir)
     _follow(live_tables.start_latest_readings, warehouse, [READING], inbox, every_seconds)
-    board = with_status(*map(warehouse.read, (SENSOR, live_tables.LATEST_READING, ALERT)), as_of)
+    latest = live_tables.read_latest_readings(warehouse)
+    board = with_status(warehouse.read(SENSOR), latest, warehouse.read(ALERT), clock(as_of))
     return board.select(
         "sensor_id", "latest_reading_id", "latest_value", "last_reading_at", "active_alerts", "sensor_status"
     )
@@ -122,17 +123,17 @@ def stream_offline_alerts(
     inbox: str | None = None,
     every_seconds: float | None = None,
     steps: int = REPLAY_STEPS,
-    as_of: datetime = REPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Raise and close an alert for every silence of an active sensor. A replay's clock stops at ``as_of``."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
     if inbox:
         _follow(offline.start_offline_alerts, warehouse, [READING], inbox, every_seconds)
     else:
         history = warehouse.read(READING, until=as_of + datetime.resolution).select("sensor_id", "reading_at")
-        replay(history, "reading_at", offline.start_offline_alerts, warehouse, steps)
+        replay(offline.start_offline_alerts, warehouse, steps, reading_at=history)
         offline.advance_clock(warehouse, as_of)
-    return warehouse.read(offline.OFFLINE_ALERT)
+    return offline.read_offline_alerts(warehouse)
 
 
 def stream_alert_storms(
@@ -148,7 +149,7 @@ def stream_alert_storms(
     if inbox:
         _follow(storms.start_alert_storms, warehouse, [ALERT], inbox, every_seconds)
     else:
-        replay(warehouse.read(ALERT).drop("notes"), "alert_raised_at", storms.start_alert_storms, warehouse, steps)
+        replay(storms.start_alert_storms, warehouse, steps, alert_raised_at=warehouse.read(ALERT).drop("notes"))
     return storms.read_storms(warehouse)
 
 
@@ -163,11 +164,10 @@ def stream_alert_recovery(
     """Find out for each alert whether its sensor returned to normal within two hours."""
     warehouse = Warehouse.open(spark, data_dir)
     if inbox:
-        both = recovery.alerts_and_readings(*_inputs(warehouse, [ALERT, READING], inbox))
-        recovery.start_alert_recovery(both, warehouse, _feed(inbox, every_seconds)).awaitTermination()
+        _follow(recovery.start_alert_recovery, warehouse, [ALERT, READING], inbox, every_seconds)
     else:
-        both = recovery.alerts_and_readings(warehouse.read(ALERT), warehouse.read(READING))
-        replay(both, "at", recovery.start_alert_recovery, warehouse, steps)
+        alerts, readings = warehouse.read(ALERT).drop("notes"), warehouse.read(READING).drop("raw_payload")
+        replay(recovery.start_alert_recovery, warehouse, steps, alert_raised_at=alerts, reading_at=readings)
     return recovery.read_recoveries(warehouse)
 
 

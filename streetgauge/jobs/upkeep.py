@@ -1,4 +1,4 @@
-"""Jobs that audit and tidy the stored tables."""
+"""Jobs that fill, audit and tidy the stored tables."""
 
 from __future__ import annotations
 
@@ -7,13 +7,37 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from streetgauge.functions.clock import DAY
-from streetgauge.jobs.common import RETENTION_TIME
-from streetgauge.operators import audit, registry, upkeep
+from streetgauge.jobs import rollups
+from streetgauge.jobs.common import clock
+from streetgauge.operators import audit, loading, registration, registry, upkeep
 from streetgauge.operators.upkeep import RETENTION_DAYS
+from streetgauge.plans.staging import scratch_path
 from streetgauge.sources.schemas import CITY, EVENT, REGISTRY, SENSOR, SENSOR_TYPE
 from streetgauge.sources.warehouse import Warehouse
 
 
+def load_warehouse(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Copy the relational tables into a new warehouse at ``target``, setting aside the rows that break a constraint.
+
+    The last day's snapshots are filled too. Returns the number of rows and the sum of their ids per table and outcome.
+    Without a target this is a dry run. After a failure, run it again with the same target.
+    """
+    root = Warehouse(spark, target or scratch_path(spark, "warehouse"), {}).reopenable_root()
+    outcomes = loading.load_tables(Warehouse.open(spark, data_dir), Warehouse.open(spark, root))
+    rollups.backfill_snapshots(spark, root, as_of=as_of)
+    return outcomes
+
+
+def register_sensors(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
+    """Add the registry's new devices to the sensor table, and reactivate, retire or move the known ones.
+
+    Returns each document's outcome with its sensor as it is afterwards.
+    """
+    return registration.register_sensors(Warehouse.open(spark, data_dir), clock(as_of))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each key, uniqueness, reference, not-null and range rule of the relational tables."""
     warehouse = Warehouse.open(spark, data_dir)
@@ -27,19 +51,20 @@ def reconcile_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_events(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = RETENTION_TIME, days: int = RETENTION_DAYS
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = RETENTION_DAYS
 ) -> DataFrame:
     """Remove the events that are over ``days`` old, and return what each date lost and kept."""
     events = Warehouse.open(spark, data_dir).table(EVENT)
     before = events.read()
-    upkeep.expire(events, as_of - days * DAY)
+    upkeep.expire(events, clock(as_of) - days * DAY)
     return upkeep.retention_report(before, events.read())
 
 
 def archive_cold_events(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = RETENTION_TIME, days: int = RETENTION_DAYS
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = RETENTION_DAYS
 ) -> DataFrame:
     """Move the events that are over ``days`` old into the reading table, and return what became of each."""
+    as_of = clock(as_of)
     return upkeep.archive_cold_events(Warehouse.open(spark, data_dir), as_of - days * DAY, as_of)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -31,6 +31,17 @@ class Constraints:
     references: Mapping[str, Layout] = field(default_factory=dict)
     ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
+    @property
+    def primary_key(self) -> str:
+        return next(iter(self.layout.types))
+
+    def has_forbidden_null(self) -> Column:
+        return _any_null(name for name in self.layout.types if name not in self.nullable)
+
+    def compared(self, names: Iterable[str]) -> list[Column]:
+        """The columns in the form in which they must be unique."""
+        return [code_key(name) if self.layout.types[name] == "string" else F.col(name) for name in names]
+
 
 CONSTRAINTS = (
     Constraints(schemas.COUNTRY, unique=("country_code",)),
@@ -130,19 +141,13 @@ def ingest_quality(messages: DataFrame) -> DataFrame:
 
 def _rules_within(rules: Constraints) -> dict[tuple[str, str], Column]:
     """The rules that need no other table, as aggregates of one scan."""
-    types = rules.layout.types
 
-    def any_null(names) -> Column:
-        return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
+    def repeats(names: Iterable[str]) -> Column:
+        return F.count_if(~_any_null(names)) - F.count_distinct(*rules.compared(names))
 
-    def repeats(names) -> Column:
-        values = [code_key(name) if types[name] == "string" else F.col(name) for name in names]
-        return F.count_if(~any_null(names)) - F.count_distinct(*values)
-
-    primary_key = next(iter(types))
     counts = {
-        ("primary_key", primary_key): repeats([primary_key]),
-        ("not_null", "*"): F.count_if(any_null(name for name in types if name not in rules.nullable)),
+        ("primary_key", rules.primary_key): repeats([rules.primary_key]),
+        ("not_null", "*"): F.count_if(rules.has_forbidden_null()),
     }
     if rules.unique:
         counts["unique", rules.unique[0]] = repeats(rules.unique)
@@ -151,6 +156,10 @@ def _rules_within(rules: Constraints) -> dict[tuple[str, str], Column]:
     return counts
 
 
+def _any_null(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
+
+
 def _violations(layout: Layout, rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
     findings = [
         F.struct(

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.functions.clock import ISO_TIMES
 from streetgauge.functions.text import code_key
+from streetgauge.plans.joins import attach
 from streetgauge.plans.lists import joined_in_order
+from streetgauge.plans.running import running_totals
 from streetgauge.plans.staging import stage
 
 PATH_SEPARATOR = " > "
 LONGEST_PATH = 500
 
+_JSON = {**ISO_TIMES, "ignoreNullFields": "true"}
+
 
 def with_type(sensors: DataFrame, sensor_types: DataFrame, how: str = "inner") -> DataFrame:
     """Add the type's code, as ``sensor_type``, and its ``unit`` to anything with a ``sensor_type_id``."""
@@ -60,31 +64,73 @@ def sensor_hierarchy(countries: DataFrame, cities: DataFrame, fleet: DataFrame)
 
 def city_documents(cities: DataFrame, fleet: DataFrame, latest: DataFrame) -> DataFrame:
     """One JSON document per city with its active sensors, in id order, and their latest readings."""
+    listed = _listed_sensors(fleet, latest)
+    lists = joined_in_order(listed, ["city_id"], "sensor_id", F.to_json(_sensor_object(), _JSON), ",", "sensors")
+    counts = listed.groupBy("city_id").agg(*_counts(), F.max("last_reading_at").alias("newest_reading_at"))
+    city_json = F.to_json(F.struct(*_city_members()))
+    sensors_member = F.concat(F.lit(',"Sensors":['), "sensors", F.lit("]"))
+    before_closing_brace = F.overlay(city_json, sensors_member, F.length(city_json), 0)
+    return (
+        cities.join(counts, "city_id", "left")
+        .join(lists, "city_id", "left")
+        .fillna(0, ["sensor_count", "reporting_count"])
+        .select(*counts.columns, F.coalesce(before_closing_brace, city_json).alias("city_json"))
+    )
+
+
+def city_document_parts(cities: DataFrame, fleet: DataFrame, latest: DataFrame, part_size: int) -> DataFrame:
+    """``city_documents`` cut into numbered parts of ``part_size`` sensors, so that no task holds a whole city.
+
+    A city without active sensors has one part.
+    """
+    if part_size < 1:
+        raise ValueError("A part must have room for a sensor.")
+    listed = _listed_sensors(fleet, latest)
+
+    def parts_for(sensors: Column) -> Column:
+        return F.call_function("div", sensors + (part_size - 1), F.lit(part_size)).cast("int")
+
+    numbered = running_totals(listed, ["city_id"], ["sensor_id"], {"number": F.lit(1)})
+    parts = numbered.groupBy("city_id", parts_for(F.col("number")).alias("part_number")).agg(
+        *_counts(),
+        F.min("sensor_id").alias("first_sensor_id"),
+        F.max("sensor_id").alias("last_sensor_id"),
+        F.max("last_reading_at").alias("newest_reading_at"),
+        F.sort_array(F.collect_list(_sensor_object())).alias("Sensors"),
+    )
+    part_counts = listed.groupBy("city_id").agg(parts_for(F.count("*")).alias("part_count"))
+    numbers = [F.col("part_number").alias("PartNumber"), F.col("part_count").alias("PartCount")]
+    # Spark can split a large city's parts between tasks in an inner join, but not on the right of an outer one.
+    return (
+        attach(parts, cities.join(part_counts, "city_id"), "city_id")
+        .unionByName(cities.join(part_counts, "city_id", "left_anti"), allowMissingColumns=True)
+        .fillna({"part_number": 1, "part_count": 1, "sensor_count": 0, "reporting_count": 0})
+        .withColumn("part_json", F.to_json(F.struct(*_city_members(), *numbers, "Sensors"), _JSON))
+        .select("city_id", "part_number", "part_count", *parts.columns[2:-1], "part_json")
+    )
+
+
+def _listed_sensors(fleet: DataFrame, latest: DataFrame) -> DataFrame:
+    return stage(fleet.where("is_active").join(latest, "sensor_id", "left"))
+
+
+def _counts() -> list[Column]:
+    return [F.count("*").alias("sensor_count"), F.count("last_reading_at").alias("reporting_count")]
+
+
+def _city_members() -> list[Column]:
+    return [F.col("city_id").alias("CityID"), F.col("city_name").alias("CityName")]
+
+
+def _sensor_object() -> Column:
     reading = F.struct(
         F.col("latest_value").alias("ReadingValue"),
         F.col("last_reading_at").alias("ReadingAt"),
         F.col("latest_is_anomaly").alias("IsAnomaly"),
     )
-    sensor = F.struct(
+    return F.struct(
         F.col("sensor_id").alias("SensorID"),
         F.col("sensor_code").alias("SensorCode"),
         F.col("sensor_type").alias("SensorType"),
         F.when(F.col("last_reading_at").isNotNull(), reading).alias("LatestReading"),
     )
-    listed = stage(fleet.where("is_active").join(latest, "sensor_id", "left"))
-    sensor_json = F.to_json(sensor, {**ISO_TIMES, "ignoreNullFields": "true"})
-    lists = joined_in_order(listed, ["city_id"], "sensor_id", sensor_json, ",", "sensors")
-    counts = listed.groupBy("city_id").agg(
-        F.count("*").alias("sensor_count"),
-        F.count("last_reading_at").alias("reporting_count"),
-        F.max("last_reading_at").alias("newest_reading_at"),
-    )
-    city_json = F.to_json(F.struct(F.col("city_id").alias("CityID"), F.col("city_name").alias("CityName")))
-    sensors_member = F.concat(F.lit(',"Sensors":['), "sensors", F.lit("]"))
-    before_closing_brace = F.overlay(city_json, sensors_member, F.length(city_json), 0)
-    return (
-        cities.join(counts, "city_id", "left")
-        .join(lists, "city_id", "left")
-        .fillna(0, ["sensor_count", "reporting_count"])
-        .select(*counts.columns, F.coalesce(before_closing_brace, city_json).alias("city_json"))
-    )

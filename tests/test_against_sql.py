@@ -4,12 +4,13 @@ from importlib import resources
 
 import pytest
 
+from streetgauge import examples
 from streetgauge.cli import all_jobs
 from streetgauge.jobs import sql
 from streetgauge.sources.schemas import EXPORTED
 from tests.support import assert_same_rows, run_sql, write_export
 
-JOBS = all_jobs()
+JOBS = {name: getattr(examples, name, job) for name, job in all_jobs().items()}
 STATEMENTS = {name: name for name in JOBS if resources.files(sql).joinpath(f"{name}.sql").is_file()}
 STATEMENTS["stream_hourly_snapshot"] = "hourly_snapshot"
 
@@ -18,11 +19,15 @@ FREE_COLUMNS = {
     "ingest_readings": ["reading_id"],
     "sensor_status_lookup": ["json_line"],
     "city_sensors_json": ["city_json"],
+    "city_sensors_json_parts": ["part_json"],
+    "register_sensors": ["sensor_id"],
 }
 
 # The jobs that look at their data before they finish their plan, and so can trip over having none.
 EAGER_JOBS = [
     "bronze_to_gold",
+    "load_warehouse",
+    "register_sensors",
     "archive_cold_events",
     "readings_page",
     "sensor_performance",

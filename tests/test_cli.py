@@ -14,7 +14,8 @@ def shared_session(spark, monkeypatch):
 def test_jobs_run_on_a_new_warehouse_with_typed_options(spark, export, tmp_path, capsys):
     root, saved = str(tmp_path / "warehouse"), str(tmp_path / "saved")
     cli.main(["init", root, "--export", export(sensor_reading=series(10, 20, 30))])
-    cli.main(["refresh_hourly_snapshot", root, "--hour", "2024-01-30T04:30+02:00", "--later-hours"])
+    later_hours = ["--hour", "2024-01-30T04:30+02:00", "--later-hours"]
+    cli.main(["refresh_hourly_snapshot", root, *later_hours, "--as-of", "2024-01-31"])
     assert "30.0000" in capsys.readouterr().out
 
     cli.main(["refresh_hourly_snapshot", root, "--hour", "2024-01-30T03:00", "--as-of", "2024-02-02", "--save", saved])
@@ -23,7 +24,7 @@ def test_jobs_run_on_a_new_warehouse_with_typed_options(spark, export, tmp_path,
     assert capsys.readouterr().out.splitlines()[0].endswith("day=2024-01-30")
 
 
-def test_the_word_none_lifts_a_default_filter(export, capsys):
+def test_the_word_none_stands_for_no_filter(export, capsys):
     folder = export(sensor=[{"sensor_type_id": 3}], sensor_reading=series(77))
     cli.main(["readings_page", folder, "--type-code", "none", "--page", "1"])
     assert "77.0000" in capsys.readouterr().out

@@ -4,6 +4,8 @@ import json
 
 import pytest
 
+from streetgauge import examples
+from streetgauge.examples import REPORT_TIME
 from streetgauge.functions.clock import ISO_TIMES
 from streetgauge.jobs import documents
 from streetgauge.sources.documents import load_documents
@@ -49,7 +51,7 @@ def test_hourly_event_means_round_halves_to_even_and_skip_what_is_not_finite(spa
     events = [
         {"metadata": {"city": city}, "event_value": value} for city, (group, _) in groups.items() for value in group
     ]
-    means = values(documents.event_hourly_stats(spark, export(sensor_events=events)), "avg_value")
+    means = values(examples.event_hourly_stats(spark, export(sensor_events=events)), "avg_value")
     assert means == [mean for _, mean in groups.values()]
 
 
@@ -58,7 +60,7 @@ def test_the_facet_document_has_four_sorted_arrays(spark, export, tmp_path):
         {"event_value": value, "metadata": {"city": city, "type": city}, "is_anomaly": city == "A"}
         for value, city in zip([-1, 0, 50, 499.99, 500, None, 100], "ABBBBBA", strict=True)
     ]
-    documents.event_facets(spark, export(sensor_events=events), output=str(tmp_path / "some"))
+    documents.event_facets(spark, export(sensor_events=events), output=str(tmp_path / "some"), as_of=REPORT_TIME)
     [document] = read_lines(tmp_path / "some")
     assert [entry["city"] for entry in document["by_city"]] == ["B", "A"]
     assert [entry["type"] for entry in document["by_type"]] == ["A", "B"]
@@ -71,17 +73,17 @@ def test_the_facet_document_has_four_sorted_arrays(spark, export, tmp_path):
     ]
     assert [entry["event_count"] for entry in document["summary"]] == [7]
 
-    documents.event_facets(spark, export(), output=str(tmp_path / "none"))
+    documents.event_facets(spark, export(), output=str(tmp_path / "none"), as_of=REPORT_TIME)
     assert read_lines(tmp_path / "none") == [dict.fromkeys(document, [])]
 
 
 @pytest.mark.parametrize(
     ("job", "columns", "descending"),
     [
-        (documents.filter_events, ["event_at"], True),
+        (examples.filter_events, ["event_at"], True),
         (documents.enrich_anomalies, ["event_at"], True),
-        (documents.search_sensors, ["score"], True),
-        (documents.sensors_near, ["distance_km"], False),
+        (examples.search_sensors, ["score"], True),
+        (examples.sensors_near, ["distance_km"], False),
         (documents.active_sensors, ["city_name", "sensor_code"], False),
     ],
 )

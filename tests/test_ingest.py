@@ -1,15 +1,20 @@
 """What the ingest jobs leave in the warehouse, also after a failure. All message bodies are made up."""
 
 import json
+from contextlib import nullcontext
+from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from streetgauge.examples import INGEST_TIME
+from streetgauge.examples import REPORT_TIME
 from streetgauge.functions.decimals import LARGEST_MEASUREMENT
 from streetgauge.jobs import ingest
-from streetgauge.jobs.common import INGEST_TIME
 from streetgauge.sources import schemas
-from streetgauge.sources.schemas import ALERT, DEAD_LETTER, QUEUE_MESSAGE, READING, REJECTED_REQUEST, SENSOR
+from streetgauge.sources.schemas import ALERT, BULK_PAYLOAD, DEAD_LETTER, QUEUE_MESSAGE, READING, SENSOR
+from streetgauge.sources.table import FOLDERS_PER_WRITE
 from tests.support import at, deliver, frame, message, outage_at, records, series, values
 
 SENSORS = [{}, {"is_active": False}, {}]
@@ -30,7 +35,7 @@ def test_a_backlog_becomes_readings_alerts_and_dead_letters_once(spark, export,
     warehouse = warehouse_on(
         export(sensor=SENSORS, sensor_reading=series(10, 12, 14), alert=[{}], queue_messages=MESSAGES)
     )
-    [added] = records(ingest.ingest_readings(spark, warehouse.root))
+    [added] = records(ingest.ingest_readings(spark, warehouse.root, as_of=INGEST_TIME))
     assert records(ingest.ingest_readings(spark, warehouse.root)) == [added]
 
     *old, new = records(warehouse.read(READING).orderBy("reading_id"))
@@ -107,7 +112,7 @@ def test_a_post_with_bad_elements_is_stored_in_part(spark, export, warehouse_on)
 
 def test_by_arrival_later_elements_of_a_post_see_earlier_ones(spark, export):
     folder = export(bulk_payloads=[post(*[{"value": value} for value in (10, 12, 14, 19)])])
-    assert values(ingest.bulk_ingest(spark, folder, time_basis="arrival"), "anomaly_count") == [1]
+    assert values(ingest.bulk_ingest(spark, folder, time_basis="arrival", as_of=REPORT_TIME), "anomaly_count") == [1]
 
 
 def test_all_layers_recover_from_a_failure_at_each_write(spark, export, warehouse_on):
@@ -115,7 +120,7 @@ def test_all_layers_recover_from_a_failure_at_each_write(spark, export, warehous
         sensor=SENSORS, sensor_reading=series(10, 12, 14), queue_messages=MESSAGES, bulk_payloads=[post({})]
     )
     clean, troubled = warehouse_on(folder), warehouse_on(folder)
-    expected = records(ingest.bronze_to_gold(spark, clean.root).orderBy("snapshot_hour"))
+    expected = records(ingest.bronze_to_gold(spark, clean.root, as_of=INGEST_TIME).orderBy("snapshot_hour"))
     assert [
         (row["new_readings"], row["reading_count"], row["alert_count"]) for row in expected
     ] == [(1, 2, 1), (1, 1, 0)]
@@ -123,8 +128,8 @@ def test_all_layers_recover_from_a_failure_at_each_write(spark, export, warehous
     failing = [schemas.BRONZE_PAYLOAD, schemas.INGEST_LOG, ALERT, schemas.SNAPSHOT, schemas.DAILY_SUMMARY]
     for layout in failing:
         with outage_at(layout.name):
-            ingest.bronze_to_gold(spark, troubled.root)
-    assert records(ingest.bronze_to_gold(spark, troubled.root).orderBy("snapshot_hour")) == expected
+            ingest.bronze_to_gold(spark, troubled.root, as_of=INGEST_TIME)
+    assert records(ingest.bronze_to_gold(spark, troubled.root, as_of=INGEST_TIME).orderBy("snapshot_hour")) == expected
 
     def contents(warehouse, layout):
         rows = warehouse.read(layout).drop("reading_id", "alert_id", "snapshot_id", "summary_id")
@@ -148,6 +153,75 @@ def test_dead_letters_are_ingested_once_their_sensor_is_active(spark, export, wa
     assert values(warehouse.read(DEAD_LETTER), "reason", by="source_id") == ["unknown_sensor", "malformed"]
 
 
+@pytest.mark.parametrize("failing", [READING, DEAD_LETTER], ids=lambda layout: layout.name)
+def test_an_interrupted_retry_is_not_doubled_when_another_sensor_comes_back(spark, export, warehouse_on, failing):
+    letters = [message(1, code="S1"), message(2, code="S2")]
+    warehouse = warehouse_on(export(sensor=[{"is_active": False}] * 2, queue_messages=letters))
+    ingest.ingest_readings(spark, warehouse.root)
+    warehouse.table(SENSOR).replace(frame(spark, SENSOR, [{}, {"is_active": False}]))
+    with outage_at(failing.name):
+        ingest.retry_dead_letters(spark, warehouse.root)
+    warehouse.table(SENSOR).replace(frame(spark, SENSOR, [{}, {}]))
+
+    assert values(ingest.retry_dead_letters(spark, warehouse.root), "sensor_id", by="sensor_id") == [1, 2]
+    assert values(warehouse.read(READING), "reading_value", by="sensor_id") == [1, 2]
+    assert warehouse.read(DEAD_LETTER).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "failing"),
+    [
+        (ingest.ingest_readings, [schemas.INGEST_LOG, READING, DEAD_LETTER]),
+        (ingest.bulk_ingest, [ALERT, schemas.SENSOR_TOUCH]),
+        (ingest.bronze_to_gold, [schemas.BRONZE_PAYLOAD, READING, schemas.DAILY_SUMMARY]),
+    ],
+)
+def test_a_backlog_that_grows_between_failed_runs_is_stored_once(spark, export, warehouse_on, tmp_path, job, failing):
+    warehouse, sent = warehouse_on(export()), []
+    for number, layout in enumerate([*failing, None], 1):
+        # Each run finds one new message, a redelivery of the first, and a new post of two elements.
+        new = [{**message(value), "message_id": value} for value in (number, 1)]
+        queue = deliver(tmp_path, QUEUE_MESSAGE, new)
+        gateway = deliver(tmp_path, BULK_PAYLOAD, [{**post(*[{"value": -number}] * 2), "payload_id": number}])
+        sources, added = {
+            ingest.ingest_readings: ({"source": queue}, [number, 1]),
+            ingest.bulk_ingest: ({"source": gateway}, [-number] * 2),
+            ingest.bronze_to_gold: ({"queue_source": queue, "gateway_source": gateway}, [number, 1, -number, -number]),
+        }[job]
+        sent += added
+        with outage_at(layout.name) if layout else nullcontext():
+            result = job(spark, warehouse.root, **sources)
+
+    assert values(warehouse.read(READING), "reading_value", by="reading_value") == sorted(sent)
+    if job is ingest.bronze_to_gold:
+        assert values(result, "new_readings", "reading_count") == [(len(sent), len(sent))]
+        assert values(warehouse.read(schemas.DAILY_SUMMARY), "total_readings") == [len(sent)]
+        assert warehouse.read(schemas.BRONZE_MESSAGE).count() == 2 * warehouse.read(schemas.BRONZE_PAYLOAD).count() == 8
+    elif job is ingest.bulk_ingest:
+        assert values(result, "success_count") == [2, 2, 2]
+    else:
+        assert values(result, "reading_value", by="reading_value") == sorted(sent)
+
+
+def test_thousands_of_stray_dates_are_stored_and_scored_in_few_folders(spark, export, warehouse_on, tmp_path):
+    warehouse, days = warehouse_on(export()), [date(2010, 1, 1) + timedelta(days=n) for n in range(5000)]
+    for arrived, dates, sent in [("12:00", days, {1: 10, 2: 12, 3: 14}), ("13:00", days[::2], {4: 10**6})]:
+        backlog = [
+            message(value, arrived, timestamp=f"{day}T0{hour}:00:00Z")
+            for day in dates
+            for hour, value in sent.items()
+        ]
+        source = deliver(tmp_path, QUEUE_MESSAGE, backlog)
+        ingest.bronze_to_gold(spark, warehouse.root, queue_source=source)
+
+    assert warehouse.read(READING).count() == warehouse.read(schemas.SNAPSHOT).count() == 17_500
+    assert values(warehouse.read(ALERT), "trigger_value") == [10**6] * 2500
+    assert values(warehouse.read(schemas.DAILY_SUMMARY), "total_readings", by="summary_date") == [4, 3] * 2500
+    for layout in (READING, ALERT, schemas.SNAPSHOT, schemas.DAILY_SUMMARY):
+        folders = {Path(path).parent for path in warehouse.read(layout).inputFiles() if "/day=" in path}
+        assert len(folders) <= 2 * (FOLDERS_PER_WRITE + 1)
+
+
 def test_an_unknown_time_basis_is_refused(spark, export):
     with pytest.raises(ValueError, match="time_basis"):
         ingest.ingest_readings(spark, export(), time_basis="device")
@@ -175,5 +249,5 @@ def test_resolving_updates_only_the_named_open_alerts_and_can_be_repeated(spark,
             (True, None, None),
             (False, None, "untouched"),
         ]
-        reasons = values(warehouse.read(REJECTED_REQUEST), "reason", by="request_id")
+        reasons = values(warehouse.read(schemas.REJECTED_REQUEST), "reason", by="request_id")
         assert reasons == ["already_resolved", "already_resolved", "unknown_alert", "unknown_alert"]

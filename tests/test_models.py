@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from streetgauge import examples
 from streetgauge.jobs import models
 from streetgauge.jobs.sql import statement
 from streetgauge.models import baselines, classifiers, regression
@@ -70,7 +71,7 @@ def test_sensors_that_cannot_be_judged_for_drift_say_why(spark, export):
 
 
 def test_anomaly_scores_separate_held_out_flags(spark, sample_data):
-    scored = values(models.anomaly_classifier(spark, str(sample_data / "sf0.01")), "anomaly_score", "is_anomaly")
+    scored = values(examples.anomaly_classifier(spark, str(sample_data / "sf0.01")), "anomaly_score", "is_anomaly")
     assert all(0 <= score <= 1 for score, _ in scored)
     assert brute_force.area_under_curve(scored) > 0.9
 
@@ -90,7 +91,7 @@ def test_planted_spikes_outscore_normal_readings_at_any_scale(spark, export):
                 "is_anomaly": is_spike,
             }
             readings += [reading, reading]
-    scored = values(models.anomaly_classifier(spark, export(sensor_reading=readings)), "anomaly_score", "is_anomaly")
+    scored = values(examples.anomaly_classifier(spark, export(sensor_reading=readings)), "anomaly_score", "is_anomaly")
     assert len(scored) == 2 * (100 + 100 + 90)
     assert brute_force.area_under_curve(scored) > 0.99
 
@@ -109,7 +110,7 @@ def test_anomaly_scores_ignore_later_readings_and_held_out_flags(spark, awkward_
 
 
 def test_breach_probabilities_separate_held_out_alerts(spark, sample_data):
-    scored = values(models.sla_breach_model(spark, str(sample_data / "sf0.1")), "breach_probability", "breached")
+    scored = values(examples.sla_breach_model(spark, str(sample_data / "sf0.1")), "breach_probability", "breached")
     assert all(0 <= probability <= 1 for probability, _ in scored)
     assert brute_force.area_under_curve([pair for pair in scored if pair[1] is not None]) > 0.75
 
@@ -123,7 +124,7 @@ def test_a_slow_city_is_learned_and_odd_alerts_are_still_scored(spark, export):
             {"sensor_id": sensor, "alert_raised_at": raised, "alert_resolved_at": resolved, "is_resolved": True}
         )
     odd = [{"sensor_id": 9, "alert_type_id": 9}, {"is_resolved": True}, {"alert_resolved_at": at("13:00")}]
-    found = models.sla_breach_model(spark, export(sensor=[{}, {"city_id": 2}], alert=alerts + odd))
+    found = examples.sla_breach_model(spark, export(sensor=[{}, {"city_id": 2}], alert=alerts + odd))
     scored = values(found, "breach_probability", "breached", by="alert_id")
     assert brute_force.area_under_curve(scored[:50]) == 1
     assert [(0 < probability < 1, breached) for probability, breached in scored[50:]] == [(True, None)] * 3
@@ -141,7 +142,7 @@ def test_breach_probabilities_ignore_how_scored_alerts_ended(spark, awkward_expo
 
 
 def test_the_forecast_beats_a_flat_line_on_the_held_out_day(spark, sample_data):
-    hours = models.hourly_forecast(spark, str(sample_data / "sf0.01")).toArrow().to_pandas()
+    hours = examples.hourly_forecast(spark, str(sample_data / "sf0.01")).toArrow().to_pandas()
     series = [hours.city_id, hours.sensor_type_id]
     assert np.isfinite(hours.forecast_value).all() and set(hours.groupby(series).size()) == {24}
     forecast, flat = (
@@ -157,7 +158,7 @@ def test_a_repeating_day_is_forecast_exactly_and_thin_series_are_left_out(spark,
     readings = day("2024-01-26", range(24)) * 2 + day("2024-01-29", range(24)) + day("2024-01-30", [3])
     readings += day("2024-01-29", [7], reading_value=999, is_anomaly=True)
     readings += day("2024-01-29", range(11), sensor_id=2) + day("2024-01-29", range(24), sensor_id=9)
-    found = models.hourly_forecast(spark, export(sensor=[{}, {"city_id": 2}], sensor_reading=readings))
+    found = examples.hourly_forecast(spark, export(sensor=[{}, {"city_id": 2}], sensor_reading=readings))
     assert values(found, "forecast_value", by="forecast_hour") == pytest.approx(list(range(-5, 19)))
     assert values(found.dropna(), "forecast_hour", "actual_value", "flat_value") == [(at("03:00"), -2, 6.5)]
 
@@ -243,9 +244,9 @@ def test_there_is_no_air_index_estimate_if_the_fit_is_not_unique(spark, export,
 
 def test_models_cope_with_having_nothing_to_learn_from(spark, export):
     folder = export(sensor_reading=[{}], alert=[{"sensor_id": 9, "alert_type_id": 9}])
-    assert values(models.anomaly_classifier(spark, folder), "anomaly_score") == [0.5]
-    assert values(models.sla_breach_model(spark, folder), "breach_probability") == [0.5]
-    for job in (models.daily_profile_clusters, models.hourly_forecast, models.air_index_regression):
+    assert values(examples.anomaly_classifier(spark, folder), "anomaly_score") == [0.5]
+    assert values(examples.sla_breach_model(spark, folder), "breach_probability") == [0.5]
+    for job in (models.daily_profile_clusters, examples.hourly_forecast, models.air_index_regression):
         assert job(spark, folder).count() == 0
 
 

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from streetgauge import examples
+from streetgauge.examples import REPORT_TIME
 from streetgauge.jobs import dashboard, reports
 from streetgauge.jobs.common import read_fleet
 from streetgauge.operators import readings
@@ -25,7 +27,7 @@ def test_status_precedence_and_the_stale_boundary(spark, export):
         {"sensor_id": 5, "reading_at": at("23:45")},
     ]
     alerts = [{"sensor_id": 1}, {"sensor_id": 3}, {"sensor_id": 4}, {"sensor_id": 5, "is_resolved": True}]
-    dashboard.sensor_status(spark, export(sensor=[{}] * 5, sensor_reading=latest, alert=alerts))
+    examples.sensor_status(spark, export(sensor=[{}] * 5, sensor_reading=latest, alert=alerts))
     board = spark.sql("SELECT * FROM sensor_status")
     assert values(board, "sensor_status", by="sensor_id") == ["OFFLINE", "STALE", "ANOMALY", "ALERT", "HEALTHY"]
 
@@ -37,7 +39,7 @@ def test_health_scores_have_a_floor_and_forget_old_alerts(spark, export):
         sensor_reading=[{"sensor_id": sensor, "is_anomaly": True} for sensor in (1, 1, 2, 3)],
         alert=[{}, *[{"sensor_id": 4}] * 11, {"sensor_id": 5, "alert_raised_at": at("2024-01-29 23:00")}],
     )
-    scores = values(dashboard.city_health_scorecard(spark, folder), "health_score", "health_rank", by="city_id")
+    scores = values(examples.city_health_scorecard(spark, folder), "health_score", "health_rank", by="city_id")
     assert scores == [(75, 2), (0, 3), (100, 1), (100, 1)]
 
 
@@ -45,7 +47,7 @@ def test_row_frames_skip_gaps_and_clock_frames_bridge_them(spark, export):
     folder = export(sensor_reading=series(10) + series(30, start_hour=5))
     by_row = values(dashboard.hourly_trend(spark, folder), "hoh_delta", "rolling_24h_avg", by="hour_bucket")
     assert by_row == [(None, 10), (20, 20)]
-    assert values(reports.hourly_trend_by_clock(spark, folder), "filled_avg", by="hour_bucket") == [10, 15, 20, 25, 30]
+    assert values(examples.hourly_trend_by_clock(spark, folder), "filled_avg", by="hour_bucket") == [10, 15, 20, 25, 30]
 
 
 def test_resolution_time_counts_minute_boundaries(spark, export):
@@ -70,12 +72,12 @@ def test_sensors_that_tie_on_anomaly_rate_all_stay(spark, export):
     rows = [
         {"sensor_id": sensor, "is_anomaly": n < flagged} for sensor, flagged in flagged_of_20.items() for n in range(20)
     ]
-    top = reports.top_anomalous_sensors(spark, export(sensor=[{}] * 5, sensor_reading=rows))
+    top = examples.top_anomalous_sensors(spark, export(sensor=[{}] * 5, sensor_reading=rows))
     assert values(top, "anomaly_rate_pct", "city_rank") == [(50, 1), (50, 1), (20, 2), (10, 3)]
 
 
 def test_z_scores_and_trends(spark, export):
-    context = reports.reading_context(spark, export(sensor_reading=series(10, 12, 14)))
+    context = examples.reading_context(spark, export(sensor_reading=series(10, 12, 14)))
     assert values(context, "z_score", "trend_direction", by="reading_id") == [
         (0, "STABLE"),
         (0.707, "RISING"),
@@ -117,14 +119,16 @@ def test_status_answers_are_sorted_camel_case_json_with_nulls(spark, export, tmp
         sensor=[{"sensor_code": "B"}, {"sensor_code": "A"}, {"sensor_code": "C", "city_id": 2}, {}],
         sensor_reading=[{"sensor_id": 4, "reading_at": at("12:00:00.000001")}],
     )
-    answers = dashboard.sensor_status_lookup(spark, folder, statuses=["Offline", "stale"], output=str(tmp_path / "out"))
+    answers = dashboard.sensor_status_lookup(
+        spark, folder, statuses=["Offline", "stale"], output=str(tmp_path / "out"), as_of=REPORT_TIME
+    )
     offline, [stale] = read_lines(tmp_path / "out/offline"), read_lines(tmp_path / "out/stale")
     assert [record["sensorCode"] for record in offline] == ["C", "A", "B"]
     assert (offline[0]["latestValue"], offline[0]["isAnomaly"]) == (None, False)
     assert stale["lastReadingAt"] == "2024-01-30T12:00:00.000001Z"
     assert json.loads(Path(tmp_path, "out/offline", SUMMARY_FILE).read_text()) == {"count": 3}
     assert [json.loads(line) for line in values(answers, "json_line")] == [*offline, stale]
-    assert values(dashboard.sensor_status_lookup(spark, folder, statuses=[], city_id=2), "sensor_code") == ["C"]
+    assert values(dashboard.sensor_status_lookup(spark, folder, city_id=2), "sensor_code") == ["C"]
 
 
 def test_city_documents_nest_latest_readings_and_omit_what_is_missing(spark, export, tmp_path):
@@ -160,9 +164,9 @@ def test_performance_rows_reach_back_as_far_as_needed_newest_first(spark, export
 
 def test_the_snapshot_trend_answers_from_the_stored_table(spark, export, warehouse_on, tmp_path):
     warehouse = warehouse_on(export(sensor_reading=[{"reading_at": at("2024-01-29")}, *series(10, 14)]))
-    dashboard.city_snapshot_trend(spark, warehouse.root)
+    examples.city_snapshot_trend(spark, warehouse.root)
     warehouse.table(READING).append(frame(spark, READING, series(99, 99, 99)))
-    dashboard.city_snapshot_trend(spark, warehouse.root, output=str(tmp_path / "out"))
+    dashboard.city_snapshot_trend(spark, warehouse.root, output=str(tmp_path / "out"), as_of=REPORT_TIME)
     assert [
         (record["avgValue"], record["hohChange"]) for record in read_lines(tmp_path / "out")
     ] == [(14, 4), (10, None)]
@@ -170,7 +174,7 @@ def test_the_snapshot_trend_answers_from_the_stored_table(spark, export, warehou
 
 def test_publishing_the_dashboard_again_replaces_its_tables(spark, export, warehouse_on):
     warehouse = warehouse_on(export(sensor_reading=[{}], alert=[{}]))
-    assert values(dashboard.city_dashboard(spark, warehouse.root), "stale_sensors", "alerts_open") == [(1, 1)]
+    assert values(examples.city_dashboard(spark, warehouse.root), "stale_sensors", "alerts_open") == [(1, 1)]
     assert values(dashboard.city_dashboard(spark, warehouse.root, as_of=at("12:00")), "alert_sensors") == [1]
     for name in ("sensor_status", "hourly_trend", "city_health_scorecard", "alert_response"):
         assert values(warehouse.published(name), "as_of") == [at("12:00")]
@@ -191,7 +195,7 @@ def test_an_export_never_overwrites(spark, export, tmp_path):
         dashboard.export_json(spark, folder, output=output)
 
 
-@pytest.mark.parametrize("job", [reports.traffic_heatmap, reports.city_type_rollup, reports.reading_context])
+@pytest.mark.parametrize("job", [examples.traffic_heatmap, examples.city_type_rollup, examples.reading_context])
 def test_time_filters_reach_the_scan_and_payloads_stay_on_disk(spark, awkward_export, capsys, job):
     job(spark, awkward_export).explain("formatted")
     plan = capsys.readouterr().out

@@ -4,6 +4,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from streetgauge import examples
+from streetgauge.examples import REPORT_TIME
 from streetgauge.jobs import rollups
 from streetgauge.sources.schemas import DAILY_SUMMARY, READING
 from tests.support import at, frame, outage_at, records, series, values
@@ -39,13 +41,13 @@ def test_a_daily_upsert_defaults_to_yesterday_and_keeps_an_entered_score(spark,
     warehouse = warehouse_on(
         export(sensor_reading=[{"reading_at": at("2024-01-29")}, {}, {"reading_at": at("2024-01-31")}])
     )
-    first = rollups.refresh_daily_summary(spark, warehouse.root)
+    first = rollups.refresh_daily_summary(spark, warehouse.root, as_of=REPORT_TIME)
     [row] = records(first)
     assert (row["summary_date"], row["health_score"]) == (date(2024, 1, 30), None)
 
     warehouse.table(DAILY_SUMMARY).replace(first.withColumn("health_score", F.lit(80)))
     warehouse.table(READING).append(frame(spark, READING, [{"reading_id": 9}]))
-    assert records(rollups.refresh_daily_summary(spark, warehouse.root)) == [
+    assert records(rollups.refresh_daily_summary(spark, warehouse.root, as_of=REPORT_TIME)) == [
         row | {"total_readings": 2, "health_score": 80}
     ]
 
@@ -56,7 +58,7 @@ def test_a_backfill_covers_pairs_with_an_active_sensor_and_adds_no_duplicates(sp
     readings = [{"sensor_id": sensor, "reading_at": at(time)} for sensor in (2, 3) for time in times]
     warehouse = warehouse_on(export(sensor=sensors, sensor_reading=readings))
     for _ in range(2):
-        table = rollups.backfill_snapshots(spark, warehouse.root)
+        table = examples.backfill_snapshots(spark, warehouse.root)
         assert values(table, "sensor_type_id", "snapshot_hour", by="snapshot_hour") == [
             (1, at("01:00")),
             (1, at("2024-01-31")),

@@ -5,14 +5,21 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from streetgauge.jobs import rollups, streams
-from streetgauge.jobs.common import REPORT_TIME
+from streetgauge.examples import REPORT_TIME
+from streetgauge.jobs import ingest, rollups, streams
 from streetgauge.jobs.sql import statement
-from streetgauge.sources import schemas
+from streetgauge.sources import changes, schemas
 from streetgauge.sources.schemas import ALERT, EVENT, QUEUE_MESSAGE, READING
-from streetgauge.streaming import offline, queue
+from streetgauge.sources.table import Batch
+from streetgauge.streaming import live_tables, offline, queue
 from streetgauge.streaming.runtime import Feed, watch_files
-from tests.support import assert_same_rows, at, deliver, message, outage_at, records, run_sql, values
+from tests import brute_force
+from tests.support import assert_same_rows, at, deliver, message, outage_at, records, rows_moved, run_sql, values
+
+
+@pytest.fixture(autouse=True)
+def stopped_clock(monkeypatch):
+    monkeypatch.setattr(streams, "clock", lambda as_of: REPORT_TIME)
 
 
 def thirds(warehouse, layout, in_time_order: bool) -> list[list[dict]]:
@@ -63,6 +70,7 @@ def test_a_stream_in_parts_equals_the_batch_result(
         (streams.stream_hourly_snapshot, "analytics_snapshot", "hourly_snapshot"),
         (streams.stream_sensor_status, "latest_reading", "stream_sensor_status"),
         (streams.stream_offline_alerts, "sensor_last_seen", "stream_offline_alerts"),
+        (streams.stream_offline_alerts, "offline_clock", "stream_offline_alerts"),
         (streams.stream_alert_storms, "open_burst", "stream_alert_storms"),
     ],
 )
@@ -105,6 +113,93 @@ def test_ingest_remembers_its_baseline_across_a_restart_and_fills_every_table(sp
     assert values(warehouse.read(schemas.SENSOR), "updated_at")[0] > at("03:30")
 
 
+def test_a_small_batch_neither_reads_the_stored_day_nor_rewrites_the_sensors(spark, export, warehouse_on, tmp_path):
+    warehouse = warehouse_on(export(sensor=[{}] * 3000))
+    # Sensor 1 has sent 1,000 readings an hour since midnight, each hour stored as a stream would have.
+    for hour in range(20):
+        readings = spark.range(1000 * hour, 1000 * (hour + 1), numPartitions=1).selectExpr(
+            "id AS reading_id",
+            "1 AS sensor_id",
+            "10 + id % 2 * 2 AS reading_value",
+            f"timestamp_seconds({at('00:00').timestamp():.0f} + id * 3.6) AS reading_at",
+            "NULL AS raw_payload",
+            "false AS is_anomaly",
+        )
+        warehouse.table(READING).append(readings)
+    for delivery in ([message(11, "20:01")], [message(99, "20:02"), message(1, "20:02", "S2")]):
+        deliver(tmp_path, QUEUE_MESSAGE, delivery)
+        with rows_moved(spark) as moved:
+            outcomes = streams.stream_ingest(spark, warehouse.root, inbox=str(tmp_path))
+
+    # Matching codes and cities reads the sensor table a few times. The 20,000 stored readings are not read.
+    assert moved["read"] < 5 * 3000 and moved["written"] < 100
+    assert values(outcomes.where("is_anomaly"), "reading_value", "threshold_value") == [(99, 14)]
+    assert values(warehouse.read(schemas.SNAPSHOT), "reading_count", "max_value") == [(3, 99)]
+
+
+def test_ingest_stays_exact_over_many_hours_and_beside_another_writer(spark, export, warehouse_on, tmp_path_factory):
+    start = at("2024-01-29 09:00")
+    history = [{"reading_at": start + timedelta(minutes=20 * n), "reading_value": n * n % 11} for n in range(76)]
+    sent = [message(10 ** (3 + n), time) for n, time in enumerate(["10:10", "10:50", "12:00", "12:30", "12:40"])]
+    sent = [{**row, "message_id": number} for number, row in enumerate(sent)]
+    backlog = [message(5000, "12:31", timestamp=f"2024-01-30T{time}Z") for time in ("03:00", "12:35")]
+    warehouse, inbox = warehouse_on(export(sensor_reading=history)), tmp_path_factory.mktemp("inbox")
+    for row in sent:
+        if row is sent[-1]:
+            source = deliver(tmp_path_factory.mktemp("backlog"), QUEUE_MESSAGE, backlog)
+            ingest.ingest_readings(spark, warehouse.root, source=source)
+        deliver(inbox, QUEUE_MESSAGE, [row])
+        outcomes = streams.stream_ingest(spark, warehouse.root, inbox=str(inbox))
+
+    stored = values(warehouse.read(READING), "reading_at", "reading_value")
+    found = dict(values(outcomes, "reading_at", "threshold_value"))
+    for row in sent:
+        now = row["enqueued_at"]
+        seen = [(time, value) for time, value in stored if value != 5000 or row is sent[-1]]
+        mean, std = brute_force.mean_and_std([value for time, value in seen if now - timedelta(days=1) <= time < now])
+        assert found[now] == mean + 3 * std
+    snapshots = warehouse.read(schemas.SNAPSHOT).select(rollups.hourly_snapshot(spark, warehouse.root).columns)
+    assert values(snapshots, "reading_count", by="snapshot_hour") == [3, 4]
+    assert snapshots.subtract(rollups.hourly_snapshot(spark, warehouse.root)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (streams.stream_sensor_status, {live_tables.LATEST_READING: [7]}),
+        (streams.stream_offline_alerts, {offline.LAST_SEEN: [7], offline.OFFLINE_ALERT: [2]}),
+    ],
+)
+def test_a_small_batch_writes_only_the_sensors_that_changed(spark, export, warehouse_on, tmp_path, job, tables):
+    warehouse = warehouse_on(export(sensor=[{}] * 50))
+    # Sensor 1 is overdue in the first batch, and sensor 2 falls due in the second.
+    everyone = [{"sensor_id": n, "reading_at": at({1: "09:00", 2: "11:46"}.get(n, "12:00"))} for n in range(1, 51)]
+    for delivery in (everyone, [{"sensor_id": 7, "reading_at": at("12:02")}]):
+        deliver(tmp_path, READING, delivery)
+        job(spark, warehouse.root, inbox=str(tmp_path))
+    second = Batch("latest_readings-inbox" if job is streams.stream_sensor_status else "offline_alerts-inbox", 1)
+    assert {layout: values(warehouse.table(layout).read_batch(second), "sensor_id") for layout in tables} == tables
+
+
+def test_outdated_state_is_folded_away(spark, export, warehouse_on, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "WRITES_PER_FOLD", 2)
+    warehouse = warehouse_on(export())
+    for value, time in [(1, "10:00"), (2, "11:00")]:
+        deliver(tmp_path, READING, [{"reading_value": value, "reading_at": at(time)}])
+        board = streams.stream_sensor_status(spark, warehouse.root, inbox=str(tmp_path))
+    assert values(board, "latest_value") == values(warehouse.read(live_tables.LATEST_READING), "latest_value") == [2]
+
+
+def test_a_redelivery_is_found_without_reading_the_landed_day(spark, warehouse_on, tmp_path):
+    warehouse = warehouse_on()
+    day = [{"message_id": n, "enqueued_at": at("00:00") + timedelta(seconds=n)} for n in range(5000)]
+    for delivery in (day[:10], day[10:], [day[3], {"message_id": 5000}]):
+        deliver(tmp_path, QUEUE_MESSAGE, delivery)
+        with rows_moved(spark) as moved:
+            landed = streams.stream_unique_messages(spark, warehouse.root, inbox=str(tmp_path))
+    assert moved["read"] < 100 and landed.count() == 5001
+
+
 def test_an_offline_alert_is_written_while_the_sensor_is_still_silent(spark, export, warehouse_on, tmp_path):
     warehouse = warehouse_on(export(sensor=[{}, {}]))
 
@@ -117,7 +212,8 @@ def test_an_offline_alert_is_written_while_the_sensor_is_still_silent(spark, exp
     assert after((2, "10:16"), (2, "08:00")) == [(1, at("10:15"), None)]
     assert after((1, "10:20")) == [(1, at("10:15"), at("10:20"))]
     offline.advance_clock(warehouse, REPORT_TIME)
-    assert values(warehouse.read(offline.OFFLINE_ALERT).where("back_at IS NULL"), "sensor_id", by="sensor_id") == [1, 2]
+    still_silent = offline.read_offline_alerts(warehouse).where("back_at IS NULL")
+    assert values(still_silent, "sensor_id", by="sensor_id") == [1, 2]
 
 
 def test_history_is_not_streamed_into_snapshots_that_already_count_it(spark, export, warehouse_on):

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from streetgauge import examples
 from streetgauge.jobs import upkeep
 from streetgauge.operators.upkeep import append_rows
 from streetgauge.sources.schemas import EVENT, READING, SENSOR, UNUSABLE_EVENT
@@ -25,10 +26,10 @@ def test_expiry_cuts_inside_the_boundary_day_and_survives_an_interruption(spark,
     source = warehouse_on(export(sensor_events=[event(time, raw=[("ozone", None)]) for time in times])).read(EVENT)
     warehouse.table(EVENT).append(source)
     with outage_at(EVENT.name):
-        upkeep.expire_events(spark, warehouse.root)
+        examples.expire_events(spark, warehouse.root)
 
     def expire():
-        return values(upkeep.expire_events(spark, warehouse.root), "expired_count", "kept_count", by="event_date")
+        return values(examples.expire_events(spark, warehouse.root), "expired_count", "kept_count", by="event_date")
 
     assert expire() == [(1, 0), (1, 1), (0, 1)]
     assert expire() == [(0, 1), (0, 1)]
@@ -49,9 +50,9 @@ def test_archiving_saves_before_it_removes_and_never_doubles(spark, export, ware
     warehouse = warehouse_on(export(sensor_events=events, sensor_reading=[{"reading_at": at("2023-12-30 02:00")}]))
     for layout in (READING, EVENT):
         with outage_at(layout.name):
-            upkeep.archive_cold_events(spark, warehouse.root)
+            examples.archive_cold_events(spark, warehouse.root)
         assert warehouse.read(EVENT).count() == len(events)
-    upkeep.archive_cold_events(spark, warehouse.root)
+    examples.archive_cold_events(spark, warehouse.root)
 
     assert values(warehouse.read(READING), "reading_value", "is_anomaly", by="reading_id") == [
         (1, False),
