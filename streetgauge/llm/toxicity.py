@@ -21,9 +21,11 @@ FOLDS = 5
 TERM_LENGTHS = (4, 5, 6, 7, 32)
 # A term must be this many times as common in toxic examples as in clean ones.
 MIN_LIFT = 4
-# An example nominates terms of this many words. Beyond the first, they need evidence that chance would not give.
+# An example nominates terms of this many words. Beyond the first, they need evidence that chance would not give, and
+# some share of the first's, which the harmless words of a much-edited toxic text do not reach.
 NOMINATIONS = 3
 SURE_EVIDENCE = 30
+SHARE_OF_BEST = 0.25
 
 _EXAMPLES_PER_TASK = 10_000
 
@@ -124,14 +126,16 @@ def _learn_lexicons(examples: DataFrame) -> list[tuple[str, ...]]:
         .where((toxic > 1) & (lift >= MIN_LIFT))
         .select("term", "left_out", (toxic * F.log(lift)).alias("evidence"))
     )
+    best_first = Window.partitionBy("left_out", "example").orderBy(F.desc("best"))
+    enough = F.greatest(SHARE_OF_BEST * F.max("best.evidence").over(best_first), F.lit(SURE_EVIDENCE))
     nominated = (
         with_terms.where("label = 1")
         .join(broadcast_if_small(telling, row_bytes=128), "term")
         .where("fold != left_out")
         .groupBy("left_out", "example", F.substring("term", 1, min(TERM_LENGTHS)))
         .agg(F.max(F.struct("evidence", F.length("term"), "term")).alias("best"))
-        .withColumn("choice", F.row_number().over(Window.partitionBy("left_out", "example").orderBy(F.desc("best"))))
-        .where(f"choice = 1 OR (choice <= {NOMINATIONS} AND best.evidence >= {SURE_EVIDENCE})")
+        .withColumns({"choice": F.row_number().over(best_first), "enough": enough})
+        .where(f"choice = 1 OR (choice <= {NOMINATIONS} AND best.evidence >= enough)")
         .groupBy("left_out", "best.term")
         .count()
         .where("count > 1")
