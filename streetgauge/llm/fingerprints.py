@@ -45,24 +45,11 @@ def likeness(first: Column, second: Column) -> Column:
 def shared_marks(first: Column, second: Column) -> Column:
     """Where two texts match: each shared ``hash`` with its first ``position`` and its first ``other_position``."""
 
-    def first_places(marks: Column) -> Column:
-        by_hash = F.sort_array(F.transform(marks, lambda mark: _mark(hash=mark["hash"], position=mark["position"])))
-        return let(by_hash, lambda places: F.filter(places, lambda _, at: ~_repeats_hash(places, at)))
+    def match(value: Column, own: Column, other: Column) -> Column:
+        return F.when(own.isNotNull() & other.isNotNull(), _mark(position=own, other_position=other, hash=value))
 
-    def pairs(places: Column) -> Column:
-        def pair(place: Column, at: Column) -> Column:
-            own = F.get(places, at - 1)["position"]
-            match = _mark(position=own, other_position=place["position"], hash=place["hash"])
-            return F.when(_repeats_hash(places, at), match)
-
-        return F.sort_array(F.array_compact(F.transform(places, pair)))
-
-    def of_side(marks: Column, side: int) -> Column:
-        return F.transform(
-            first_places(marks), lambda mark: _mark(hash=mark["hash"], side=F.lit(side), position=mark["position"])
-        )
-
-    return let(F.sort_array(F.concat(of_side(first, 0), of_side(second, 1))), pairs)
+    matches = F.map_zip_with(_first_positions(first), _first_positions(second), match)
+    return F.sort_array(F.array_compact(F.map_values(matches)))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -97,8 +84,12 @@ def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Col
     return let(values, lambda runs: F.slice(runs, 1, F.greatest(F.size(runs) - (width - 1), F.lit(1))))
 
 
-def _repeats_hash(places: Column, at: Column) -> Column:
-    return F.get(places, at)["hash"].eqNullSafe(F.get(places, at - 1)["hash"])
+def _first_positions(marks: Column) -> Column:
+    def without_repeats(places: Column) -> Column:
+        return F.filter(places, lambda place, at: ~place["hash"].eqNullSafe(F.get(places, at - 1)["hash"]))
+
+    by_hash = F.sort_array(F.transform(marks, lambda mark: _mark(hash=mark["hash"], position=mark["position"])))
+    return F.map_from_entries(let(by_hash, without_repeats))
 
 
 def _mark(**fields: Column) -> Column:

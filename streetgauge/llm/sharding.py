@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.llm.columns import id_of, text_of
@@ -11,13 +11,13 @@ from streetgauge.plans.sizes import broadcast_if_small
 from streetgauge.plans.staging import stage
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, order: Column | None = None) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot`` to every row, in place of any columns of those names.
 
-    The documents are laid end to end by ``doc_id``, each taking its UTF-8 bytes and one for a separator. That line is
-    cut into equal lengths, and a document goes to the shard that holds its middle. So a shard misses its target by at
-    most the largest document, and may be empty only next to a document larger than the target. ``slot`` numbers a
-    shard's documents from 0.
+    The documents are laid end to end by ``order``, if given, and then by ``doc_id``. Each takes its UTF-8 bytes and one
+    for a separator. That line is cut into equal lengths, and a document goes to the shard that holds its middle. So a
+    shard misses its target by at most the largest document, and may be empty only next to a document larger than the
+    target. ``slot`` numbers a shard's documents from 0.
 
     A null text has size 1 and null ids come first. Rows that share an id are ordered by their text's size and hash,
     and each gets a slot of its own. The texts are shuffled once and come out ready for ``write_shards``.
@@ -26,6 +26,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         raise ValueError("There must be at least one shard.")
     rows = docs.drop("size", "shard", "slot").select(
         F.struct("*").alias("given"),
+        *([] if order is None else [order.alias("order")]),
         id_of(),
         (F.octet_length(text_of()).cast("bigint") + 1).alias("size"),
         F.xxhash64(text_of()).alias("text_hash"),

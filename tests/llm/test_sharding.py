@@ -1,6 +1,8 @@
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from streetgauge.llm import jobs
 from streetgauge.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, rows_of, run_statement, runs_python, with_clashing_columns, write_corpus
@@ -31,6 +33,12 @@ def test_written_shards_read_back_whole(spark, tmp_path, as_if_large):
     assert written == [(*divmod(number, 200), text) for number, text in enumerate(texts)]
 
 
+def test_an_order_with_one_hot_value_is_still_cut_evenly(spark):
+    sharded = assign_shards(documents(spark, ["b", "a", "b"] * 200), 3, order=F.col("text"))
+    counts = Counter(values(sharded, "shard", "text"))
+    assert counts == {(0, "a"): 200, (1, "b"): 200, (2, "b"): 200}
+
+
 def test_odd_rows(spark):
     rows = [(5, "tie"), (5, "tie"), (5, "t"), (None, "abc"), (-1, None), (9, "x" * 3_000_000)]
     docs = with_clashing_columns(rows_of(spark, "documents", rows))
