@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetgauge.functions.clock import instant, utc, utc_date
@@ -28,15 +28,19 @@ from streetgauge.plans.staging import stage
 from streetgauge.sources.files import Folder
 from streetgauge.sources.schemas import Layout
 
-# A write gives a folder to its largest days, and beyond those to every day that has this many rows.
+# A day gets its first folder if it is one of a write's largest and has some share of it, or else if it has many rows.
 FOLDERS_PER_WRITE = 45
+SHARE_WORTH_A_FOLDER = 0.005
 ROWS_WORTH_A_FOLDER = 100_000
+# Every read opens the stray rows, so they are merged once they lie in this many folders.
+MOST_STRAY_FOLDERS = 16
 
 # The folder of the stray dates. In a list of days it stands for all rows that are not in a day's own folder.
 _OTHER = "other"
 _UNDATED = "all"
 _VERSION_FILES = "version-*.json"
 _MOST_LISTED_DAYS = 100
+_MOST_FOLDERS = 20_000
 
 
 @dataclass(frozen=True)
@@ -165,13 +169,12 @@ class Table:
         if self.has(batch):
             return
         version, rows = deepcopy(self._version), self.layout.conform(rows)
-        if days and _OTHER not in days and _OTHER in version.writes_by_day:
-            strays = self._scan_days([_OTHER])
-            if not strays.where(self._on_days(days)).isEmpty():
-                rows = rows.union(strays.where(~self._on_days(days)))
-                del version.writes_by_day[_OTHER]
+        listed = list(days) if days and _OTHER not in days else []
+        if days is not None and _OTHER not in days and self._must_rewrite_strays(listed):
+            rows = rows.union(self._scan_days([_OTHER]).where(~self._on_days(listed)))
+            del version.writes_by_day[_OTHER]
         write = f"write-{uuid.uuid4().hex}"
-        self._filed(rows).write.partitionBy("day").parquet(f"{self._folder.path}/{write}")
+        self._filed(rows, listed).write.partitionBy("day").parquet(f"{self._folder.path}/{write}")
 
         version.columns = list(self.layout.columns)
         if days is None:
@@ -252,18 +255,22 @@ class Table:
         ]
         return [f"{self._folder.path}/{name}" for name in unread + self._folder.names(_VERSION_FILES)[:-1]]
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
+    def _must_rewrite_strays(self, replaced: list[str]) -> bool:
+        folders = len(self._version.writes_by_day.get(_OTHER, []))
+        if not replaced or not 0 < folders < MOST_STRAY_FOLDERS:
+            return folders >= MOST_STRAY_FOLDERS
+        return not self._scan_days([_OTHER]).where(self._on_days(replaced)).isEmpty()
+
+    def _filed(self, rows: DataFrame, replaced: list[str]) -> DataFrame:
         """The rows with their folder as ``day``, dealt out and sorted for writing."""
         if not self.layout.day_column:
             return rows.withColumn("day", F.lit(_UNDATED))
         if self.layout.filed_on_arrival:
             return rows.withColumn("day", self._day())
 
-        rank = F.row_number().over(Window.orderBy(F.desc("count"), F.desc("day")))
-        sizes = rows.groupBy(F.unix_date(self._day()).alias("day")).count().withColumn("rank", rank)
-        large = sizes.where(f"rank <= {FOLDERS_PER_WRITE} OR count >= {ROWS_WORTH_A_FOLDER}").collect()
-        has_folder = F.unix_date(self._day()).isin([row.day for row in large])
-        filed = rows.withColumn("day", F.when(has_folder, self._day().cast("string")).otherwise(_OTHER))
+        day = self._day().cast("string")
+        new_days = replaced if 0 < len(replaced) <= FOLDERS_PER_WRITE else _large_days(rows, self._day())
+        filed = rows.withColumn("day", F.when(day.isin(*new_days, *self._version.writes_by_day), day).otherwise(_OTHER))
         # Rebalancing gives each day few files and still splits a large day between tasks.
         return filed.hint("rebalance", "day").sortWithinPartitions("day", *self.layout.sorted_by)
 
@@ -289,3 +296,14 @@ class Table:
         version.number += 1
         self._folder.publish_json(_VERSION_FILES.replace("*", f"{version.number:012d}"), asdict(version))
         self._version = version
+
+
+def _large_days(rows: DataFrame, day: Column) -> list[str]:
+    sizes = rows.groupBy(day.alias("day")).count().selectExpr("string(day)", "count")
+    largest = sizes.orderBy(F.desc("count"), F.desc("day")).take(_MOST_FOLDERS)
+    least = SHARE_WORTH_A_FOLDER * sum(count for _, count in largest)
+    return [
+        name
+        for rank, (name, count) in enumerate(largest)
+        if count >= ROWS_WORTH_A_FOLDER or (rank < FOLDERS_PER_WRITE and count >= least)
+    ]

@@ -14,7 +14,6 @@ from streetgauge.functions.decimals import LARGEST_MEASUREMENT
 from streetgauge.jobs import ingest
 from streetgauge.sources import schemas
 from streetgauge.sources.schemas import ALERT, BULK_PAYLOAD, DEAD_LETTER, QUEUE_MESSAGE, READING, SENSOR
-from streetgauge.sources.table import FOLDERS_PER_WRITE
 from tests.support import at, deliver, frame, message, outage_at, records, series, values
 
 SENSORS = [{}, {"is_active": False}, {}]
@@ -219,7 +218,7 @@ def test_thousands_of_stray_dates_are_stored_and_scored_in_few_folders(spark, ex
     assert values(warehouse.read(schemas.DAILY_SUMMARY), "total_readings", by="summary_date") == [4, 3] * 2500
     for layout in (READING, ALERT, schemas.SNAPSHOT, schemas.DAILY_SUMMARY):
         folders = {Path(path).parent for path in warehouse.read(layout).inputFiles() if "/day=" in path}
-        assert len(folders) <= 2 * (FOLDERS_PER_WRITE + 1)
+        assert len(folders) <= 2
 
 
 def test_an_unknown_time_basis_is_refused(spark, export):

@@ -50,6 +50,15 @@ def test_stray_dates_are_read_replaced_and_expired_like_any_other(spark, export,
     assert ids(table.read()) == list(range(150, 300))
 
 
+def test_stray_folders_are_merged_before_they_pile_up(spark, warehouse_on, monkeypatch):
+    monkeypatch.setattr("streetgauge.sources.table.FOLDERS_PER_WRITE", 0)
+    monkeypatch.setattr("streetgauge.sources.table.MOST_STRAY_FOLDERS", 2)
+    table = warehouse_on().table(READING)
+    for reading_id in (1, 2, 3):
+        table.append(frame(spark, READING, [{"reading_id": reading_id}]))
+    assert (ids(table.read()), len(table.read().inputFiles())) == ([1, 2, 3], 1)
+
+
 def test_a_batch_is_applied_once(spark, warehouse_on):
     table = warehouse_on().table(READING)
     for reading_id, batch in enumerate([Batch("a", 0), Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b", 0)]):
