@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from streetgauge.functions.clock import DAY, HOUR, utc
+from streetgauge.functions.clock import DAY, utc
 from streetgauge.operators.fleet import describe_sensors
 from streetgauge.sources.schemas import CITY, SENSOR, SENSOR_TYPE
 from streetgauge.sources.warehouse import Warehouse

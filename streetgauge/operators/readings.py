@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streetgauge.functions.clock import HOUR, hour_of_day, slot_number, slot_start, utc_date
@@ -87,16 +87,17 @@ def readings_page(
         fleet = fleet.where(is_code("sensor_type", type_code))
     matches = scan_readings(readings.where("is_anomaly") if anomalies_only else readings, fleet)
 
-    per_hour = matches.groupBy(slot_number("reading_at", HOUR)).count().collect()
-    offset, total, skip, hours = (page - 1) * size, 0, 0, []
-    for hour, count in sorted(per_hour, reverse=True):
-        if offset - count < total < offset + size:
-            skip = skip if hours else offset - total
-            hours.append(hour)
-        total += count
+    offset = (page - 1) * size
+    per_hour = matches.groupBy(slot_number("reading_at", HOUR).alias("hour")).count()
+    newer = F.sum("count").over(Window.orderBy(F.desc("hour"))) - F.col("count")
+    on_page = F.when(F.expr(f"newer + count > {offset} AND newer < {offset + size}"), F.struct("hour", "newer"))
+    total, oldest, newest = (
+        per_hour.withColumn("newer", newer).agg(F.zeroifnull(F.sum("count")), F.min(on_page), F.max(on_page)).first()
+    )
 
-    if hours:
-        start, end = slot_start(F.lit(hours[-1]), HOUR), slot_start(F.lit(hours[0] + 1), HOUR)
+    if newest:
+        start, end = slot_start(F.lit(oldest.hour), HOUR), slot_start(F.lit(newest.hour + 1), HOUR)
+        skip = offset - newest.newer
         rows = _newest(matches.where((F.col("reading_at") >= start) & (F.col("reading_at") < end)), skip, size)
     else:
         rows = matches.limit(0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streetgauge.functions import moments
 from streetgauge.functions.clock import utc_date
 from streetgauge.operators.rollups import PAIR
+from streetgauge.plans.joins import aggregate_through
 
 # Sketch sizes. They give a rank error of about 0.15%, a distinct-count error of about 0.6%, and a frequency
 # error of at most 0.04% of the total.
@@ -21,19 +22,13 @@ FREQUENT_ITEMS_TRACKED = 10_000
 
 def value_percentiles(readings: DataFrame, sensors: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Percentiles of the readings per city and type. Each is a value that occurs, with all its digits."""
-    per_sensor = readings.groupBy("sensor_id").agg(
-        F.kll_sketch_agg_bigint(moments.units_of("reading_value"), QUANTILE_SKETCH_K).alias("sketch")
-    )
+    sketch = F.kll_sketch_agg_bigint(moments.units_of("reading_value"), QUANTILE_SKETCH_K).alias("sketch")
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_K).alias("sketch")
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
-    return (
-        per_sensor.join(sensors, "sensor_id")
-        .groupBy(*PAIR)
-        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_K).alias("sketch"))
-        .select(
-            *PAIR,
-            F.kll_sketch_get_n_bigint("sketch").alias("reading_count"),
-            *[moments.from_units(quantiles[index]).alias(f"p{percent}") for index, percent in enumerate(percents)],
-        )
+    return aggregate_through(readings, sensors.select("sensor_id", *PAIR), "sensor_id", [], [sketch], [merged]).select(
+        *PAIR,
+        F.kll_sketch_get_n_bigint("sketch").alias("reading_count"),
+        *[moments.from_units(quantiles[index]).alias(f"p{percent}") for index, percent in enumerate(percents)],
     )
 
 

@@ -41,7 +41,9 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, cut_small: bool = False):
-        key_hash = f"xxhash64({', '.join(keys) or 0})"
+        # A single id serves as its own hash, so that a scan for the hot keys can skip the files of the others.
+        is_id = len(keys) == 1 and dict(rows.dtypes).get(keys[0]) == "bigint"
+        key_hash = keys[0] if is_id else f"xxhash64({', '.join(keys) or 0})"
         self._place = F.struct(F.expr(key_hash).alias("_key"), *order)
         places = rows.select(self._place.alias("_place"))
         self._place_type = places.schema["_place"].dataType.toNullable()

@@ -56,7 +56,8 @@ def trailing_totals(
     difference of two running sums. A hot key's span may reach into other blocks, so each of its rows is
     repeated one span later with the opposite sign, which leaves a single running sum that can be cut anywhere.
     """
-    blocks = Blocks(rows.withColumn(at, F.explode(F.expr(f"array({at}, {at} + {span})"))), keys, [at])
+    both_times = rows.withColumn("_delay", F.expr(f"explode(array(0L, {span}L))"))
+    blocks = Blocks(both_times.withColumn(at, F.col(at) + F.col("_delay")), keys, [at])
     signs = F.when(blocks.is_hot, F.expr("array(1L, -1L)")).otherwise(F.expr("array(1L)"))
     repeated = rows.withColumn(SIGN, F.explode(signs))
     timeline = blocks.assign(repeated.withColumn(at, F.expr(f"IF({SIGN} > 0, {at}, {at} + {span})")))

@@ -47,7 +47,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
 
     created = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     file_system = created.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
