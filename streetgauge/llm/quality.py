@@ -14,7 +14,8 @@ from streetgauge.llm.learning import Calibration, sample_examples
 from streetgauge.plans.sizes import spread
 from streetgauge.plans.staging import stage
 
-PIECE_CHARACTERS = 1024
+# Texts are compressed piece by piece. In one go, a long text would soon draw on itself instead of the dictionary.
+PIECE_LENGTH = 1024
 # A few bytes prove little, so every text is judged as if this much typical text were added to it.
 PRIOR_BYTES = 64
 
@@ -70,7 +71,7 @@ class QualityModel:
 
 
 def _train_dictionary(examples: DataFrame, max_pieces: int, size: int) -> bytes:
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE_CHARACTERS}}}"), 0)
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE_LENGTH}}}"), 0)
     drawn = examples.select(F.explode_outer(cut).alias("piece")).orderBy(F.xxhash64("piece")).limit(max_pieces)
     pieces = [row.piece.encode() for row in drawn.collect()]
     try:
@@ -87,8 +88,12 @@ def _bytes_saved(good_dictionary: bytes, bad_dictionary: bytes, text: Column) ->
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
             for dictionary in (good_dictionary, bad_dictionary)
         )
-        encoded = (value.as_buffer() for value in texts)
-        return pa.array([len(bad(data)) - len(good(data)) for data in encoded], pa.int64())
+
+        def saved(data: memoryview) -> int:
+            pieces = (data[start : start + PIECE_LENGTH] for start in range(0, len(data), PIECE_LENGTH))
+            return sum(len(bad(piece)) - len(good(piece)) for piece in pieces)
+
+        return pa.array([saved(memoryview(value.as_buffer())) for value in texts], pa.int64())
 
     return bytes_saved(text)
 

@@ -116,7 +116,7 @@ def test_odd_rows_for_quality(spark, quality):
     docs = with_clashing_columns(rows_of(spark, "documents", rows))
     assert quality.score(docs).columns == docs.columns
     good, null, empty, bad, again, long = values(quality.score(docs), "score", by="doc_id")
-    assert good > 0.9 and null == empty == 0 and bad == again < 0.1 and 0 <= long <= 1
+    assert min(good, long) > 0.9 and null == empty == 0 and bad == again < 0.1
     assert quality.score(documents(spark, [])).count() == 0
 
 
