@@ -132,7 +132,7 @@ def sensor_drift(
     )
     compared = days
     for name, group in {"city_sigmas": [*PAIR, "day"], "type_sigmas": ["sensor_type_id", "day"]}.items():
-        median = F.when(F.count("*") >= MIN_PEER_GROUP, F.percentile_approx("sigmas", 0.5))
+        median = F.when(F.count("sigmas") >= MIN_PEER_GROUP, F.percentile_approx("sigmas", 0.5))
         compared = attach(compared, days.groupBy(*group).agg(median.alias(name)), group, "left")
     gap = F.col("sigmas") - F.coalesce("city_sigmas", "type_sigmas")
     slope = F.regr_slope(gap, "day")
