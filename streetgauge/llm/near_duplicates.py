@@ -104,7 +104,9 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
 
 def _shared_postings(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     """``node``, ``key`` and the number of ``holders``, for the keys that several nodes hold."""
-    postings = spread(nodes).select("node", F.explode(index.keys(F.col("signature"))).alias("key"))
+    # Signatures are small beside their keys, so they are dealt out first to keep each task's partial counts in memory.
+    dealt = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    postings = dealt.select("node", F.explode(index.keys(F.col("signature"))).alias("key"))
     shared = stage(postings.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"))
     return stage(postings.join(shared.hint("shuffle_hash"), "key"))
 
