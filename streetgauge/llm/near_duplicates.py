@@ -179,7 +179,7 @@ def _compare_in_tiles(tiles: DataFrame, sets: DataFrame, index: HammingIndex, pe
         joined = np.flatnonzero(group != np.arange(len(nodes)))
         return pa.table({"a": nodes[joined], "b": nodes[group[joined]]})
 
-    filled = tiles.join(sets.select("node", "n_shingles", "signature", "shingles"), "node")
+    filled = sets.select("node", "n_shingles", "signature", "shingles").join(broadcast_if_small(stage(tiles)), "node")
     return filled.groupBy("tile").applyInArrow(spanning_links, "a bigint, b bigint")
 
 
