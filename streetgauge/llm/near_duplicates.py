@@ -26,6 +26,7 @@ from streetgauge.plans.staging import stage
 
 # What a node weighs in a tile besides its shingles, so that a tile of very short texts is bounded as well.
 _SHINGLES_PER_ROW = 128
+_MOST_SHRINKAGE = 16
 
 
 def find_near_duplicates(
@@ -40,8 +41,8 @@ def find_near_duplicates(
 
     Two documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least
     ``percent``. No link is false. One can be missed only beyond the radius of the ``index``: by default for one pair
-    in 50,000 at the very threshold, and far more rarely above it. A side of a tile holds about ``tile_shingles``,
-    which does not affect the result.
+    in 50,000 at the very threshold, and far more rarely above it. A side of a tile holds at most about
+    ``tile_shingles``, which does not affect the result.
 
     A null text or one without words is linked with nothing and kept, and so are the rows without an id, which give one
     result together. Rows that repeat an id are one document; if their texts differ, the one whose set has the lowest
@@ -105,7 +106,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
 def _shared_postings(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     """``node``, ``key`` and the number of ``holders``, for the keys that several nodes hold."""
     # Signatures are small beside their keys, so they are dealt out first to keep each task's partial counts in memory.
-    dealt = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    dealt = nodes.repartition(_shuffle_partitions(nodes), "node")
     postings = dealt.select("node", F.explode(index.keys(F.col("signature"))).alias("key"))
     shared = stage(postings.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"))
     return stage(postings.join(shared.hint("shuffle_hash"), "key"))
@@ -138,8 +139,13 @@ def _undecided(postings: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def _tiles(undecided: DataFrame, tile_shingles: int) -> DataFrame:
-    """Cuts two rival parties into blocks, and sends each node to one ``tile`` per block on the other side."""
-    needed = F.ceil(F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW) / tile_shingles)
+    """Cuts two rival parties into blocks, and sends each node to one ``tile`` per block on the other side.
+
+    Large blocks are shuffled less often. They shrink only where there is too little work to occupy every task.
+    """
+    weight = F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW)
+    fair_share = (undecided.agg(weight).first()[0] or 0) / _shuffle_partitions(undecided)
+    needed = F.ceil(weight / min(tile_shingles, max(fair_share, tile_shingles / _MOST_SHRINKAGE)))
     sides = undecided.groupBy("party", "rival").agg(F.least(needed, F.count("*")).alias("blocks"))
     grids = sides.join(sides.toDF("rival", "party", "rival_blocks"), ["party", "rival"])
 
@@ -191,3 +197,7 @@ def _is_linked(shared, both_sizes, percent: int):
 def _smallest_reachable(links: DataFrame) -> DataFrame:
     labels = stage(connected_components(links))
     return attach(labels, labels.groupBy("component").agg(F.min("node").alias("first")), "component").drop("component")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
