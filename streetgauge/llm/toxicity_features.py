@@ -48,6 +48,7 @@ _SIGNS_BEYOND_ASCII = r"[^\x00-\x7F\pL\pN\pM]"
 _SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _COUNTED_BYTES = (ascii_uppercase.encode(), b"!?", punctuation.encode())
 _NEARBY_CHARACTERS = 80
+_TEXTS_AT_ONCE = 500
 
 
 def plain_text(text: Column) -> Column:
@@ -55,7 +56,7 @@ def plain_text(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def plain(texts: pa.Array) -> pa.Array:
-        return pa.array([words for words, _ in _plain(pc.utf8_lower(texts))], pa.string())
+        return pa.array([words for words, *_ in _undisguised(texts)], pa.string())
 
     return plain(text)
 
@@ -69,10 +70,8 @@ def features(text: Column, given: Sequence[str], lexicons: Sequence[Sequence[str
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array, choices: pa.Array) -> pa.Array:
         matchers = [_matcher(given, lexicon) for lexicon in lexicons]
-        lowered = pc.utf8_lower(texts)
-        broken_words = pc.count_substring_regex(lowered, _BROKEN_WORD).to_pylist()
         rows = []
-        for original, (plain, look_alikes), broken, number in zip(texts, _plain(lowered), broken_words, choices):
+        for original, (plain, look_alikes, broken), number in zip(texts, _undisguised(texts), choices, strict=True):
             data, words = original.as_buffer().to_pybytes(), max(1, len(plain.split()))
             byte_rates = [(len(data) - len(data.translate(None, kind))) / max(1, len(data)) for kind in _COUNTED_BYTES]
             lexical = _lexical_features(plain, words, matchers[number.as_py()])
@@ -82,10 +81,15 @@ def features(text: Column, given: Sequence[str], lexicons: Sequence[Sequence[str
     return measure(text, choice)
 
 
-def _plain(lowered: pa.Array) -> Iterator[tuple[str, int]]:
-    for text in pc.replace_substring_regex(lowered, _SIGNS_BEYOND_ASCII, " "):
-        spelled, look_alikes = _LOOK_ALIKE_RUN.subn(lambda run: run[0].translate(_LOOK_ALIKES), f" {text.as_py()} ")
-        yield spelled.encode().translate(_SIGNS_TO_SPACES).decode(), look_alikes
+def _undisguised(texts: pa.Array) -> Iterator[tuple[str, int, int]]:
+    """Each text's plain form, with its number of look-alikes and of broken words."""
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        lowered = pc.utf8_lower(texts.slice(start, _TEXTS_AT_ONCE))
+        broken_words = pc.count_substring_regex(lowered, _BROKEN_WORD).to_pylist()
+        without_signs = pc.replace_substring_regex(lowered, _SIGNS_BEYOND_ASCII, " ").to_pylist()
+        for text, broken in zip(without_signs, broken_words, strict=True):
+            spelled, look_alikes = _LOOK_ALIKE_RUN.subn(lambda run: run[0].translate(_LOOK_ALIKES), f" {text} ")
+            yield spelled.encode().translate(_SIGNS_TO_SPACES).decode(), look_alikes, broken
 
 
 def _matcher(given: Sequence[str], learned: Sequence[str]) -> ahocorasick.Automaton:
