@@ -28,7 +28,8 @@ def find_contamination(
     words themselves, so none is false. ``spans`` are the runs of hit words, ``start`` from 0 and ``end`` excluded.
 
     A null text has no words, on either side. Rows equal in id and text give one result, null ids included. Items that
-    share an id are listed once, and an item without an id hits words but is not listed. Other columns are ignored.
+    share an id are listed once, and an item without an id hits words but is not listed. Other columns are ignored. A
+    text of any length is searched to its end. No documents give no rows, and no items give no hits.
     """
     scanned, overlaps = _overlaps(docs, benchmark, span_words, gram_words)
     hit_words = F.col("hit_words")

@@ -27,7 +27,7 @@ def with_fingerprint(
     and ``hash``. Two texts that share ``gram_words + window - 1`` words in a row are certain to share a mark there.
 
     A text too short for a window has one mark, and a null text or one without words has none. Each row stands alone:
-    nothing is shuffled, the cost is linear in the text, and ids and repeats play no part.
+    nothing is shuffled, the cost is linear in the text, and ids and repeats play no part. No rows give no rows.
     """
     if min(gram_words, window) < 1:
         raise ValueError("gram_words and window must be positive.")

@@ -30,7 +30,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     and whatever an attribute or inline style hides are left out. Style sheets are not applied.
 
     Broken markup is repaired much as a browser would. A null or empty page has an empty text, and the title is null
-    where there is none. Each row stands alone, so ids and repeats play no part.
+    where there is none. Each row stands alone, so ids and repeats play no part. A page of any length or depth keeps all
+    its text, and no rows give no rows.
     """
 
     @F.arrow_udf("title string, text string")

@@ -28,7 +28,8 @@ def scan_licenses(
 
     A span has ``start`` and ``end`` (words from 0, the end excluded), the index of its ``template``, ``label`` and
     ``score``. Overlapping spans all count. A null or empty text has no words and no spans. Rows equal in id and text
-    give one result, null ids included. Other columns are ignored.
+    give one result, null ids included. Other columns are ignored. A text of any length is scanned to its end, and no
+    rows give no rows.
     """
     postings = _postings(templates, gram_words)
     widths = sorted({len(posting["expected"]) for posting in postings}) or [1]

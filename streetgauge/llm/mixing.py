@@ -13,6 +13,9 @@ from streetgauge.plans.joins import attach
 from streetgauge.plans.sizes import broadcast_if_small, spread
 from streetgauge.plans.staging import stage
 
+# With very many sources the blocks get smaller, so that the average source still wins this many.
+MIN_BLOCKS_PER_SOURCE = 32
+
 
 class Mix:
     """A training mix of ``docs`` (``doc_id``, ``text``, ``source``) by ``weights`` (``source``, ``weight``).
@@ -29,7 +32,7 @@ class Mix:
     ``tokens`` counts a row's tokens, by default its words. A null source is a source like any other and may have a
     weight. A source without a positive weight gets nothing, and repeated weights add up. A null text has no tokens and
     is never taken. Rows equal in id, text and source are one document of their combined size, so they are taken
-    together. Other columns play no part.
+    together. Other columns play no part. A very long text spans many blocks, and no rows give an empty mix.
     """
 
     def __init__(
@@ -50,7 +53,8 @@ class Mix:
         sizes = stage(spread(docs).groupBy(_source(), document_key().alias("document")).agg(F.sum(size).alias("size")))
         sources, budget = _with_targets(_weigh_sources(sizes, weights), share, max_epochs)
 
-        self.block_tokens = max(1, math.ceil(budget / (shards * blocks_per_shard)))
+        blocks = max(shards * blocks_per_shard, MIN_BLOCKS_PER_SOURCE * sources.count())
+        self.block_tokens = max(1, math.ceil(budget / blocks))
         self._docs = docs
         self._blocks = stage(_apportion(sources, budget, self.block_tokens, max_epochs, shards))
 

@@ -40,13 +40,14 @@ def find_near_duplicates(
     """Per id: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable), ``kept`` and ``n_rows``.
 
     Two documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least
-    ``percent``. No link is false. One can be missed only beyond the radius of the ``index``: by default for one pair
-    in 50,000 at the very threshold, and far more rarely above it. A side of a tile holds at most about
-    ``tile_shingles``, which does not affect the result.
+    ``percent``. No link is false. One can be missed only beyond the radius of the ``index``: by default for one pair in
+    50,000 at the very threshold, and far more rarely above it. A side of a tile holds at most about ``tile_shingles``,
+    which does not affect the result.
 
     A null text or one without words is linked with nothing and kept, and so are the rows without an id, which give one
     result together. Rows that repeat an id are one document; if their texts differ, the one whose set has the lowest
-    digest stands for it. Other columns are ignored.
+    digest stands for it. Other columns are ignored. A text of any length counts with all its shingles, and no rows give
+    no rows.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent between 1 and 100.")

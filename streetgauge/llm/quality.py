@@ -62,7 +62,7 @@ class QualityModel:
 
         ``gain`` is how much smaller the whole text gets under the good dictionary than under the bad one, per byte.
         ``score`` is the chance that a text with this gain is good. A null or empty text scores 0. Each row stands
-        alone, so ids and repeats play no part and equal texts tie.
+        alone, so ids and repeats play no part and equal texts tie. No rows give no rows.
         """
         saved = _bytes_saved(self.good_dictionary, self.bad_dictionary, text_of())
         gained = spread(docs).withColumn("gain", _gain(saved, F.octet_length(text_of()), self.typical_gain))

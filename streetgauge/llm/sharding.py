@@ -19,8 +19,9 @@ def assign_shards(docs: DataFrame, shards: int, order: Column | None = None) ->
     shard misses its target by at most the largest document, and may be empty only next to a document larger than the
     target. ``slot`` numbers a shard's documents from 0.
 
-    A null text has size 1 and null ids come first. Rows that share an id are ordered by their text's size and hash,
-    and each gets a slot of its own. The texts are shuffled once and come out ready for ``write_shards``.
+    A null text has size 1 and null ids come first. Rows that share an id are ordered by their text's size and hash, and
+    each gets a slot of its own. The texts are shuffled once and come out ready for ``write_shards``. No rows give no
+    rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

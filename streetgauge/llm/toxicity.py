@@ -75,7 +75,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, into: str = "score") -> DataFrame:
         """Add the chance that each whole text is toxic as the column ``into``, in place of any column of that name.
 
-        A null or empty text scores 0. Each row stands alone, so ids and repeats play no part and equal texts tie.
+        A null or empty text scores 0. Each row stands alone, so ids and repeats play no part and equal texts tie. Abuse
+        counts wherever it stands in a long text, and no rows give no rows.
         """
         if self.trees is None:
             return docs.withColumn(into, F.lit(0.0))

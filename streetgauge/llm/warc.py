@@ -43,7 +43,8 @@ def write_archives(
 
     Null HTML is an empty payload, a null URL is written as ``about:blank``, and a missing capture time as the start of
     1970. A page without an id is always a response and is never referred to. Repeated rows are all written, and rows
-    that tie for the smallest id are all responses. Other columns are ignored.
+    that tie for the smallest id are all responses. Other columns are ignored. A page of any length is stored whole, and
+    no rows give an empty archive.
     """
     micros = F.zeroifnull(F.unix_micros(F.lit(captured_at).cast("timestamp")))
     in_utc = F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

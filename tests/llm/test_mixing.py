@@ -93,6 +93,13 @@ def test_the_sample_comes_within_a_few_words_of_its_targets(spark, sample_data):
     assert taken == pytest.approx(targets, abs=10)
 
 
+def test_more_sources_than_blocks_still_come_near_their_targets(spark):
+    docs = corpus(spark, **{f"site{number:03d}": [100, 200] for number in range(300)})
+    mix = Mix(docs, cyclic_weights(docs), shards=2, blocks_per_shard=10)
+    expected = {f"site{number:03d}": 150 * (1 + number % 3) for number in range(300)}
+    assert per_source(mix, "taken") == pytest.approx(expected, abs=10)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "é"), (2, "", "Z"), (3, "a b", None), (3, "a b", None), (None, "c d", "a")]
     docs = with_clashing_columns(rows_of(spark, "documents", [*rows, (4, prose(0, 200_000), "unweighted")]))
