@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
-Every stage works on all that the one before it kept. Texts are never altered, further columns pass through, and no
-rows give no rows.
+Every stage works on all that the one before it kept. Texts of any length are read whole and never altered, further
+columns pass through whatever their names, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -22,27 +22,34 @@ from streetgauge.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier trained on the corpus's labels finds toxic. Null and empty texts stay."""
+    """Drop what the classifier trained on the corpus's labels finds toxic.
+
+    Null and empty texts stay. Only the text counts, so repeated rows share their fate and ids may be null.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group linked by 80% of their five-word shingles.
 
-    Texts without words and rows without an id belong to no group and stay.
+    Texts without words and rows without an id belong to no group and stay. Of rows that repeat an id, one stays.
     """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that share ten words in a row with a benchmark item, or hold all of a shorter item."""
+    """Drop the rows that share ten words in a row with a benchmark item, or hold all of a shorter item.
+
+    Null and empty texts stay. Only the text counts, so repeated rows share their fate and ids may be null.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat whole documents until the sources weigh 1, 2, 3 in turn. Repeats keep their id.
 
-    The null source comes last in that turn. Texts without words add nothing to a mix and go.
+    The null source comes last in that turn. Texts without words add nothing to a mix and go. Repeated rows are taken
+    or left together, and ids may be null.
     """
     return Mix(docs, cyclic_weights(docs), shards=SHARDS).rows()
 
