@@ -37,7 +37,10 @@ def register_sensors(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     def with_outcome(*outcomes: str) -> DataFrame:
         return decided.where(F.col("outcome").isin(*outcomes))
 
-    written = table.with_new_ids(with_outcome("added")).union(with_outcome("updated"))
+    added = with_outcome("added")
+    if not added.isEmpty():
+        added = table.with_new_ids(added, above=_highest_id_in_facts(warehouse))
+    written = added.union(with_outcome("updated"))
     outcomes = registry.select("registry_id", F.when(is_bad, "bad_code").otherwise("superseded").alias("left_out"))
     outcomes = outcomes.join(written.union(with_outcome("unchanged", "unresolved")), "registry_id", "left")
     outcomes = outcomes.withColumn("outcome", F.coalesce("outcome", "left_out")).drop("left_out", "created_at")
@@ -49,6 +52,12 @@ def register_sensors(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     return outcomes
 
 
+def _highest_id_in_facts(warehouse: Warehouse) -> int:
+    """Readings and alerts can name sensors that the table lacks, and a new sensor must not inherit those."""
+    facts = [warehouse.read(layout) for layout in (READING, ALERT) if warehouse.can_read(layout)]
+    return max((rows.agg(F.max("sensor_id")).first()[0] or 0 for rows in facts), default=0)
+
+
 def _with_references(documents: DataFrame, sensors: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the ``known`` sensor, the type and the city that a document names. Of several, the lowest id counts."""
     cities = warehouse.read(CITY).join(warehouse.read(COUNTRY), "country_id")

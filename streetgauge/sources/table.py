@@ -215,8 +215,8 @@ class Table:
             columns[name] = F.when(matched, combine(old, new)).otherwise(newest[name])
         self.replace(stored.join(fresh, key, "full").withColumns(columns), batch, days=days)
 
-    def with_new_ids(self, rows: DataFrame) -> DataFrame:
-        """Stage the rows and give those without an id one that this table has never used.
+    def with_new_ids(self, rows: DataFrame, above: int = 0) -> DataFrame:
+        """Stage the rows and give those without an id one that is ``above`` a bound and all the table has used.
 
         Each task numbers its own rows and the sequences are interleaved, so there is no global sort and no
         chance of a collision. As with a database sequence, ids may have gaps.
@@ -233,7 +233,7 @@ class Table:
         version = deepcopy(self._version)
         if version.last_id is None:
             version.last_id = self.read().agg(F.max(id_column)).first()[0] or 0
-        first = max(version.last_id, highest_given or 0) + 1
+        first = max(version.last_id, highest_given or 0, above) + 1
         version.last_id = first + tasks * depth - 1
         self._publish(version)
         return staged.withColumn(id_column, F.coalesce(id_column, first + row * tasks + task)).drop("_slot")

@@ -63,6 +63,10 @@ class Warehouse:
     def table(self, layout: Layout) -> Table:
         return Table(self.spark, layout, f"{self.root}/tables/{layout.name}", self.exports.get(layout.name))
 
+    def can_read(self, layout: Layout) -> bool:
+        """False only for a table that a bare export lacks."""
+        return layout.name not in self.exports or Folder(self.spark, self.exports[layout.name]).exists()
+
     def read(self, layout: Layout, **period) -> DataFrame:
         """``Table.read``, with the sensors' ``updated_at`` moved on to their last reading.
 

@@ -9,7 +9,7 @@ from streetgauge import examples
 from streetgauge.examples import INGEST_TIME, REPORT_TIME
 from streetgauge.jobs import dashboard, ingest, upkeep
 from streetgauge.operators.loading import quarantine_of
-from streetgauge.sources.schemas import ALERT, DEAD_LETTER, READING, REFUSED_REGISTRATION, SENSOR, SNAPSHOT
+from streetgauge.sources.schemas import ALERT, DEAD_LETTER, READING, REFUSED_REGISTRATION, SENSOR, SENSOR_TOUCH, SNAPSHOT
 from streetgauge.sources.warehouse import Warehouse
 from tests.support import at, message, outage_at, records, values
 
@@ -87,6 +87,11 @@ def test_every_outcome_of_a_registration_and_its_rerun(spark, export, warehouse_
     assert values(warehouse.read(REFUSED_REGISTRATION), "registry_id", by="registry_id") == [1, 2, 7]
 
 
+def test_a_new_sensor_does_not_inherit_the_readings_of_an_unknown_one(spark, export):
+    folder = export(sensor_registry=[document("New")], sensor_reading=[{"sensor_id": 2}], alert=[{"sensor_id": 3}])
+    assert values(upkeep.register_sensors(spark, folder), "sensor_id")[0] > 3
+
+
 def test_triage_registration_and_retry_in_a_warehouse_without_sensors(spark, export, warehouse_on):
     started = datetime.now(UTC)
     warehouse = warehouse_on(export(sensor=[], sensor_registry=[document("S1")], queue_messages=[message(7)]))
@@ -97,6 +102,7 @@ def test_triage_registration_and_retry_in_a_warehouse_without_sensors(spark, exp
     assert values(ingest.retry_dead_letters(spark, warehouse.root), "reading_value") == [7]
     assert warehouse.read(DEAD_LETTER).isEmpty()
     assert values(warehouse.read(SENSOR), "updated_at")[0] > stamp
+    assert not any(SENSOR_TOUCH.name in path for path in warehouse.read(SENSOR).drop("updated_at").inputFiles())
 
 
 def test_one_call_brings_the_views_up_to_date(spark, export, warehouse_on):
