@@ -24,11 +24,13 @@ class PrefixSums:
     ):
         self._ranges = Blocks(outline, within, order, cut_small=True)
         self._range_key, self._order, self._amounts = [*within, BLOCK], order, amounts
+        # Blocks bounds the number of ranges, whatever the size of the data, so one task can add up their totals.
         totals = (
             self._ranges.assign(outline)
             .where(IS_HOT)
             .groupBy(self._range_key)
             .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+            .repartition(1)
         )
         earlier = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         carried = [F.sum(name).over(earlier).alias(name) for name in amounts]
@@ -40,6 +42,5 @@ class PrefixSums:
             name: F.zeroifnull(name) + F.zeroifnull(F.sum(amount).over(earlier))
             for name, amount in self._amounts.items()
         }
-        # Blocks bounds the number of ranges, whatever the size of the data.
         with_carried = self._ranges.assign(rows).join(F.broadcast(self._carried), self._range_key, "left")
         return with_carried.withColumns(sums).drop(BLOCK, IS_HOT)
