@@ -12,7 +12,16 @@ from streetgauge.functions.geo import is_located
 from streetgauge.functions.text import code_key, is_blank
 from streetgauge.plans.joins import attach
 from streetgauge.plans.staging import stage
-from streetgauge.sources.schemas import CITY, COUNTRY, REFUSED_REGISTRATION, REGISTRY, SENSOR, SENSOR_TYPE
+from streetgauge.sources.schemas import (
+    ALERT,
+    CITY,
+    COUNTRY,
+    READING,
+    REFUSED_REGISTRATION,
+    REGISTRY,
+    SENSOR,
+    SENSOR_TYPE,
+)
 from streetgauge.sources.warehouse import Warehouse
 
 LONGEST_CODE = 50

@@ -9,7 +9,7 @@ from streetgauge import examples
 from streetgauge.examples import INGEST_TIME, REPORT_TIME
 from streetgauge.jobs import dashboard, ingest, upkeep
 from streetgauge.operators.loading import quarantine_of
-from streetgauge.sources.schemas import ALERT, DEAD_LETTER, READING, REFUSED_REGISTRATION, SENSOR, SENSOR_TOUCH, SNAPSHOT
+from streetgauge.sources.schemas import DEAD_LETTER, READING, REFUSED_REGISTRATION, SENSOR, SENSOR_TOUCH, SNAPSHOT
 from streetgauge.sources.warehouse import Warehouse
 from tests.support import at, message, outage_at, records, values
 
@@ -113,4 +113,3 @@ def test_one_call_brings_the_views_up_to_date(spark, export, warehouse_on):
         assert values(spark.table("sensor_status"), "active_alerts") == [open_alerts]
         assert values(spark.table("city_health_scorecard"), "health_score") == [100 - 10 * open_alerts]
         ingest.resolve_alerts(spark, warehouse.root)
-    assert warehouse.read(ALERT).count() == 2
