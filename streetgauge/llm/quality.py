@@ -72,13 +72,14 @@ class QualityModel:
 
 def _train_dictionary(examples: DataFrame, max_pieces: int, size: int) -> bytes:
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE_LENGTH}}}"), 0)
-    drawn = examples.select(F.explode_outer(cut).alias("piece")).orderBy(F.xxhash64("piece")).limit(max_pieces)
-    pieces = [row.piece.encode() for row in drawn.collect()]
+    pieces = examples.select(F.explode_outer(cut).alias("piece")).withColumn("draw", F.xxhash64("piece"))
+    drawn = pieces.orderBy("draw").limit(max_pieces).agg(F.sort_array(F.collect_list(F.struct("draw", "piece"))))
+    samples = [row.piece.encode() for row in drawn.first()[0]]
     try:
-        return zstandard.train_dictionary(size, pieces, k=200, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=200, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # With too little text to choose from, the text itself is the dictionary.
-        return b"".join(pieces)[:size]
+        return b"".join(samples)[:size]
 
 
 def _bytes_saved(good_dictionary: bytes, bad_dictionary: bytes, text: Column) -> Column:
