@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Collection
-from html.parser import HTMLParser
+from html import unescape
 
 # Like a browser, the builder makes elements beyond some depth siblings. No text is lost by that.
 MAX_DEPTH = 128
@@ -45,13 +45,28 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (_TABLE_PARTS, _TABLE_SCOPES)),
 }
 
+# A tag, a comment or a declaration. One that is never closed runs to the end, so no input is scanned twice. The
+# standard library's parser is not used because, depending on its version, it fails or takes quadratic time on those.
+_MARKUP = re.compile(
+    r"""<(?:(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<inside>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""", re.ASCII)
+# The elements that hold no markup, each with what ends it.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE)
+    for tag in "iframe noembed noframes noscript plaintext script style textarea title xmp".split()
+}
+# No character has such a number, and Python would refuse to convert it.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
 class Element:
     """``is_shown`` is false where the element and all in it are left out. ``is_visible`` can be undone further in."""
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None = None):
+    def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None = None):
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
         style = attributes.get("style")
@@ -76,20 +91,37 @@ class Element:
 def parse(html: str) -> tuple[Element, str | None]:
     """The tree of all that a reader would see, and the page's title."""
     builder = _TreeBuilder()
-    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    html = _ENDLESS_REFERENCE.sub("&#xFFFD;", html).removeprefix("\N{BYTE ORDER MARK}")
     builder.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    builder.close()
     return builder.open_elements[0], builder.title
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.open_elements = [Element("html", {})]
         self.title: str | None = None
         self._open_tags = Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def feed(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._text(unescape(html[at : markup.start()]))
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end_tag(tag)
+            elif tag:
+                attributes = reversed(_ATTRIBUTE.findall(markup["inside"]))
+                self._start_tag(tag, {name.lower(): value.strip("\"'") for name, value in attributes})
+                # The slash of <tag/> ends an element only in SVG and MathML.
+                if markup["inside"].endswith("/") and (self._open_tags["svg"] or self._open_tags["math"]):
+                    self._close((tag,), _INLINE_SCOPES)
+                elif tag in _RAW_TEXT_ENDS:
+                    raw = html[at : _RAW_TEXT_ENDS[tag].search(html, at).start()]
+                    self._text(unescape(raw) if tag in ("textarea", "title") else raw)
+                    at += len(raw)
+        self._text(unescape(html[at:]))
+
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         # All that belongs in the head is hidden by its own tag, so where the head ends does not matter.
         if tag in ("html", "head", "colgroup") or (tag in _TABLE_PARTS and not self._open_tags["table"]):
             return
@@ -102,17 +134,11 @@ class _TreeBuilder(HTMLParser):
             self._pop()
         if tag in CELLS and self._depth_of(("tr",), _TABLE_SCOPES) is None:
             self._push("tr", {})
-        self._push(tag, dict(reversed(attrs)))
+        self._push(tag, attributes)
         if tag in _VOID:
             self._pop()
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        """The slash of ``<tag/>`` ends an element only in SVG and MathML."""
-        self.handle_starttag(tag, attrs)
-        if (self._open_tags["svg"] or self._open_tags["math"]) and self.open_elements[-1].tag == tag != "html":
-            self._pop()
-
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in ("html", "body"):
             return
         if tag in _NEVER_SHOWN:
@@ -127,14 +153,16 @@ class _TreeBuilder(HTMLParser):
             self._push(tag, {})
             self._pop()
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
+        if not data:
+            return
         parent = self.open_elements[-1]
         if parent.is_visible and parent.shows():
             parent.children.append(data)
         elif parent.tag == "title" and self.title is None and not self._open_tags["svg"]:
             self.title = " ".join(data.split())
 
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _push(self, tag: str, attributes: dict[str, str]) -> None:
         element = Element(tag, attributes, self.open_elements[-1])
         if len(self.open_elements) >= MAX_DEPTH:
             self._pop()

@@ -36,6 +36,10 @@ LAYOUTS = {
     "display": ("<div style='display:inline'>a</div>b<span style='display:block'>c</span>", "ab\nc"),
     "self-closing": ("<svg><title>x</title><defs/><text>a</text></svg><div hidden/>y</div>b", "ab"),
     "unclosed head": ("<head><title>T</title><meta charset=utf-8>a</body></html> b", "a b"),
+    "endless number": (f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
+    "raw text": ("<title>a<b</title><textarea><p>&lt;</textarea><XMP>&lt;<i></XMP >", "<p><\n\n&lt;<i>"),
+    "declarations": ("<![if IE]>a<![endif]><?php x ?><!-->b<![ >c<!-- open", "abc"),
+    "attributes": ("<a title='a>b' HIDDEN>x</a><a href=/a/hidden/>y</a><a b='open>z", "y"),
     "stray signs": ("a < b > c &unknown; </nothing>", "a < b > c &unknown;"),
 }
 
@@ -52,12 +56,26 @@ def test_tag_soup_loses_and_repeats_no_text(tags):
     assert sorted(map(int, re.findall(r"\[(\d+)\]", render(html)[1]))) == list(range(len(tags)))
 
 
+FRAGMENTS = "< </ > /> <! <![ <!-- --> ]]> <? & &# ; = ' svg table tr td li ol start title script select x".split()
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*FRAGMENTS, " ", "\0"])).map("".join))
+def test_no_wreckage_fails_or_hides_what_came_before_it(wreckage):
+    assert render(f"<p>kept</p>{wreckage}")[1].startswith("kept")
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><tr><td colspan=999999 rowspan=999999>"])
 def test_endless_nesting_keeps_all_text_within_bounds(opening):
     text = render(f"{opening}x" * 3000 + "<p hidden><b>y")[1]
     assert text.count("x") == 3000 and "y" not in text and len(text) < 3000 * 300
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<a b='", "<!--", "<![", "<script>"])
+def test_markup_that_never_closes_is_read_once(unclosed):
+    assert render("kept" + unclosed * 200_000)[1] == "kept"
+
+
 def test_the_sample_keeps_exactly_the_characters_of_its_bodies(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     both = jobs.page_texts(spark, folder).join(jobs.read_table(spark, folder, "pages"), "page_id")
