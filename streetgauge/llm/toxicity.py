@@ -66,7 +66,9 @@ class ToxicityModel:
         if classes < 2:
             return cls(tuple(lexicon), learned, None, Calibration(((0.0, 0.0), (1.0, 1.0))))
         # Boosting runs a job per tree level, so it gets few tasks, and rows in a fixed order for repeatable splits.
-        training = stage(training.orderBy("example", "label").coalesce(1 + count // _EXAMPLES_PER_TASK))
+        tasks = 1 + count // _EXAMPLES_PER_TASK
+        dealt = training.repartitionById(tasks, F.pmod("example", F.lit(tasks)).cast("int"))
+        training = dealt.sortWithinPartitions("example", "label")
         booster = GBTClassifier(maxIter=tree_count, maxDepth=tree_depth, stepSize=0.2, minInstancesPerNode=3, seed=0)
         trees = booster.fit(training.withColumn("features", array_to_vector("features")))
         calibration = Calibration.fit(_with_raw_score(table.where("fold = 0"), trees, F.col("features"), "raw"))
