@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.functions import moments
-from streetgauge.functions.clock import HOUR, hour_start, slot_number, slot_start, utc_date
+from streetgauge.functions.clock import HOUR, from_micros, hour_start, micros, slot_number, slot_start
 from streetgauge.operators.anomalies import BASELINE_SPAN, flag_anomalies, sums_by
 from streetgauge.operators.ingest import score_against_stored
 from streetgauge.operators.rollups import add_to_snapshots, hourly_snapshots, store_snapshots
@@ -65,7 +65,7 @@ class RunningHours:
 
         sums = self._warehouse.table(SENSOR_HOUR)
         if missing := sorted(set(shared) - set(self._known.summed)):
-            readings = self._readings_around(missing).where(_in_hours("reading_at", missing))
+            readings = self._readings_in(missing).where(_in_hours("reading_at", missing))
             fresh = stage(sums_by(readings, "sensor_id", hour_start("reading_at").alias("hour")))
             if len(missing) == len(shared) or len(self._known.summed) > 2 * _BASELINE_HOURS:
                 kept = set(shared) - set(missing)
@@ -76,7 +76,7 @@ class RunningHours:
                 self._known.summed += missing
 
         own_sensors = covering(accepted, "sensor_id")
-        stored = self._readings_around(range(own.start - _BASELINE_HOURS, own.stop))
+        stored = self._readings_in(range(own.start - _BASELINE_HOURS, own.stop))
         return flag_anomalies(
             accepted,
             stored.where(own_sensors & ~_in_hours("reading_at", shared)),
@@ -105,11 +105,9 @@ class RunningHours:
         if not self._notes.exists(self._note_name()):
             self._notes.publish_json(self._note_name(), asdict(known))
 
-    def _readings_around(self, hours: Sequence[int]) -> DataFrame:
-        """The stored readings of the days from the first of these hours to the last."""
-        table = self._warehouse.table(READING)
-        numbers = self._warehouse.spark.range(hours[0], hours[-1] + 1, numPartitions=1)
-        return table.read(days=table.days_of(numbers, utc_date(slot_start(F.col("id"), HOUR))))
+    def _readings_in(self, hours: Sequence[int]) -> DataFrame:
+        """The stored readings from the first of these hours to the last."""
+        return self._warehouse.read(READING, since=_start_of(hours[0]), until=_start_of(hours[-1] + 1))
 
     def _note_name(self) -> str:
         return f"readings-{self._warehouse.table(READING).version:012d}.json"
@@ -121,6 +119,14 @@ def _hours_spanned(readings: DataFrame) -> range:
     return range(0) if first is None else range(first, last + 1)
 
 
+def _start_of(hour: int) -> datetime | None:
+    """None, for no bound, where a device's clock has reached the end of the calendar."""
+    try:
+        return from_micros(hour * micros(HOUR))
+    except OverflowError:
+        return None
+
+
 def _in_hours(column: str, hours: Collection[int]) -> Column:
     """One range per run of consecutive hours, which a Parquet scan can use."""
     starts = sorted(hour for hour in hours if hour - 1 not in hours)
