@@ -41,6 +41,8 @@ _UNDATED = "all"
 _VERSION_FILES = "version-*.json"
 _MOST_LISTED_DAYS = 100
 _MOST_FOLDERS = 20_000
+# A filtered read skips whole pages, and one of the default size would span hundreds of sensors.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 
 @dataclass(frozen=True)
@@ -174,7 +176,8 @@ class Table:
             rows = rows.union(self._scan_days([_OTHER]).where(~self._on_days(listed)))
             del version.writes_by_day[_OTHER]
         write = f"write-{uuid.uuid4().hex}"
-        self._filed(rows, listed).write.partitionBy("day").parquet(f"{self._folder.path}/{write}")
+        options = _SMALL_PAGES if self.layout.sorted_by else {}
+        self._filed(rows, listed).write.options(**options).partitionBy("day").parquet(f"{self._folder.path}/{write}")
 
         version.columns = list(self.layout.columns)
         if days is None:

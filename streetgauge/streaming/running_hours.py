@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -30,22 +30,25 @@ SENSOR_HOUR = Layout(
     day_column="hour",
     sorted_by=("sensor_id",),
 )
+# The measurements of the hours in which the baselines of a batch start and end.
+EDGE_READING = Layout("edge_hour_readings", READING.columns[:4])
 
 _BASELINE_HOURS = BASELINE_SPAN // HOUR
 
 
 @dataclass
 class _Known:
-    """Hours since the epoch that ``SENSOR_HOUR`` sums up, and those whose snapshots count every stored reading."""
+    """The hours since the epoch whose readings are all in ``SENSOR_HOUR``, in ``EDGE_READING`` and in the snapshots."""
 
-    summed: list[int]
-    counted: list[int]
+    summed: list[int] = field(default_factory=list)
+    edges: list[int] = field(default_factory=list)
+    counted: list[int] = field(default_factory=list)
 
 
 class RunningHours:
-    """Scores a batch from hourly sums, and adds it to the snapshots, reading stored rows only at the edges of its span.
+    """Scores a batch and adds it to the snapshots. Only the first batch of an hour reads the reading table.
 
-    Make one before each batch. A note tied to the version of the reading table says which sums and snapshots can be
+    Make one before each batch. A note tied to the version of the reading table says which copies and totals can be
     trusted. If another job has written readings since, or the last batch failed halfway, there is no such note and they
     are worked out afresh.
     """
@@ -54,7 +57,7 @@ class RunningHours:
         self._warehouse = warehouse
         self._notes = Folder(warehouse.spark, warehouse.stream_path("running_hours"))
         name = self._note_name()
-        self._known = _Known(**self._notes.read_json(name)) if self._notes.exists(name) else _Known([], [])
+        self._known = _Known(**self._notes.read_json(name)) if self._notes.exists(name) else _Known()
 
     def score(self, accepted: DataFrame) -> DataFrame:
         """``flag_anomalies``, with the whole hours that all baselines share taken from their sums."""
@@ -62,32 +65,13 @@ class RunningHours:
         shared = range(own.stop - _BASELINE_HOURS, own.start)
         if not (own and shared):
             return score_against_stored(self._warehouse, accepted)
-
-        sums = self._warehouse.table(SENSOR_HOUR)
-        if missing := sorted(set(shared) - set(self._known.summed)):
-            readings = self._readings_in(missing).where(_in_hours("reading_at", missing))
-            fresh = stage(sums_by(readings, "sensor_id", hour_start("reading_at").alias("hour")))
-            if len(missing) == len(shared) or len(self._known.summed) > 2 * _BASELINE_HOURS:
-                kept = set(shared) - set(missing)
-                sums.replace(fresh.union(sums.read().where(_in_hours("hour", kept))))
-                self._known.summed = list(shared)
-            else:
-                sums.append(fresh)
-                self._known.summed += missing
-
+        edges = [*range(own.start - _BASELINE_HOURS, shared.start), *own]
         own_sensors = covering(accepted, "sensor_id")
-        stored = self._readings_in(range(own.start - _BASELINE_HOURS, own.stop))
-        return flag_anomalies(
-            accepted,
-            stored.where(own_sensors & ~_in_hours("reading_at", shared)),
-            summed_history=sums.read().where(own_sensors & _in_hours("hour", shared)),
-        )
+        sums = self._sums(shared).where(own_sensors)
+        return flag_anomalies(accepted, self._edge_readings(edges).where(own_sensors), summed_history=sums)
 
     def add(self, accepted: DataFrame, as_of: datetime, batch: Batch) -> None:
-        """Bring the snapshots up to date with readings that have just been stored, and leave a note for the next batch.
-
-        Only the first batch of an hour reads that hour from the table. Later ones are added to its snapshots.
-        """
+        """Take account of readings that have just been stored, and leave a note for the next batch."""
         warehouse, known, own = self._warehouse, self._known, _hours_spanned(accepted)
         sensors, table = warehouse.read(SENSOR), warehouse.table(READING)
         if len(own) <= len(known.counted) and set(own) <= set(known.counted):
@@ -100,14 +84,35 @@ class RunningHours:
             newest = [row.hour for row in touched.orderBy(F.desc("hour")).take(_BASELINE_HOURS)]
             known.counted = list(dict.fromkeys([*newest, *known.counted]))[: 2 * _BASELINE_HOURS]
 
+        if known.edges:
+            warehouse.table(EDGE_READING).append(accepted, batch)
         if any(hour in own for hour in known.summed):
             known.summed = []
         if not self._notes.exists(self._note_name()):
             self._notes.publish_json(self._note_name(), asdict(known))
 
+    def _sums(self, hours: Sequence[int]) -> DataFrame:
+        table, known = self._warehouse.table(SENSOR_HOUR), self._known
+        if missing := sorted(set(hours) - set(known.summed)):
+            fresh = stage(sums_by(self._readings_in(missing), "sensor_id", hour_start("reading_at").alias("hour")))
+            if len(missing) == len(hours) or len(known.summed) > 2 * _BASELINE_HOURS:
+                table.replace(fresh.union(table.read().where(_in_hours("hour", set(hours) - set(missing)))))
+                known.summed = list(hours)
+            else:
+                table.append(fresh)
+                known.summed += missing
+        return table.read().where(_in_hours("hour", hours))
+
+    def _edge_readings(self, hours: Sequence[int]) -> DataFrame:
+        table = self._warehouse.table(EDGE_READING)
+        if not set(hours) <= set(self._known.edges):
+            table.replace(self._readings_in(hours))
+            self._known.edges = list(hours)
+        return table.read().where(_in_hours("reading_at", hours))
+
     def _readings_in(self, hours: Sequence[int]) -> DataFrame:
-        """The stored readings from the first of these hours to the last."""
-        return self._warehouse.read(READING, since=_start_of(hours[0]), until=_start_of(hours[-1] + 1))
+        stored = self._warehouse.read(READING, since=_start_of(hours[0]), until=_start_of(hours[-1] + 1))
+        return stored.where(_in_hours("reading_at", hours))
 
     def _note_name(self) -> str:
         return f"readings-{self._warehouse.table(READING).version:012d}.json"
