@@ -51,7 +51,9 @@ class Calibration:
     def fit(cls, scored: DataFrame) -> Calibration:
         """Fit to ``raw`` and ``label``. Both ends are pinned, so without examples a score stays as it is."""
         ends = scored.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS raw", "double(id) AS label")
-        model = IsotonicRegression(featuresCol="raw").fit(stage(scored.select("raw", "label")).union(ends))
+        per_score = scored.select("raw", "label").union(ends).groupBy("raw")
+        points = stage(per_score.agg(F.avg("label").alias("label"), F.count("*").alias("examples")).coalesce(1))
+        model = IsotonicRegression(featuresCol="raw", weightCol="examples").fit(points)
         return cls(tuple(zip(model.boundaries.tolist(), model.predictions.tolist())))
 
     def __call__(self, raw: Column) -> Column:
