@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.llm.columns import ALPHANUMERIC, alphanumeric_words, document_key, let, spare_name, text_of
+from streetgauge.llm.udfs import text_udf
 from streetgauge.llm.word_hashes import Words, hash_words
 from streetgauge.plans.sizes import broadcast_if_small, spread
 from streetgauge.plans.staging import stage
@@ -129,7 +130,7 @@ def _extend(matches: DataFrame, before: int) -> DataFrame:
 def _winnow(text: Column, spans: Sequence[int], gram_words: int) -> Column:
     """A text's ``n_words``, and its ``marks`` for each length of span."""
 
-    @F.arrow_udf(f"n_words bigint, marks {_MARKS}")
+    @text_udf(f"n_words bigint, marks {_MARKS}")
     def winnow(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_marks(words, spans, gram_words) for words in hash_words(texts, ALPHANUMERIC)])
 

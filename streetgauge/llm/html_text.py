@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.llm.columns import spare_name, text_of
 from streetgauge.llm.html_tree import BLOCKS, CELLS, LISTS, PREFORMATTED, ROW_GROUPS, SPACED_BLOCKS, Element, parse
+from streetgauge.llm.udfs import text_udf
 from streetgauge.plans.sizes import spread
 
 # Limits on padding, which keep the output in proportion to the page. Cells beyond them are whole, only not aligned.
@@ -34,7 +35,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     its text, and no rows give no rows.
     """
 
-    @F.arrow_udf("title string, text string")
+    @text_udf("title string, text string")
     def rendered(sources: pa.Array) -> pa.Array:
         fields = pa.struct({"title": pa.string(), "text": pa.string()})
         return pa.array([render(source.as_py()) for source in sources], fields)

@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streetgauge.llm.columns import SPACE_SEPARATED
+from streetgauge.llm.udfs import text_udf
 from streetgauge.llm.word_hashes import Words, hash_words, scramble
 
 # A symbol is the last byte of one minimum hash, and a chunk is the eight symbols of one 64-bit number.
@@ -80,7 +81,7 @@ def sketch(text: Column, shingle_words: int, chunks: int, *, with_shingles: bool
     """
     fields = "digest binary, n_shingles bigint, signature array<bigint>" + ", shingles array<bigint>" * with_shingles
 
-    @F.arrow_udf(fields)
+    @text_udf(fields)
     def sketches(texts: pa.Array) -> pa.Array:
         groups = hash_words(texts, SPACE_SEPARATED)
         return pa.concat_arrays([_sketches(words, shingle_words, chunks, with_shingles) for words in groups])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.llm.columns import text_of
 from streetgauge.llm.learning import Calibration, sample_examples
+from streetgauge.llm.udfs import text_udf
 from streetgauge.plans.sizes import spread
 from streetgauge.plans.staging import stage
 
@@ -83,7 +84,7 @@ def _train_dictionary(examples: DataFrame, max_pieces: int, size: int) -> bytes:
 
 
 def _bytes_saved(good_dictionary: bytes, bad_dictionary: bytes, text: Column) -> Column:
-    @F.arrow_udf("bigint")
+    @text_udf("bigint")
     def bytes_saved(texts: pa.Array) -> pa.Array:
         good, bad = (
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress

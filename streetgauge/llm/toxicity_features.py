@@ -10,7 +10,8 @@ import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from streetgauge.llm.udfs import text_udf
 
 # Common English insults and obscenities. Whatever else is abusive in a corpus is learned from its labels.
 INSULTS = tuple(
@@ -54,7 +55,7 @@ _TEXTS_AT_ONCE = 500
 def plain_text(text: Column) -> Column:
     """The form in which lexicons are matched: lower case, look-alikes undone, and nothing but spaces between words."""
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def plain(texts: pa.Array) -> pa.Array:
         return pa.array([words for words, *_ in _undisguised(texts)], pa.string())
 
@@ -67,7 +68,7 @@ def features(text: Column, given: Sequence[str], lexicons: Sequence[Sequence[str
     A learned term matches the start of a word, and the whole word if it ends in a space.
     """
 
-    @F.arrow_udf("array<double>")
+    @text_udf("array<double>")
     def measure(texts: pa.Array, choices: pa.Array) -> pa.Array:
         matchers = [_matcher(given, lexicon) for lexicon in lexicons]
         rows = []

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetgauge.llm.columns import id_of, text_of
+from streetgauge.llm.udfs import text_udf
 from streetgauge.plans.sizes import broadcast_if_small, spread
 from streetgauge.plans.staging import stage
 from streetgauge.sources.files import Folder
@@ -143,7 +144,7 @@ def _gzip_without_last_zero(record: Column, level: int) -> Column:
     A member ends with the high byte of its size. From 16 MiB on that is not zero, and an empty member is added.
     """
 
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def gzipped(records: pa.Array) -> pa.Array:
         empty = zlib.compress(b"", wbits=_GZIP)
         members = (zlib.compress(value.as_buffer(), level, _GZIP) for value in records)
