@@ -246,6 +246,7 @@ def test_models_cope_with_having_nothing_to_learn_from(spark, export):
     folder = export(sensor_reading=[{}], alert=[{"sensor_id": 9, "alert_type_id": 9}])
     assert values(examples.anomaly_classifier(spark, folder), "anomaly_score") == [0.5]
     assert values(examples.sla_breach_model(spark, folder), "breach_probability") == [0.5]
+    assert models.clipped_baselines(spark, export()).count() == 0
     for job in (models.daily_profile_clusters, examples.hourly_forecast, models.air_index_regression):
         assert job(spark, folder).count() == 0
 
