@@ -7,7 +7,10 @@
    linear time.
 4. The candidates that are still undecided are compared in tiles of bounded size. A tile returns a spanning forest of
    its links, so the pairs of a group are never written out.
-5. Connected components of all these links are the groups.
+5. Texts built on one template share keys without being linked, and tiles would grow with the square of their number.
+   So candidates with very many rivals are filed again under their rarest shingles, which loses no link and parts those
+   that have only the template in common. They then go through steps 3 and 4.
+6. Connected components of all these links are the groups.
 """
 
 from __future__ import annotations
@@ -36,13 +39,14 @@ def find_near_duplicates(
     percent: int = 80,
     index: HammingIndex | None = None,
     tile_shingles: int = 2**18,
+    crowd_size: int = 512,
 ) -> DataFrame:
     """Per id: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable), ``kept`` and ``n_rows``.
 
     Two documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least
     ``percent``. No link is false. One can be missed only beyond the radius of the ``index``: by default for one pair in
     50,000 at the very threshold, and far more rarely above it. A side of a tile holds at most about ``tile_shingles``,
-    which does not affect the result.
+    and candidates with over ``crowd_size`` rivals are filed again. Neither setting can lose a link.
 
     A null text or one without words is linked with nothing and kept, and so are the rows without an id, which give one
     result together. Rows that repeat an id are one document; if their texts differ, the one whose set has the lowest
@@ -60,19 +64,28 @@ def find_near_duplicates(
         per_id = per_id.agg(F.min("sketch").alias("sketch"), F.count("*").alias("n_rows"))
         return stage(per_id.select(*by, "n_rows", "sketch.*"))
 
+    def confirmed(sets: DataFrame, parties: DataFrame, undecided: DataFrame) -> DataFrame:
+        to_leaders = parties.where("party.follows").select(F.col("node").alias("a"), F.col("party.leader").alias("b"))
+        return to_leaders.union(_compare_in_tiles(_tiles(undecided, tile_shingles), sets, index, percent))
+
     sketches = sketched(texts, "doc_id")
     comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     nodes = stage(comparable.groupBy("digest", "signature").agg(F.min("doc_id").alias("node")))
-    postings = _shared_postings(nodes, index)
+    postings = _signature_postings(nodes, index)
 
     candidates = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(_leaders(postings)), "node")
     sets = sketched(candidates, "node", "leader", with_shingles=True)
     parties = _compare_with_leaders(sets, percent)
-    tiles = _tiles(_undecided(postings, parties), tile_shingles)
+    undecided, crowded = _set_crowds_aside(_undecided(postings, parties), crowd_size)
+    links = confirmed(sets, parties, undecided)
 
-    links = parties.where("party.follows").select(F.col("node").alias("a"), F.col("party.leader").alias("b"))
-    groups = _smallest_reachable(links.union(_compare_in_tiles(tiles, sets, index, percent)))
+    if not crowded.isEmpty():
+        postings = _rarest_postings(sets.join(broadcast_if_small(crowded), "node"), percent)
+        sets = stage(sets.drop("leader").join(broadcast_if_small(_leaders(postings)), "node"))
+        parties = _compare_with_leaders(sets, percent)
+        links = links.union(confirmed(sets, parties, _undecided(postings, parties)))
 
+    groups = _smallest_reachable(links)
     by_digest = stage(nodes.join(groups, "node", "left").select("digest", F.coalesce("first", "node").alias("first")))
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
     return sketches.join(by_digest, "digest", "left").select(
@@ -104,11 +117,32 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     return unaffected.union(firsts.select("row.*"))
 
 
-def _shared_postings(nodes: DataFrame, index: HammingIndex) -> DataFrame:
-    """``node``, ``key`` and the number of ``holders``, for the keys that several nodes hold."""
+def _signature_postings(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     # Signatures are small beside their keys, so they are dealt out first to keep each task's partial counts in memory.
     dealt = nodes.repartition(_shuffle_partitions(nodes), "node")
-    postings = dealt.select("node", F.explode(index.keys(F.col("signature"))).alias("key"))
+    return _only_shared(dealt.select("node", F.explode(index.keys(F.col("signature"))).alias("key")))
+
+
+def _rarest_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """Files each node under the shingles that could be the rarest it shares with a node that it is linked to.
+
+    Such a pair can share only that shingle and commoner ones, and these must be enough even for the smallest set that
+    holds it. Both ends of a link pass this test on the same shingle (Xiao, Wang, Lin and Yu, 2008).
+    """
+    held = sets.select("node", "n_shingles", F.explode("shingles").alias("key"))
+    counted = held.groupBy("key").agg(F.count("*").alias("holders"), F.min("n_shingles").alias("smallest"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "key")
+    could_link = _is_linked(F.col("reach"), F.col("n_shingles") + F.greatest("smallest", "reach"), percent)
+    rarest = (
+        held.join(stage(counted.where("holders > 1")), "key")
+        .withColumn("reach", F.row_number().over(commonest_first).cast("bigint"))
+        .where(could_link)
+    )
+    return _only_shared(stage(rarest.select("node", "key")))
+
+
+def _only_shared(postings: DataFrame) -> DataFrame:
+    """``node``, ``key`` and the number of ``holders``, for the keys that several nodes hold."""
     shared = stage(postings.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"))
     return stage(postings.join(shared.hint("shuffle_hash"), "key"))
 
@@ -139,6 +173,15 @@ def _undecided(postings: DataFrame, parties: DataFrame) -> DataFrame:
     return stage(attach(members, present, "key").where(meets).select("node", "n_shingles", "party", "rival").distinct())
 
 
+def _set_crowds_aside(undecided: DataFrame, crowd_size: int) -> tuple[DataFrame, DataFrame]:
+    """The meetings that cost at most ``crowd_size`` comparisons per node of one side, and the nodes of all others."""
+    opposed = undecided.groupBy(F.col("rival").alias("party")).count().where(F.col("count") > crowd_size)
+    crowds = stage(opposed.select("party", F.lit(True).alias("in_crowd")))
+    marked = undecided.join(crowds, "party", "left").join(crowds.toDF("rival", "faces_crowd"), "rival", "left")
+    is_crowded = F.expr("in_crowd IS NOT NULL AND faces_crowd IS NOT NULL")
+    return stage(marked.where(~is_crowded)), stage(marked.where(is_crowded).select("node").distinct())
+
+
 def _tiles(undecided: DataFrame, tile_shingles: int) -> DataFrame:
     """Cuts two rival parties into blocks, and sends each node to one ``tile`` per block on the other side.
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from streetgauge.llm import jobs
+from streetgauge.llm import jobs, near_duplicates
 from streetgauge.llm.columns import ALPHANUMERIC, SPACE_SEPARATED
 from streetgauge.llm.minhash import HammingIndex, sketch
 from streetgauge.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -72,8 +72,11 @@ def test_the_sample_matches_its_sql(spark, sample_data):
     assert_same_rows(jobs.duplicate_groups(spark, str(sample_data / "sf0.01")), expected)
 
 
-@pytest.mark.parametrize(("width", "percent", "tile_shingles"), [(2, 80, 4000), (5, 60, 2**18)])
-def test_crowds_chains_and_boilerplate_match_brute_force(spark, as_if_large, width, percent, tile_shingles):
+@pytest.mark.parametrize(
+    ("width", "percent", "tile_shingles", "crowd_size"),
+    [(2, 80, 4000, 10_000), (5, 60, 2**18, 10_000), (2, 80, 2**18, 0), (5, 60, 2**18, 100)],
+)
+def test_crowds_chains_and_boilerplate_match_brute_force(spark, as_if_large, width, percent, tile_shingles, crowd_size):
     crowd = [edited(prose("crowd", 60), changes, seed) for seed, changes in enumerate([0, 1, 2, 3, 4, 5, 6] * 30)]
     offshoots = [edited(text, 1, seed) for seed, text in enumerate(crowd[:70])]
     long = prose("chain", 400).split()
@@ -81,12 +84,42 @@ def test_crowds_chains_and_boilerplate_match_brute_force(spark, as_if_large, wid
     boilerplate = [f"{prose('shared', 30)} {prose(seed, 2 + seed % 9)}" for seed in range(100)]
     texts = [*crowd, *offshoots, *chain, *boilerplate]
     random.Random(0).shuffle(texts)
+    docs = documents(spark, texts)
     groups = find_near_duplicates(
-        documents(spark, texts), shingle_words=width, percent=percent, tile_shingles=tile_shingles
+        docs, shingle_words=width, percent=percent, tile_shingles=tile_shingles, crowd_size=crowd_size
     )
     assert values(groups, "n_shingles", "component_id", "kept", by="doc_id") == brute_force(texts, width, percent)
 
 
+def test_texts_on_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    cut_into_tiles, sent = near_duplicates._tiles, []
+
+    def counting(undecided, tile_shingles):
+        sent.append(undecided.count())
+        return cut_into_tiles(undecided, tile_shingles)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    originals = [f"{prose('template', 100)} {prose(seed, 40)}" for seed in range(1000)]
+    texts = [*originals, *(edited(text, 2, seed) for seed, text in enumerate(originals))]
+    groups = find_near_duplicates(documents(spark, texts), shingle_words=2, crowd_size=50)
+    assert values(groups, "component_id", by="doc_id") == [*range(1000)] * 2
+    assert sum(sent) < len(texts) / 4
+
+
+@pytest.mark.parametrize(("percent", "seed"), [(50, 0), (80, 1), (100, 2)])
+def test_linked_sets_of_any_sizes_share_one_of_their_rarest_shingles(spark, percent, seed):
+    draw = random.Random(seed)
+    sets = [set(draw.sample(range(12), draw.randint(1, 11))) for _ in range(300)]
+    rows = [(node, len(own), list(own)) for node, own in enumerate(sets)]
+    given = spark.createDataFrame(rows, "node bigint, n_shingles bigint, shingles array<bigint>")
+    keys = [set() for _ in sets]
+    for node, key in values(near_duplicates._rarest_postings(given, percent), "node", "key"):
+        keys[node].add(key)
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert links and all(keys[a] & keys[b] for a, b in links)
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     texts = ["a b c d e f", "A b\tc\nd e", "k l m n o", "k l m n", "é", "É", "Word", "word ", "word word", "", " "]
     groups = find_near_duplicates(documents(spark, texts), shingle_words=2)
