@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from streetgauge.plans.sizes import spread
 # Limits on padding, which keep the output in proportion to the page. Cells beyond them are whole, only not aligned.
 WIDEST_ALIGNED_CELL = 60
 MOST_ALIGNED_COLUMNS = 64
+MOST_ALIGNED_LINES = 8
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
@@ -134,9 +136,9 @@ class _Sheet:
         self._marker = self._marker and outer_marker
 
     def _draw_table(self, table: Element) -> None:
-        """A table whose cells hold several lines lays out a page, so its cells follow one another as blocks."""
+        """The cells of a table of data stand side by side. Those of a table that lays out a page follow as blocks."""
         rows = [[(cell, _text_within(cell)) for cell in cells] for cells in self._rows(table)]
-        if any("\n" in text for row in rows for _, text in row):
+        if any(_is_page_region(*cell) for row in rows for cell in row):
             blocks = [text for row in rows for _, text in row]
         else:
             blocks = _aligned(_grid(rows))
@@ -168,8 +170,22 @@ class _Sheet:
         self._breaks, self._space, self._marker = 0, False, ""
 
 
+def _is_page_region(cell: Element, text: str) -> bool:
+    """A few short lines, such as an address, are data. Paragraphs, long lines and inner tables are parts of a page."""
+    lines = text.split("\n", MOST_ALIGNED_LINES)
+    if len(lines) == 1:
+        return False
+    is_short = len(lines) <= MOST_ALIGNED_LINES and all(0 < len(line) <= WIDEST_ALIGNED_CELL for line in lines)
+    return not is_short or _holds_table(cell)
+
+
+def _holds_table(element: Element) -> bool:
+    inner = (child for child in element.children if isinstance(child, Element))
+    return any(child.tag == "table" or _holds_table(child) for child in inner)
+
+
 def _grid(rows: list[list[tuple[Element, str]]]) -> list[list[str]]:
-    """Puts each cell's text in its first column, and leaves the other places that it spans empty."""
+    """Puts each cell's lines in its first column, and leaves the other places that it spans empty."""
     grid, covered_until = [], {}
     for number, row in enumerate(rows):
         line = []
@@ -179,7 +195,7 @@ def _grid(rows: list[list[tuple[Element, str]]]) -> list[list[str]]:
             for column in range(len(line), min(len(line) + _number(cell, "colspan", 1), MOST_ALIGNED_COLUMNS)):
                 covered_until[column] = number + _number(cell, "rowspan", 1)
             line.append(text)
-        grid.append(line)
+        grid += map(list, zip_longest(*[text.split("\n") for text in line], fillvalue=""))
     return grid
 
 

@@ -25,6 +25,12 @@ LAYOUTS = {
         "<table><td rowspan=2>a<td>bb<td>c<tr><td>d<td>e<tr><td colspan=2>f<td>g</table>",
         "a | bb | c\n  | d  | e\nf |    | g",
     ),
+    "lines in a cell": (
+        "<table><tr><th>Site<th>N<tr><td>Mill Lane<br>York<td>1<tr><td>b<td><ul><li>2<li>3</table>",
+        "Site      | N\nMill Lane | 1\nYork      |\nb         | - 2\n          | - 3",
+    ),
+    "menu beside a page": (f"<table><td>{'m<br>' * 9}<td>b</table>", "m\n" * 9 + "b"),
+    "table in a table": ("<table><td>a<td><div><table><td>b<td>c<tr><td>d<td>e</table></table>", "a\nb | c\nd | e"),
     "strays in a table": ("<table><caption>C</caption><tr><td>a</td>stray</tr></table>", "C\nstray\na"),
     "layout table": ("<table><td><p>a<p>b<td><table><td>c<td>d</table></table>", "a\n\nb\nc | d"),
     "cells outside a table": ("<td>a</td><td>b", "ab"),
