@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]+)", re.IGNORECAS
 _HOLDS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _READ_BYTES = 2**13
 _BATCH_BYTES = 2**22
+# An object store renames a file by copying it, so many renames must be under way at once.
+_RENAMES_AT_ONCE = 64
 
 
 def write_archives(
@@ -65,8 +68,9 @@ def write_archives(
     members = records.select(_gzip_without_last_zero(_record(), level).cast("string"))
     members.write.options(maxRecordsPerFile=records_per_file, compression="none").text(folder, lineSep="\0")
     written = Folder(pages.sparkSession, folder)
-    for name in written.names("part-*.txt"):
-        written.move(name, f"{name.removesuffix('.txt')}.warc.gz")
+    names = written.names("part-*.txt")
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(written.move, names, [f"{name.removesuffix('.txt')}.warc.gz" for name in names]))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
