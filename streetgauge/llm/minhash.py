@@ -19,7 +19,7 @@ from streetgauge.llm.columns import SPACE_SEPARATED
 from streetgauge.llm.udfs import text_udf
 from streetgauge.llm.word_hashes import Words, hash_words, scramble
 
-# A symbol is the last byte of one minimum hash, and a chunk is the eight symbols of one 64-bit number.
+# A symbol is one byte hashed from one minimum, and a chunk is the eight symbols of one 64-bit number.
 CHUNK_SYMBOLS = 8
 
 
@@ -102,7 +102,9 @@ def _sketches(words: Words, shingle_words: int, chunks: int, with_shingles: bool
     multipliers = scramble(np.arange(1, chunks * CHUNK_SYMBOLS + 1, dtype=np.uint64)).astype(np.uint32) | 1
     symbols = np.zeros((len(sets), len(multipliers)), np.uint8)
     short, starts = shingles.astype(np.uint32), offsets[:-1][sizes > 0]
-    symbols[sizes > 0] = np.stack([np.minimum.reduceat(short * factor, starts) for factor in multipliers], axis=1)
+    minima = np.stack([np.minimum.reduceat(short * factor, starts) for factor in multipliers], axis=1)
+    # A product's own last byte follows from the shingle's, which would leave one-shingle texts only 256 signatures.
+    symbols[sizes > 0] = scramble(minima.astype(np.uint64))
 
     columns = {
         "digest": pa.array([xxhash.xxh3_128_digest(own.tobytes()) for own in sets], pa.binary()),

@@ -67,6 +67,14 @@ def test_symbols_agree_like_independent_draws_at_the_jaccard_similarity(spark):
     assert (distances.mean(), distances.std()) == pytest.approx((128 * 0.2, (128 * 0.2 * 0.8) ** 0.5), abs=0.7)
 
 
+@pytest.mark.parametrize("words", [3, 6])
+def test_unrelated_texts_of_one_or_two_shingles_share_no_key(spark, words):
+    index, texts = HammingIndex(), [" ".join(f"w{number}x{at}" for at in range(words)) for number in range(2000)]
+    sketched = documents(spark, texts).select(sketch(F.col("text"), 5, index.chunks).alias("sketch"))
+    keys = sketched.select(F.explode(index.keys(F.col("sketch.signature"))))
+    assert keys.distinct().count() == keys.count()
+
+
 def test_the_sample_matches_its_sql(spark, sample_data):
     expected = run_statement(sample_data / "sf0.01", "near_duplicate_groups")
     assert_same_rows(jobs.duplicate_groups(spark, str(sample_data / "sf0.01")), expected)
