@@ -25,14 +25,16 @@ def find_contamination(
 
     A word is hit if it lies in ``span_words`` words in a row that an item of ``benchmark`` (``item_id``, ``text``) also
     has, or in the whole of a shorter item. Both sides keep only the lowest hash of ``gram_words`` words within every
-    span. Equal spans keep the same one, so joining these fingerprints misses none. Each match is then extended on the
-    words themselves, so none is false. ``spans`` are the runs of hit words, ``start`` from 0 and ``end`` excluded.
+    span. Equal spans keep the same one, so joining these fingerprints misses none. Each match is then extended to the
+    whole spans around it, which are looked up by their words, so none is false. A document is never paired with the
+    single items, however many have the same stock phrase. ``spans`` are the runs of hit words, ``start`` from 0 and
+    ``end`` excluded.
 
     A null text has no words, on either side. Rows equal in id and text give one result, null ids included. Items that
     share an id are listed once, and an item without an id hits words but is not listed. Other columns are ignored. A
     text of any length is searched to its end. No documents give no rows, and no items give no hits.
     """
-    scanned, overlaps = _overlaps(docs, benchmark, span_words, gram_words)
+    scanned, passages, item_passages = _extended_matches(docs, benchmark, span_words, gram_words)
     hit_words = F.col("hit_words")
 
     def edges(step: int) -> Column:
@@ -40,7 +42,7 @@ def find_contamination(
 
     spans = F.zip_with(edges(-1), edges(1), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
     return (
-        scanned.join(overlaps, "document", "left")
+        scanned.join(_overlaps(passages, item_passages), "document", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
         .select(
             "document.doc_id",
@@ -54,14 +56,17 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, span_words: int = 10, gram_words: int = 6) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with their columns as they were."""
-    _, overlaps = _overlaps(docs, benchmark, span_words, gram_words)
+    _, passages, item_passages = _extended_matches(docs, benchmark, span_words, gram_words)
+    hits = passages.join(stage(item_passages.select("passage").distinct()), "passage", "left_semi")
     name = spare_name(docs, "contaminated")
-    contaminated = broadcast_if_small(overlaps.select(F.col("document").alias(name)), row_bytes=96)
-    return docs.join(contaminated, document_key() == F.col(name), "left_anti")
+    contaminated = stage(hits.select(F.col("document").alias(name)).distinct())
+    return docs.join(broadcast_if_small(contaminated, row_bytes=96), document_key() == F.col(name), "left_anti")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, span_words: int, gram_words: int) -> tuple[DataFrame, DataFrame]:
-    """All documents with their word counts, and the contaminated ones with ``hit_words`` and ``item_ids``."""
+def _extended_matches(
+    docs: DataFrame, benchmark: DataFrame, span_words: int, gram_words: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents with their word counts, the passages around their matching marks, and the items' passages."""
     if not 1 <= gram_words <= span_words:
         raise ValueError("gram_words must be between 1 and span_words.")
     before = span_words - gram_words
@@ -79,25 +84,21 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, span_words: int, gram_words
     items = items.withColumn("item_span", F.least(F.size(alphanumeric_words(F.col("text"))), F.lit(span_words)))
     spans = sorted({span_words, *items.agg(F.collect_set("item_span")).first()[0]} - {0})
     winnowed = _winnow(F.col("text"), spans, gram_words)
-    postings = stage(
-        items.withColumn("marks", winnowed["marks"])
-        .select("item_id", F.inline(in_context(F.filter("marks", lambda mark: mark["span"] == F.col("item_span")))))
-        .groupBy("hash", "span", F.col("context").alias("item_context"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
-    )
+    own_marks = F.filter("marks", lambda mark: mark["span"] == F.col("item_span"))
+    item_marks = stage(items.withColumn("marks", winnowed["marks"]).select("item_id", F.inline(in_context(own_marks))))
 
     texts = docs.select(document_key().alias("document"), text_of().alias("text"))
-    scanned = _find_seeds(spread(texts).select("document", winnowed.alias("winnowed")), postings)
+    scanned = _find_seeds(spread(texts).select("document", winnowed.alias("winnowed")), item_marks)
     suspects = scanned.where("size(seeds) > 0").select("document", "seeds")
     seeds = texts.join(broadcast_if_small(suspects, 96 + 48 * F.size("seeds")), "document").select(
         "document", F.inline(in_context(F.col("seeds")))
     )
-    return scanned.drop("seeds"), stage(_extend(seeds.join(postings, ["hash", "span"]), before))
+    return scanned.drop("seeds"), _extend(seeds, before, gram_words), _extend(item_marks, before, gram_words)
 
 
-def _find_seeds(winnowed: DataFrame, postings: DataFrame) -> DataFrame:
+def _find_seeds(winnowed: DataFrame, item_marks: DataFrame) -> DataFrame:
     """Every document with those of its marks that the benchmark has too. Its first mark stands in if there is none."""
-    known = broadcast_if_small(stage(postings.select("hash", F.lit(True).alias("is_known")).distinct()))
+    known = broadcast_if_small(stage(item_marks.select("hash", F.lit(True).alias("is_known")).distinct()))
     marks = winnowed.select("document", "winnowed.n_words", F.posexplode_outer("winnowed.marks").alias("at", "mark"))
     return stage(
         marks.join(known, F.col("mark.hash") == F.col("hash"), "left")
@@ -107,26 +108,29 @@ def _find_seeds(winnowed: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _extend(matches: DataFrame, before: int) -> DataFrame:
-    """Grows each match both ways while the words agree, and keeps those that reach a whole span."""
-
-    def leading_agreements(agreements: Column) -> Column:
-        return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
-
-    agree = F.zip_with("context", "item_context", lambda own, other: F.coalesce(own == other, F.lit(False)))
-    start = F.col("position") - leading_agreements(F.reverse(F.slice(agree, 1, before)))
-    end = F.col("position") + leading_agreements(F.slice(agree, before + 1, F.size("context")))
-    hit_words = F.flatten(F.transform("hits", lambda hit: F.sequence(hit["start"], hit["end"] - 1)))
+def _extend(marks: DataFrame, before: int, gram_words: int) -> DataFrame:
+    """Grows each mark both ways into every whole span that holds its gram, as a ``passage`` and its ``start``."""
+    first, span = before - F.col("back"), F.col("span")
+    passage = F.array_join(F.slice("context", first + 1, span), " ")
     return (
-        matches.withColumn("hit", F.struct(start.alias("start"), end.alias("end")))
-        .where("hit.end - hit.start >= span")
-        .withColumn("item_id", F.explode_outer("item_ids"))
-        .groupBy("document")
-        .agg(F.collect_set("hit").alias("hits"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .select("document", F.sort_array(F.array_distinct(hit_words)).alias("hit_words"), "item_ids")
+        marks.withColumn("back", F.explode(F.sequence(F.lit(0), F.greatest(span - gram_words, F.lit(0)))))
+        .where(F.get("context", first).isNotNull() & F.get("context", first + span - 1).isNotNull())
+        .withColumns({"start": F.col("position") - F.col("back"), "passage": passage})
     )
 
 
+def _overlaps(passages: DataFrame, item_passages: DataFrame) -> DataFrame:
+    """The contaminated documents with their sorted ``hit_words`` and ``item_ids``."""
+
+    def united(lists: Column | str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
+
+    holders = stage(item_passages.groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+    hit_words = united(F.expr("sequence(start, start + span - 1)")).alias("hit_words")
+    per_document = passages.join(holders, "passage").groupBy("document")
+    return stage(per_document.agg(hit_words, united("item_ids").alias("item_ids")))
+
+
 def _winnow(text: Column, spans: Sequence[int], gram_words: int) -> Column:
     """A text's ``n_words``, and its ``marks`` for each length of span."""
 

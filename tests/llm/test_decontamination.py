@@ -53,6 +53,26 @@ def test_ten_words_hit_and_nine_do_not(spark, tmp_path):
     ]
 
 
+def test_a_stock_phrase_on_both_sides_pairs_no_document_with_the_items(spark):
+    def framed(id_column: str, count: int, opening: str, closing: str):
+        text = f"concat({opening}, ' which of the following statements is most likely true {closing}', id) AS text"
+        return spark.range(count).selectExpr(f"id AS {id_column}", text)
+
+    # Pair by pair, these would be 400 million comparisons. Only the first three documents open as an item does.
+    docs = framed("doc_id", 20_000, "IF(id < 3, 'q', 'd'), id", "e")
+    found = find_contamination(docs, framed("item_id", 20_000, "'q', id", "r"))
+    assert found.count() == 20_000
+    hit = values(found.where("n_hit > 0"), "doc_id", "n_hit", "item_ids", by="doc_id")
+    assert hit == [(0, 10, [0]), (1, 10, [1]), (2, 10, [2])]
+
+
+def test_every_item_with_a_shared_instruction_is_listed(spark):
+    instruction = prose("instruction", 14)
+    items = rows_of(spark, "benchmark", [(number, f"{instruction} {number}") for number in range(300)])
+    found = find_contamination(documents(spark, [f"x {instruction} y", f"{instruction} 7", "clean"]), items)
+    assert values(found, "n_hit", "item_ids", by="doc_id") == [(14, [*range(300)]), (15, [*range(300)]), (0, [])]
+
+
 def test_odd_rows(spark):
     item = prose("item", 12)
     rows = [(1, None), (2, ""), (3, item), (3, item), (3, "clean"), (None, item), (None, "clean"), (4, "no id")]
