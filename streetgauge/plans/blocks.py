@@ -28,8 +28,8 @@ PROBES_PER_BLOCK = 8
 BLOCKS_OF_HOT_KEY = 4
 
 
-def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return Blocks(rows, keys, order).assign(rows)
+def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, partitions: int = 0) -> DataFrame:
+    return Blocks(rows, keys, order, partitions=partitions).assign(rows)
 
 
 class Blocks:
@@ -38,16 +38,25 @@ class Blocks:
     Where the cuts fall affects only the balance of the tasks, never a result. Fitting scans the key and order
     columns, so rows that are costly to compute should be staged first. Without keys, all rows form one hot key.
     A small table is left whole, unless ``cut_small`` says that it stands in for wider rows or costly work.
+    Blocks are sized for the session's shuffle partitions, or for ``partitions`` if those are more.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, cut_small: bool = False):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        cut_small: bool = False,
+        partitions: int = 0,
+    ):
         # A single id serves as its own hash, so that a scan for the hot keys can skip the files of the others.
         is_id = len(keys) == 1 and dict(rows.dtypes).get(keys[0]) == "bigint"
         key_hash = keys[0] if is_id else f"xxhash64({', '.join(keys) or 0})"
         self._place = F.struct(F.expr(key_hash).alias("_key"), *order)
         places = rows.select(self._place.alias("_place"))
         self._place_type = places.schema["_place"].dataType.toNullable()
-        self._cuts = [] if not cut_small and fits_one_task(rows) else _cuts_of_hot_keys(places)
+        self._cuts = [] if not cut_small and fits_one_task(rows) else _cuts_of_hot_keys(places, partitions)
         hot_hashes = ", ".join(sorted({f"{cut.key}L" for cut in self._cuts}))
         self.is_hot = F.expr(f"{key_hash} IN ({hot_hashes})" if self._cuts else "false")
 
@@ -76,14 +85,15 @@ class Blocks:
         return F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), ArrayType(self._place_type))
 
 
-def _cuts_of_hot_keys(places: DataFrame) -> list[Row]:
+def _cuts_of_hot_keys(places: DataFrame, least_partitions: int) -> list[Row]:
     """Evenly spaced places within the hot keys, in order, each as its key's hash and as JSON.
 
     Like a range partitioner, this looks at a probe whose size is set by the partition count alone.
     """
     conf = places.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    blocks = min(BLOCKS_PER_PARTITION * int(initial or conf.get("spark.sql.shuffle.partitions")), MOST_BLOCKS)
+    partitions = max(int(initial or conf.get("spark.sql.shuffle.partitions")), least_partitions)
+    blocks = min(BLOCKS_PER_PARTITION * partitions, MOST_BLOCKS)
     probe = places.sample(fraction=min(1.0, PROBES_PER_BLOCK * blocks / max(places.count(), 1)), seed=0)
 
     spaced = F.expr(f"filter(sort_array(collect_list(_place)), (_, index) -> (index + 1) % {PROBES_PER_BLOCK} = 0)")

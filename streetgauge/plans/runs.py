@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetgauge.plans.blocks import BLOCK, IS_HOT, with_blocks
+from streetgauge.plans.sizes import partitions_for
 
 
 def reading_runs(readings: DataFrame, shared: str, wanted: Column) -> DataFrame:
@@ -15,12 +16,10 @@ def reading_runs(readings: DataFrame, shared: str, wanted: Column) -> DataFrame:
     ``reading_count``, ``instant_count`` (distinct times), ``min_value``, ``max_value`` and ``next_at`` (the
     time of the reading after it). Only runs that satisfy ``wanted``, a test of those columns, are returned.
     """
-    pieces = _runs_within_blocks(readings, shared)
-
     # Only the first and last piece of a hot sensor's block can belong to a longer run. These go to one task
     # per sensor, at most two per block, and all other pieces are final and stay with their block.
     at_seam = F.col(IS_HOT) & (F.col("opens_block") | F.col("next_at").isNull())
-    pieces = pieces.where(at_seam | wanted).withColumn("lane", F.when(~at_seam, F.col(BLOCK)))
+    pieces = _runs_within_blocks(readings, shared, at_seam | wanted).withColumn("lane", F.when(~at_seam, F.col(BLOCK)))
     in_lane = Window.partitionBy("sensor_id", "lane").orderBy(BLOCK, "piece")
     continues = F.col("opens_block") & F.lag("shared_value").over(in_lane).eqNullSafe(F.col("shared_value"))
     same_instant = continues & (F.lag("ended_at").over(in_lane) == F.col("started_at"))
@@ -49,31 +48,56 @@ def reading_runs(readings: DataFrame, shared: str, wanted: Column) -> DataFrame:
     )
 
 
-def _runs_within_blocks(readings: DataFrame, shared: str) -> DataFrame:
+def _runs_within_blocks(readings: DataFrame, shared: str, needed: Column) -> DataFrame:
+    """The pieces of runs, cut off at the ends of their block, that satisfy ``needed``."""
+    # Where values keep changing, nearly every reading is a whole piece. Testing those at once spares each a group.
+    return (
+        _readings_as_pieces(readings, shared)
+        .where(~(F.col("opens_piece") & F.col("closes_piece")) | needed)
+        .groupBy("sensor_id", BLOCK, IS_HOT, "piece", "opens_block", "shared_value")
+        .agg(
+            F.min("first_reading_id").alias("first_reading_id"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("reading_count").alias("reading_count"),
+            F.sum("instant_count").alias("instant_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.when(F.count("next_at") == F.count("*"), F.max("next_at")).alias("next_at"),
+        )
+        .where(needed)
+    )
+
+
+def _readings_as_pieces(readings: DataFrame, shared: str) -> DataFrame:
+    """Each reading with the number of its ``piece`` within the block, and with its part in that piece's columns."""
     order = ["reading_at", "reading_id"]
     narrow = readings.select("sensor_id", *order, "reading_value", F.col(shared).alias("shared_value"))
+    partitions = partitions_for(narrow)
     in_block = Window.partitionBy("sensor_id", BLOCK).orderBy(*order)
-    opens_piece = F.col("opens_piece")
+    opens_piece, at, value = F.col("opens_piece"), F.col("reading_at"), F.col("reading_value")
     return (
-        with_blocks(narrow, ["sensor_id"], order)
+        with_blocks(narrow, ["sensor_id"], order, partitions=partitions)
+        .repartition(partitions, "sensor_id", BLOCK)
         .withColumns(
             {
                 "opens_piece": ~F.lag("shared_value").over(in_block).eqNullSafe(F.col("shared_value")),
-                "previous_at": F.lag("reading_at").over(in_block),
-                "next_at": F.lead("reading_at").over(in_block),
+                "closes_piece": ~F.lead("shared_value").over(in_block).eqNullSafe(F.col("shared_value")),
+                "previous_at": F.lag(at).over(in_block),
+                "next_at": F.lead(at).over(in_block),
             }
         )
         .withColumn("piece", F.count_if(opens_piece).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("sensor_id", BLOCK, IS_HOT, "piece", "shared_value")
-        .agg(
-            (F.col("piece") == 1).alias("opens_block"),
-            F.min(F.when(opens_piece, F.col("reading_id"))).alias("first_reading_id"),
-            F.min("reading_at").alias("started_at"),
-            F.max("reading_at").alias("ended_at"),
-            F.count("*").alias("reading_count"),
-            F.count_if(opens_piece | (F.col("previous_at") < F.col("reading_at"))).alias("instant_count"),
-            F.min("reading_value").alias("min_value"),
-            F.max("reading_value").alias("max_value"),
-            F.when(F.count("next_at") == F.count("*"), F.max("next_at")).alias("next_at"),
+        .withColumns(
+            {
+                "opens_block": F.col("piece") == 1,
+                "first_reading_id": F.when(opens_piece, F.col("reading_id")),
+                "started_at": at,
+                "ended_at": at,
+                "reading_count": F.lit(1),
+                "instant_count": F.when(opens_piece | (F.col("previous_at") < at), 1).otherwise(0),
+                "min_value": value,
+                "max_value": value,
+            }
         )
     )

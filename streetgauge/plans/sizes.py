@@ -1,11 +1,15 @@
-"""Choices that depend on how large a DataFrame is. All but one go by Spark's own estimate and run nothing."""
+"""Choices that depend on how large a DataFrame is. All but two go by Spark's own estimate and run nothing."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_BROADCAST_BYTES = 64 * 2**20
+# So many narrow rows take some tens of MB to sort or to group.
+ROWS_PER_TASK = 500_000
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
@@ -20,6 +24,15 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFra
     return F.broadcast(rows) if measured <= MOST_BROADCAST_BYTES else rows
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Count the rows, and return enough partitions for ``ROWS_PER_TASK`` each, and at least one per core.
+
+    Adaptive execution never splits the partitions of a window or an aggregate. With the session's fixed number
+    of them, the memory that a task takes would grow with the input.
+    """
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()

@@ -155,7 +155,10 @@ def assert_same_rows(result: DataFrame, expected: pa.Table, free: Iterable[str]
 
 @contextmanager
 def rows_moved(spark: SparkSession):
-    """Counts the rows that Spark has ``read`` from files and ``written`` to them in the block, from its event log."""
+    """Counts the rows that Spark has ``read`` from files and ``written`` to them in the block, from its event log.
+
+    ``shuffled`` counts the rows that tasks got from shuffles, and ``largest_task`` the most that one of them got.
+    """
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     settle, moved = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, Counter()
     settle()
@@ -168,6 +171,9 @@ def rows_moved(spark: SparkSession):
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and (own := json.loads(line).get("Task Metrics")):
                 moved["read"] += own["Input Metrics"]["Records Read"]
                 moved["written"] += own["Output Metrics"]["Records Written"]
+                received = own["Shuffle Read Metrics"]["Total Records Read"]
+                moved["shuffled"] += received
+                moved["largest_task"] = max(moved["largest_task"], received)
 
 
 class Outage(Exception):

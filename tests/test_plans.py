@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,16 +13,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streetgauge.plans import running, staging
+from streetgauge.plans import running, sizes, staging
 from streetgauge.plans.blocks import BLOCK, IS_HOT, with_blocks
 from streetgauge.plans.components import connected_components
 from streetgauge.plans.concurrency import run_together
 from streetgauge.plans.joins import attach
 from streetgauge.plans.lists import joined_in_order
 from streetgauge.plans.pushdown import covering
+from streetgauge.plans.runs import reading_runs
 from streetgauge.plans.sizes import MOST_BROADCAST_BYTES, broadcast_if_small
 from tests import brute_force
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, rows_moved, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -83,6 +85,30 @@ def test_row_frames_reach_across_chunks(lopsided):
     assert_same_rows(found, numbered.withColumns(frames(order)).toArrow())
 
 
+def as_readings(lopsided):
+    return lopsided.selectExpr(
+        "id AS reading_id", "key AS sensor_id", "timestamp_micros(at) AS reading_at", "pmod(value, 8) AS reading_value"
+    )
+
+
+@pytest.mark.parametrize("length", [1, 2, 3])
+def test_short_runs_match_a_plain_scan_across_blocks(lopsided, monkeypatch, length):
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 500)
+    readings = as_readings(lopsided)
+    in_order = sorted(values(readings, "sensor_id", "reading_at", "reading_id", "reading_value"))
+    runs = [[row[2] for row in run] for _, run in groupby(in_order, key=lambda row: (row[0], row[3]))]
+    found = reading_runs(readings, "reading_value", F.col("reading_count") == length)
+    assert sorted(values(found, "first_reading_id")) == sorted(run[0] for run in runs if len(run) == length)
+
+
+def test_runs_are_found_in_small_tasks_however_few_partitions_the_session_has(spark, lopsided, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 1_000)
+    with rows_moved(spark) as moved:
+        assert reading_runs(as_readings(lopsided), "reading_value", F.col("instant_count") >= 4).count() > 0
+    assert moved["largest_task"] < 3_000
+
+
 @pytest.mark.parametrize("percent", [50, 95])
 def test_exact_percentile(lopsided, percent):
     by_key = {}
