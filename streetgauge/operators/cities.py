@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetgauge.functions.clock import each_date, utc_date
+from streetgauge.functions.clock import HOUR, each_date, floor_div, slot_number, slot_start, utc_date
 from streetgauge.functions.decimals import percent
 from streetgauge.functions.health import ANOMALY_PENALTIES, anomaly_penalty, health_score
 from streetgauge.functions.text import code_key
@@ -16,6 +16,10 @@ from streetgauge.operators.rollups import PAIR, mean_value, merged_totals, total
 from streetgauge.plans.joins import aggregate_through, with_dense_rank
 from streetgauge.plans.staging import checkpoint
 
+HEALTH_COUNTS = ("reading_count", "anomaly_penalty", "open_alerts")
+HOURS_PER_WINDOW = 24
+WINDOWS_PER_CHUNK = 7 * 24
+
 
 def health_scorecard(
     cities: DataFrame,
@@ -99,6 +103,27 @@ def health_totals(signals: DataFrame, sensors: DataFrame, sensor_types: DataFram
     )
 
 
+def health_windows(hours: DataFrame) -> DataFrame:
+    """From hourly ``health_totals``, each city's totals and score over the 24 hours before every ``window_end``.
+
+    A city's windows are summed in chunks of a week, and an hour near an edge is lent to the next chunk as well.
+    Hours are multiplied only after that shuffle, so each window is held by one task alone.
+    """
+    hour, chunk_start = F.col("hour"), F.col("chunk") * WINDOWS_PER_CHUNK
+    first, last = hour + 1, hour + HOURS_PER_WINDOW
+    chunks = F.sequence(floor_div(first, WINDOWS_PER_CHUNK), floor_div(last, WINDOWS_PER_CHUNK))
+    ends = F.sequence(F.greatest(first, chunk_start), F.least(last, chunk_start + WINDOWS_PER_CHUNK - 1))
+    return (
+        hours.select("city_id", slot_number("period", HOUR).alias("hour"), *HEALTH_COUNTS)
+        .withColumn("chunk", F.explode(chunks))
+        .repartition("city_id", "chunk")
+        .withColumn("end", F.explode(ends))
+        .groupBy("city_id", "chunk", "end")
+        .agg(*[F.sum(name).alias(name) for name in HEALTH_COUNTS])
+        .select("city_id", slot_start(F.col("end"), HOUR).alias("window_end"), *HEALTH_COUNTS, city_score())
+    )
+
+
 def health_history(
     cities: DataFrame,
     sensors: DataFrame,

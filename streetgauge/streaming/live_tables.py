@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streetgauge.functions.clock import hour_start
 from streetgauge.functions.health import health_score
-from streetgauge.operators.cities import city_score, health_signals, health_totals
+from streetgauge.operators.cities import HEALTH_COUNTS, health_signals, health_totals, health_windows
 from streetgauge.operators.readings import latest_readings
 from streetgauge.operators.rollups import add_to_snapshots, hourly_snapshots
 from streetgauge.plans.staging import checkpoint
@@ -18,7 +18,7 @@ from streetgauge.sources.changes import current, record_changes
 from streetgauge.sources.schemas import SENSOR, SENSOR_TYPE, Layout
 from streetgauge.sources.table import Batch
 from streetgauge.sources.warehouse import Warehouse
-from streetgauge.streaming.runtime import Feed, start_batches
+from streetgauge.streaming.runtime import Feed, shuffles_sized_for, start_batches
 
 SNAPSHOT_STREAM = "hourly_snapshot"
 
@@ -83,20 +83,16 @@ def start_city_health(readings: DataFrame, alerts: DataFrame, warehouse: Warehou
 
     A batch is reduced to one row per city and hour before it is spread over the windows.
     """
-    counts = ("reading_count", "anomaly_penalty", "open_alerts")
-    merge = {name: lambda a, b, name=name: a[name] + b[name] for name in counts}
+    merge = {name: lambda a, b, name=name: a[name] + b[name] for name in HEALTH_COUNTS}
     merge["health_score"] = lambda a, b: health_score(
         a.anomaly_penalty + b.anomaly_penalty, a.open_alerts + b.open_alerts
     )
 
     def apply(signals: DataFrame, batch: Batch) -> None:
-        windows = (
-            health_totals(signals, warehouse.read(SENSOR), warehouse.read(SENSOR_TYPE), hour_start("at"))
-            .groupBy("city_id", F.window("period", "24 hours", "1 hour"))
-            .agg(*[F.sum(name).alias(name) for name in counts])
-            .select("city_id", F.col("window.end").alias("window_end"), *counts, city_score())
-        )
-        warehouse.table(CITY_HEALTH).upsert(checkpoint(windows), batch, merge)
+        with shuffles_sized_for(signals):
+            hours = health_totals(signals, warehouse.read(SENSOR), warehouse.read(SENSOR_TYPE), hour_start("at"))
+            windows = checkpoint(health_windows(hours))
+        warehouse.table(CITY_HEALTH).upsert(windows, batch, merge)
 
     signals = health_signals(readings, alerts, ~F.col("is_resolved"))
     return start_batches(signals, warehouse, "city_health", apply, feed)

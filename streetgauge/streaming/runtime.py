@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetgauge.plans.sizes import partitions_for
 from streetgauge.plans.staging import staging_scope
 from streetgauge.sources.files import Folder
 from streetgauge.sources.schemas import Layout
@@ -72,6 +74,28 @@ def start_batches(
     )
 
 
+@contextmanager
+def shuffles_sized_for(batch_rows: DataFrame) -> Iterator[None]:
+    """Within the block, give what is computed from a large micro-batch as many tasks as its rows call for.
+
+    One batch may hold a few seconds of input or years of history. Unlike a repartition, the settings let an
+    aggregate reduce its rows before the shuffle. A stream has a session of its own, so no other job sees them.
+    """
+    spark, partitions = batch_rows.sparkSession, partitions_for(batch_rows)
+    settings = {}
+    if partitions > spark.sparkContext.defaultParallelism:
+        # Coalescing goes by compressed bytes, and would put millions of narrow rows back into one task.
+        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def replay(
     start: Callable[..., StreamingQuery], warehouse: Warehouse, steps: int, **inputs_by_time_column: DataFrame
 ) -> None:

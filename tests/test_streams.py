@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from streetgauge.examples import REPORT_TIME
 from streetgauge.jobs import ingest, rollups, streams
 from streetgauge.jobs.sql import statement
+from streetgauge.plans import sizes
 from streetgauge.sources import changes, schemas
 from streetgauge.sources.schemas import ALERT, EVENT, QUEUE_MESSAGE, READING
 from streetgauge.sources.table import Batch
@@ -83,6 +84,35 @@ def test_a_batch_that_is_replayed_after_its_last_write_counts_once(
     assert_same_rows(job(spark, warehouse.root), run_sql(awkward_export, statement(expected)))
 
 
+def test_city_hours_are_not_shuffled_once_per_window(spark, export, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    times = [at("1969-12-10 00:30") + timedelta(hours=hour) for hour in range(1000)]
+    folder = export(
+        sensor_reading=[{"reading_at": time, "is_anomaly": time.hour == 23} for time in times],
+        alert=[{"alert_raised_at": time} for time in times[::50]],
+    )
+    with rows_moved(spark) as moved:
+        scores = streams.stream_city_health(spark, folder)
+    assert_same_rows(scores, run_sql(folder, statement("stream_city_health")))
+    assert moved["shuffled"] < 6 * len(times)
+
+
+def test_a_large_batch_of_city_health_is_summed_in_small_tasks(spark, export, as_if_large, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 200)
+    cities = range(1, 21)
+    sensors = [{"city_id": city, "sensor_type_id": 1 + number % 3} for city in cities for number in range(30)]
+    readings = [
+        {"sensor_id": sensor, "reading_at": at(f"{hour:02d}:00")} for sensor in range(1, 601) for hour in range(10)
+    ]
+    folder = export(sensor=sensors, sensor_reading=readings)
+    with rows_moved(spark) as moved:
+        scores = streams.stream_city_health(spark, folder)
+    assert_same_rows(scores, run_sql(folder, statement("stream_city_health")))
+    assert moved["largest_task"] < len(readings) / 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 @pytest.mark.parametrize("ahead", [ALERT, READING], ids=lambda layout: layout.name)
 def test_recoveries_are_found_whichever_input_runs_ahead(spark, awkward_export, warehouse_on, tmp_path, ahead):
     warehouse = warehouse_on(awkward_export)
