@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
 from functools import reduce
@@ -22,11 +23,36 @@ SIGMA = 3
 ANOMALY_ALERT = "ANOMALY_DETECTED"
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The sensors, days and times of some readings, which is all it takes to pick the history they are scored against.
+
+    ``sensor_days`` has the earliest ``reading_at`` of each ``sensor_id`` on each day. Its baseline draws on every day
+    that those of the later ones do. ``first`` and ``last`` are microseconds since the epoch, or None without readings.
+    """
+
+    sensor_days: DataFrame
+    first: int | None
+    last: int | None
+
+    @classmethod
+    def of(cls, readings: DataFrame) -> Extent:
+        """Goes over the readings once."""
+        sensor_days = stage(
+            readings.groupBy("sensor_id", utc_date("reading_at").alias("day"))
+            .agg(F.min("reading_at").alias("reading_at"), F.max("reading_at").alias("last_at"))
+            .drop("day")
+        )
+        first, last = sensor_days.agg(F.min(F.unix_micros("reading_at")), F.max(F.unix_micros("last_at"))).first()
+        return cls(sensor_days.drop("last_at"), first, last)
+
+
 def flag_anomalies(
     readings: DataFrame,
     history: DataFrame | None = None,
     *,
     summed_history: DataFrame | None = None,
+    extent: Extent | None = None,
     span: timedelta = BASELINE_SPAN,
     sigma: float = SIGMA,
 ) -> DataFrame:
@@ -37,11 +63,12 @@ def flag_anomalies(
     only and never on earlier verdicts. Readings at one instant do not see each other.
 
     ``summed_history`` holds ``sums_by`` sensor of further history, all of which lies in every reading's span.
+    A caller that already has the ``extent`` of the readings saves a scan by passing it.
     """
     timeline = _measurements(readings, F.struct(*readings.drop("sensor_id", "reading_id").columns))
     common = [] if summed_history is None else [summed_history.select("sensor_id", *moments.NAMES)]
     if history is not None:
-        particular, in_all = _split_history(history, readings, span)
+        particular, in_all = _split_history(history, extent or Extent.of(readings), span)
         timeline = timeline.union(_measurements(particular, F.lit(None)))
         common += [] if in_all is None else [sums_by(in_all, "sensor_id")]
     summed = (
@@ -180,20 +207,19 @@ def _measurements(readings: DataFrame, scored: Column) -> DataFrame:
     return readings.select("sensor_id", "reading_id", units.alias("_units"), at.alias("_at"), scored.alias("_scored"))
 
 
-def _split_history(history: DataFrame, readings: DataFrame, span: timedelta) -> tuple[DataFrame, DataFrame | None]:
+def _split_history(history: DataFrame, extent: Extent, span: timedelta) -> tuple[DataFrame, DataFrame | None]:
     """The history that only some baselines of the readings hold, and that which all of them hold, if any.
 
     For a batch of a few minutes the second part is nearly the whole day, and it only needs to be summed.
     """
-    at = F.unix_micros("reading_at")
-    first, last = (bound or 0 for bound in readings.agg(F.min(at), F.max(at)).first())
+    first, last = extent.first or 0, extent.last or 0
 
     def between(start: int, stop: int) -> Column:
         return F.expr(f"reading_at >= timestamp_micros({start}L) AND reading_at < timestamp_micros({stop}L)")
 
     in_all = between(last - micros(span), first)
     in_some = history.where(between(first - micros(span), last) & ~in_all).withColumn("day", utc_date("reading_at"))
-    needed = attach(in_some, baseline_days(readings, span).distinct(), ["sensor_id", "day"], "left_semi")
+    needed = attach(in_some, baseline_days(extent.sensor_days, span).distinct(), ["sensor_id", "day"], "left_semi")
     particular = stage(needed.select("reading_id", "sensor_id", "reading_value", "reading_at"))
     return particular, history.where(in_all) if last - first < micros(span) else None
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from streetgauge.functions.clock import instant, utc_date
 from streetgauge.functions.decimals import LARGEST_MEASUREMENT
 from streetgauge.functions.text import code_key
-from streetgauge.operators.anomalies import as_alerts, baseline_days, flag_anomalies, with_alert_terms
+from streetgauge.operators.anomalies import Extent, as_alerts, baseline_days, flag_anomalies, with_alert_terms
 from streetgauge.operators.fleet import sensors_by_code
 from streetgauge.operators.upkeep import append_rows
 from streetgauge.plans.concurrency import run_together
@@ -160,11 +160,12 @@ def ingest(
     return _store(warehouse, batch, as_of)
 
 
-def score_against_stored(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
+def score_against_stored(warehouse: Warehouse, accepted: DataFrame, extent: Extent | None = None) -> DataFrame:
     """``flag_anomalies``, reading only the days and the sensors that the new readings need."""
-    readings = warehouse.table(READING)
-    days = readings.days_of(baseline_days(accepted), F.col("day"))
-    return flag_anomalies(accepted, readings.read(days=days).where(covering(accepted, "sensor_id")))
+    readings, extent = warehouse.table(READING), extent or Extent.of(accepted)
+    days = readings.days_of(baseline_days(extent.sensor_days), F.col("day"))
+    history = readings.read(days=days).where(covering(extent.sensor_days, "sensor_id"))
+    return flag_anomalies(accepted, history, extent=extent)
 
 
 def land(warehouse: Warehouse, channel: Channel, deliveries: DataFrame) -> DataFrame:

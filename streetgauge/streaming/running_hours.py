@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions import moments
 from streetgauge.functions.clock import HOUR, from_micros, hour_start, micros, slot_number, slot_start
-from streetgauge.operators.anomalies import BASELINE_SPAN, flag_anomalies, sums_by
+from streetgauge.operators.anomalies import BASELINE_SPAN, Extent, flag_anomalies, sums_by
 from streetgauge.operators.ingest import score_against_stored
 from streetgauge.operators.rollups import add_to_snapshots, hourly_snapshots, store_snapshots
 from streetgauge.plans.pushdown import covering
@@ -58,27 +58,33 @@ class RunningHours:
         self._notes = Folder(warehouse.spark, warehouse.stream_path("running_hours"))
         name = self._note_name()
         self._known = _Known(**self._notes.read_json(name)) if self._notes.exists(name) else _Known()
+        self._extent: Extent | None = None
 
     def score(self, accepted: DataFrame) -> DataFrame:
         """``flag_anomalies``, with the whole hours that all baselines share taken from their sums."""
-        own = _hours_spanned(accepted)
+        extent = self._extent = Extent.of(accepted)
+        own = _hours_spanned(extent)
         shared = range(own.stop - _BASELINE_HOURS, own.start)
         if not (own and shared):
-            return score_against_stored(self._warehouse, accepted)
+            return score_against_stored(self._warehouse, accepted, extent)
         edges = [*range(own.start - _BASELINE_HOURS, shared.start), *own]
-        own_sensors = covering(accepted, "sensor_id")
+        own_sensors = covering(extent.sensor_days, "sensor_id")
         sums = self._sums(shared).where(own_sensors)
-        return flag_anomalies(accepted, self._edge_readings(edges).where(own_sensors), summed_history=sums)
+        history = self._edge_readings(edges).where(own_sensors)
+        return flag_anomalies(accepted, history, summed_history=sums, extent=extent)
 
     def add(self, accepted: DataFrame, as_of: datetime, batch: Batch) -> None:
         """Take account of readings that have just been stored, and leave a note for the next batch."""
-        warehouse, known, own = self._warehouse, self._known, _hours_spanned(accepted)
+        # A batch that is finished from the log after a failure has not been scored here.
+        extent = self._extent or Extent.of(accepted)
+        warehouse, known, own = self._warehouse, self._known, _hours_spanned(extent)
         sensors, table = warehouse.read(SENSOR), warehouse.table(READING)
         if len(own) <= len(known.counted) and set(own) <= set(known.counted):
             add_to_snapshots(warehouse, hourly_snapshots(accepted, sensors), as_of, batch)
         elif not warehouse.table(SNAPSHOT).has(batch):
             touched = stage(accepted.select(slot_number("reading_at", HOUR).alias("hour")).distinct())
-            stored = table.read(days=table.days_of(accepted)).where(_between("reading_at", own.start, own.stop))
+            days = table.days_of(extent.sensor_days)
+            stored = table.read(days=days).where(_between("reading_at", own.start, own.stop))
             in_touched = stored.join(touched, slot_number("reading_at", HOUR) == F.col("hour"), "left_semi")
             store_snapshots(warehouse, hourly_snapshots(in_touched, sensors), as_of, batch)
             newest = [row.hour for row in touched.orderBy(F.desc("hour")).take(_BASELINE_HOURS)]
@@ -118,10 +124,9 @@ class RunningHours:
         return f"readings-{self._warehouse.table(READING).version:012d}.json"
 
 
-def _hours_spanned(readings: DataFrame) -> range:
-    hour = slot_number("reading_at", HOUR)
-    first, last = readings.agg(F.min(hour), F.max(hour)).first()
-    return range(0) if first is None else range(first, last + 1)
+def _hours_spanned(extent: Extent) -> range:
+    hour = micros(HOUR)
+    return range(0) if extent.first is None else range(extent.first // hour, extent.last // hour + 1)
 
 
 def _start_of(hour: int) -> datetime | None:

@@ -6,7 +6,8 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from streetgauge.operators.anomalies import flag_anomalies, raise_alerts
+from streetgauge.functions.clock import from_micros
+from streetgauge.operators.anomalies import Extent, baseline_days, flag_anomalies, raise_alerts
 from streetgauge.sources.schemas import ALERT_TYPE, READING
 from tests import brute_force
 from tests.support import at, frame, series, values
@@ -39,6 +40,20 @@ def test_the_baseline_reaches_back_exactly_one_day_and_stops_short_of_the_instan
     assert values(flag_anomalies(frame(spark, READING, [{}, {}]), history), "baseline_count") == [2, 2]
 
 
+def test_an_extent_calls_for_the_same_history_as_its_readings(spark):
+    times = [at(time) for time in ("1969-12-31 23:30", "00:00", "05:00", "05:00", "23:59:59.999999")]
+    rows = [{"reading_id": 1, "sensor_id": sensor, "reading_at": time} for sensor in (1, None) for time in times]
+    readings = frame(spark, READING, [*rows, {"reading_at": None}, {"sensor_id": 2, "reading_at": None}])
+    extent = Extent.of(readings)
+
+    assert (from_micros(extent.first), from_micros(extent.last)) == (times[0], times[-1])
+    assert set(values(extent.sensor_days, "sensor_id")) == {1, 2, None}
+    for span in (timedelta(hours=hours) for hours in (1, 24, 30)):
+        needed = set(values(baseline_days(readings, span), "sensor_id", "day"))
+        assert set(values(baseline_days(extent.sensor_days, span), "sensor_id", "day")) == needed
+    assert flag_anomalies(READING.empty(spark), readings).isEmpty()
+
+
 def test_alerts_record_the_upper_limit_or_the_override(spark):
     flagged = last_readings(spark, (10, 12, 14, 18), (10, 12, 14, 19), (10, 12, 14, 5))
     types = frame(spark, ALERT_TYPE, [{"type_name": "OTHER"}, {"type_name": "anomaly_detected "}, {}])

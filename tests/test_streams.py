@@ -167,6 +167,18 @@ def test_a_small_batch_neither_reads_the_stored_day_nor_rewrites_the_sensors(spa
     assert values(warehouse.read(schemas.SNAPSHOT), "reading_count", "max_value") == [(3, 99)]
 
 
+def test_ingest_goes_over_a_batch_once_to_find_its_sensors_and_times(spark, export, warehouse_on, tmp_path):
+    warehouse = warehouse_on(export(sensor=[{}] * 100))
+    sent = [message(1, f"12:{minute:02d}", f"S{sensor}") for sensor in range(1, 101) for minute in range(50)]
+    deliver(tmp_path, QUEUE_MESSAGE, sent)
+    with rows_moved(spark) as moved:
+        streams.stream_ingest(spark, warehouse.root, inbox=str(tmp_path))
+
+    # Landing, numbering, scoring and filling each table take the other passes.
+    assert moved["read"] < 14 * len(sent)
+    assert values(warehouse.read(schemas.SNAPSHOT), "reading_count") == [len(sent)]
+
+
 def test_ingest_stays_exact_over_many_hours_and_beside_another_writer(spark, export, warehouse_on, tmp_path_factory):
     start = at("2024-01-29 09:00")
     history = [{"reading_at": start + timedelta(minutes=20 * n), "reading_value": n * n % 11} for n in range(76)]
