@@ -2,6 +2,9 @@
 
 Jobs that write JSON take an ``output`` folder, which must not exist yet. By default they use a new folder
 under the warehouse's ``reports`` and log its path.
+
+Views over all readings take ``earlier``, the reading table as it was opened for an earlier edition of the view. It
+never changes their rows. A query that holds several editions then goes only once over the readings that they share.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from streetgauge.plans.concurrency import run_together
 from streetgauge.plans.staging import checkpoint, stage
 from streetgauge.sources import exports
 from streetgauge.sources.schemas import ALERT, ALERT_TYPE, CITY, COUNTRY, READING, SENSOR, SENSOR_TYPE, SNAPSHOT
+from streetgauge.sources.table import Table
 from streetgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,19 +41,26 @@ _HEADLINES = {
 
 
 def sensor_status(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, stale_minutes: int = STALE_AFTER // MINUTE
+    spark: SparkSession,
+    data_dir: str,
+    earlier: Table | None = None,
+    *,
+    as_of: datetime | None = None,
+    stale_minutes: int = STALE_AFTER // MINUTE,
 ) -> DataFrame:
     """Every sensor's latest reading, open alerts and status. Also the view ``sensor_status``."""
     warehouse, as_of = Warehouse.open(spark, data_dir), clock(as_of)
-    latest = readings.latest_readings(warehouse.read(READING))
+    latest = readings.latest_readings(*_earlier_and_added(warehouse, earlier))
     board = status.sensor_status(read_fleet(warehouse), latest, warehouse.read(ALERT), as_of, stale_minutes * MINUTE)
     return as_view(board, "sensor_status")
 
 
-def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_trend(spark: SparkSession, data_dir: str, earlier: Table | None = None) -> DataFrame:
     """Hourly statistics and rolling means per city and type. Also the view ``hourly_trend``."""
     warehouse = Warehouse.open(spark, data_dir)
-    return as_view(trends.hourly_trend(*map(warehouse.read, (READING, SENSOR, SENSOR_TYPE, CITY))), "hourly_trend")
+    stored, added = _earlier_and_added(warehouse, earlier)
+    trend = trends.hourly_trend(stored, *map(warehouse.read, (SENSOR, SENSOR_TYPE, CITY)), added=added)
+    return as_view(trend, "hourly_trend")
 
 
 def city_health_scorecard(
@@ -71,14 +82,16 @@ def alert_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_view(_alert_response(Warehouse.open(spark, data_dir)).drop("city_id"), "alert_response")
 
 
-def refresh_views(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
+def refresh_views(
+    spark: SparkSession, data_dir: str, earlier: Table | None = None, *, as_of: datetime | None = None
+) -> DataFrame:
     """Offer the four views to SQL afresh, and return their headline figures.
 
     A view shows the tables as they stood when it was made, so a report in progress never sees half a write. Call this
     after a job has changed them. The figures are a ``row_count`` and a ``total`` per ``label``: open alerts by status,
     readings by type, health scores by country, and minutes to resolve by SLA class.
     """
-    views = _views(clock(as_of))
+    views = _views(clock(as_of), earlier)
     figures = [
         views[view](spark, data_dir)
         .groupBy(F.lit(view).alias("view_name"), F.col(label).alias("label"))
@@ -94,15 +107,18 @@ def live_views(spark: SparkSession, data_dir: str, *, as_of: datetime | None = N
     Returns the figures of ``refresh_views`` at the ``start``, once ``resolved`` and once ``ingested``.
     """
     root, as_of = Warehouse.open(spark, data_dir).reopenable_root(), clock(as_of)
+    at_start = Warehouse.open(spark, root).table(READING)
 
     def figures(name: str) -> DataFrame:
-        return refresh_views(spark, root, as_of=as_of).select(F.lit(name).alias("stage"), "*")
+        return refresh_views(spark, root, at_start, as_of=as_of).select(F.lit(name).alias("stage"), "*")
 
     start = figures("start")
     ingest.resolve_alerts(spark, root)
     resolved = figures("resolved")
     ingest.ingest_readings(spark, root, as_of=as_of)
-    return start.union(resolved).union(figures("ingested"))
+    editions = start.union(resolved).union(figures("ingested"))
+    # The editions of a view share their scans, so they run together. A plan of all twelve is costly to keep adapting.
+    return reduce(DataFrame.union, [stage(editions.where(F.col("view_name") == view)) for view in _HEADLINES])
 
 
 def city_dashboard(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
@@ -253,14 +269,20 @@ def export_json(
     return spark.read.text(output).toDF("json_line")
 
 
-def _views(as_of: datetime | None) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def _views(as_of: datetime | None, earlier: Table | None = None) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
-        "sensor_status": partial(sensor_status, as_of=as_of),
-        "hourly_trend": hourly_trend,
+        "sensor_status": partial(sensor_status, earlier=earlier, as_of=as_of),
+        "hourly_trend": partial(hourly_trend, earlier=earlier),
         "city_health_scorecard": partial(city_health_scorecard, as_of=as_of),
         "alert_response": alert_response,
     }
 
 
+def _earlier_and_added(warehouse: Warehouse, earlier: Table | None) -> tuple[DataFrame, DataFrame | None]:
+    """The current readings: in two parts if the table has only grown since ``earlier``, else all in the first."""
+    added = warehouse.table(READING).appended_since(earlier) if earlier else None
+    return (warehouse.read(READING), None) if added is None else (earlier.read(), added)
+
+
 def _alert_response(warehouse: Warehouse) -> DataFrame:
     return alerts.alert_response(*map(warehouse.read, (ALERT, SENSOR, CITY, ALERT_TYPE)))

@@ -43,15 +43,23 @@ def scan_readings(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     )
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Each sensor's reading with the greatest time, then id. Works on a stream too."""
+def latest_readings(readings: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """Each sensor's reading with the greatest time, then id. Works on a stream too.
+
+    ``added`` readings count like the others. They are brought in once those are reduced, so a plan that holds the
+    result both with and without them goes over ``readings`` only once.
+    """
     latest = F.struct(
         F.col("reading_at").alias("last_reading_at"),
         F.col("reading_id").alias("latest_reading_id"),
         F.col("reading_value").alias("latest_value"),
         F.col("is_anomaly").alias("latest_is_anomaly"),
     )
-    return readings.groupBy("sensor_id").agg(F.max(latest).alias("latest")).select("sensor_id", "latest.*")
+    newest = readings.groupBy("sensor_id").agg(F.max(latest).alias("latest"))
+    if added is not None:
+        candidates = newest.union(added.select("sensor_id", latest))
+        newest = candidates.groupBy("sensor_id").agg(F.max("latest").alias("latest"))
+    return newest.select("sensor_id", "latest.*")
 
 
 @dataclass(frozen=True)

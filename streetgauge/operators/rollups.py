@@ -51,6 +51,21 @@ def totals_by(readings: DataFrame, sensors: DataFrame, by: Sequence[str], **peri
     return aggregate_through(timed, lookup, "sensor_id", list(periods), reading_totals(), merged_totals())
 
 
+def add_totals(totals: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up two tables of totals by the same ``keys``. Grouping their union would hold each twice in one task."""
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"totals.{name}"), F.col(f"more.{name}")
+
+    def add(first: Column, second: Column) -> Column:
+        return F.coalesce(first + second, first, second)
+
+    merge = dict.fromkeys(keys, F.coalesce) | dict.fromkeys(("value_sum", "reading_count", "anomaly_count"), add)
+    merge |= {"min_value": F.least, "max_value": F.greatest}
+    paired = totals.alias("totals").join(more.alias("more"), [F.equal_null(*both(key)) for key in keys], "full")
+    return paired.select(*[combine(*both(name)).alias(name) for name, combine in merge.items()])
+
+
 def mean_value(places: int) -> Column:
     """The mean of a row of totals."""
     return mean(F.col("value_sum"), F.col("reading_count"), places)

@@ -21,7 +21,7 @@ from streetgauge.functions.clock import (
 from streetgauge.functions.decimals import mean
 from streetgauge.functions.text import code_key, is_code
 from streetgauge.operators.fleet import with_type
-from streetgauge.operators.rollups import PAIR, mean_value, totals_by, totals_per_sensor
+from streetgauge.operators.rollups import PAIR, add_totals, mean_value, totals_by, totals_per_sensor
 from streetgauge.plans.staging import stage
 
 HOURS_PER_DAY = 24
@@ -35,12 +35,20 @@ TRAFFIC_PERIODS = {
 }
 
 
-def hourly_trend(readings: DataFrame, sensors: DataFrame, sensor_types: DataFrame, cities: DataFrame) -> DataFrame:
+def hourly_trend(
+    readings: DataFrame, sensors: DataFrame, sensor_types: DataFrame, cities: DataFrame, added: DataFrame | None = None
+) -> DataFrame:
     """Hourly statistics per city and type with rolling means, changes, and each hour's standing in its day.
 
     Frames count hours that have readings, so a gap stretches them. ``hourly_trend_by_clock`` does not.
+    ``added`` readings count like the others. They are totalled apart, so a plan that holds the trend both with and
+    without them goes over ``readings`` only once.
     """
-    hours = totals_by(readings, sensors, PAIR, hour_bucket=hour_start("reading_at"))
+    # The last joins drop these sensors anyway. Doing it here gives ``readings`` the same plan with and without added.
+    sensors, hour = sensors.where("city_id IS NOT NULL AND sensor_type_id IS NOT NULL"), hour_start("reading_at")
+    hours = totals_by(readings, sensors, PAIR, hour_bucket=hour)
+    if added is not None:
+        hours = add_totals(hours, totals_by(added, sensors, PAIR, hour_bucket=hour), [*PAIR, "hour_bucket"])
     series = Window.partitionBy(*PAIR).orderBy("hour_bucket")
     within_day = Window.partitionBy(*PAIR, utc_date("hour_bucket")).orderBy("hourly_avg")
     trend = _with_rolling_means(

@@ -1,6 +1,6 @@
 """Loading a warehouse, registering its sensors, and keeping its views in step. All devices are made up."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -8,10 +8,11 @@ import pytest
 from streetgauge import examples
 from streetgauge.examples import INGEST_TIME, REPORT_TIME
 from streetgauge.jobs import dashboard, ingest, upkeep
+from streetgauge.jobs.sql import statement
 from streetgauge.operators.loading import quarantine_of
 from streetgauge.sources.schemas import DEAD_LETTER, READING, REFUSED_REGISTRATION, SENSOR, SENSOR_TOUCH, SNAPSHOT
 from streetgauge.sources.warehouse import Warehouse
-from tests.support import at, message, outage_at, records, values
+from tests.support import assert_same_rows, at, frame, message, outage_at, records, rows_moved, run_sql, values
 
 
 def document(code, longitude=None, latitude=None, **fields) -> dict:
@@ -113,3 +114,25 @@ def test_one_call_brings_the_views_up_to_date(spark, export, warehouse_on):
         assert values(spark.table("sensor_status"), "active_alerts") == [open_alerts]
         assert values(spark.table("city_health_scorecard"), "health_score") == [100 - 10 * open_alerts]
         ingest.resolve_alerts(spark, warehouse.root)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", -1])
+def test_live_views_go_over_the_history_once_per_view(spark, export, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    history = [{"reading_at": at("2024-01-20") - timedelta(minutes=minute)} for minute in range(5000)]
+    folder = export(sensor_reading=history, queue_messages=[message(1, "12:30"), message(1, "23:59")], alert=[{}])
+    with rows_moved(spark) as moved:
+        assert_same_rows(examples.live_views(spark, folder), run_sql(folder, statement("live_views")))
+    # The status board and the hourly trend take one pass each for all three stages, and ingest one for the highest id.
+    assert moved["read"] < 4 * len(history)
+
+
+def test_views_built_on_an_earlier_edition_equal_fresh_ones(spark, export, warehouse_on):
+    odd = [{"sensor_id": None}, {"reading_at": None}, {"sensor_id": 2}, {"reading_value": None, "is_anomaly": None}]
+    history = [{"reading_value": 3}, {"reading_at": at("09:00"), "is_anomaly": True}, {"sensor_id": 3}, *odd]
+    added = [{"reading_value": 8, "is_anomaly": True}, {"sensor_id": 3, "reading_at": at("07:00")}, *odd, *odd]
+    warehouse = warehouse_on(export(sensor=[{}, {"city_id": None}, {}], sensor_reading=history))
+    earlier = warehouse.table(READING)
+    warehouse.table(READING).append(frame(spark, READING, added))
+    for view in (dashboard.sensor_status, dashboard.hourly_trend):
+        assert_same_rows(view(spark, warehouse.root, earlier), view(spark, warehouse.root).toArrow())

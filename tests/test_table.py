@@ -144,3 +144,16 @@ def test_a_missing_folder_or_source_table_is_an_error(spark, tmp_path):
 def test_a_warehouse_is_not_created_twice(spark, warehouse_on):
     with pytest.raises(FileExistsError):
         Warehouse.create(spark, warehouse_on().root)
+
+
+def test_appended_rows_are_told_apart_only_while_no_row_has_gone(spark, export, warehouse_on):
+    warehouse = warehouse_on(export(sensor_reading=[{"reading_at": TUESDAY}]))
+    table = warehouse.table(READING)
+    # The first rewrite hides a day of the export, and the second replaces a folder.
+    for reading_id in (2, 3):
+        earlier = warehouse.table(READING)
+        assert table.appended_since(earlier) is None
+        table.append(frame(spark, READING, [{"reading_id": reading_id, "reading_at": TUESDAY}]))
+        assert ids(table.appended_since(earlier)) == [reading_id]
+        table.merge_files(["2024-01-30"])
+        assert table.appended_since(earlier) is None
