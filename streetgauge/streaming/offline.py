Reduce each stream_offline_alerts batch before reusing it

Symptom: stream_offline_alerts read about ten rows for every reading it was given.
Evidence: Each batch was scanned four times and its staged slots four times, mostly for one row per sensor, and the alerts were staged again: 52,604,966 rows read and 16.1M written.
Fix: Stage only what is reused: the sensors that reported, the silences and each sensor's newest reading. Look up stored sensors only once there are some.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 662 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 2.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3403 -> 2642 s, shuffle 15.67 -> 15.68 GB, spill 3.35 -> 3.35 GB, read 31.23 -> 13.98 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 868 -> 868 MB; with hot keys, at 1 GB of input CPU 656 -> 633 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.28 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -59,23 +59,31 @@ def _track_silences(
     """Looks only at the sensors that reported, and at those whose time ran out since the last batch."""
     state, clock = warehouse.table(LAST_SEEN), warehouse.table(_CLOCK)
     active = warehouse.read(SENSOR).where("is_active")
+    stored = LAST_SEEN.empty(warehouse.spark)
+    if batch and state.version:
+        reported = stage(readings.select("sensor_id").distinct())
+        stored = current(state.read().where(covering(reported, "sensor_id")), LAST_SEEN)
     # No silence fits inside a slot as long as the limit, so only a slot's first and last reading matter.
     # That leaves a sensor at most 96 rows a day, however often it reports.
     slots = (
         readings.groupBy("sensor_id", slot_number("reading_at", STALE_AFTER).alias("slot"))
         .agg(F.min("reading_at").alias("first_seen_at"), F.max("reading_at").alias("last_seen_at"))
-        .unionByName(current(state.read().where(covering(readings, "sensor_id")), LAST_SEEN), allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
         .join(active, "sensor_id", "left_semi")
     )
     # The stored row has no slot and sorts first. Readings that are older than it came too late to matter.
     in_order = Window.partitionBy("sensor_id").orderBy("slot")
     seen_before = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    slots = stage(
+    due_at = shifted("last_seen_at", STALE_AFTER)
+    # All that is needed from here on are the silences that have ended, and each sensor's newest reading.
+    pauses = stage(
         slots.withColumn("seen_before", seen_before)
         .where("seen_before IS NULL OR seen_before < last_seen_at")
         .withColumn("back_at", F.lead("first_seen_at").over(in_order))
+        .where((F.col("back_at") > due_at) | F.expr("back_at IS NULL AND slot IS NOT NULL"))
+        .select("sensor_id", "last_seen_at", "back_at")
     )
-    newest = LAST_SEEN.conform(slots.where("back_at IS NULL AND slot IS NOT NULL"))
+    newest = stage(LAST_SEEN.conform(pauses.where("back_at IS NULL")))
     times = newest.select(F.unix_micros("last_seen_at").alias("micros")).union(clock.read())
     new_clock = stage(times.agg(F.max("micros").alias("micros")).dropna())
 
@@ -86,11 +94,11 @@ def _track_silences(
         not_yet_due = not_yet_due.where(F.col("last_seen_at") >= cutoff)
     silent = current(not_yet_due.union(newest), LAST_SEEN).join(active, "sensor_id", "left_semi")
 
-    until = F.coalesce("back_at", instant(now) if now else F.timestamp_micros(new_clock.scalar()))
-    gaps = slots.where("back_at IS NOT NULL").unionByName(silent, allowMissingColumns=True)
-    alerts = gaps.withColumn("alert_raised_at", shifted("last_seen_at", STALE_AFTER))
+    until = instant(now) if now else F.timestamp_micros(new_clock.scalar())
+    overdue = stage(silent.where(until > due_at))
+    silences = pauses.where("back_at IS NOT NULL").unionByName(overdue, allowMissingColumns=True)
     # Each table is written before those it was computed from, so a replayed batch finds what it needs.
-    record_changes(warehouse.table(OFFLINE_ALERT), stage(alerts.where(until > F.col("alert_raised_at"))), batch)
+    record_changes(warehouse.table(OFFLINE_ALERT), silences.withColumn("alert_raised_at", due_at), batch)
     if batch:
         record_changes(state, newest, batch)
         clock.replace(new_clock, batch)

@@ -258,6 +258,31 @@ def test_an_offline_alert_is_written_while_the_sensor_is_still_silent(spark, exp
     assert values(still_silent, "sensor_id", by="sensor_id") == [1, 2]
 
 
+def test_offline_alerts_keep_only_the_silences_of_a_batch(spark, export, warehouse_on, tmp_path):
+    warehouse = warehouse_on(export(sensor=[{}] * 100))
+    # The first batch has no stored sensors to look up, which takes the later ones a pass of its own.
+    for start, passes in [("00:00", 1), ("12:00", 2)]:
+        times = [at(start) + timedelta(minutes=15 * slot) for slot in range(40)]
+        readings = [{"sensor_id": sensor, "reading_at": time} for sensor in range(1, 101) for time in times]
+        deliver(tmp_path, READING, readings)
+        with rows_moved(spark) as moved:
+            alerts = streams.stream_offline_alerts(spark, warehouse.root, inbox=str(tmp_path))
+        assert moved["read"] < (passes + 1) * len(readings) and moved["written"] < len(readings) / 4
+    assert values(alerts, "last_seen_at", "back_at") == [(at("09:45"), at("12:00"))] * 100
+
+
+def test_offline_alerts_pass_over_null_repeated_and_late_readings(spark, export, warehouse_on, tmp_path):
+    warehouse = warehouse_on(export(sensor=[{}, {}, {"is_active": None}, {}]))
+    first = [(1, "10:00"), (1, "10:15"), (1, None), (2, "10:05"), (3, "08:00"), (4, None), (None, "23:00")]
+    second = [(1, "08:00"), (1, "09:00"), (1, "10:15"), (1, "10:31"), (None, "23:30"), (9, "23:30")]
+    for delivery in (first, [], second):
+        rows = [{"reading_id": 1, "sensor_id": sensor, "reading_at": time and at(time)} for sensor, time in delivery]
+        deliver(tmp_path, READING, rows * 2)
+        alerts = streams.stream_offline_alerts(spark, warehouse.root, inbox=str(tmp_path))
+    found = values(alerts, "sensor_id", "last_seen_at", "back_at", by="sensor_id")
+    assert found == [(1, at("10:15"), at("10:31")), (2, at("10:05"), None)]
+
+
 def test_history_is_not_streamed_into_snapshots_that_already_count_it(spark, export, warehouse_on):
     warehouse = warehouse_on(export(sensor_reading=[{}]))
     rollups.refresh_hourly_snapshot(spark, warehouse.root)
